@@ -1,41 +1,55 @@
-"""Business keys and the hashes that identify them in the vault."""
+"""Business keys and the hashes that identify them in the vault. Arguments are column names."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vaultloom.functions.names import quoted
+
 # The marks in hashed text: one between values and one in place of a missing value. They are not
 # escaped inside values, and changing either would change every stored key.
 DELIMITER = "||"
 PLACEHOLDER = "^^"
 
 
-def business_key(value: Column | str) -> Column:
+def _normalized(column: str) -> str:
+    return f"nullif(upper(trim(string({quoted(column)}))), '')"
+
+
+def _part(column: str) -> str:
+    return f"coalesce({_normalized(column)}, '{PLACEHOLDER}')"
+
+
+def _text(columns: tuple[str, ...]) -> str:
+    if not columns:
+        raise ValueError("a key needs at least one column")
+    if len(columns) == 1:
+        return _normalized(columns[0])
+    all_missing = DELIMITER.join([PLACEHOLDER] * len(columns))
+    return f"nullif(concat_ws('{DELIMITER}', {', '.join(map(_part, columns))}), '{all_missing}')"
+
+
+def business_key(column: str) -> Column:
     """A value as text, spelled the way the source spelled it."""
-    return (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.expr(f"string({quoted(column)})")
 
 
-def normalize(value: Column | str) -> Column:
+def normalize(column: str) -> Column:
     """A value as upper-case text without outer spaces; null if nothing is left."""
-    return F.nullif(F.upper(F.trim(business_key(value))), F.lit(""))
+    return F.expr(_normalized(column))
 
 
-def key_part(value: Column | str) -> Column:
+def key_part(column: str) -> Column:
     """A normalized value, or the placeholder if it is missing."""
-    return F.coalesce(normalize(value), F.lit(PLACEHOLDER))
+    return F.expr(_part(column))
 
 
-def key_text(*values: Column | str) -> Column:
+def key_text(*columns: str) -> Column:
     """The text that `hash_key` digests; null if all the values are missing."""
-    if not values:
-        raise ValueError("a key needs at least one value")
-    if len(values) == 1:
-        return normalize(values[0])
-    all_missing = DELIMITER.join([PLACEHOLDER] * len(values))
-    return F.nullif(F.concat_ws(DELIMITER, *map(key_part, values)), F.lit(all_missing))
+    return F.expr(_text(columns))
 
 
-def hash_key(*values: Column | str) -> Column:
+def hash_key(*columns: str) -> Column:
     """Hex MD5 of the values in the given order: a hub key, a link key or a hashdiff."""
-    return F.md5(key_text(*values))
+    return F.expr(f"md5({_text(columns)})")

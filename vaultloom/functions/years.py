@@ -1,19 +1,20 @@
 """Calendar years, the unit in which everything is loaded.
 
-A set of years is any Python collection of integers, most often a `range`.
+A set of years is any non-empty Python collection of integers, most often a `range`.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vaultloom.functions.names import quoted
+
 LAST_YEAR = 9999
+ALL_YEARS = range(1, LAST_YEAR + 1)
 
 Years = Collection[int]
 
@@ -25,9 +26,18 @@ def year_range(first: int, last: int = LAST_YEAR) -> range:
     return range(first, last + 1)
 
 
-def year_start(year: int | Column) -> Column:
+def _start(year: int | str) -> str:
+    return f"timestamp(make_date({year}, 1, 1))"
+
+
+def year_start(year: int) -> Column:
     """Midnight on 1 January."""
-    return F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast("timestamp")
+    return F.expr(_start(year))
+
+
+def next_year_start(column: str) -> Column:
+    """Midnight on the 1 January after a date or timestamp."""
+    return F.expr(_start(f"year({quoted(column)}) + 1"))
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -39,32 +49,49 @@ def as_utc(moment: datetime) -> datetime:
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal that does not depend on the machine's time zone."""
-    return F.lit(as_utc(moment))
+    return F.expr(f"TIMESTAMP '{as_utc(moment).isoformat()}'")
 
 
-def year_in(year: Column, years: Years) -> Column:
-    """Whether a year number is one of `years`, tested as runs of consecutive years."""
+def _any_run(years: Years, condition: Callable[[int, int], str]) -> Column:
+    """Whether `condition` holds for the first and last year of any run of consecutive `years`."""
     wanted = set(years)
-    firsts = sorted(number for number in wanted if number - 1 not in wanted)
-    lasts = sorted(number for number in wanted if number + 1 not in wanted)
-    return reduce(operator.or_, map(year.between, firsts, lasts), F.lit(False))
+    firsts = sorted(year for year in wanted if year - 1 not in wanted)
+    lasts = sorted(year for year in wanted if year + 1 not in wanted)
+    return F.expr(" OR ".join(map(condition, firsts, lasts)) or "false")
+
+
+def year_in(column: str, years: Years) -> Column:
+    """Whether a year number is one of `years`."""
+    year = quoted(column)
+    return _any_run(years, lambda first, last: f"{year} >= {first} AND {year} <= {last}")
+
+
+def time_in(column: str, years: Years) -> Column:
+    """Whether a date or timestamp falls in `years`, as ranges by which Parquet can skip data."""
+    time = quoted(column)
+    return _any_run(
+        years, lambda first, last: f"{time} >= {_start(first)} AND {time} < {_start(last + 1)}"
+    )
 
 
-def time_in(time: Column, years: Years) -> Column:
-    """Whether a date or timestamp falls in `years`, written so that Parquet can skip by it."""
-    in_span = (time >= year_start(min(years))) & (time < year_start(max(years) + 1))
-    return in_span & year_in(F.year(time), years)
+def epoch_millis_in(column: str, years: Years) -> Column:
+    """`time_in` for raw epoch milliseconds."""
+    millis = quoted(column)
 
+    def between(first: int, last: int) -> str:
+        start, end = (f"unix_millis({_start(year)})" for year in (first, last + 1))
+        return f"{millis} >= {start} AND {millis} < {end}"
 
-def epoch_millis_may_be_in(millis: Column, years: Years) -> Column:
-    """A pushed-down range on raw epoch milliseconds that spans `years`."""
-    start, end = (F.unix_millis(year_start(year)) for year in (min(years), max(years) + 1))
-    return (millis >= start) & (millis < end)
+    return _any_run(years, between)
 
 
-def text_may_be_in(text: Column, years: Years) -> Column:
+def text_may_be_in(column: str, years: Years) -> Column:
     """A pushed-down test that spares parsing the ISO dates of other years.
 
-    Dates of year Y sort between 'Y-' and 'Y.'. Padded text cannot be judged this way and passes.
+    Dates of year Y sort between 'Y-' and 'Y.'. Padded text cannot be told this way and passes.
     """
-    return text.between(f"{min(years):04d}-", f"{max(years):04d}.") | text.startswith(" ")
+    text = quoted(column)
+    unpadded = _any_run(
+        years, lambda first, last: f"{text} >= '{first:04d}-' AND {text} < '{last:04d}.'"
+    )
+    return unpadded | F.col(text).startswith(" ")

@@ -37,7 +37,7 @@ def launches_of(launches: DataFrame, years: Years, rocket: str | None = None) ->
     """The flat launches of `years`, and of `rocket` if one is given, with a numeric `year`."""
     text = F.col("launch_year")
     dated = launches.withColumn("year", F.when(text.rlike(r"\A\d{4}\z"), text.cast("int")))
-    dated = dated.where(year_in(F.col("year"), years))
+    dated = dated.where(year_in("year", years))
     return dated if rocket is None else dated.where(F.col("rocket_id") == rocket)
 
 

@@ -91,8 +91,7 @@ class Ods:
         self.table(feed).replace(ods_rows(feed, raw, years), years)
 
     def _reload_quarantine(self, feed: str, raw: DataFrame, years: Years) -> None:
-        year = F.col("year")
-        loadable = year_in(year, WAREHOUSE_YEARS) | year_in(year, years)
-        rejected = FEEDS[feed].parse(raw).where(~F.col("readable"))
-        rejected = rejected.withColumn("year", F.when(loadable, year).otherwise(NO_YEAR))
+        loadable = year_in("year", {*WAREHOUSE_YEARS, *years})
+        year = F.when(loadable, F.col("year")).otherwise(NO_YEAR)
+        rejected = FEEDS[feed].parse(raw).where("NOT readable").withColumn("year", year)
         self.quarantine(feed).replace(rejected, {NO_YEAR, *years})

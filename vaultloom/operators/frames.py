@@ -3,37 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from vaultloom.functions.names import quoted
 
 Schema = StructType | str
 
+_parse_schema = cache(StructType.fromDDL)
+
 
 def struct_type(schema: Schema) -> StructType:
     """A schema given as DDL text or as a `StructType`, as the latter."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType(list(_parse_schema(schema))) if isinstance(schema, str) else schema
+
+
+def _cast(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """The declared columns, found by name, in the declared order and types."""
-    actual = {field.name: field.dataType for field in rows.schema}
-    return rows.select(
-        *(
-            field.name
-            if actual.get(field.name) == field.dataType
-            else F.col(field.name).cast(field.dataType)
-            for field in struct_type(schema)
-        )
-    )
+    return rows.selectExpr(*(_cast(quoted(field.name), field) for field in struct_type(schema)))
 
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    row = F.lit(None).cast(struct_type(schema))
-    return spark.range(1).select(row.alias("row")).select("row.*").limit(0)
+    columns = ", ".join(_cast("NULL", field) for field in struct_type(schema))
+    return spark.sql(f"SELECT {columns} WHERE false")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -59,8 +59,9 @@ def evaluate_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     where a hash would even be recomputed for each comparison of a sort. It never pushes them
     through the output of a generator, and exploding a one-element array changes no rows.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+    others = (quoted(name) for name in rows.columns if name not in columns)
+    generated = f"inline(array(struct({', '.join(map(quoted, columns))})))"
+    return rows.selectExpr(*others, generated).selectExpr(*map(quoted, rows.columns))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:

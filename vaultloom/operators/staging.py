@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import business_key, hash_key
-from vaultloom.functions.years import Years, instant, time_in, year_in, year_start
+from vaultloom.functions.years import Years, instant, next_year_start, time_in, year_in, year_start
 from vaultloom.operators.frames import conform
 from vaultloom.plans.model import Stage
 
 _view_lock = threading.Lock()
 
 
-def scheduled_load_date(year: int | Column) -> Column:
+def scheduled_load_date(year: int) -> Column:
     """When a year is loaded on schedule: midnight on the 1 January after it."""
     return year_start(year + 1)
 
@@ -31,8 +31,8 @@ def row_year(rows: DataFrame, spec: Stage) -> Column:
 def rows_of_years(rows: DataFrame, spec: Stage, years: Years) -> DataFrame:
     """The rows dated in `years`, by partition pruning or else by a pushed-down range."""
     if _has_year_partition(rows, spec):
-        return rows.where(year_in(F.col("year"), years))
-    return rows.where(time_in(F.col(spec.row_date), years))
+        return rows.where(year_in("year", years))
+    return rows.where(time_in(spec.row_date, years))
 
 
 def _has_year_partition(rows: DataFrame, spec: Stage) -> bool:
@@ -42,7 +42,7 @@ def _has_year_partition(rows: DataFrame, spec: Stage) -> bool:
 
 def stage(rows: DataFrame, spec: Stage, load_time: datetime | None = None) -> DataFrame:
     """Stage `rows` under one `load_time`, or each row under its year's scheduled load date."""
-    load_date = instant(load_time) if load_time else scheduled_load_date(F.year(spec.row_date))
+    load_date = instant(load_time) if load_time else next_year_start(spec.row_date)
     added = {
         **{f"{entity}_key": business_key(column) for entity, column in spec.entities.items()},
         "record_source": F.lit(spec.record_source),

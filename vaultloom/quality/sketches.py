@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import normalize
-from vaultloom.functions.years import Years, year_range
+from vaultloom.functions.years import ALL_YEARS, Years
 from vaultloom.operators.frames import one_row_each, stack_labelled
 from vaultloom.sources.feeds import Inputs
 from vaultloom.storage.year_table import YearTable
@@ -112,7 +112,7 @@ class ActiveUsers:
         schema = "month_start date, value_count bigint, sketch binary, year int"
         self.table = YearTable(spark, f"{root}/monthly_user_sketches", schema)
 
-    def summarize(self, traffic: DataFrame, years: Years = year_range(1)) -> None:
+    def summarize(self, traffic: DataFrame, years: Years = ALL_YEARS) -> None:
         """Replace the sketches of `years` from typed traffic."""
         users = traffic.where(F.isnotnull("user_id"))
         monthly = users.withColumn("month_start", F.trunc("event", "month"))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultloom.functions.years import year_range
+from vaultloom.functions.years import ALL_YEARS
 from vaultloom.marts import customers, finance, support, traffic
 from vaultloom.queries.sql_parts import norm, over_tables
 from vaultloom.queries.workspace import RUN_YEAR, sound_feed, sound_feed_once
@@ -23,7 +23,7 @@ def mart_segment_year(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = sound_rows(read_inputs(spark, data_dir, EVENT_FEEDS))
     rows = customers.segment_years(feeds, MASTER.read(spark, data_dir))
     mart = YearTable(spark, scratch_folder(spark, "segment-year"), rows.schema)
-    mart.replace(rows, year_range(1))
+    mart.replace(rows, ALL_YEARS)
     return mart.read()
 
 

@@ -86,7 +86,7 @@ def reload_late_years(spark: SparkSession, data_dir: str) -> DataFrame:
     before = counted("rows_before")
     replaced = ods.reload_late_years(inputs, since=RUN_TIME)
     by_feed = (
-        F.when(F.col("feed") == feed, year_in(F.col("year"), years))
+        F.when(F.col("feed") == feed, year_in("year", years))
         for feed, years in replaced.items()
     )
     report = before.join(counted("rows_after"), ["feed", "year"], "right").fillna(0)

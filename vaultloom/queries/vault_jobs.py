@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.functions.measures import MONEY_TOTAL_TYPE
-from vaultloom.functions.years import year_range
+from vaultloom.functions.years import ALL_YEARS, year_range
 from vaultloom.jobs.ods import ods_inputs
 from vaultloom.jobs.vault import LoadStopped, StopCheck, Vault
 from vaultloom.jobs.warehouse import Warehouse, payment_vault
@@ -176,7 +176,7 @@ JOB_VAULT_RESTART_SQL = over_tables(
 def job_vault_own_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each year adds to a vault that is declared for retail orders."""
     vault = Vault(spark, scratch_folder(spark, "orders"), ORDER_MODEL)
-    vault.load({"orders": ORDERS.read(spark, data_dir)}, year_range(1))
+    vault.load({"orders": ORDERS.read(spark, data_dir)}, ALL_YEARS)
     return yearly_additions(vault_tables(vault))
 
 

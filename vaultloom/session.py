@@ -28,6 +28,10 @@ RECOMMENDED_SETTINGS = {
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A vault load compiles a few hundred classes, and each later load or batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression takes longer than small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _setup_lock = threading.RLock()

@@ -25,7 +25,7 @@ from vaultloom.functions.parsing import (
 )
 from vaultloom.functions.years import (
     Years,
-    epoch_millis_may_be_in,
+    epoch_millis_in,
     instant,
     text_may_be_in,
     time_in,
@@ -74,7 +74,7 @@ class Feed(Source):
 
     name: str
     row_date: str
-    may_be_in: Callable[[Column, Years], Column]
+    may_be_in: Callable[[str, Years], Column]
     readers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     renamed: Mapping[str, str] = field(default_factory=dict)
     delivered_at: str = LANDED_AT
@@ -120,8 +120,8 @@ class Feed(Source):
         return F.col(f"read_{column}" if column in self.readers else column)
 
     def _parse_years(self, raw: DataFrame, years: Years) -> DataFrame:
-        candidates = raw.where(self.may_be_in(F.col(self.row_date), years))
-        return self.parse(candidates).where(year_in(F.col("year"), years))
+        candidates = raw.where(self.may_be_in(self.row_date, years))
+        return self.parse(candidates).where(year_in("year", years))
 
 
 PAYMENT = Feed(
@@ -160,7 +160,7 @@ TRAFFIC = Feed(
     schema="""user_id bigint, timestamp bigint, device_id string, device_ip_addr string,
         bytes_sent bigint, bytes_received bigint, landed_at timestamp""",
     row_date="timestamp",
-    may_be_in=epoch_millis_may_be_in,
+    may_be_in=epoch_millis_in,
     readers={"timestamp": read_epoch_millis},
     renamed={"timestamp": "event"},
 )

@@ -12,7 +12,7 @@ Partition = tuple[str, ...]
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 

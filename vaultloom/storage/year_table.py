@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vaultloom.functions.years import Years, year_in
 from vaultloom.operators.frames import Schema, conform, empty_frame, struct_type
@@ -31,11 +30,11 @@ class YearTable:
         if not self.years():
             return empty_frame(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return rows if years is None else rows.where(year_in(F.col("year"), years))
+        return rows if years is None else rows.where(year_in("year", years))
 
     def replace(self, rows: DataFrame, years: Years) -> None:
         """Replace each of `years` by its share of `rows`, even if that is none, in one write."""
-        rows = conform(rows, self.schema).where(year_in(F.col("year"), years))
+        rows = conform(rows, self.schema).where(year_in("year", years))
         replace_partitions(rows, self.path, ["year"], lambda stored: int(stored[0]) in years)
 
     def delete(self, year: int) -> None:

@@ -13,12 +13,13 @@ DELIMITER = "||"
 PLACEHOLDER = "^^"
 
 
-def _normalized(column: str) -> str:
-    return f"nullif(upper(trim(string({quoted(column)}))), '')"
+def _normalized(column: str, if_missing: str = "NULL") -> str:
+    trimmed = f"trim(string({quoted(column)}))"
+    return f"if({trimmed} != '', upper({trimmed}), {if_missing})"
 
 
 def _part(column: str) -> str:
-    return f"coalesce({_normalized(column)}, '{PLACEHOLDER}')"
+    return _normalized(column, if_missing=f"'{PLACEHOLDER}'")
 
 
 def _text(columns: tuple[str, ...]) -> str:

@@ -72,13 +72,33 @@ class LaunchExport:
         years: Years = LAUNCH_YEARS,
         rockets: Sequence[str] = ROCKET_FOLDERS,
     ) -> None:
-        """Replace the folders of `years` and `rockets`, clearing those without launches."""
+        """Replace the folders of `years` and `rockets`, and quarantine the unreadable responses.
+
+        A folder without launches is cleared.
+        """
+        self._replace(self.quarantine.screen(responses), years, rockets)
+
+    def export_partition(self, responses: DataFrame, year: int, rocket: str | None = None) -> None:
+        """Replace a single folder, that of `rocket` or the one for all, and nothing else."""
+        launches = launches_of(flatten_launches(responses), [year], rocket)
+        self._replace(launches, [year], [rocket or ALL_ROCKETS])
+
+    def read(self, year: int | None = None, rocket: str | None = None) -> DataFrame:
+        """The typed launches in all folders, or in those named. Empty fields are null."""
+        return self._read("csv", FLAT_SCHEMA, READ_OPTIONS, year, rocket)
+
+    def read_records(self, year: int | None = None, rocket: str | None = None) -> DataFrame:
+        """Like `read`, but with each `csv_record` as the text that was written."""
+        files = self._read("text", "value string", {"wholetext": "true"}, year, rocket)
+        records = F.explode(split_records(F.col("value")))
+        return files.select(*_FOLDER_COLUMNS, records.alias("csv_record"))
+
+    def _replace(self, launches: DataFrame, years: Years, rockets: Sequence[str]) -> None:
         for rocket in rockets:
             if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", rocket):
                 raise ValueError(f"not usable as a folder name: {rocket!r}")
-        launches = launches_of(self.quarantine.screen(responses), years)
         own_folders = F.array(F.lit(ALL_ROCKETS), "rocket_id")
-        records = launches.select(
+        records = launches_of(launches, years).select(
             csv_record(struct_type(FLAT_SCHEMA)).alias("value"),
             "year",
             F.explode(F.array_intersect(own_folders, F.lit(list(rockets)))).alias("rocket"),
@@ -93,20 +113,6 @@ class LaunchExport:
             maxRecordsPerFile=str(RECORDS_PER_FILE),
         )
 
-    def export_partition(self, responses: DataFrame, year: int, rocket: str | None = None) -> None:
-        """Replace a single folder: that of `rocket`, or the one for all rockets."""
-        self.export(responses, [year], [rocket or ALL_ROCKETS])
-
-    def read(self, year: int | None = None, rocket: str | None = None) -> DataFrame:
-        """The typed launches in all folders, or in those named. Empty fields are null."""
-        return self._read("csv", FLAT_SCHEMA, READ_OPTIONS, year, rocket)
-
-    def read_records(self, year: int | None = None, rocket: str | None = None) -> DataFrame:
-        """Like `read`, but with each `csv_record` as the text that was written."""
-        files = self._read("text", "value string", {"wholetext": "true"}, year, rocket)
-        records = F.explode(split_records(F.col("value")))
-        return files.select(*_FOLDER_COLUMNS, records.alias("csv_record"))
-
     def _read(
         self, file_format: str, schema: str, options: dict, year: int | None, rocket: str | None
     ) -> DataFrame:

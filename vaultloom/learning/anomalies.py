@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.marts.customers import user_segments
-from vaultloom.operators.keys import lookup_side
+from vaultloom.operators.keys import splittable
 
 SCORE_THRESHOLD = 3.5
 MIN_DAYS = 8
@@ -61,7 +61,7 @@ def usage_baselines(days: DataFrame, master: DataFrame) -> DataFrame:
         return spread.alias(f"{signal}_spread")
 
     levels = (f"{signal}_level" for signal in _SIGNALS)
-    with_peers = users.join(lookup_side(peers), "legal_type")
+    with_peers = users.join(splittable(peers), "legal_type")
     return with_peers.select("user_id", *levels, *map(blended, _SIGNALS))
 
 

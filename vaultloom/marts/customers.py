@@ -10,7 +10,7 @@ from vaultloom.functions.measures import money_total, total
 from vaultloom.marts.vault_views import SEGMENT_COLUMNS
 from vaultloom.operators.components import connected_components
 from vaultloom.operators.frames import one_row_each, stack
-from vaultloom.operators.keys import lookup_side
+from vaultloom.operators.keys import splittable
 from vaultloom.session import checkpoint
 from vaultloom.sources.feeds import Inputs
 
@@ -63,12 +63,12 @@ def same_as_groups(payments: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("b"), F.count("*").alias("users"))
         .where("users > 1")
     )
-    ties = uses.withColumnRenamed("user_id", "a").join(lookup_side(shared), ["kind", "value"])
+    ties = uses.withColumnRenamed("user_id", "a").join(splittable(shared), ["kind", "value"])
     members = checkpoint(connected_components(ties).withColumnRenamed("node", "user_id"))
     groups = members.groupBy("component").agg(
         F.min("user_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = members.join(lookup_side(groups), "component")
+    grouped = members.join(splittable(groups), "component")
     return (
         uses.select("user_id")
         .distinct()

@@ -9,19 +9,10 @@ from vaultloom.functions.hashing import normalize
 from vaultloom.marts.vault_views import SEGMENT_COLUMNS
 from vaultloom.operators.frames import stack
 from vaultloom.operators.keys import first_per_key
-from vaultloom.operators.timeline import (
-    MAX_KEY_ROWS,
-    Timeline,
-    following,
-    key_total,
-    previous,
-    running_total,
-)
+from vaultloom.operators.timeline import Timeline, following, key_total, previous, running_total
 
 
-def user_history(
-    master: DataFrame, edits: DataFrame, max_key_rows: int = MAX_KEY_ROWS
-) -> DataFrame:
+def user_history(master: DataFrame, edits: DataFrame) -> DataFrame:
     """One numbered span per real change of a user's segment.
 
     The first-entered record has no `valid_from`. A deleting edit ends a span and opens none. Of
@@ -35,7 +26,7 @@ def user_history(
     )
     opens = ~F.col("state.is_deleted")
     changes = (
-        Timeline.of(states, ["id"], ["valid_from"], max_key_rows=max_key_rows)
+        Timeline.of(states, ["id"], ["valid_from"])
         .with_measures(before=previous("state"))
         .where(~F.col("state").eqNullSafe(F.col("before")))
         .with_measures(
@@ -54,16 +45,17 @@ def user_history(
 def device_addresses(traffic: DataFrame) -> DataFrame:
     """The usage records that name a user, a device and an address, with the text normalized."""
     texts = (normalize(name).alias(name) for name in ("device_id", "device_ip_addr"))
-    return traffic.select("user_id", *texts, "event").dropna()
+    complete = "user_id IS NOT NULL AND trim(device_id) != '' AND trim(device_ip_addr) != ''"
+    return traffic.where(complete).select("user_id", *texts, "event")
 
 
-def address_history(traffic: DataFrame, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
+def address_history(traffic: DataFrame) -> DataFrame:
     """One numbered run per stretch of records in which a user's device keeps its address."""
     records = device_addresses(traffic).withColumn("records", F.lit(1).cast("bigint"))
     keys, order = ["user_id", "device_id"], ["event", "device_ip_addr"]
     earlier_records = F.col("so_far") - F.col("records")
     run_starts = (
-        Timeline.of(records, keys, order, additive=["records"], max_key_rows=max_key_rows)
+        Timeline.of(records, keys, order, additive=["records"])
         .with_measures(
             before=previous("device_ip_addr"),
             so_far=running_total("records"),
@@ -86,7 +78,7 @@ def address_history(traffic: DataFrame, max_key_rows: int = MAX_KEY_ROWS) -> Dat
     )
 
 
-def service_spans(issues: DataFrame, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
+def service_spans(issues: DataFrame) -> DataFrame:
     """When each user had each service switched on, from Connect and Disconnect tickets.
 
     A ticket that repeats the current state changes nothing, and Connect comes first on ties.
@@ -99,7 +91,7 @@ def service_spans(issues: DataFrame, max_key_rows: int = MAX_KEY_ROWS) -> DataFr
     )
     keys = ["user_id", "service"]
     switches = (
-        Timeline.of(tickets.dropna(), keys, ["start_time", "off"], max_key_rows=max_key_rows)
+        Timeline.of(tickets, keys, ["start_time", "off"])
         .with_measures(was_off=previous("off"))
         .where(F.col("off") != F.coalesce("was_off", F.lit(True)))
         .with_measures(disconnected_at=following("start_time"))

@@ -9,7 +9,7 @@ from vaultloom.functions.hashing import normalize
 from vaultloom.functions.measures import total
 from vaultloom.operators.frames import side_by_side, stack
 from vaultloom.operators.quantiles import exact_quantiles, value_counts
-from vaultloom.operators.timeline import MAX_KEY_ROWS, Timeline, running_total
+from vaultloom.operators.timeline import Timeline, running_total
 
 RESOLUTION_QUANTILES = {"median_seconds": 0.5, "p90_seconds": 0.9}
 
@@ -39,9 +39,7 @@ def issue_resolution(issues: DataFrame) -> DataFrame:
     return side_by_side([counts, spread], keys)
 
 
-def traffic_during_issues(
-    issues: DataFrame, traffic: DataFrame, max_key_rows: int = MAX_KEY_ROWS
-) -> DataFrame:
+def traffic_during_issues(issues: DataFrame, traffic: DataFrame) -> DataFrame:
     """The records and received bytes of each closed ticket's user while it was open.
 
     Joining tickets with the records they cover would grow with their product. Instead both ends
@@ -53,21 +51,18 @@ def traffic_during_issues(
     )
     usage = traffic.select("user_id", F.col("event").alias("at"), "bytes_received")
     is_record = F.isnull("start_time")
-    points = (
-        stack([ends, usage])
-        .where(F.isnotnull("user_id"))
-        .select(
-            *ticket,
-            "at",
-            is_record.alias("is_record"),
-            is_record.cast("bigint").alias("records"),
-            F.coalesce("bytes_received", F.lit(0)).cast("decimal(20,0)").alias("bytes"),
-        )
+    points = stack([ends, usage]).select(
+        *ticket,
+        "at",
+        is_record.alias("is_record"),
+        is_record.cast("bigint").alias("records"),
+        F.coalesce("bytes_received", F.lit(0)).cast("decimal(20,0)").alias("bytes"),
     )
     # A ticket's ends sort before records of the same instant: the start is in and the end is out.
-    timeline = Timeline.of(
-        points, ["user_id"], ["at", "is_record"], ["records", "bytes"], max_key_rows
-    ).with_measures(record_count=running_total("records"), bytes_received=running_total("bytes"))
+    timeline = Timeline.of(points, ["user_id"], ["at", "is_record"], additive=["records", "bytes"])
+    timeline = timeline.with_measures(
+        record_count=running_total("records"), bytes_received=running_total("bytes")
+    )
 
     def while_open(name: str) -> Column:
         at_start, at_end = (

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import empty_frame, one_row_each
-from vaultloom.operators.keys import lookup_side
-from vaultloom.session import checkpoint
+from vaultloom.operators.keys import splittable
+from vaultloom.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,10 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node_type = edges.schema["a"].dataType.simpleString()
     merges: list[DataFrame] = []
-    edges = checkpoint(_simplified(edges))
+    edges = materialize(_simplified(edges))
     while not edges.isEmpty():
-        merges.append(checkpoint(_merge_targets(edges, seed=len(merges))))
-        edges = checkpoint(_simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+        edges = materialize(_simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
     if not merges:
         return empty_frame(edges.sparkSession, f"node {node_type}, component {node_type}")
     # Composing from the last, smallest pass backwards touches the full node list only once.
@@ -64,5 +64,5 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = rows.join(lookup_side(lookup), column, "left")
+    relabelled = rows.join(splittable(lookup), column, "left")
     return relabelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

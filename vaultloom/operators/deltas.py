@@ -11,10 +11,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.hashing import hash_key
+from vaultloom.functions.hashing import hash_key, normalize
+from vaultloom.functions.years import ALL_YEARS, year_start
 from vaultloom.operators.frames import evaluate_once, stack
-from vaultloom.operators.keys import first_per_key, latest_per_key, without_keys_in
-from vaultloom.operators.satellite_replay import refused_hashdiffs
+from vaultloom.operators.keys import first_per_key, latest_per_key, lookup, without_keys_in
+from vaultloom.operators.satellite_replay import accepted_rows
 from vaultloom.plans.model import AUDIT_COLUMNS, Hub, Link, Satellite, VaultTable
 
 
@@ -28,7 +29,7 @@ def table_delta(
     if isinstance(table, Hub):
         return hub_delta(table, staged, stored)
     if isinstance(table, Link):
-        return link_delta(table, staged[table.stage], stored, several_loads=len(load_dates) > 1)
+        return link_delta(table, staged[table.stage], stored)
     if len(load_dates) > 1:
         return satellite_backfill(table, staged[table.stage], stored, load_dates)
     return satellite_delta(table, staged[table.stage], stored)
@@ -48,45 +49,51 @@ def touched_rows(table: VaultTable, staged: Mapping[str, DataFrame], stored: Dat
 def hub_delta(hub: Hub, staged: Mapping[str, DataFrame], stored: DataFrame) -> DataFrame:
     """One row per key that the hub lacks, from the earliest load that has it.
 
-    Each feed is first reduced to its distinct spellings, so only those are hashed and shuffled.
+    The feeds are first reduced to their distinct spellings, so only those are hashed.
     """
-    spellings = stack(
-        staged[name]
-        .select(hub.business_key, *AUDIT_COLUMNS)
-        .distinct()
-        .withColumn("precedence", F.lit(precedence))
-        for precedence, name in enumerate(hub.stages)
+    sightings = stack(
+        staged[name].select(hub.business_key, *AUDIT_COLUMNS, F.lit(number).alias("precedence"))
+        for number, name in enumerate(hub.stages)
+    )
+    null_key_load = F.when(normalize(hub.business_key).isNull(), F.col("load_date"))
+    spellings = (
+        sightings.withColumn("null_key_load", null_key_load)
+        .groupBy(hub.business_key, "null_key_load", "precedence", "record_source")
+        .agg(F.min("load_date").alias("load_date"), hash_key(hub.business_key).alias(hub.key))
     )
-    keyed = evaluate_once(spellings.withColumn(hub.key, hash_key(hub.business_key)), [hub.key])
     if hub.unique_keys:
-        keyed = keyed.where(F.isnotnull(hub.key))
-    unseen = keyed.join(stored.select(hub.key), hub.key, "left_anti")
-    return first_per_key(
-        unseen.withColumn("null_key_load", F.when(F.isnull(hub.key), F.col("load_date"))),
-        keys=[hub.key, "null_key_load"],
-        order=["load_date", "precedence", F.asc_nulls_last(hub.business_key)],
-    ).select(*hub.columns)
+        spellings = spellings.where("null_key_load IS NULL")
+    unseen = evaluate_once(spellings, [hub.key]).join(stored.select(hub.key), hub.key, "left_anti")
+    order = ["load_date", "precedence", F.asc_nulls_last(hub.business_key)]
+    return first_per_key(unseen, [hub.key, "null_key_load"], order).select(*hub.columns)
 
 
-def repeat_loads(staged: DataFrame, key: str) -> DataFrame:
-    """One row per `key` and `load_date` other than the key's `first_load_date`."""
-    loads = staged.select(key, "load_date").distinct()
-    first = F.min("load_date").over(Window.partitionBy(key))
-    return loads.withColumn("first_load_date", first).where("load_date > first_load_date")
+def with_earlier_load(staged: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
+    """Add `earlier_load`: the first load with a row's key, unless that is the row's own.
 
+    Only the keys that recur are joined back, and those are usually few enough to broadcast.
+    """
+    loads = staged.select(key, "load_date")
+    if stored is not None:
+        loads = loads.union(stored.select(key, year_start(ALL_YEARS[0])))
+    recurring = (
+        loads.groupBy(key)
+        .agg(F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load"))
+        .where("first_load < last_load")
+        .drop("last_load")
+    )
+    earlier = F.expr("if(first_load < load_date, first_load, NULL)").alias("earlier_load")
+    return staged.join(lookup(recurring), key, "left").select(*staged.columns, earlier)
 
-def link_delta(
-    link: Link, staged: DataFrame, stored: DataFrame, several_loads: bool = False
-) -> DataFrame:
+
+def link_delta(link: Link, staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows whose link key is null or was in no earlier load."""
-    rows = evaluate_once(staged.select(*link.columns), [link.key])
+    rows = with_earlier_load(staged.select(*link.columns), link.key, stored)
+    new = rows.where("earlier_load IS NULL").drop("earlier_load")
     if link.unique_keys:
-        unseen = without_keys_in(rows.where(F.isnotnull(link.key)).distinct(), stored, [link.key])
-        return first_per_key(unseen, [link.key], ["load_date", *link.columns])
-    if several_loads:
-        on = [link.key, "load_date"]
-        rows = rows.join(repeat_loads(rows, link.key).select(on), on, "left_anti")
-    return without_keys_in(rows, stored, [link.key]).distinct().select(*link.columns)
+        keyed = new.distinct().where(F.isnotnull(link.key))
+        return first_per_key(keyed, [link.key], ["load_date", *link.columns])
+    return new.distinct()
 
 
 def current_rows(satellite: Satellite, stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -101,8 +108,7 @@ def satellite_delta(satellite: Satellite, staged: DataFrame, stored: DataFrame)
     Hashdiffs are compared across parents, and the rows of one load are not compared with each
     other.
     """
-    rows = evaluate_once(staged.select(*satellite.columns), [satellite.hashdiff])
-    current = current_rows(satellite, stored, staged)
+    rows, current = staged.select(*satellite.columns), current_rows(satellite, stored, staged)
     return without_keys_in(rows, current, [satellite.hashdiff]).distinct()
 
 
@@ -110,12 +116,6 @@ def satellite_backfill(
     satellite: Satellite, staged: DataFrame, stored: DataFrame, load_dates: Sequence[Column]
 ) -> DataFrame:
     """What `satellite_delta` would add in several loads that are all later than the stored ones."""
-    keys = F.col(satellite.parent).alias("parent"), F.col(satellite.hashdiff).alias("hashdiff")
-    refused = refused_hashdiffs(
-        offers=staged.select(*keys, "load_date"),
-        current=latest_per_key(stored, satellite.parent, "load_date").select(*keys),
-        load_dates=load_dates,
-    ).withColumnRenamed("hashdiff", satellite.hashdiff)
-    rows = evaluate_once(staged.select(*satellite.columns), [satellite.hashdiff])
-    accepted = rows.join(refused, [satellite.hashdiff, "load_date"], "left_anti")
-    return accepted.select(*satellite.columns).distinct()
+    rows = staged.select(*satellite.columns)
+    current = latest_per_key(stored, satellite.parent, "load_date")
+    return accepted_rows(rows, current, satellite.parent, satellite.hashdiff, load_dates).distinct()

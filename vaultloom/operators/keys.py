@@ -1,7 +1,7 @@
 """Selecting rows by key when a single key may hold a large share of them.
 
-Every join here reduces one side to distinct keys with a map-side aggregation and leaves the
-other side in a shape that adaptive execution can split.
+Every join here first reduces one side to a row per key, which the map tasks do in part. The
+skewed side is then either not shuffled at all, or in a shape that adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -11,32 +11,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultloom.session import MAX_BROADCAST_ROWS, checkpoint
+
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join with skewed rows.
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Let a shuffle join between skewed rows and `aggregate` be split.
 
     Spark splits a hot join partition only if both sides come straight from a shuffle, and an
     aggregate on the join key would be joined in place. Coalescing to more partitions than there
     are moves nothing, but makes Spark forget how the rows are partitioned.
     """
-    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return aggregate.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
 
+def sized_for_join(stored: DataFrame) -> DataFrame:
+    """Prepare stored rows of narrow, fixed width for a join with many skewed rows.
 
-def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    distinct_keys = lookup_side(other.select(*keys).distinct())
-    return rows.join(distinct_keys, list(keys), how).select(*rows.columns)
+    They are broadcast if their counted number is within `MAX_BROADCAST_ROWS`, and else
+    `splittable`.
+    """
+    size = stored.count()
+    if size == 0:
+        return stored.where("false")
+    small = size <= MAX_BROADCAST_ROWS.of(stored.sparkSession)
+    return F.broadcast(stored) if small else splittable(stored)
 
 
-def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `other`. A key with a null part occurs nowhere."""
-    return _filter_by_keys(rows, other, keys, "left_semi")
+def lookup(rows: DataFrame) -> DataFrame:
+    """`sized_for_join` for rows that have yet to be computed."""
+    return sized_for_join(checkpoint(rows))
 
 
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `other`, including all with a null key part."""
-    return _filter_by_keys(rows, other, keys, "left_anti")
+    """The rows whose hash key does not occur in `other`, including all with a null key part.
+
+    An anti-join would be pushed below the projection that computes the key. The hash would then
+    be computed twice, and in a sort-merge join once more for every comparison.
+    """
+    found = lookup(other.select(*keys).distinct().withColumn("_found", F.lit(True)))
+    return rows.join(found, list(keys), "left").where("_found IS NULL").select(*rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -45,7 +60,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Spark applies the limit in each map task too, so a hot key shuffles one row per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def latest_per_key(
@@ -55,7 +70,8 @@ def latest_per_key(
 
     Any number of rows can tie, so this joins back to the maximum instead of ranking a window.
     """
-    latest = rows.groupBy(key).agg(F.max(time).alias(time))
+    times = rows.select(key, time, F.lit(among is None).alias("_wanted"))
     if among is not None:
-        latest = latest.join(among.select(key).distinct(), key, "left_semi")
-    return rows.join(latest, [key, time], "left_semi").select(*rows.columns)
+        times = times.union(among.select(key, F.lit(None), F.lit(True)))
+    latest = times.groupBy(key).agg(F.max(time).alias(time), F.max("_wanted").alias("_wanted"))
+    return rows.join(latest.where("_wanted"), [key, time], "left_semi").select(*rows.columns)

@@ -1,23 +1,22 @@
 """Exact quantiles for groups of any size.
 
 Spark's `percentile` and `median` gather all distinct values of a group in one task's memory.
-Here each wanted rank has a range of candidate values instead. Histograms narrow the ranges until
-each is small enough to sort, which for most data is the case from the start.
+Here a group with too many is thinned out first: in a histogram of its values, each bin that holds
+no wanted rank becomes a single weighted point. That leaves the wanted ranks and their values as
+they were, and is repeated until what remains is small enough to sort.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.operators.keys import lookup_side
-from vaultloom.session import checkpoint
+from vaultloom.operators.keys import splittable
+from vaultloom.session import MAX_GROUP_ROWS, checkpoint, materialize
 
-MAX_SORTED_VALUES = 200_000
-
-_HISTOGRAM_BINS = 1 << 14
+HISTOGRAM_BINS = 1 << 14
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -26,11 +25,7 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def exact_quantiles(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    max_sorted_values: int = MAX_SORTED_VALUES,
+    counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """One row per group of `value_counts` that has values, with a column per named quantile.
 
@@ -38,57 +33,66 @@ def exact_quantiles(
     """
     # Decimals are taken in their smallest unit, where interpolating adds no binary noise.
     unit = 10 ** getattr(counts.schema[value].dataType, "scale", 0)
-    values = counts.where(F.isnotnull(value)).select(
+    points = counts.where(F.isnotnull(value)).select(
         F.struct(*keys, F.lit(True).alias("_any")).alias("group"),
         (F.col(value) * unit).cast("double").alias("value"),
         "occurrences",
+        F.lit(0.0).alias("stretch"),
     )
-    positions = {name: (F.col("size") - 1) * q for name, q in quantiles.items()}
-    ranks = [nearest(position) for position in positions.values() for nearest in (F.floor, F.ceil)]
-    targets = checkpoint(
-        values.groupBy("group")
-        .agg(F.sum("occurrences").alias("size"), *_range_summary())
-        .withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
-        .withColumn("below", F.lit(0))
+    limit = MAX_GROUP_ROWS.of(counts.sparkSession)
+    while not _stretches(points).where(f"points > {limit} AND low < high").isEmpty():
+        points = materialize(_thinned_out(points, quantiles.values()))
+
+    def interpolated(quantile: float) -> Column:
+        position = _position(quantile)
+        lower, upper = (f"max(if({test}, value, NULL))" for test in _holds_ranks(quantile))
+        between = f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"
+        return F.expr(f"if({lower} = {upper}, {lower}, {between}) / {unit}")
+
+    results = (interpolated(quantile).alias(name) for name, quantile in quantiles.items())
+    per_group = _ranked(points).groupBy("group", "size").agg(*results)
+    return per_group.select(*(F.col("group")[key].alias(key) for key in keys), *quantiles)
+
+
+def _position(quantile: float) -> str:
+    return f"((size - 1) * double({quantile}))"
+
+
+def _holds_ranks(quantile: float) -> list[str]:
+    """Whether a `_ranked` point holds the rank just below a quantile, and the one just above."""
+    ranks = (f"{nearest}({_position(quantile)})" for nearest in ("floor", "ceil"))
+    return [f"{rank} BETWEEN so_far - occurrences AND so_far - 1" for rank in ranks]
+
+
+def _ranked(points: DataFrame) -> DataFrame:
+    """Add each group's `size` and its occurrences `so_far`."""
+    in_order, start = Window.partitionBy("group").orderBy("value"), Window.unboundedPreceding
+    frames = {"so_far": Window.currentRow, "size": Window.unboundedFollowing}
+    occurrences = F.sum("occurrences")
+    return points.withColumns(
+        {name: occurrences.over(in_order.rowsBetween(start, end)) for name, end in frames.items()}
     )
-    too_wide = (F.col("candidates") > max_sorted_values) & (F.col("low") < F.col("high"))
-    while not targets.where(too_wide).isEmpty():
-        targets = checkpoint(_narrow(values, targets, _histogram_bin()))
-    found = _narrow(values, targets, F.col("value"))
-
-    def interpolated(position: Column) -> Column:
-        lower, upper = (
-            F.max(F.when(F.col("rank") == nearest(position), F.col("low")))
-            for nearest in (F.floor, F.ceil)
-        )
-        between = lower + (upper - lower) * (position - F.floor(position))
-        return F.when(lower == upper, lower).otherwise(between) / unit
-
-    results = (interpolated(position).alias(name) for name, position in positions.items())
-    per_group = found.groupBy("group", "size").agg(*results)
-    return per_group.select(*(f"group.{key}" for key in keys), *quantiles)
-
-
-def _range_summary() -> list[Column]:
-    return [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("candidates")]
-
-
-def _histogram_bin() -> Column:
-    """Equal-width bins. The ends have their own, so even an infinite range gets narrower."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    share = F.nanvl(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
-    inner = F.floor(F.coalesce(share, F.lit(0.0)) * _HISTOGRAM_BINS)
-    return F.when(value == low, -1).when(value == high, _HISTOGRAM_BINS + 1).otherwise(inner)
-
-
-def _narrow(values: DataFrame, targets: DataFrame, bin_of_value: Column) -> DataFrame:
-    """Shrink each target's range to the bin that holds its rank."""
-    bins = (
-        values.join(lookup_side(targets), "group")
-        .where(F.col("value").between(F.col("low"), F.col("high")))
-        .groupBy("group", "size", "rank", "below", bin_of_value.alias("bin"))
-        .agg(F.sum("occurrences").alias("in_bin"), *_range_summary())
+
+
+def _stretches(points: DataFrame) -> DataFrame:
+    """A stretch is a whole group at first, and later one bin of the previous histogram."""
+    return points.groupBy("group", "stretch").agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("points")
     )
-    so_far = F.sum("in_bin").over(Window.partitionBy("group", "rank").orderBy("bin"))
-    placed = bins.withColumn("below", F.col("below") + so_far - F.col("in_bin"))
-    return placed.where("rank >= below AND rank < below + in_bin").drop("bin", "in_bin")
+
+
+def _thinned_out(points: DataFrame, quantiles: Collection[float]) -> DataFrame:
+    # The ends of a stretch have bins of their own, so even an infinite one gets narrower.
+    share = "coalesce(nanvl(try_divide(value / 2 - low / 2, high / 2 - low / 2), NULL), 0)"
+    bin_no = F.expr(f"""
+        CASE value WHEN low THEN -1 WHEN high THEN {HISTOGRAM_BINS + 1}
+        ELSE floor({share} * {HISTOGRAM_BINS}) END""")
+    on = ["group", "stretch", "bin"]
+    binned = points.join(splittable(_stretches(points)), on[:2]).withColumn("bin", bin_no)
+    weight = F.sum("occurrences").alias("occurrences")
+    bins = materialize(_ranked(binned.groupBy(on).agg(F.min("value").alias("value"), weight)))
+    wanted = F.expr(" OR ".join(test for quantile in quantiles for test in _holds_ranks(quantile)))
+    kept = binned.join(bins.where(wanted).select(*on, F.col("value").alias("start")), on)
+    merged = bins.where(~wanted).withColumn("start", F.col("value"))
+    columns = "group", "value", "occurrences", F.col("start").alias("stretch")
+    return kept.select(*columns).union(merged.select(*columns))

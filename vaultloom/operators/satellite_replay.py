@@ -21,45 +21,62 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.keys import lookup_side
+from vaultloom.operators.frames import evaluate_once
+from vaultloom.operators.keys import sized_for_join, splittable
 from vaultloom.session import checkpoint
 
 # Bounds the distinct masks that one parent can have at 2 ** 16, however many rows it holds.
 MAX_LOADS = 15
 
 
-def refused_hashdiffs(
-    offers: DataFrame, current: DataFrame, load_dates: Sequence[Column]
+def accepted_rows(
+    offers: DataFrame, current: DataFrame, parent: str, hashdiff: str, load_dates: Sequence[Column]
 ) -> DataFrame:
-    """One row per `hashdiff` and `load_date` that is offered but must not be stored.
+    """The `offers` that running their loads in order would not refuse.
 
     Args:
-        offers: `parent`, `hashdiff` and `load_date` of the staged rows.
-        current: `parent` and `hashdiff` of each stored parent's latest rows.
+        offers: staged rows with the columns `parent`, `hashdiff` and `load_date`.
+        current: the rows of each stored parent's latest load.
         load_dates: every load date in `offers`, in rising order.
     """
     if len(load_dates) > MAX_LOADS:
         raise ValueError(f"at most {MAX_LOADS} loads can be worked out at once")
-    dates, last_load = F.array(*load_dates), len(load_dates)
-    loads = offers.select("parent", "hashdiff", F.array_position(dates, F.col("load_date")))
-    pairs = checkpoint(
-        current.select("parent", "hashdiff", F.lit(0).alias("load"))
-        .union(loads)
-        .groupBy("parent", "hashdiff")
-        .agg(F.bit_or(_mask_of(F.col("load"))).alias("offered"))
+    load = F.array_position(F.array(*load_dates), F.col("load_date")).cast("int")
+    keys = F.col(parent).alias("parent"), F.col(hashdiff).alias("hashdiff")
+    offered = offers.select(*keys, _mask_of(load).alias("offered"))
+    pairs = checkpoint(_merged(offered.union(current.select(*keys, F.lit(1)))))
+    refusals = _settled_refusals(checkpoint(_contested_only(pairs)), len(load_dates))
+    masks = refusals.select(F.col("hashdiff").alias(hashdiff), F.col("refused").alias("_refused"))
+    return (
+        offers.join(sized_for_join(masks), hashdiff, "left")
+        .where(~_has(F.coalesce("_refused", F.lit(0)), load))
+        .select(*offers.columns)
     )
+
+
+def _merged(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("parent", "hashdiff").agg(F.bit_or("offered").alias("offered"))
+
+
+def _contested_only(pairs: DataFrame) -> DataFrame:
+    """Like a null hashdiff, one offered by a single load is never refused, so they are merged."""
+    loads = pairs.groupBy("hashdiff").agg(F.bit_count(F.bit_or("offered")).alias("loads"))
+    marked = pairs.join(splittable(loads.where("loads > 1")), "hashdiff", "left")
+    return _merged(marked.withColumn("hashdiff", F.expr("if(loads > 1, hashdiff, NULL)")))
+
+
+def _settled_refusals(pairs: DataFrame, last_load: int) -> DataFrame:
     refusals = checkpoint(_refusals(pairs, _gains_in_isolation(pairs, last_load), last_load))
     settled = refusals.where("shared").isEmpty()
     while not settled:
         revised = checkpoint(_refusals(pairs, _gains_given(pairs, refusals), last_load))
         settled = _same_rows(revised, refusals)
         refusals = revised
-    refused_dates = F.filter(dates, lambda _, position: _has(F.col("refused"), position + 1))
-    return refusals.select("hashdiff", F.explode(refused_dates).alias("load_date"))
+    return refusals
 
 
 def _mask_of(load: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), load.cast("int"))
+    return F.call_function("shiftleft", F.lit(1), load)
 
 
 def _has(mask: Column, load: Column) -> Column:
@@ -124,14 +141,13 @@ def _refusals(pairs: DataFrame, parents: DataFrame, last_load: int) -> DataFrame
     guarded = (F.bit_or(_guarded_loads(load)) for load in range(last_load))
     hashdiffs = (
         pairs.where(F.isnotnull("hashdiff"))
-        .join(lookup_side(parents), "parent", "left")
+        .join(splittable(parents), "parent", "left")
         .groupBy("hashdiff")
         .agg(
             F.bit_or("offered").alias("offered"),
             F.array(*guarded).alias("guarded"),
             (F.count("parent") > 1).alias("shared"),
         )
-        .where(F.bit_count("offered") > 1)
     )
 
     def run_load(refused: Column, load: Column) -> Column:
@@ -139,7 +155,8 @@ def _refusals(pairs: DataFrame, parents: DataFrame, last_load: int) -> DataFrame
         return F.when(_has(refused, load), refused).otherwise(refused.bitwiseOR(guards))
 
     refused = F.aggregate(_all_loads(last_load), F.lit(0), run_load).bitwiseAND(F.col("offered"))
-    return hashdiffs.select("hashdiff", refused.alias("refused"), "shared").where("refused != 0")
+    verdicts = hashdiffs.select("hashdiff", refused.alias("refused"), "shared")
+    return evaluate_once(verdicts, ["refused"]).where("refused != 0")
 
 
 def _same_rows(left: DataFrame, right: DataFrame) -> bool:

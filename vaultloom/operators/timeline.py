@@ -14,7 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-MAX_KEY_ROWS = 500_000
+from vaultloom.functions.names import quoted
+from vaultloom.session import MAX_GROUP_ROWS
 
 # A slice has at most 600,000 distinct milliseconds, and a key at most 52,704 slices a year.
 SLICE_SECONDS = 600
@@ -81,14 +82,15 @@ def key_total(value: Column | str) -> Measure:
     )
 
 
-def heavy_key_hashes(rows: DataFrame, keys: Sequence[str], max_key_rows: int) -> list[int]:
-    """The hashes of the keys estimated to have more than `max_key_rows` rows.
+def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys estimated to have more than `MAX_GROUP_ROWS` rows.
 
     The estimate only decides how the work is divided, never which rows count.
     """
-    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / max_key_rows)
+    limit = MAX_GROUP_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
     sightings = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-    heavy = sightings.groupBy("key").count().where(F.col("count") > max_key_rows * fraction)
+    heavy = sightings.groupBy("key").count().where(F.col("count") > limit * fraction)
     return [row.key for row in heavy.orderBy(F.desc("count")).take(_MAX_HEAVY_KEYS)]
 
 
@@ -108,17 +110,17 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str],
         additive: Sequence[str] = (),
-        max_key_rows: int = MAX_KEY_ROWS,
     ) -> Timeline:
-        """Arrange `rows`. The first `order` column is a timestamp, with nulls first.
+        """Arrange the rows that have all `keys`. The first `order` column is a timestamp.
 
         Copies cannot be sliced by time. So a heavy key's rows that are equal apart from the
         `additive` columns become one row with the sums of those.
         """
-        heavy = heavy_key_hashes(rows, keys, max_key_rows)
+        rows = rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+        heavy = heavy_key_hashes(rows, keys)
         if not heavy:
             return cls(rows, keys, order, sliced=False)
-        is_heavy = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, heavy))})")
+        is_heavy = F.xxhash64(*keys).isin(heavy)
         identity = [name for name in rows.columns if name not in additive]
         slice_no = F.floor(F.unix_seconds(order[0]) / SLICE_SECONDS)
         merged = (

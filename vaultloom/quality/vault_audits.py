@@ -13,14 +13,8 @@ from pyspark.sql import functions as F
 from vaultloom.functions.hashing import DELIMITER, PLACEHOLDER, hash_key, normalize
 from vaultloom.functions.measures import MONEY_TOTAL_TYPE, total
 from vaultloom.jobs.vault import Vault
-from vaultloom.operators.deltas import repeat_loads
-from vaultloom.operators.frames import (
-    evaluate_once,
-    literal_rows,
-    one_row_each,
-    stack,
-    stack_labelled,
-)
+from vaultloom.operators.deltas import with_earlier_load
+from vaultloom.operators.frames import literal_rows, one_row_each, stack, stack_labelled
 from vaultloom.plans import telecom
 from vaultloom.plans.model import Link, VaultModel
 from vaultloom.quality.inventory import load_year
@@ -155,6 +149,5 @@ def link_key_collisions(ods: Inputs, model: VaultModel) -> DataFrame:
 
 def rows_lost_by_link(staged: DataFrame, link: Link) -> DataFrame:
     """The staged rows that a link never takes, with the `stored_year` in which it got their key."""
-    rows = evaluate_once(staged, [link.key])
-    lost = rows.join(repeat_loads(rows, link.key), [link.key, "load_date"])
-    return lost.select(*staged.columns, load_year("first_load_date").alias("stored_year"))
+    lost = with_earlier_load(staged, link.key).where("earlier_load IS NOT NULL")
+    return lost.withColumn("stored_year", load_year("earlier_load")).drop("earlier_load")

@@ -13,7 +13,7 @@ from vaultloom.plans.layouts import WAREHOUSE_YEARS
 from vaultloom.plans.model import VaultModel, VaultTable
 from vaultloom.plans.telecom import WAREHOUSE_MODEL
 from vaultloom.session import scratch_folder
-from vaultloom.sources.feeds import FEEDS, Inputs, read_inputs, without_repeats
+from vaultloom.sources.feeds import FEEDS, Inputs, read_inputs, up_to_last_row, without_repeats
 
 # The queries that show a single yearly run all use the last full year, loaded on schedule.
 RUN_YEAR = 2020
@@ -50,5 +50,6 @@ def loaded_vault(
     """A new vault with just these tables of `model`, loaded with all `years`."""
     model = model.only(*(table.table for table in tables))
     vault = Vault(spark, scratch_folder(spark, "vault"), model)
-    vault.load(ods_feeds(spark, data_dir, model.stage_names), years)
+    inputs = read_inputs(spark, data_dir, model.stage_names)
+    vault.load(ods_inputs(inputs), up_to_last_row(inputs, years))
     return vault

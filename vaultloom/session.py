@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,25 @@ RECOMMENDED_SETTINGS = {
 _setup_lock = threading.RLock()
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A size beyond which an operator changes strategy. It never changes a result."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The session's value of this limit."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# The most rows of hash keys that are broadcast, about 50 MB in memory.
+MAX_BROADCAST_ROWS = Limit("spark.vaultloom.maxBroadcastRows", 500_000)
+
+# The most rows of one key or group that a single task is given to sort.
+MAX_GROUP_ROWS = Limit("spark.vaultloom.maxGroupRows", 250_000)
+
+
 def build_session(
     app_name: str = "vaultloom",
     master: str | None = None,
@@ -91,6 +111,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose true size the optimizer knows.
+
+    A checkpoint inherits the estimate of its plan, and in a loop of joins those grow out of bounds.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

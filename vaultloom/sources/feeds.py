@@ -31,7 +31,7 @@ from vaultloom.functions.years import (
     time_in,
     year_in,
 )
-from vaultloom.operators.frames import conform, evaluate_once, struct_type
+from vaultloom.operators.frames import conform, evaluate_once, stack, struct_type
 from vaultloom.session import prepare
 
 Inputs = Mapping[str, DataFrame]
@@ -116,6 +116,12 @@ class Feed(Source):
         )
         return parsed.select(*values, "year", *extra)
 
+    def apparent_years(self, raw: DataFrame) -> DataFrame:
+        """Each row's `year` without the cost of parsing; an unreadable date may show one too."""
+        if dict(raw.dtypes)[self.row_date] == "string":
+            return raw.select(F.substring_index(self.row_date, "-", 1).try_cast("int").alias("year"))
+        return self.parse(raw).select("year")
+
     def _typed_value(self, column: str) -> Column:
         return F.col(f"read_{column}" if column in self.readers else column)
 
@@ -196,6 +202,13 @@ def sound_rows(inputs: Inputs, years: Years | None = None) -> Inputs:
     return {name: FEEDS[name].sound(raw, years) for name, raw in inputs.items()}
 
 
+def up_to_last_row(inputs: Inputs, years: range) -> range:
+    """`years` without those after the last one in which any input can have rows."""
+    seen = stack(FEEDS[name].apparent_years(raw) for name, raw in inputs.items())
+    last = seen.agg(F.max(F.when(year_in("year", years), F.col("year")))).first()[0]
+    return range(years.start, (last or years.start) + 1)
+
+
 def landed_before(inputs: Inputs, moment: datetime) -> Inputs:
     """The inputs as they stood at `moment`."""
     return {name: raw.where(F.col(LANDED_AT) < instant(moment)) for name, raw in inputs.items()}

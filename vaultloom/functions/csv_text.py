@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, NumericType, StructField, StructType
 
 RECORD_SEPARATOR = "\r\n"
 
@@ -22,12 +22,16 @@ _RECORD = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
 
 def csv_field(field: StructField) -> Column:
     """One field: empty for null, `True` or `False` for a boolean, quoted only if it must be."""
-    text = F.col(field.name).cast("string")
+    value = F.col(field.name)
     if isinstance(field.dataType, BooleanType):
-        text = F.when(F.col(field.name), "True").when(~F.col(field.name), "False")
-    quote = F.lit('"')
-    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(F.coalesce(text, F.lit("")))
+        text = F.when(value, "True").when(~value, "False")
+    elif isinstance(field.dataType, NumericType):
+        text = value.cast("string")
+    else:
+        plain, quote = value.cast("string"), F.lit('"')
+        quoted = F.concat(quote, F.replace(plain, quote, F.lit('""')), quote)
+        text = F.when(plain.rlike(_NEEDS_QUOTES), quoted).otherwise(plain)
+    return F.coalesce(text, F.lit(""))
 
 
 def csv_record(schema: StructType) -> Column:

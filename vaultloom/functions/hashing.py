@@ -41,16 +41,16 @@ def normalize(column: str) -> Column:
     return F.expr(_normalized(column))
 
 
-def key_part(column: str) -> Column:
-    """A normalized value, or the placeholder if it is missing."""
-    return F.expr(_part(column))
-
-
 def key_text(*columns: str) -> Column:
     """The text that `hash_key` digests; null if all the values are missing."""
     return F.expr(_text(columns))
 
 
+def digest(text: str) -> Column:
+    """The hash of a column that holds a `key_text`."""
+    return F.expr(f"md5({quoted(text)})")
+
+
 def hash_key(*columns: str) -> Column:
     """Hex MD5 of the values in the given order: a hub key, a link key or a hashdiff."""
     return F.expr(f"md5({_text(columns)})")

@@ -1,59 +1,84 @@
-"""Readers for values that arrive as raw text or epoch numbers.
+"""The formats of values that arrive as raw text or epoch numbers.
 
-Each reader gives null for a value it cannot read. Spark's casts alone accept too much ('2016',
-'1e3', time zones, tabs), so the text has to match a pattern first.
+Spark's casts alone accept too much ('2016', '1e3', time zones, tabs), so every format has a test
+as well as a conversion. Keeping the two apart lets a strict load test each value once, in a
+filter, and convert only the columns that are used afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted formats, apart from outer spaces.
-TIME_PATTERN = r"\d{4}-\d{2}-\d{2}(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?"
+from vaultloom.functions.names import quoted
+from vaultloom.functions.years import Years, epoch_millis_in, text_may_be_in, time_in
+
+# The accepted texts, apart from outer spaces. There is no year zero.
+DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
+CLOCK_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 AMOUNT_PATTERN = r"[+-]?\d{1,15}(?:\.\d{1,2})?"
 ID_PATTERN = r"\d{1,18}"
 
 # The last millisecond of the year 9999.
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 
-AMOUNT_TYPE = "decimal(18,2)"
 
+@dataclass(frozen=True)
+class Format:
+    """A kind of raw value. The methods take a column name and give Spark SQL.
+
+    Attributes:
+        test: whether `$raw` is readable.
+        conversion: the typed value of a readable `$raw`. It must not fail on an unreadable one.
+        may_be_in: for a time, a test that reaches the scan and rules out most rows of other years.
+    """
 
-def _cast_if_matches(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A *{pattern} *\z"), text.try_cast(data_type))
+    test: str
+    conversion: str
+    may_be_in: Callable[[str, Years], Column] | None = None
 
+    def accepts(self, column: str) -> str:
+        """Whether the value is readable; null for a null value."""
+        return self.test.replace("$raw", quoted(column))
 
-def read_time(text: Column) -> Column:
-    """An ISO date with an optional time of day, as a timestamp. There is no year zero."""
-    return _cast_if_matches(text, f"(?!0000){TIME_PATTERN}", "timestamp")
+    def convert(self, column: str) -> str:
+        """The typed value, for rows that are known to be readable."""
+        return self.conversion.replace("$raw", quoted(column))
 
+    def read(self, column: str) -> str:
+        """The typed value, or null if it is unreadable."""
+        return f"if({self.accepts(column)}, {self.convert(column)}, NULL)"
 
-def read_day(text: Column) -> Column:
-    """The day of a text that `read_time` accepts."""
-    return _cast_if_matches(text, f"(?!0000){TIME_PATTERN}", "date")
 
+def _matches(pattern: str) -> str:
+    return rf"$raw RLIKE r'\A *{pattern} *\z'"
 
-def read_amount(text: Column) -> Column:
-    """An exact amount of money with at most two decimals."""
-    return _cast_if_matches(text, AMOUNT_PATTERN, AMOUNT_TYPE)
 
+def _iso_time(data_type: str) -> Format:
+    """The cast rejects days that the calendar lacks, such as 30 February."""
+    conversion = f"try_cast($raw AS {data_type})"
+    well_formed = _matches(f"{DATE_PATTERN}(?:[ T]{CLOCK_PATTERN})?")
+    return Format(f"{well_formed} AND {conversion} IS NOT NULL", conversion, text_may_be_in)
 
-def read_id(text: Column) -> Column:
-    """A numeric id, possibly padded with zeros."""
-    return _cast_if_matches(text, ID_PATTERN, "bigint")
 
+_IN_EPOCH = f"$raw >= 0 AND $raw <= {MAX_EPOCH_MILLIS}"
 
-def read_epoch_millis(millis: Column) -> Column:
-    """Epoch milliseconds from 1970 to 9999, as a timestamp."""
-    return F.when(millis.between(0, MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
+TIME = _iso_time("timestamp")
+DAY = _iso_time("date")
+AMOUNT = Format(_matches(AMOUNT_PATTERN), "try_cast($raw AS decimal(18,2))")
+NUMERIC_ID = Format(_matches(ID_PATTERN), "try_cast($raw AS bigint)")
+EPOCH_MILLIS = Format(_IN_EPOCH, f"if({_IN_EPOCH}, timestamp_millis($raw), NULL)", epoch_millis_in)
+ALREADY_TYPED = Format("true", "$raw", time_in)
 
 
-def whole_amount(amount: Column) -> Column:
+def whole_amount(column: str) -> Column:
     """An amount cut toward zero, or null if that does not fit 32 bits."""
-    return amount.cast("bigint").try_cast("int")
+    return F.col(column).cast("bigint").try_cast("int")
 
 
-def whole_seconds(time: Column) -> Column:
+def whole_seconds(column: str) -> Column:
     """A timestamp without its fraction of a second."""
-    return F.timestamp_seconds(F.unix_seconds(time))
+    return F.timestamp_seconds(F.unix_seconds(column))

@@ -22,7 +22,7 @@ USER_TRAFFIC_MART = "dm_user_traffic"
 def lake_rows(feed: str, raw: DataFrame, years: Years) -> DataFrame:
     """A feed's rows of `years` with the lake's types."""
     rows = FEEDS[feed].dated(raw, years)
-    return rows.withColumn("sum", whole_amount(F.col("sum"))) if "sum" in rows.columns else rows
+    return rows.withColumn("sum", whole_amount("sum")) if "sum" in rows.columns else rows
 
 
 def received_statistics() -> list[Column]:

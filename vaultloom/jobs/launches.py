@@ -98,10 +98,11 @@ class LaunchExport:
             if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", rocket):
                 raise ValueError(f"not usable as a folder name: {rocket!r}")
         own_folders = F.array(F.lit(ALL_ROCKETS), "rocket_id")
-        records = launches_of(launches, years).select(
-            csv_record(struct_type(FLAT_SCHEMA)).alias("value"),
-            "year",
-            F.explode(F.array_intersect(own_folders, F.lit(list(rockets)))).alias("rocket"),
+        folder = F.explode(F.array_intersect(own_folders, F.lit(list(rockets))))
+        records = (
+            launches_of(launches, years)
+            .withColumn("value", csv_record(struct_type(FLAT_SCHEMA)))
+            .select("value", "year", folder.alias("rocket"))
         )
         replace_partitions(
             records,

@@ -6,6 +6,7 @@ A row with any unreadable value is not loaded. It goes to the feed's quarantine
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from vaultloom.functions.parsing import whole_seconds
 from vaultloom.functions.years import Years, instant, year_in
 from vaultloom.operators.frames import conform
 from vaultloom.plans.layouts import ODS_COLUMNS, WAREHOUSE_YEARS
-from vaultloom.session import map_concurrently, prepare
+from vaultloom.session import map_concurrently, prepare, run_concurrently
 from vaultloom.sources.feeds import FEEDS, LANDED_AT, Inputs
 from vaultloom.storage.year_table import YearTable
 
@@ -31,7 +32,7 @@ def ods_rows(feed: str, raw: DataFrame, years: Years = WAREHOUSE_YEARS) -> DataF
     """A feed's sound rows of `years` with the warehouse's types."""
     rows = FEEDS[feed].sound(raw, years)
     if "event" in rows.columns:
-        rows = rows.withColumn("event", whole_seconds(F.col("event")))
+        rows = rows.withColumn("event", whole_seconds("event"))
     return conform(rows, ods_schema(feed))
 
 
@@ -62,14 +63,25 @@ class Ods:
 
     def reload(self, inputs: Inputs, years: Years = WAREHOUSE_YEARS) -> None:
         """Replace `years` in each input's table and quarantine. Repeating it changes nothing."""
-        writes = [(self._reload_table, feed) for feed in inputs]
-        writes += [(self._reload_quarantine, feed) for feed in inputs if FEEDS[feed].readers]
-
-        def run(job: tuple) -> None:
-            write, feed = job
-            write(feed, inputs[feed], years)
+        tables = [partial(self.reload_table, feed, raw, years) for feed, raw in inputs.items()]
+        quarantines = [
+            partial(self.reload_quarantine, feed, raw, years)
+            for feed, raw in inputs.items()
+            if FEEDS[feed].formats
+        ]
+        run_concurrently(self.spark, tables + quarantines)
+
+    def reload_table(self, feed: str, raw: DataFrame, years: Years = WAREHOUSE_YEARS) -> None:
+        """Replace `years` in one feed's table."""
+        self.table(feed).replace(ods_rows(feed, raw, years), years)
 
-        map_concurrently(self.spark, run, writes)
+    def reload_quarantine(self, feed: str, raw: DataFrame, years: Years = WAREHOUSE_YEARS) -> None:
+        """Replace `years` and `NO_YEAR` in one feed's quarantine."""
+        rejected = raw.where(~FEEDS[feed].is_readable()).withColumn("year", FEEDS[feed].year())
+        loadable = year_in("year", {*WAREHOUSE_YEARS, *years})
+        filed = rejected.withColumn("year", F.when(loadable, F.col("year")).otherwise(NO_YEAR))
+        # Rejected rows are few and scattered; unshuffled, every task would write tiny files.
+        self.quarantine(feed).replace(filed.hint("rebalance", "year"), {NO_YEAR, *years})
 
     def reload_late_years(self, inputs: Inputs, since: datetime) -> dict[str, list[int]]:
         """Reload just the years that gained sound rows at or after `since`, and name them."""
@@ -86,12 +98,3 @@ class Ods:
     def delete_year(self, feed: str, year: int) -> None:
         """Remove one year from a feed's table, leaving the files of other years as they are."""
         self.table(feed).delete(year)
-
-    def _reload_table(self, feed: str, raw: DataFrame, years: Years) -> None:
-        self.table(feed).replace(ods_rows(feed, raw, years), years)
-
-    def _reload_quarantine(self, feed: str, raw: DataFrame, years: Years) -> None:
-        loadable = year_in("year", {*WAREHOUSE_YEARS, *years})
-        year = F.when(loadable, F.col("year")).otherwise(NO_YEAR)
-        rejected = FEEDS[feed].parse(raw).where("NOT readable").withColumn("year", year)
-        self.quarantine(feed).replace(rejected, {NO_YEAR, *years})

@@ -22,7 +22,7 @@ from vaultloom.operators.staging import (
     stage,
 )
 from vaultloom.plans.model import VaultModel, VaultTable
-from vaultloom.session import prepare
+from vaultloom.session import map_concurrently, prepare
 from vaultloom.storage.append_table import AppendTable
 
 Sources = Mapping[str, DataFrame]
@@ -87,11 +87,24 @@ class Vault:
 
         def delta(table: VaultTable) -> DataFrame:
             stored = touched_rows(table, staged, self.read(table.table))
-            return table_delta(table, staged, stored, [instant(load_time)])
+            return table_delta(self.model, table, staged, stored, [instant(load_time)])
 
         pending = [name for name, table in self.tables.items() if not table.has(label)]
         self._append_by_layer(dict.fromkeys(pending, label), delta)
 
+    def preview(
+        self, sources: Sources, year: int, load_time: datetime | None = None
+    ) -> dict[str, DataFrame]:
+        """A dry run of `load_year`: the rows it would add to each table that has yet to take it."""
+        self.model.validate_sources(sources)
+        load = Load.of(range(year, year + 1), load_time)
+        staged, names = self._staged(sources, load), list(self.pending(load))
+
+        def delta(name: str) -> DataFrame:
+            return self._delta(self.model.tables[name], staged, load, [year])
+
+        return dict(zip(names, map_concurrently(self.spark, delta, names)))
+
     def pending(self, load: Load) -> dict[str, Load]:
         """What is left of `load` for each table that has not finished it, judged by storage."""
         remainders = {
@@ -114,21 +127,28 @@ class Vault:
         pending = self.pending(load)
         if not pending:
             return
-        staged = {
-            spec.name: stage(rows_of_years(sources[spec.name], spec, load.years), spec, load.time)
-            for spec in self.model.stages
-        }
-        with published(staged, load.years) as views:
+        with published(self._staged(sources, load), load.years) as views:
 
             def delta(table: VaultTable) -> DataFrame:
-                years = pending[table.table].years
-                rows = views if years == load.years else self._narrow(views, years)
-                scheduled = [scheduled_load_date(year) for year in dated if year in years]
-                load_dates = [instant(load.time)] if load.time else scheduled
-                return table_delta(table, rows, self.read(table.table), load_dates)
+                rest = pending[table.table]
+                rows = views if rest.years == load.years else self._narrow(views, rest.years)
+                return self._delta(table, rows, rest, dated)
 
             self._append_by_layer({name: rest.label for name, rest in pending.items()}, delta)
 
+    def _staged(self, sources: Sources, load: Load) -> Sources:
+        return {
+            spec.name: stage(rows_of_years(sources[spec.name], spec, load.years), spec, load.time)
+            for spec in self.model.stages
+        }
+
+    def _delta(
+        self, table: VaultTable, staged: Sources, load: Load, dated: Sequence[int]
+    ) -> DataFrame:
+        scheduled = [scheduled_load_date(year) for year in dated if year in load.years]
+        load_dates = [instant(load.time)] if load.time else scheduled
+        return table_delta(self.model, table, staged, self.read(table.table), load_dates)
+
     def _narrow(self, staged: Sources, years: range) -> Sources:
         return {s.name: rows_of_years(staged[s.name], s, years) for s in self.model.stages}
 

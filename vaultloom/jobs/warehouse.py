@@ -12,6 +12,7 @@ from vaultloom.jobs.vault import StopCheck, Vault
 from vaultloom.plans.layouts import WAREHOUSE_YEARS
 from vaultloom.plans.model import VaultModel
 from vaultloom.plans.telecom import PAYMENT_MODEL, WAREHOUSE_MODEL
+from vaultloom.session import map_concurrently
 from vaultloom.sources.feeds import Inputs
 
 
@@ -37,15 +38,26 @@ class Warehouse:
     ) -> None:
         """Load a range of years from the raw inputs, as `Vault.load` describes.
 
-        Years that every vault table has finished are skipped, in the ODS too.
+        An ODS year is left as it is once a vault table has taken this load from it. So a restart
+        sees the same rows as the stopped run, and no link gets a key that its hub has missed.
         """
-        pending = self.vault.pending(Load.of(years, load_time)).values()
+        pending = self.vault.pending(Load.of(years, load_time))
         if not pending:
             return
-        years = range(min(load.years[0] for load in pending), years.stop)
-        feeds = self.vault.model.stage_names
-        self.ods.reload({feed: inputs[feed] for feed in feeds}, years)
-        self.vault.load({feed: self.ods.read(feed) for feed in feeds}, years, load_time)
+        model = self.vault.model
+
+        def reload_unread_years(feed: str) -> None:
+            rests = (pending.get(table.table) for table in model.fed_by(feed))
+            first = max((rest.years[0] if rest else years.stop for rest in rests), default=years[0])
+            if first < years.stop:
+                self.ods.reload({feed: inputs[feed]}, range(first, years.stop))
+
+        map_concurrently(self.ods.spark, reload_unread_years, model.stage_names)
+        self.vault.load(self.ods_tables(), years, load_time)
+
+    def ods_tables(self) -> Inputs:
+        """The stored ODS rows of each feed that the vault is loaded from."""
+        return {feed: self.ods.read(feed) for feed in self.vault.model.stage_names}
 
 
 def payment_vault(spark: SparkSession, root: str, should_stop: StopCheck | None = None) -> Vault:

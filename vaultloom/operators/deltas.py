@@ -2,6 +2,9 @@
 
 The staged rows may belong to several loads, told apart by `load_date`. The result is then what
 running those loads in order would add, but the data is passed over a fixed number of times.
+
+Hashing is the costliest step of a load, and hashes are longer than most business keys and do not
+compress. So rows are grouped and shuffled by the text behind a hash wherever that will do.
 """
 
 from __future__ import annotations
@@ -12,30 +15,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import hash_key, normalize
-from vaultloom.functions.years import ALL_YEARS, year_start
 from vaultloom.operators.frames import evaluate_once, stack
 from vaultloom.operators.keys import first_per_key, latest_per_key, lookup, without_keys_in
 from vaultloom.operators.satellite_replay import accepted_rows
-from vaultloom.plans.model import AUDIT_COLUMNS, Hub, Link, Satellite, VaultTable
+from vaultloom.operators.staging import digested, undigested
+from vaultloom.plans.model import AUDIT_COLUMNS, Hub, Link, Satellite, Stage, VaultModel, VaultTable
+
+Staged = Mapping[str, DataFrame]
 
 
 def table_delta(
+    model: VaultModel,
     table: VaultTable,
-    staged: Mapping[str, DataFrame],
+    staged: Staged,
     stored: DataFrame,
     load_dates: Sequence[Column],
 ) -> DataFrame:
-    """The rows to append to any vault table, given the rising `load_dates` in `staged`."""
+    """The rows to append to any table of `model`, given the rising `load_dates` in `staged`."""
     if isinstance(table, Hub):
         return hub_delta(table, staged, stored)
+    spec, rows = model.stage(table.stage), staged[table.stage]
     if isinstance(table, Link):
-        return link_delta(table, staged[table.stage], stored)
+        return link_delta(table, spec, rows, stored)
     if len(load_dates) > 1:
-        return satellite_backfill(table, staged[table.stage], stored, load_dates)
-    return satellite_delta(table, staged[table.stage], stored)
+        return satellite_backfill(table, spec, rows, stored, load_dates)
+    return satellite_delta(table, spec, rows, stored)
 
 
-def touched_rows(table: VaultTable, staged: Mapping[str, DataFrame], stored: DataFrame) -> DataFrame:
+def touched_rows(table: VaultTable, staged: Staged, stored: DataFrame) -> DataFrame:
     """The stored rows under the staged keys, which are all that a delta depends on.
 
     An anti-join can only broadcast its stored side. For a small batch this semi-join goes the
@@ -46,7 +53,7 @@ def touched_rows(table: VaultTable, staged: Mapping[str, DataFrame], stored: Dat
     return stored.join(keys, key, "left_semi")
 
 
-def hub_delta(hub: Hub, staged: Mapping[str, DataFrame], stored: DataFrame) -> DataFrame:
+def hub_delta(hub: Hub, staged: Staged, stored: DataFrame) -> DataFrame:
     """One row per key that the hub lacks, from the earliest load that has it.
 
     The feeds are first reduced to their distinct spellings, so only those are hashed.
@@ -55,45 +62,51 @@ def hub_delta(hub: Hub, staged: Mapping[str, DataFrame], stored: DataFrame) -> D
         staged[name].select(hub.business_key, *AUDIT_COLUMNS, F.lit(number).alias("precedence"))
         for number, name in enumerate(hub.stages)
     )
-    null_key_load = F.when(normalize(hub.business_key).isNull(), F.col("load_date"))
     spellings = (
-        sightings.withColumn("null_key_load", null_key_load)
+        sightings.withColumn("null_key_load", _null_key_load(normalize(hub.business_key)))
         .groupBy(hub.business_key, "null_key_load", "precedence", "record_source")
         .agg(F.min("load_date").alias("load_date"), hash_key(hub.business_key).alias(hub.key))
     )
-    if hub.unique_keys:
-        spellings = spellings.where("null_key_load IS NULL")
-    unseen = evaluate_once(spellings, [hub.key]).join(stored.select(hub.key), hub.key, "left_anti")
     order = ["load_date", "precedence", F.asc_nulls_last(hub.business_key)]
+    unseen = _unseen(hub, spellings, stored)
     return first_per_key(unseen, [hub.key, "null_key_load"], order).select(*hub.columns)
 
 
-def with_earlier_load(staged: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
+def link_delta(link: Link, spec: Stage, staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows whose link key is null or was in no earlier load."""
+    if link.facts and not link.unique_keys:
+        rows = with_earlier_load(staged, spec, link.key, stored)
+        return _distinct_rows(link, spec, rows.where("earlier_load IS NULL"))
+    unseen = _unseen(link, _distinct_spellings(link, spec, staged), stored)
+    if link.unique_keys:
+        return first_per_key(unseen, [link.key], ["load_date", *link.columns])
+    # Without facts a key has only a row per spelling and load, so a window can hold them all.
+    loads = Window.partitionBy(link.key).orderBy("load_date")
+    ranked = unseen.withColumn("load_no", F.rank().over(loads))
+    return ranked.where((F.col("load_no") == 1) | F.isnull(link.key)).drop("load_no").distinct()
+
+
+def with_earlier_load(
+    staged: DataFrame, spec: Stage, key: str, stored: DataFrame | None = None
+) -> DataFrame:
     """Add `earlier_load`: the first load with a row's key, unless that is the row's own.
 
-    Only the keys that recur are joined back, and those are usually few enough to broadcast.
+    Any number of rows can share a key, so this is a join and not a window. Only the keys that
+    recur are joined back, and those are usually few enough to broadcast.
     """
-    loads = staged.select(key, "load_date")
-    if stored is not None:
-        loads = loads.union(stored.select(key, year_start(ALL_YEARS[0])))
-    recurring = (
-        loads.groupBy(key)
-        .agg(F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load"))
-        .where("first_load < last_load")
-        .drop("last_load")
+    first, last = F.min("load_date"), F.max("load_date")
+    spans = undigested(staged, spec, [key]).groupBy(key).agg(first.alias("first"), last.alias("last"))
+    keys = digested(spans, [key])
+    if stored is None:
+        keys = keys.withColumn("stored", F.lit(None).cast("timestamp"))
+    else:
+        keys = keys.join(stored.groupBy(key).agg(first.alias("stored")), key, "left")
+    recurring = keys.where("first < last OR stored IS NOT NULL").selectExpr(
+        key, "first AS _first_load", "stored AS _stored_load"
     )
-    earlier = F.expr("if(first_load < load_date, first_load, NULL)").alias("earlier_load")
-    return staged.join(lookup(recurring), key, "left").select(*staged.columns, earlier)
-
-
-def link_delta(link: Link, staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows whose link key is null or was in no earlier load."""
-    rows = with_earlier_load(staged.select(*link.columns), link.key, stored)
-    new = rows.where("earlier_load IS NULL").drop("earlier_load")
-    if link.unique_keys:
-        keyed = new.distinct().where(F.isnotnull(link.key))
-        return first_per_key(keyed, [link.key], ["load_date", *link.columns])
-    return new.distinct()
+    earlier = F.expr("coalesce(_stored_load, if(_first_load < load_date, _first_load, NULL))")
+    joined = staged.join(lookup(recurring), key, "left")
+    return joined.select(*staged.columns, earlier.alias("earlier_load"))
 
 
 def current_rows(satellite: Satellite, stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -102,20 +115,53 @@ def current_rows(satellite: Satellite, stored: DataFrame, staged: DataFrame) ->
     return latest_per_key(stored, satellite.parent, "load_date", among=parents)
 
 
-def satellite_delta(satellite: Satellite, staged: DataFrame, stored: DataFrame) -> DataFrame:
+def satellite_delta(
+    satellite: Satellite, spec: Stage, staged: DataFrame, stored: DataFrame
+) -> DataFrame:
     """The distinct rows of one load whose hashdiff is not among the `current_rows`.
 
     Hashdiffs are compared across parents, and the rows of one load are not compared with each
     other.
     """
-    rows, current = staged.select(*satellite.columns), current_rows(satellite, stored, staged)
-    return without_keys_in(rows, current, [satellite.hashdiff]).distinct()
+    current = current_rows(satellite, stored, staged)
+    return _distinct_rows(satellite, spec, without_keys_in(staged, current, [satellite.hashdiff]))
 
 
 def satellite_backfill(
-    satellite: Satellite, staged: DataFrame, stored: DataFrame, load_dates: Sequence[Column]
+    satellite: Satellite,
+    spec: Stage,
+    staged: DataFrame,
+    stored: DataFrame,
+    load_dates: Sequence[Column],
 ) -> DataFrame:
     """What `satellite_delta` would add in several loads that are all later than the stored ones."""
-    rows = staged.select(*satellite.columns)
     current = latest_per_key(stored, satellite.parent, "load_date")
-    return accepted_rows(rows, current, satellite.parent, satellite.hashdiff, load_dates).distinct()
+    accepted = accepted_rows(satellite, spec, staged, current, load_dates)
+    return _distinct_rows(satellite, spec, accepted)
+
+
+def _null_key_load(key: Column) -> Column:
+    """A null key never counts as stored, so in each load it is a key of its own."""
+    return F.when(key.isNull(), F.col("load_date"))
+
+
+def _unseen(table: Hub | Link, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    rows = evaluate_once(rows, [table.key])
+    if table.unique_keys:
+        rows = rows.where(F.isnotnull(table.key))
+    return rows.join(stored.select(table.key), table.key, "left_anti")
+
+
+def _distinct_spellings(link: Link, spec: Stage, staged: DataFrame) -> DataFrame:
+    """The link's columns, computed once per combination of the source values behind them."""
+    hashes = {name: spec.hash_inputs[name] for name in link.columns if name in spec.hash_inputs}
+    sources = dict.fromkeys(source for name in link.columns for source in hashes.get(name, [name]))
+    spellings = staged.select(*sources).distinct()
+    hashed = spellings.withColumns({name: hash_key(*inputs) for name, inputs in hashes.items()})
+    return hashed.select(*link.columns)
+
+
+def _distinct_rows(table: Link | Satellite, spec: Stage, staged: DataFrame) -> DataFrame:
+    """The table's own hash was needed to select the rows. The others wait for the survivors."""
+    late = [name for name in table.columns if name in spec.hash_inputs and name != table.key]
+    return digested(undigested(staged, spec, late).select(*table.columns).distinct(), late)

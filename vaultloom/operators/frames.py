@@ -36,6 +36,11 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
+def session_of(frames: Mapping[str, DataFrame]) -> SparkSession:
+    """The session that some named frames belong to."""
+    return next(iter(frames.values())).sparkSession
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.session import MAX_BROADCAST_ROWS, checkpoint
+from vaultloom.session import MAX_BROADCAST_ROWS, measured_checkpoint
 
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
@@ -26,22 +26,21 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
-def sized_for_join(stored: DataFrame) -> DataFrame:
-    """Prepare stored rows of narrow, fixed width for a join with many skewed rows.
+def sized_for_join(stored: DataFrame, row_count: int) -> DataFrame:
+    """Prepare counted rows of narrow, fixed width for a join with many skewed rows.
 
-    They are broadcast if their counted number is within `MAX_BROADCAST_ROWS`, and else
-    `splittable`.
+    They are broadcast if they are within `MAX_BROADCAST_ROWS`, and else `splittable`.
     """
-    size = stored.count()
-    if size == 0:
+    if row_count == 0:
         return stored.where("false")
-    small = size <= MAX_BROADCAST_ROWS.of(stored.sparkSession)
+    small = row_count <= MAX_BROADCAST_ROWS.of(stored.sparkSession)
     return F.broadcast(stored) if small else splittable(stored)
 
 
 def lookup(rows: DataFrame) -> DataFrame:
     """`sized_for_join` for rows that have yet to be computed."""
-    return sized_for_join(checkpoint(rows))
+    stored, figures = measured_checkpoint(rows, row_count=F.count("*"))
+    return sized_for_join(stored, figures["row_count"])
 
 
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

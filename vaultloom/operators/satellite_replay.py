@@ -23,34 +23,40 @@ from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import evaluate_once
 from vaultloom.operators.keys import sized_for_join, splittable
-from vaultloom.session import checkpoint
+from vaultloom.operators.staging import digested, undigested
+from vaultloom.plans.model import Satellite, Stage
+from vaultloom.session import checkpoint, measured_checkpoint
 
 # Bounds the distinct masks that one parent can have at 2 ** 16, however many rows it holds.
 MAX_LOADS = 15
 
 
 def accepted_rows(
-    offers: DataFrame, current: DataFrame, parent: str, hashdiff: str, load_dates: Sequence[Column]
+    satellite: Satellite,
+    spec: Stage,
+    staged: DataFrame,
+    current: DataFrame,
+    load_dates: Sequence[Column],
 ) -> DataFrame:
-    """The `offers` that running their loads in order would not refuse.
+    """The `staged` rows that running their loads in order would not refuse.
 
     Args:
-        offers: staged rows with the columns `parent`, `hashdiff` and `load_date`.
         current: the rows of each stored parent's latest load.
-        load_dates: every load date in `offers`, in rising order.
+        load_dates: every load date in `staged`, in rising order.
     """
     if len(load_dates) > MAX_LOADS:
         raise ValueError(f"at most {MAX_LOADS} loads can be worked out at once")
     load = F.array_position(F.array(*load_dates), F.col("load_date")).cast("int")
-    keys = F.col(parent).alias("parent"), F.col(hashdiff).alias("hashdiff")
-    offered = offers.select(*keys, _mask_of(load).alias("offered"))
-    pairs = checkpoint(_merged(offered.union(current.select(*keys, F.lit(1)))))
+    keys, names = [satellite.parent, satellite.hashdiff], ["parent", "hashdiff", "offered"]
+    offers = undigested(staged, spec, keys).select(*keys, _mask_of(load)).toDF(*names)
+    stored = current.select(*keys, F.lit(1)).distinct()
+    pairs = checkpoint(digested(_merged(offers), names[:2]).union(stored))
     refusals = _settled_refusals(checkpoint(_contested_only(pairs)), len(load_dates))
-    masks = refusals.select(F.col("hashdiff").alias(hashdiff), F.col("refused").alias("_refused"))
+    masks = refusals.select("hashdiff", "refused").toDF(satellite.hashdiff, "_refused")
     return (
-        offers.join(sized_for_join(masks), hashdiff, "left")
+        staged.join(masks, satellite.hashdiff, "left")
         .where(~_has(F.coalesce("_refused", F.lit(0)), load))
-        .select(*offers.columns)
+        .select(*staged.columns)
     )
 
 
@@ -66,13 +72,16 @@ def _contested_only(pairs: DataFrame) -> DataFrame:
 
 
 def _settled_refusals(pairs: DataFrame, last_load: int) -> DataFrame:
-    refusals = checkpoint(_refusals(pairs, _gains_in_isolation(pairs, last_load), last_load))
-    settled = refusals.where("shared").isEmpty()
+    """Steps 1 to 3, with the outcome `sized_for_join`."""
+    figures = {"rows": F.count("*"), "shared": F.count_if("shared")}
+    gains = _gains_in_isolation(pairs, last_load)
+    refusals, found = measured_checkpoint(_refusals(pairs, gains, last_load), **figures)
+    settled = found["shared"] == 0
     while not settled:
-        revised = checkpoint(_refusals(pairs, _gains_given(pairs, refusals), last_load))
-        settled = _same_rows(revised, refusals)
-        refusals = revised
-    return refusals
+        previous, gains = refusals, _gains_given(pairs, refusals)
+        refusals, found = measured_checkpoint(_refusals(pairs, gains, last_load), **figures)
+        settled = _same_rows(refusals, previous)
+    return sized_for_join(refusals, found["rows"])
 
 
 def _mask_of(load: Column) -> Column:

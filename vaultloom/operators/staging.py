@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.functions.hashing import business_key, hash_key
+from vaultloom.functions.hashing import business_key, digest, hash_key, key_text
 from vaultloom.functions.years import Years, instant, next_year_start, time_in, year_in, year_start
 from vaultloom.operators.frames import conform
 from vaultloom.plans.model import Stage
@@ -54,6 +54,16 @@ def stage(rows: DataFrame, spec: Stage, load_time: datetime | None = None) -> Da
     return conform(rows, spec.schema).withColumns(added)
 
 
+def undigested(staged: DataFrame, spec: Stage, hashes: Sequence[str]) -> DataFrame:
+    """Replace each of `hashes` by the text that it digests, which groups rows in the same way."""
+    return staged.withColumns({name: key_text(*spec.hash_inputs[name]) for name in hashes})
+
+
+def digested(rows: DataFrame, hashes: Sequence[str]) -> DataFrame:
+    """Turn the texts of `undigested` back into hashes."""
+    return rows.withColumns({name: digest(name) for name in hashes})
+
+
 def view_name(feed: str, years: Years) -> str:
     """`ods_v_<feed>_<year>`, or `ods_v_<feed>_<first>_<last>` for several years."""
     span = dict.fromkeys([min(years), max(years)])

@@ -165,7 +165,17 @@ class VaultModel:
     def stage_names(self) -> list[str]:
         return [stage.name for stage in self.stages]
 
+    @property
+    def keeps_only_keys(self) -> bool:
+        """Whether no table stores facts or attributes."""
+        return not self.satellites and not any(link.facts for link in self.links)
+
+    def fed_by(self, stage: str) -> list[VaultTable]:
+        """The tables that take rows from a stage."""
+        return [table for table in self.tables.values() if stage in table.stages]
+
     def stage(self, name: str) -> Stage:
+        """The stage with this name."""
         _require([name], self.stage_names, "unknown stages")
         return self.stages[self.stage_names.index(name)]
 
@@ -181,7 +191,7 @@ class VaultModel:
         stage = self.stage(name)
         derived = {f"{entity}_key": (column,) for entity, column in stage.entities.items()}
         derived |= stage.hash_inputs | {"effective_from": (stage.effective_from,)}
-        stored = (c for table in self.tables.values() if name in table.stages for c in table.columns)
+        stored = (column for table in self.fed_by(name) for column in table.columns)
         used = {source for column in stored for source in derived.get(column, (column,))}
         return [column for column in struct_type(stage.schema).names if column in used]
 

@@ -19,38 +19,69 @@ CODE_COLUMNS = {
     "device_id": ("traffic", DEVICE_IDS),
 }
 
-# The columns of the payment table, in order.
-PAYMENT_COLUMNS = (
-    "user_id",
-    "pay_doc_type",
-    "pay_doc_num",
-    "account",
-    "phone",
-    "billing_period",
-    "pay_date",
-    "sum",
-)
+# The columns of each ODS table, in order. The first one identifies the user.
+TABLE_COLUMNS = {
+    "payment": "user_id pay_doc_type pay_doc_num account phone billing_period pay_date sum".split(),
+    "billing": "user_id billing_period service tariff sum created_at".split(),
+    "issue": "user_id start_time end_time service description title".split(),
+    "traffic": "user_id event device_id device_ip_addr bytes_sent bytes_received".split(),
+    "mdm": "id legal_type district registered_at billing_mode is_vip".split(),
+}
 
 # Inclusive bounds.
 PAY_DATE_BOUNDS = ("2013-01-01 00:00:00", "2020-12-31 00:00:00")
+EVENT_TIME_BOUNDS = ("2013-01-01 00:00:00", "2020-12-31 23:59:59.999999")
+REGISTRATION_BOUNDS = ("2010-01-01 00:00:00", "2020-12-31 23:59:59.999999")
 USER_ID_BOUNDS = (1, 2_147_483_647)
 BILLING_PERIOD_COUNT_BOUNDS = (1, 500)
+SHORT_LIST_BOUNDS = (1, 20)
 TYPICAL_AMOUNT_BOUNDS = (100, 1000)
 YEARLY_AMOUNT_BOUNDS = (300, 700)
 
+_AMOUNT_CHECKS = (
+    checks.mean_between("sum", *TYPICAL_AMOUNT_BOUNDS),
+    checks.median_between("sum", *TYPICAL_AMOUNT_BOUNDS),
+)
 
-def payment_suite(expected_rows: int) -> list[Check]:
-    """One check of each kind for the payment ODS table."""
-    return [
-        checks.row_count(expected_rows),
-        checks.column_count(len(PAYMENT_COLUMNS)),
-        checks.column_order(PAYMENT_COLUMNS),
-        checks.not_null("user_id"),
+_COLUMN_CHECKS = {
+    "payment": (
         checks.distinct_count("billing_period", *BILLING_PERIOD_COUNT_BOUNDS),
         checks.value_set("pay_doc_type", PAY_DOC_TYPES),
         checks.values_between("pay_date", *PAY_DATE_BOUNDS, as_times=True),
-        checks.min_between("user_id", *USER_ID_BOUNDS),
-        checks.max_between("user_id", *USER_ID_BOUNDS),
-        checks.mean_between("sum", *TYPICAL_AMOUNT_BOUNDS),
-        checks.median_between("sum", *TYPICAL_AMOUNT_BOUNDS),
+        *_AMOUNT_CHECKS,
+    ),
+    "billing": (
+        checks.distinct_count("billing_period", *BILLING_PERIOD_COUNT_BOUNDS),
+        checks.value_set("tariff", TARIFFS),
+        checks.values_between("created_at", *EVENT_TIME_BOUNDS, as_times=True),
+        *_AMOUNT_CHECKS,
+    ),
+    "issue": (
+        checks.distinct_count("service", *SHORT_LIST_BOUNDS),
+        checks.value_set("title", ISSUE_TITLES),
+        checks.values_between("start_time", *EVENT_TIME_BOUNDS, as_times=True),
+    ),
+    "traffic": (
+        checks.distinct_count("device_id", *SHORT_LIST_BOUNDS),
+        checks.value_set("device_id", DEVICE_IDS),
+        checks.values_between("event", *EVENT_TIME_BOUNDS, as_times=True),
+    ),
+    "mdm": (
+        checks.distinct_count("district", *SHORT_LIST_BOUNDS),
+        checks.values_between("registered_at", *REGISTRATION_BOUNDS, as_times=True),
+    ),
+}
+
+
+def ods_suite(feed: str, expected_rows: int) -> list[Check]:
+    """The checks of a feed's ODS table, taken without its `year` column."""
+    columns = TABLE_COLUMNS[feed]
+    return [
+        checks.row_count(expected_rows),
+        checks.column_count(len(columns)),
+        checks.column_order(columns),
+        checks.not_null(columns[0]),
+        checks.min_between(columns[0], *USER_ID_BOUNDS),
+        checks.max_between(columns[0], *USER_ID_BOUNDS),
+        *_COLUMN_CHECKS[feed],
     ]

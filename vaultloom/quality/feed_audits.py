@@ -11,27 +11,72 @@ from vaultloom.functions.measures import total
 from vaultloom.operators.frames import (
     literal_rows,
     one_row_each,
+    session_of,
     side_by_side,
     stack,
     stack_labelled,
 )
 from vaultloom.operators.quantiles import exact_quantiles, value_counts
 from vaultloom.plans.layouts import WAREHOUSE_YEARS
-from vaultloom.quality.checks import violation, within
-from vaultloom.sources.feeds import FEEDS, LANDED_AT, Inputs
+from vaultloom.quality.checks import run_checks, violation, within
+from vaultloom.quality.expectations import ods_suite
+from vaultloom.session import map_concurrently
+from vaultloom.sources.feeds import FEEDS, LANDED_AT, Feed, Inputs
 
 OUTCOMES = ("unreadable", "undated", "too_early", "loaded")
 
+# The delays, in calendar days, beyond which deliveries are counted.
+LAG_DAYS = (3, 30, 365)
+
+
+def ods_checks(tables: Inputs, inputs: Inputs, only: str | None = None) -> DataFrame:
+    """Run the suite of each ODS table, or `only` its checks of one kind.
+
+    A table is expected to have as many rows as its raw input.
+    """
+
+    def report(feed: str) -> DataFrame:
+        delivered = inputs[feed].count() if only in (None, "row_count") else 0
+        suite = [check for check in ods_suite(feed, delivered) if only in (None, check.name)]
+        return run_checks(tables[feed].drop("year"), suite)
+
+    reports = map_concurrently(session_of(tables), report, tables)
+    return stack_labelled("table_name", {f"ods_{feed}": rows for feed, rows in zip(tables, reports)})
+
+
+def delivery_lag(inputs: Inputs) -> DataFrame:
+    """How late each feed's sound rows arrive, by the year they belong to.
+
+    `missed_rows` came after the year's scheduled load, so they are in the warehouse only if that
+    year was reloaded at `complete_at` or later.
+    """
+
+    def deliveries(feed: Feed) -> DataFrame:
+        rows = feed.sound(inputs[feed.name], WAREHOUSE_YEARS, keep=[LANDED_AT])
+        return rows.select("year", LANDED_AT, F.datediff(LANDED_AT, feed.typed_row_date).alias("days"))
+
+    return (
+        stack_labelled("feed", {name: deliveries(FEEDS[name]) for name in inputs})
+        .groupBy("feed", "year")
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.count_if(F.col("days") > days).alias(f"over_{days}_days") for days in LAG_DAYS),
+            F.count_if(F.year(LANDED_AT) > F.col("year")).alias("missed_rows"),
+            F.max(LANDED_AT).alias("complete_at"),
+        )
+    )
+
 
 def with_outcome(feed: str, raw: DataFrame) -> DataFrame:
     """The raw rows with the first of `OUTCOMES` that the warehouse load would give each."""
+    source = FEEDS[feed]
     outcome = (
-        F.when(~F.col("readable"), "unreadable")
-        .when(F.isnull("year"), "undated")
-        .when(F.col("year") < WAREHOUSE_YEARS[0], "too_early")
+        F.when(~source.is_readable(), "unreadable")
+        .when(F.isnull(source.row_date), "undated")
+        .when(source.apparent_year() < WAREHOUSE_YEARS[0], "too_early")
         .otherwise("loaded")
     )
-    return FEEDS[feed].parse(raw).select(*raw.columns, outcome.alias("outcome"))
+    return raw.withColumn("outcome", outcome)
 
 
 def rows_not_loaded(feed: str, raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from vaultloom.jobs.vault import Vault
 from vaultloom.operators.deltas import with_earlier_load
 from vaultloom.operators.frames import literal_rows, one_row_each, stack, stack_labelled
 from vaultloom.plans import telecom
-from vaultloom.plans.model import Link, VaultModel
+from vaultloom.plans.model import Link, Satellite, Stage, VaultModel
 from vaultloom.quality.inventory import load_year
 from vaultloom.sources.feeds import Inputs
 
@@ -120,6 +120,34 @@ def link_integrity(vault: Vault) -> DataFrame:
     )
 
 
+def satellite_integrity(vault: Vault) -> DataFrame:
+    """For each satellite: its rows without a stored parent, and the parents that it describes."""
+    owners = {table.key: table.table for table in (*vault.model.links, *vault.model.hubs)}
+
+    def audit(satellite: Satellite) -> DataFrame:
+        key, owner = satellite.parent, owners[satellite.parent]
+        rows, stored = F.col("rows"), F.col("stored")
+        sides = {"satellite": vault.read(satellite.table), "owner": vault.read(owner).dropna(subset=key)}
+        per_key = (
+            stack_labelled("side", {side: table.select(key) for side, table in sides.items()})
+            .groupBy(key)
+            .agg(F.expr("count_if(side = 'satellite') AS rows"), F.expr("any(side = 'owner') AS stored"))
+        )
+        orphans = total(F.when(F.isnotnull(key) & ~stored, rows))
+        return per_key.agg(
+            F.lit(owner).alias("parent_name"),
+            total(rows).alias("satellite_rows"),
+            total(F.when(F.isnull(key), rows)).alias("null_refs"),
+            orphans.alias("orphan_refs"),
+            F.count_if(stored & (rows > 0)).alias("described_keys"),
+            F.count_if(rows == 0).alias("undescribed_keys"),
+            (orphans == 0).alias("success"),
+        )
+
+    owned = (satellite for satellite in vault.model.satellites if satellite.parent in owners)
+    return stack_labelled("satellite_name", {satellite.table: audit(satellite) for satellite in owned})
+
+
 def link_key_collisions(ods: Inputs, model: VaultModel) -> DataFrame:
     """The link keys that different business keys share because marks are not escaped.
 
@@ -147,7 +175,7 @@ def link_key_collisions(ods: Inputs, model: VaultModel) -> DataFrame:
     )
 
 
-def rows_lost_by_link(staged: DataFrame, link: Link) -> DataFrame:
+def rows_lost_by_link(link: Link, spec: Stage, staged: DataFrame) -> DataFrame:
     """The staged rows that a link never takes, with the `stored_year` in which it got their key."""
-    lost = with_earlier_load(staged, link.key).where("earlier_load IS NOT NULL")
+    lost = with_earlier_load(staged, spec, link.key).where("earlier_load IS NOT NULL")
     return lost.withColumn("stored_year", load_year("earlier_load")).drop("earlier_load")

@@ -9,17 +9,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.queries import (
+    checks,
     dimensions,
     estimates,
     lake,
     launches,
     marts,
     ods,
+    orders,
     quality,
     stages,
     streams,
     vault_jobs,
     vault_tables,
+    yearly_steps,
 )
 
 _MODULES = (
@@ -28,7 +31,10 @@ _MODULES = (
     stages,
     vault_tables,
     vault_jobs,
+    yearly_steps,
+    orders,
     launches,
+    checks,
     quality,
     dimensions,
     marts,

@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.functions.years import instant
-from vaultloom.jobs.launches import ALL_ROCKETS, Flights, LaunchExport, ResponseQuarantine
+from vaultloom.jobs.launches import (
+    ALL_ROCKETS,
+    Flights,
+    LaunchExport,
+    ResponseQuarantine,
+    launches_of,
+)
 from vaultloom.operators.frames import stack
 from vaultloom.queries.workspace import RUN_YEAR
 from vaultloom.session import scratch_folder
-from vaultloom.sources.launches import RESPONSES
+from vaultloom.sources.launches import RESPONSES, flatten_launches
 
-_TEXT_FIELDS = "mission_name|launch_year|launch_date_utc|rocket_id|rocket_name|rocket_type|site_name_long"
+_TEXT_FIELDS = (
+    "mission_name|launch_year|launch_date_utc|rocket_id|rocket_name|rocket_type|site_name_long"
+)
 
 # Every launch of every readable response, flat.
 FLAT_LAUNCHES = """
@@ -67,6 +75,37 @@ JOB_LAUNCH_EXPORT_SQL = f"""
 """
 
 
+def launches_of_rocket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat launches of one year and rocket, straight from the responses."""
+    launches = flatten_launches(RESPONSES.read(spark, data_dir))
+    return launches_of(launches, [RUN_YEAR], "falcon9").drop("year")
+
+
+LAUNCHES_OF_ROCKET_SQL = (
+    f"FROM ({FLAT_LAUNCHES}) WHERE launch_year = '2020' AND rocket_id = 'falcon9'"
+)
+
+
+def launch_year_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four CSV folders that the yearly export writes for 2020, read back."""
+    export = LaunchExport(spark, scratch_folder(spark, "launches"))
+    export.export(RESPONSES.read(spark, data_dir), [RUN_YEAR])
+    return export.read()
+
+
+LAUNCH_YEAR_EXPORT_SQL = f"FROM ({JOB_LAUNCH_EXPORT_SQL}) WHERE year = 2020"
+
+
+def launch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One year and rocket picked out of the full export; no other folder's files are opened."""
+    export = LaunchExport(spark, scratch_folder(spark, "launches"))
+    export.export(RESPONSES.read(spark, data_dir))
+    return export.read(RUN_YEAR, "falcon9")
+
+
+LAUNCH_FOLDER_SQL = f"FROM ({LAUNCH_YEAR_EXPORT_SQL}) WHERE rocket = 'falcon9'"
+
+
 def launch_csv_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV records of 2020 exactly as written, for one rocket and for all of them."""
     export = LaunchExport(spark, scratch_folder(spark, "launches"))

@@ -69,7 +69,9 @@ ODS_TRAFFIC_SQL = over_tables("SELECT * EXCLUDE (landed_at) FROM ods_traffic")
 
 def ods_mdm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's master records by year of registration."""
-    return _loaded_table(spark, data_dir, "mdm")
+    ods = _new_ods(spark)
+    ods.reload_table("mdm", MASTER.read_from(spark, MASTER.path(data_dir)))
+    return ods.read("mdm")
 
 
 ODS_MDM_SQL = over_tables("SELECT * FROM ods_mdm")

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultloom.jobs.ods import ods_rows
 from vaultloom.operators.frames import stack_labelled
 from vaultloom.operators.staging import stage
-from vaultloom.plans.telecom import LINK_PAYMENT, PAYMENT_STAGE, WAREHOUSE_MODEL
+from vaultloom.plans.telecom import (
+    HUB_DEVICE,
+    HUB_USER,
+    LINK_PAYMENT,
+    LINK_USER_SERVICE,
+    PAYMENT_STAGE,
+    WAREHOUSE_MODEL,
+)
 from vaultloom.quality import expectations, feed_audits, vault_audits
 from vaultloom.quality.checks import run_checks
 from vaultloom.queries.sql_parts import digest, norm, over_tables, union_all
@@ -21,7 +28,7 @@ from vaultloom.storage.folders import store
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of all eleven kinds of check on the payment ODS table."""
     raw = PAYMENT.read(spark, data_dir)
-    suite = expectations.payment_suite(expected_rows=raw.count())
+    suite = expectations.ods_suite("payment", expected_rows=raw.count())
     report = run_checks(ods_rows("payment", raw).drop("year"), suite)
     return store(report, scratch_folder(spark, "check-report")).drop("column_name")
 
@@ -82,6 +89,25 @@ DQ_ROW_ACCOUNTING_SQL = over_tables(
 )
 
 
+def dq_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each feed's rows arrive, and how many each year's scheduled load misses."""
+    return feed_audits.delivery_lag(read_inputs(spark, data_dir, EVENT_FEEDS))
+
+
+DQ_DELIVERY_LAG_SQL = over_tables(
+    union_all(
+        f"""
+        SELECT '{feed}' AS feed, year, count(*) AS row_count,
+            count(*) FILTER (lag > 3) AS over_3_days, count(*) FILTER (lag > 30) AS over_30_days,
+            count(*) FILTER (lag > 365) AS over_365_days,
+            count(*) FILTER (landed_at >= load_date) AS missed_rows, max(landed_at) AS complete_at
+        FROM (SELECT *, landed_at::DATE - {row_date}::DATE AS lag FROM staged_{feed}) GROUP BY year
+        """
+        for feed, row_date in zip(EVENT_FEEDS, ("pay_date", "created_at", "start_time", "event"))
+    )
+)
+
+
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values of every ODS column; a code column may not exceed its list."""
     limits = {column: len(codes) for column, (_, codes) in expectations.CODE_COLUMNS.items()}
@@ -95,22 +121,16 @@ def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 DQ_COLUMN_PROFILE_SQL = over_tables(
     union_all(
         f"""
-        SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        SELECT 'ods_{feed}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
             count(*) - count("{column}") AS null_count, null_count = 0 AS not_null_ok,
             count(DISTINCT "{column}") AS distinct_count,
             distinct_count BETWEEN 1 AND CASE '{column}' WHEN 'pay_doc_type' THEN 3
                 WHEN 'title' THEN 3 WHEN 'tariff' THEN 4 WHEN 'device_id' THEN 9
                 ELSE distinct_count END AS distinct_ok
-        FROM {table}
+        FROM ods_{feed}
         """
-        for table, columns in {
-            "ods_payment": "user_id pay_doc_type pay_doc_num account phone billing_period pay_date sum",
-            "ods_billing": "user_id billing_period service tariff sum created_at",
-            "ods_issue": "user_id start_time end_time service description title",
-            "ods_traffic": "user_id event device_id device_ip_addr bytes_sent bytes_received",
-            "ods_mdm": "id legal_type district registered_at billing_mode is_vip",
-        }.items()
-        for column in columns.split()
+        for feed, columns in expectations.TABLE_COLUMNS.items()
+        for column in columns
     )
 )
 
@@ -267,6 +287,37 @@ DQ_VAULT_INTEGRITY_SQL = over_tables(
 )
 
 
+def dq_satellite_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every satellite row has a stored parent, and how many parents have no history."""
+    parents = HUB_USER, HUB_DEVICE, LINK_USER_SERVICE
+    vault = loaded_vault(spark, data_dir, *parents, *WAREHOUSE_MODEL.satellites)
+    return vault_audits.satellite_integrity(vault)
+
+
+DQ_SATELLITE_INTEGRITY_SQL = over_tables(
+    union_all(
+        f"""
+        SELECT 'dds_sat_{name}_details' AS satellite_name, '{parent}' AS parent_name,
+            count(*) AS satellite_rows, count(*) - count(s.{key}) AS null_refs,
+            count(s.{key}) - count(p.{key}) AS orphan_refs,
+            count(DISTINCT p.{key}) AS described_keys,
+            (SELECT count(DISTINCT {key}) FROM {parent}) - described_keys AS undescribed_keys,
+            orphan_refs = 0 AS success
+        FROM dds_sat_{name}_details AS s
+        LEFT JOIN (SELECT DISTINCT {key} FROM {parent}) AS p ON s.{key} = p.{key}
+        """
+        for name, parent, key in (
+            ("user", "dds_hub_user", "user_pk"),
+            ("pay", "dds_hub_user", "user_pk"),
+            ("service", "dds_link_user_service", "user_service_pk"),
+            ("device", "dds_hub_device_id", "device_id_pk"),
+            ("mdm", "dds_hub_user", "user_pk"),
+        )
+    ),
+    **WAREHOUSE_TABLES,
+)
+
+
 def dq_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link keys that stand for more than one combination of business keys."""
     return vault_audits.link_key_collisions(ods_feeds(spark, data_dir, EVENT_FEEDS), WAREHOUSE_MODEL)
@@ -288,7 +339,7 @@ DQ_HASH_COLLISIONS_SQL = over_tables(
 def dq_link_lost_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that never reach the payment link because an earlier year had their key."""
     staged = stage(ods_feed(spark, data_dir, "payment"), PAYMENT_STAGE)
-    return vault_audits.rows_lost_by_link(staged, LINK_PAYMENT).select(
+    return vault_audits.rows_lost_by_link(LINK_PAYMENT, PAYMENT_STAGE, staged).select(
         "pay_pk", "user_id", "billing_period", "pay_doc_num", "pay_date", "sum", "stored_year"
     )
 

@@ -11,13 +11,13 @@ from vaultloom.plans.layouts import WAREHOUSE_YEARS
 from vaultloom.plans.telecom import WAREHOUSE_MODEL
 from vaultloom.queries.sql_parts import over_tables
 from vaultloom.session import scratch_folder
-from vaultloom.sources.feeds import read_inputs
+from vaultloom.sources.feeds import FEEDS
 
 
 def _all_year_views(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Each view reads one partition of the stored ODS table, so together they scan it once."""
     ods, spec = Ods(spark, scratch_folder(spark, "ods")), WAREHOUSE_MODEL.stage(feed)
-    ods.reload(read_inputs(spark, data_dir, [feed]))
+    ods.reload_table(feed, FEEDS[feed].read(spark, data_dir))
     stored = ods.read(feed)
 
     def through_view(year: int) -> DataFrame:

@@ -24,14 +24,8 @@ from vaultloom.quality.inventory import (
     warehouse_tables,
     yearly_additions,
 )
-from vaultloom.queries.sql_parts import (
-    digest,
-    hub_rows,
-    link_rows,
-    over_tables,
-    satellite_rows,
-    union_all,
-)
+from vaultloom.queries.orders import ORDER_TABLES, STAGE_ORDERS_SQL
+from vaultloom.queries.sql_parts import over_tables, union_all
 from vaultloom.queries.vault_tables import PAYMENT_TABLES, WAREHOUSE_TABLES
 from vaultloom.queries.workspace import RUN_TIME, RUN_YEAR, ods_feeds
 from vaultloom.session import scratch_folder
@@ -180,36 +174,9 @@ def job_vault_own_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_additions(vault_tables(vault))
 
 
-STAGED_ORDERS = f"""
-    SELECT o_custkey, o_orderstatus, o_orderdate, o_orderpriority,
-        CAST(o_custkey AS VARCHAR) AS customer_key, o_orderpriority AS priority_key,
-        'orders' AS record_source,
-        {digest("o_custkey")} AS customer_pk,
-        {digest("o_orderpriority")} AS priority_pk,
-        {digest("o_custkey", "o_orderpriority")} AS customer_priority_pk,
-        {digest("o_custkey", "o_orderstatus")} AS status_hashdiff,
-        make_timestamp(year(o_orderdate) + 1, 1, 1, 0, 0, 0) AS load_date
-    FROM orders WHERE o_orderdate IS NOT NULL
-"""
-
-# The SQL of each table of the orders vault.
-ORDER_TABLES = {
-    "hub_customer": hub_rows("customer", "staged_orders"),
-    "hub_priority": hub_rows("priority", "staged_orders"),
-    "link_customer_priority": link_rows(
-        "staged_orders", "customer_priority_pk", "customer_pk, priority_pk, load_date, record_source"
-    ),
-    "sat_customer_status": satellite_rows(
-        "staged_orders",
-        "customer_pk",
-        "status_hashdiff",
-        "customer_pk, status_hashdiff, o_orderstatus, o_orderdate",
-    ),
-}
-
 JOB_VAULT_OWN_MODEL_SQL = over_tables(
     _ADDITIONS,
-    staged_orders=STAGED_ORDERS,
+    staged_orders=STAGE_ORDERS_SQL,
     **ORDER_TABLES,
     stored_rows=_stored_rows_sql(ORDER_TABLES),
 )

@@ -6,13 +6,15 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from vaultloom.storage.folders import store
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,10 +26,19 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
+# These only make the jobs faster, so a session that has values of its own keeps them.
+TUNING_SETTINGS = {
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task meets only a few years, so it keeps a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Lets the same step in different years, tables and batches share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# These can only be chosen when a session is created.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A vault load compiles a few hundred classes, and each later load or batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -66,13 +77,16 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return prepare(builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate())
+    return prepare(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs depend on to a session created elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in TUNING_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -111,26 +125,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A `checkpoint` and some aggregates of its rows, which are gathered while it is written."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return checkpoint(rows.observe(observation, *named)), observation.get
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size the optimizer knows.
 
     A checkpoint inherits the estimate of its plan, and in a loop of joins those grow out of bounds.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return store(rows, scratch_folder(rows.sparkSession, "step"))
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones fill the gaps of large ones.
 
     Every action is allowed to end before the first failure is raised.
     """
-    items = list(items)
-    if len(items) <= 1:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """`run_concurrently` for one action on each of a few declared items, such as tables."""
+    return run_concurrently(spark, [functools.partial(action, item) for item in items])

@@ -1,37 +1,31 @@
 """The raw inputs, their declared schemas and how their rows are typed.
 
-A value is *unreadable* if it is not null and its reader rejects it. A row is *sound* if it has
+A value is *unreadable* if it is not null and its format rejects it. A row is *sound* if it has
 a row date and no unreadable value. Nothing else about a row is judged here: odd codes, other
 nulls and repeated deliveries all pass.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultloom.functions.names import quoted
 from vaultloom.functions.parsing import (
-    read_amount,
-    read_day,
-    read_epoch_millis,
-    read_id,
-    read_time,
+    ALREADY_TYPED,
+    AMOUNT,
+    DAY,
+    EPOCH_MILLIS,
+    NUMERIC_ID,
+    TIME,
+    Format,
 )
-from vaultloom.functions.years import (
-    Years,
-    epoch_millis_in,
-    instant,
-    text_may_be_in,
-    time_in,
-    year_in,
-)
-from vaultloom.operators.frames import conform, evaluate_once, stack, struct_type
+from vaultloom.functions.years import Years, instant, year_in
+from vaultloom.operators.frames import conform, stack, struct_type
 from vaultloom.session import prepare
 
 Inputs = Mapping[str, DataFrame]
@@ -50,32 +44,39 @@ class Source:
     def columns(self) -> list[str]:
         return struct_type(self.schema).names
 
+    def path(self, folder: str) -> str:
+        """Where the table lies among the inputs in `folder`, as a Parquet file or dataset."""
+        return f"{folder}/{self.table}.parquet"
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Read the Parquet file or dataset `<table>.parquet` in `folder`."""
-        return prepare(spark).read.schema(self.schema).parquet(f"{folder}/{self.table}.parquet")
+        """Read the table from the inputs in `folder`."""
+        return self.read_from(spark, self.path(folder))
 
-    def read_catalog(self, spark: SparkSession, name: str) -> DataFrame:
-        """Read a catalog table or view, such as `mdm.user`, in any format that Spark knows."""
-        return conform(prepare(spark).table(name), self.schema)
+    def read_from(self, spark: SparkSession, location: str) -> DataFrame:
+        """Read a Parquet path or, if there is no slash in it, a catalog name such as `mdm.user`."""
+        if "/" in location:
+            return prepare(spark).read.schema(self.schema).parquet(location)
+        return conform(prepare(spark).table(location), self.schema)
 
     def read_stream(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
-        """Follow the files that are added to the dataset `<table>.parquet` in `folder`."""
+        """Follow the files that are added to the table's dataset in `folder`."""
         reader = prepare(spark).readStream.schema(self.schema).options(**options)
-        return reader.parquet(f"{folder}/{self.table}.parquet")
+        return reader.parquet(self.path(folder))
 
 
 @dataclass(frozen=True, kw_only=True)
 class Feed(Source):
     """A source whose rows belong to the year of their `row_date`.
 
-    `readers` type the raw columns that need it, and `renamed` gives some of them a new name.
-    `may_be_in` is a cheap test on the raw row date that rules out most rows of other years.
+    Attributes:
+        formats: how to read each raw column that is not typed yet.
+        renamed: the name that such a column has once it is typed, if that differs.
+        delivered_at: the column that orders the rows as they arrived.
     """
 
     name: str
     row_date: str
-    may_be_in: Callable[[str, Years], Column]
-    readers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    formats: Mapping[str, Format] = field(default_factory=dict)
     renamed: Mapping[str, str] = field(default_factory=dict)
     delivered_at: str = LANDED_AT
 
@@ -83,51 +84,63 @@ class Feed(Source):
     def typed_row_date(self) -> str:
         return self.renamed.get(self.row_date, self.row_date)
 
-    def parse(self, raw: DataFrame) -> DataFrame:
-        """The raw rows with `read_<column>` for each reader, `year`, `readable` and `sound`."""
-        rows = raw.withColumns({f"read_{c}": read(F.col(c)) for c, read in self.readers.items()})
-        raw_types = dict(raw.dtypes)
-        from_text = [f"read_{column}" for column in self.readers if raw_types[column] == "string"]
-        if from_text:
-            rows = evaluate_once(rows, from_text)
-        understood = (F.isnull(c) | F.isnotnull(f"read_{c}") for c in self.readers)
-        readable = reduce(operator.and_, understood, F.lit(True))
-        row_date = self._typed_value(self.row_date)
-        sound = readable & row_date.isNotNull()
-        return rows.withColumns({"year": F.year(row_date), "readable": readable, "sound": sound})
+    def value(self, column: str) -> Column:
+        """The typed value of a raw column, or null if it is unreadable."""
+        return F.expr(self._format(column).read(column))
+
+    def year(self) -> Column:
+        """The year of a raw row, or null if it has no readable row date."""
+        return F.year(self.value(self.row_date))
+
+    def apparent_year(self) -> Column:
+        """`year` without the cost of testing the date, so an unreadable one may show a year too."""
+        return F.expr(self._untested_year())
+
+    def is_readable(self) -> Column:
+        """Whether a raw row has no unreadable value."""
+        tests = (f"({quoted(c)} IS NULL OR {form.accepts(c)})" for c, form in self.formats.items())
+        return F.expr(" AND ".join(tests) or "true")
+
+    def is_sound(self) -> Column:
+        """Whether a raw row is readable and has a row date."""
+        return F.isnotnull(self.row_date) & self.is_readable()
+
+    def sound(
+        self, raw: DataFrame, years: Years | None = None, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The typed sound rows of `years`, or of any year, with `year` and the columns `keep`."""
+        return self._typed(raw, self.is_sound(), self.formats, years, keep)
 
     def dated(self, raw: DataFrame, years: Years) -> DataFrame:
-        """The typed rows of `years`, with nulls in place of unreadable values."""
-        return self.typed(self._parse_years(raw, years))
-
-    def sound(self, raw: DataFrame, years: Years | None = None) -> DataFrame:
-        """The typed sound rows of `years`, or of any year."""
-        parsed = self.parse(raw) if years is None else self._parse_years(raw, years)
-        return self.typed(parsed.where("sound"))
-
-    def typed(self, parsed: DataFrame, *extra: Column | str) -> DataFrame:
-        """The output of `parse` as typed business columns followed by `year` and `extra`."""
-        values = (
-            self._typed_value(column).alias(self.renamed.get(column, column))
-            if column in self.readers
-            else column
-            for column in self.columns
-            if column != LANDED_AT
-        )
-        return parsed.select(*values, "year", *extra)
-
-    def apparent_years(self, raw: DataFrame) -> DataFrame:
-        """Each row's `year` without the cost of parsing; an unreadable date may show one too."""
-        if dict(raw.dtypes)[self.row_date] == "string":
-            return raw.select(F.substring_index(self.row_date, "-", 1).try_cast("int").alias("year"))
-        return self.parse(raw).select("year")
-
-    def _typed_value(self, column: str) -> Column:
-        return F.col(f"read_{column}" if column in self.readers else column)
-
-    def _parse_years(self, raw: DataFrame, years: Years) -> DataFrame:
-        candidates = raw.where(self.may_be_in(self.row_date, years))
-        return self.parse(candidates).where(year_in("year", years))
+        """The typed rows of `years`, with `year`, and with nulls in place of unreadable values."""
+        has_date = F.expr(self._format(self.row_date).accepts(self.row_date))
+        return self._typed(raw, has_date, [self.row_date], years)
+
+    def _format(self, column: str) -> Format:
+        return self.formats.get(column, ALREADY_TYPED)
+
+    def _untested_year(self) -> str:
+        return f"year({self._format(self.row_date).convert(self.row_date)})"
+
+    def _typed(
+        self,
+        raw: DataFrame,
+        test: Column,
+        tested: Collection[str],
+        years: Years | None,
+        keep: Sequence[str] = (),
+    ) -> DataFrame:
+        def typed(column: str) -> str:
+            form = self._format(column)
+            value = form.convert(column) if column in tested else form.read(column)
+            return f"{value} AS {quoted(self.renamed.get(column, column))}"
+
+        if years is not None:
+            test = self._format(self.row_date).may_be_in(self.row_date, years) & test
+        values = (typed(column) for column in self.columns if column != LANDED_AT)
+        year = f"{self._untested_year()} AS year"
+        rows = raw.where(test).selectExpr(*values, year, *map(quoted, keep))
+        return rows if years is None else rows.where(year_in("year", years))
 
 
 PAYMENT = Feed(
@@ -136,8 +149,7 @@ PAYMENT = Feed(
     schema="""user_id bigint, pay_doc_type string, pay_doc_num bigint, account string,
         phone string, billing_period string, pay_date string, sum string, landed_at timestamp""",
     row_date="pay_date",
-    may_be_in=text_may_be_in,
-    readers={"pay_date": read_day, "sum": read_amount},
+    formats={"pay_date": DAY, "sum": AMOUNT},
 )
 
 BILLING = Feed(
@@ -146,8 +158,7 @@ BILLING = Feed(
     schema="""user_id bigint, billing_period string, service string, tariff string, sum string,
         created_at string, landed_at timestamp""",
     row_date="created_at",
-    may_be_in=text_may_be_in,
-    readers={"sum": read_amount, "created_at": read_day},
+    formats={"sum": AMOUNT, "created_at": DAY},
 )
 
 ISSUE = Feed(
@@ -156,8 +167,7 @@ ISSUE = Feed(
     schema="""user_id string, start_time string, end_time string, title string,
         description string, service string, landed_at timestamp""",
     row_date="start_time",
-    may_be_in=text_may_be_in,
-    readers={"user_id": read_id, "start_time": read_time, "end_time": read_time},
+    formats={"user_id": NUMERIC_ID, "start_time": TIME, "end_time": TIME},
 )
 
 TRAFFIC = Feed(
@@ -166,8 +176,7 @@ TRAFFIC = Feed(
     schema="""user_id bigint, timestamp bigint, device_id string, device_ip_addr string,
         bytes_sent bigint, bytes_received bigint, landed_at timestamp""",
     row_date="timestamp",
-    may_be_in=epoch_millis_in,
-    readers={"timestamp": read_epoch_millis},
+    formats={"timestamp": EPOCH_MILLIS},
     renamed={"timestamp": "event"},
 )
 
@@ -177,7 +186,6 @@ MASTER = Feed(
     schema="""id bigint, legal_type string, district string, registered_at timestamp,
         billing_mode string, is_vip boolean""",
     row_date="registered_at",
-    may_be_in=time_in,
     delivered_at="registered_at",
 )
 
@@ -192,9 +200,18 @@ FEEDS = {feed.name: feed for feed in (PAYMENT, BILLING, ISSUE, TRAFFIC, MASTER)}
 EVENT_FEEDS = ("payment", "billing", "issue", "traffic")
 
 
-def read_inputs(spark: SparkSession, folder: str, names: Iterable[str] = FEEDS) -> Inputs:
-    """The raw rows of the named feeds, by feed name."""
-    return {name: FEEDS[name].read(spark, folder) for name in names}
+def read_inputs(
+    spark: SparkSession, folder: str, names: Iterable[str] = FEEDS, master: str | None = None
+) -> Inputs:
+    """The raw rows of the named feeds, by feed name.
+
+    Master data usually belongs to another system. `master` then names its path or catalog table.
+    """
+    elsewhere = {MASTER.name: master} if master else {}
+    return {
+        name: FEEDS[name].read_from(spark, elsewhere.get(name, FEEDS[name].path(folder)))
+        for name in names
+    }
 
 
 def sound_rows(inputs: Inputs, years: Years | None = None) -> Inputs:
@@ -204,7 +221,9 @@ def sound_rows(inputs: Inputs, years: Years | None = None) -> Inputs:
 
 def up_to_last_row(inputs: Inputs, years: range) -> range:
     """`years` without those after the last one in which any input can have rows."""
-    seen = stack(FEEDS[name].apparent_years(raw) for name, raw in inputs.items())
+    seen = stack(
+        raw.select(FEEDS[name].apparent_year().alias("year")) for name, raw in inputs.items()
+    )
     last = seen.agg(F.max(F.when(year_in("year", years), F.col("year")))).first()[0]
     return range(years.start, (last or years.start) + 1)
 

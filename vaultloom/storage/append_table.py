@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultloom.operators.frames import Schema, conform, empty_frame, struct_type
 from vaultloom.storage.folders import glob
 
+log = logging.getLogger(__name__)
+
+_LABEL = re.compile(r"[\w.@-]+")
+
 
 class AppendTable:
     """A Parquet folder with one `load=<label>` subfolder per append.
@@ -25,11 +31,13 @@ class AppendTable:
 
     def folder(self, label: str) -> str:
         """Where the append with this label is stored."""
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"not usable as a folder name: {label!r}")
         return f"{self.path}/load={label}"
 
     def labels(self) -> list[str]:
         """The labels of the finished appends, sorted."""
-        markers = glob(self.spark, f"{self.folder('*')}/_SUCCESS")
+        markers = glob(self.spark, self.path, "load=*/_SUCCESS")
         return sorted(marker.split("/")[-2].removeprefix("load=") for marker in markers)
 
     def read(self, labels: Sequence[str] | None = None) -> DataFrame:
@@ -41,11 +49,14 @@ class AppendTable:
 
     def has(self, label: str) -> bool:
         """Whether the append with this label is finished."""
-        return bool(glob(self.spark, f"{self.folder(label)}/_SUCCESS"))
+        return bool(glob(self.spark, self.folder(label), "_SUCCESS"))
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add `rows`, unless an append with this label is already finished."""
-        if not self.has(label):
-            writer = conform(rows, self.schema).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self.folder(label))
+        if self.has(label):
+            log.info("skipped %s, which is already finished", self.folder(label))
+            return
+        writer = conform(rows, self.schema).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self.folder(label))
+        log.info("appended %s", self.folder(label))

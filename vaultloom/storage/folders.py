@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 Partition = tuple[str, ...]
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern, sorted."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+def glob(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The paths under `root` that match a Hadoop glob pattern, sorted."""
+    literal_root = re.sub(r"[*?\[\]{}]", r"\\\g<0>", root)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{literal_root}/{pattern}")
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
@@ -24,7 +29,7 @@ def partition_path(root: str, columns: Sequence[str], values: Sequence[object])
 
 def stored_partitions(spark: SparkSession, root: str, columns: Sequence[str]) -> list[Partition]:
     """The values in the names of the partition folders under `root`."""
-    folders = glob(spark, partition_path(root, columns, "*" * len(columns)))
+    folders = glob(spark, root, "/".join(f"{column}=*" for column in columns))
     return [
         tuple(name.partition("=")[2] for name in folder.split("/")[-len(columns) :])
         for folder in folders
@@ -57,9 +62,10 @@ def replace_partitions(
     for values in sorted(stale):
         nothing = rows.drop(*columns).limit(0)
         nothing.write.save(partition_path(root, columns, values), file_format, "overwrite")
+    log.info("replaced partitions of %s, of which %d are now empty", root, len(stale))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as the whole Parquet table at `path`, and return the stored rows."""
-    rows.write.parquet(path, mode="overwrite")
+    """Write `rows` as a new Parquet table at `path`, and return the stored rows."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -61,13 +61,22 @@ class StreamJob(ABC):
 
     def catch_up(self, landing: str, **options: str) -> None:
         """Process everything that has landed by now, then stop."""
-        queries = self.start(self.open(landing, **options), availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        _await_all(self.start(self.open(landing, **options), availableNow=True))
+
+    def follow(self, landing: str, interval: str, **options: str) -> None:
+        """Process what lands in each `interval`, such as '10 minutes', until stopped."""
+        _await_all(self.start(self.open(landing, **options), processingTime=interval))
+
+
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the queries to end. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
 
 
 class UpsertSink:

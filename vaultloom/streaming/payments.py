@@ -47,11 +47,11 @@ class PaymentDedupStream(StreamJob):
     def ingest(self, raw: DataFrame, batch_id: int) -> None:
         """Store one batch of raw payments."""
         label = batch_label(batch_id)
-        self.quarantine.append(PAYMENT.parse(raw).where(~F.col("sound")), label)
+        self.quarantine.append(raw.where(~PAYMENT.is_sound()), label)
         distinct = without_repeats(raw)
         fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*distinct.columns), _EVERY_FIELD), 256))
-        typed = PAYMENT.typed(PAYMENT.parse(distinct).where("sound"), fingerprint.alias("fingerprint"))
-        batch = evaluate_once(typed, ["fingerprint"])
+        marked = evaluate_once(distinct.withColumn("fingerprint", fingerprint), ["fingerprint"])
+        batch = PAYMENT.sound(marked, keep=["fingerprint"])
         stored = self.payments.read().select("fingerprint")
         known = stored.join(batch, "fingerprint", "left_semi")
         self.payments.append(batch.join(known, "fingerprint", "left_anti"), label)
@@ -72,16 +72,16 @@ class PaymentQualityStream(StreamJob):
         self.report = UpsertSink(spark, f"{root}/payment_quality", schema, ["landed_on"])
 
     def writers(self, streams: Inputs) -> Mapping[str, DataStreamWriter]:
-        pay_date = F.col("read_pay_date")
+        pay_date = PAYMENT.value("pay_date")
         failures = {
-            "unsound": ~F.col("sound"),
+            "unsound": ~PAYMENT.is_sound(),
             "null_user": F.isnull("user_id"),
             "bad_type": ~F.col("pay_doc_type").isin(*PAY_DOC_TYPES),
             "out_of_range": violation(pay_date, *PAY_DATE_BOUNDS, as_times=True).isNotNull(),
         }
         failures["failed"] = F.greatest(*failures.values())
         per_day = (
-            PAYMENT.parse(streams["payment"])
+            streams["payment"]
             .groupBy(F.to_date(LANDED_AT).alias("landed_on"))
             .agg(
                 F.count("*").alias("row_count"),

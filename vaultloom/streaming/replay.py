@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vaultloom.functions.years import instant
+from vaultloom.operators.frames import session_of
 from vaultloom.session import map_concurrently
 from vaultloom.sources.feeds import FEEDS, Inputs
 from vaultloom.streaming.base import StreamJob
@@ -28,9 +29,9 @@ def land(
 
     def copy(feed: str) -> None:
         rows = archive[feed].where(_delivered(F.col(FEEDS[feed].delivered_at), since, until))
-        rows.write.parquet(f"{landing}/{FEEDS[feed].table}.parquet", mode="append")
+        rows.write.parquet(FEEDS[feed].path(landing), mode="append")
 
-    map_concurrently(next(iter(archive.values())).sparkSession, copy, archive)
+    map_concurrently(session_of(archive), copy, archive)
 
 
 def replay(job: StreamJob, archive: Inputs, landing: str, pauses: Sequence[datetime]) -> None:

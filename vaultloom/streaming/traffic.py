@@ -41,7 +41,7 @@ class LakeTrafficStream(StreamJob):
     def writers(self, streams: Inputs) -> Mapping[str, DataStreamWriter]:
         raw = streams["traffic"]
         typed = lake_rows("traffic", raw, LAKE_YEARS)
-        without_time = TRAFFIC.parse(raw).where(~F.col("sound")).select(*raw.columns)
+        without_time = raw.where(~TRAFFIC.is_sound())
         return {
             "lake_traffic": _file_writer(typed, self.table.path).partitionBy("year"),
             "traffic_quarantine": _file_writer(without_time, self.quarantine_path),
@@ -118,7 +118,7 @@ class DeviceDailyStream(StreamJob):
         self.late_path = f"{root}/late_traffic"
 
     def writers(self, streams: Inputs) -> Mapping[str, DataStreamWriter]:
-        records = TRAFFIC.typed(TRAFFIC.parse(streams["traffic"]).where("sound"), LANDED_AT)
+        records = TRAFFIC.sound(streams["traffic"], keep=[LANDED_AT])
         late = F.col(LANDED_AT) > F.col("event") + F.lit(LATE_AFTER)
         per_day = records.groupBy(
             F.to_date("event").alias("event_day"), normalize("device_id").alias("device_id")

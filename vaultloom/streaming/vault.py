@@ -65,6 +65,8 @@ class VaultStream(StreamJob):
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch to every table."""
+        if self.vault.model.keeps_only_keys:
+            batch = batch.distinct()
         batch.persist()
         try:
             micros = batch.agg(F.max(F.unix_micros("batch_time"))).first()[0]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -24,36 +24,28 @@ def sql_result(data_dir: str | Path, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def _naive(data_type: pa.DataType) -> pa.DataType:
-    return pa.timestamp("us") if pa.types.is_timestamp(data_type) else data_type
+def without_zones(table: pa.Table) -> pa.Table:
+    """The table with all columns nullable and its times as naive UTC."""
+    types = (pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types)
+    return table.cast(pa.schema(zip(table.column_names, types)))
 
 
-def _values(column: pa.ChunkedArray) -> list:
-    """Times are compared as numbers, since a load date can lie beyond Python's year 9999."""
-    if pa.types.is_timestamp(column.type):
-        column = column.cast(pa.int64())
-    return column.to_pylist()
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def exact_part(row: tuple) -> list[tuple]:
-        return [(value is not None, value) for value in row if not isinstance(value, float)]
-
-    floats_last = sorted(table.columns, key=lambda column: pa.types.is_floating(column.type))
-    return sorted(zip(*map(_values, floats_last)), key=exact_part)
-
-
-def _close(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+def _in_order(table: pa.Table) -> pa.Table:
+    floats_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in floats_last])
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns, types and rows, in any row order."""
-    actual_columns = [(field.name, _naive(field.type)) for field in actual.schema]
-    expected_columns = [(field.name, _naive(field.type)) for field in expected.schema]
-    assert actual_columns == expected_columns, f"{actual_columns} != {expected_columns}"
+    """The same columns, types and rows, in any row order. Doubles must agree to nine digits."""
+    actual, expected = (_in_order(without_zones(table)) for table in (actual, expected))
+    assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for left, right in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert left == right or all(map(_close, left, right)), f"{left} != {right}"
+    for left, right in zip(actual.columns, expected.columns):
+        if pa.types.is_floating(left.type):
+            tolerance = pc.multiply(pc.max_element_wise(pc.abs(right), 1.0), 1e-9)
+            same = pc.less_equal(pc.abs(pc.subtract(left, right)), tolerance)
+        else:
+            same = pc.equal(left, right)
+        same = pc.coalesce(same, pc.and_(left.is_null(), right.is_null()))
+        row = pc.index(same, False).as_py()
+        assert row < 0, f"{actual.take([row]).to_pylist()} != {expected.take([row]).to_pylist()}"

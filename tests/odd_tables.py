@@ -23,7 +23,8 @@ DAYS = ["01-01", "01-02", "02-01", "02-15", "02-16", "10-02", "11-30", "12-01",
 CLOCKS = ["", "", " 00:00:00", " 00:30:00", "T01:00:00.001", " 12:00:00.5", " 23:59:59.999999"]
 BAD_TIMES = [None, "", " ", "2016", "2016-02-30", "31.05.2016", "2016-1-1", "2016-01-01 24:00:00"]
 BAD_TIMES += ["2020-01-01\n", "\t2020-01-01", "2020-01-01T00:00:00Z", "0000-01-01"]
-AMOUNTS = ["100", "100.0", " 100.00 ", "+5.5", "-12.75", "0", "-0.5", "0.01", "450", "007", "640.25"]
+AMOUNTS = ["100", "100.0", " 100.00 ", "+5.5", "-12.75", "0", "-0.5", "0.01", "450"]
+AMOUNTS += ["007", "640.25"]
 AMOUNTS = AMOUNTS * 3 + ["2147483647.99", "2147483648", "-2147483648.9", None, "", "1e3", "3,50"]
 PERIODS = ["2020-01", "2020-01", " 2020-01 ", "2019-12", "2020-13", "q1", "Q1", "", None, "^^"]
 SERVICES = ["TV", " tv ", "Интернет", "интернет", "Télé", "TV||Mini", "^^", "", None]
@@ -104,7 +105,9 @@ def _launch(dice: _Dice) -> dict:
         "mission_name": dice.choice(TEXTS),
         "launch_year": dice.pick("2020", "2020", "2005", "2004", "TBD", " 2020", "20200", None),
         "launch_date_utc": dice.iso_time(),
-        "rocket": dice.pick(*[{"rocket_id": rocket_id, "rocket_name": dice.choice(TEXTS)}] * 4, None),
+        "rocket": dice.pick(
+            *[{"rocket_id": rocket_id, "rocket_name": dice.choice(TEXTS)}] * 4, None
+        ),
         "launch_site": dice.pick({"site_name_long": dice.choice(TEXTS)}, {}, None),
         "launch_success": dice.pick(True, False, None),
         "launch_failure_details": dice.pick({"reason": dice.choice(TEXTS)}, {"time": 1}, None),
@@ -116,8 +119,8 @@ def _launch(dice: _Dice) -> dict:
 def _body(dice: _Dice) -> str | None:
     launches = [_launch(dice) for _ in range(dice.randrange(5))]
     text = json.dumps(launches, indent=dice.pick(None, 2), ensure_ascii=dice.pick(True, False))
-    broken = dice.pick(None, "", text[:-1], text + text, "{}", "[1]", "[{}, null]", "<html>", "null")
-    return dice.pick(text, text, text, broken)
+    broken = [None, "", text[:-1], text + text, "{}", "[1]", "[{}, null]", "<html>", "null"]
+    return dice.pick(text, text, text, dice.choice(broken))
 
 
 def write_tables(folder: Path, rows: int, seed: int = 0) -> str:
@@ -136,7 +139,8 @@ def write_tables(folder: Path, rows: int, seed: int = 0) -> str:
 
     def order() -> tuple:
         day = dice.pick(*[dice.time()] * 9, None)
-        return dice.choice(USERS), dice.pick("O", "o ", "F", None), day, dice.pick("1-URGENT", "", None)
+        customer, status = dice.choice(USERS), dice.pick("O", "o ", "F", None)
+        return customer, status, day, dice.pick("1-URGENT", "", None)
 
     tables = [
         (PAYMENT, delivered(_payment)),

@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.comparison import without_zones
 from vaultloom.sources.feeds import Source
 
 _ARROW_TYPES = {
@@ -45,12 +46,7 @@ def raw_rows(spark: SparkSession, source: Source, *rows: dict) -> DataFrame:
 
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times as naive UTC."""
-    table = rows.toArrow()
-    naive = (
-        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
-        for field in table.schema
-    )
-    return table.cast(pa.schema(naive)).to_pylist()
+    return without_zones(rows.toArrow()).to_pylist()
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:

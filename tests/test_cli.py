@@ -59,8 +59,8 @@ def test_warehouse_and_its_audit(spark, run, root):
         report.name: set(bag(spark.read.parquet(str(report)), "success"))
         for report in Path(root, "reports").iterdir()
     }
-    mixed, clean = {True, False}, {True}
-    assert verdicts == {"checks": mixed, "reconciliation": mixed, "links": clean, "satellites": clean}
+    assert verdicts["checks"] == verdicts["reconciliation"] == {True, False}
+    assert verdicts["links"] == verdicts["satellites"] == {True}
 
 
 def test_late_years_and_deleting_one(spark, run, root):

@@ -100,7 +100,8 @@ def test_churn_scores_rank_and_add_up_to_the_later_outcomes(spark, large_dir):
     outcomes = exact(
         large_dir,
         """SELECT user_id, NOT bool_or(year = 2020 AND month(created_at) >= 7) FROM billing
-        WHERE user_id IS NOT NULL GROUP BY 1 HAVING bool_or(year = 2019 AND month(created_at) = 12)""",
+        WHERE user_id IS NOT NULL GROUP BY 1
+        HAVING bool_or(year = 2019 AND month(created_at) = 12)""",
     )
     assert sorted(zip(users.user_id, users.churned)) == sorted(outcomes)
     leavers = users.churned.sum()
@@ -114,7 +115,8 @@ def test_churn_scores_do_not_depend_on_later_rows(spark, data_root, tmp_path):
     feeds, master = sound_rows(read_inputs(spark, folder, EVENT_FEEDS)), MASTER.read(spark, folder)
     known = {feed: rows.where("year < 2020") for feed, rows in feeds.items()}
     hindsight = churn.score_churn(feeds, master, 2019, f"{tmp_path}/all")
-    blind = churn.score_churn(known, master.where("registered_at < '2020'"), 2019, f"{tmp_path}/past")
+    registered = master.where("registered_at < '2020-01-01'")
+    blind = churn.score_churn(known, registered, 2019, f"{tmp_path}/past")
     columns = "user_id", "churn_probability"
     assert bag(blind, *columns) == bag(hindsight, *columns)
 
@@ -160,8 +162,9 @@ def test_planted_anomalies_are_found_with_their_reasons(spark):
             "bytes_received": int(down * 100**user * dice.uniform(10, 20)),
         }
 
-    raw = raw_rows(spark, TRAFFIC, *(record(user, day) for user in range(1, 5) for day in range(60)))
-    flagged = anomalies.traffic_anomalies(TRAFFIC.sound(raw), raw_rows(spark, MASTER, {"id": 1}))
+    days = (record(user, day) for user in range(1, 5) for day in range(60))
+    traffic = TRAFFIC.sound(raw_rows(spark, TRAFFIC, *days))
+    flagged = anomalies.traffic_anomalies(traffic, raw_rows(spark, MASTER, {"id": 1}))
     assert set(bag(flagged, "user_id", "day", "reason")) == {
         (user, start + timedelta(days=day), reason) for (user, day), (*_, reason) in planted.items()
     }

@@ -99,9 +99,11 @@ def test_a_composite_key_keeps_order_and_marks_missing_parts(spark):
 
 def test_typed_values_are_hashed_as_they_print(spark):
     schema = "id bigint, amount decimal(18,2), at timestamp, vip boolean"
-    rows = frame(spark, schema, [(2**40, Decimal("12.5"), datetime(2020, 1, 2, 3, 4, 5, 250_000), True)])
+    time = datetime(2020, 1, 2, 3, 4, 5, 250_000)
+    rows = frame(spark, schema, [(2**40, Decimal("12.5"), time, True)])
     text = "1099511627776||12.50||2020-01-02 03:04:05.25||TRUE"
-    assert bag(rows.select(hash_key(*rows.columns))) == {md5(text): 1}
+    for numbers in [], ["id", "amount"]:
+        assert bag(rows.select(hash_key(*rows.columns, numbers=numbers))) == {md5(text): 1}
 
 
 def test_a_business_key_keeps_its_spelling(spark):
@@ -123,9 +125,10 @@ def test_a_year_runs_up_to_but_not_including_the_next(spark):
     assert evaluated(spark, "bigint", epochs, years.epoch_millis_in("raw", wanted)) == epochs
 
 
-def test_the_text_prefilter_never_loses_a_row_of_the_year(spark):
-    expected = {"2012-12-31": False, "2013-01-01": True, " 2013-12-31": True, "2014-01-01": False}
-    assert evaluated(spark, "string", expected, years.text_may_be_in("raw", [2013])) == expected
+def test_text_dates_are_placed_in_their_year_even_if_padded(spark):
+    days = {"2012-12-31": False, "2013-01-01": True, "2013-12-31": True, "2014-01-01": False}
+    expected = {pad + day: inside for day, inside in days.items() for pad in ("", "  ")}
+    assert evaluated(spark, "string", expected, years.iso_text_in("raw", [2013])) == expected
 
 
 def test_an_instant_is_the_same_in_any_zone(spark):

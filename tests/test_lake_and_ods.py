@@ -110,5 +110,6 @@ def test_an_older_edit_neither_overwrites_nor_revives(spark, root):
     older = edit(4, 1, 2019, "old"), edit(5, 2, 2019, "old"), edit(6, 4, 2019, "added")
     for batch in newer, older, older:
         master.apply_edits(raw_rows(spark, MASTER_EDITS, *batch))
-    master.add_records(raw_rows(spark, MASTER, *({"id": n, "district": "first"} for n in (1, 2, 3))))
+    first_entered = ({"id": user, "district": "first"} for user in (1, 2, 3))
+    master.add_records(raw_rows(spark, MASTER, *first_entered))
     assert bag(master.read(), "id", "district") == {(1, "new"): 1, (3, "first"): 1, (4, "added"): 1}

@@ -92,7 +92,8 @@ def test_exact_quantiles_match_sorting(either):
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     counts = value_counts(frame(either, "name string, x double", rows), ["name"], "x")
     wanted = {"least": 0.0, "median": 0.5, "p90": 0.9, "greatest": 1.0}
-    found = {row.pop("name"): row for row in records(exact_quantiles(counts, ["name"], "x", wanted))}
+    quantiles = exact_quantiles(counts, ["name"], "x", wanted)
+    found = {row.pop("name"): row for row in records(quantiles)}
     assert found.keys() == groups.keys()
     for name, values in groups.items():
         expected = {column: np.quantile(values, quantile) for column, quantile in wanted.items()}

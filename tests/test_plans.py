@@ -33,7 +33,8 @@ def skewed_rows(spark):
 
 def test_a_years_range_reaches_the_raw_files(spark, sample_dir, plan_of):
     traffic = plan_of(ods_rows("traffic", TRAFFIC.read(spark, sample_dir), [2020]))
-    assert "GreaterThanOrEqual(timestamp,1577836800000), LessThan(timestamp,1609459200000)" in traffic
+    assert "GreaterThanOrEqual(timestamp,1577836800000)" in traffic
+    assert "LessThan(timestamp,1609459200000)" in traffic
     payments = plan_of(ods_rows("payment", PAYMENT.read(spark, sample_dir), [2020]))
     assert "GreaterThanOrEqual(pay_date,2020-),LessThan(pay_date,2020.)" in payments
 
@@ -53,7 +54,7 @@ def test_staging_a_year_reads_one_partition_and_shuffles_nothing(spark, sample_d
     ods = Ods(spark, root)
     ods.reload_table("payment", PAYMENT.read(spark, sample_dir))
     plan = plan_of(stage(rows_of_years(ods.read("payment"), PAYMENT_STAGE, [2020]), PAYMENT_STAGE))
-    assert re.search(r"PartitionFilters: .*year#\d+ >= 2020", plan)
+    assert re.search(r"PartitionFilters: .*year#\d+ = 2020", plan)
     assert "Exchange" not in plan
 
 
@@ -63,7 +64,7 @@ def test_the_first_row_of_a_key_is_chosen_before_the_shuffle_too(spark, plan_of)
 
 
 @pytest.mark.parametrize("limit, strategy", [(1000, "BroadcastHashJoin"), (999, "skew=true")])
-def test_keys_are_broadcast_up_to_the_limit_and_hot_ones_split_beyond(spark, plan_of, limit, strategy):
+def test_a_lookup_is_broadcast_up_to_the_limit_and_split_beyond(spark, plan_of, limit, strategy):
     session = prepare(spark.newSession())
     session.conf.set(MAX_BROADCAST_ROWS.setting, str(limit))
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_table, sql_result
@@ -44,3 +45,20 @@ def test_query_matches_its_sql(results, inputs, name, tables):
 
 def test_every_query_says_what_it_returns():
     assert all(query.summary.endswith(".") for query in QUERIES.values())
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"name": ["a", "b", "b"]},
+        {"name": ["a", "a", None]},
+        {"share": [0.5, 0.5, 0.0]},
+        {"share": [0.5, 0.5000001, None]},
+        {"share": ["0.5", "0.5", None]},
+    ],
+)
+def test_the_comparison_notices_small_differences(change):
+    columns = {"name": ["a", "a", "b"], "share": [0.5, 0.5, None]}
+    assert_same_table(pa.table(columns), pa.table(columns).take([2, 0, 1]))
+    with pytest.raises(AssertionError):
+        assert_same_table(pa.table(columns), pa.table(columns | change))

@@ -15,6 +15,7 @@ from vaultloom.plans.telecom import PAYMENT_MODEL
 from vaultloom.queries import streams
 from vaultloom.queries.sql_parts import over_tables
 from vaultloom.queries.vault_tables import WAREHOUSE_TABLES
+from vaultloom.session import DISK_STATE_SETTINGS
 from vaultloom.sources.feeds import FEEDS, PAYMENT, TRAFFIC, read_inputs
 from vaultloom.streaming import payments, traffic
 from vaultloom.streaming.replay import land, replay
@@ -52,6 +53,14 @@ def test_reversed_delivery_and_a_replayed_batch_change_nothing(spark, odd_dir, r
     assert_same_table(job.read().toArrow(), sql_result(odd_dir, JOBS[job_type]))
 
 
+def test_state_kept_on_disk_gives_the_same_result(spark, odd_dir):
+    session = spark.newSession()
+    for name, value in DISK_STATE_SETTINGS.items():
+        session.conf.set(name, value)
+    expected = sql_result(odd_dir, streams.STREAM_DEVICE_CURRENT_SQL)
+    assert_same_table(streams.stream_device_current(session, odd_dir).toArrow(), expected)
+
+
 def test_each_batch_is_one_load_of_the_whole_vault(spark, odd_dir, root):
     job = VaultStream(spark, root)
     replay(job, read_inputs(spark, odd_dir), f"{root}-landing", streams.PAUSES)

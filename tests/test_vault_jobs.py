@@ -73,7 +73,8 @@ def test_rows_that_land_before_a_restart_cannot_orphan_a_link(spark, root, input
 
 def test_a_table_added_to_the_model_catches_up(spark, tmp_path, inputs):
     Warehouse(spark, f"{tmp_path}/grown", SMALL_MODEL.only(HUB)).load_year(inputs, 2019)
-    grown, fresh = (Warehouse(spark, f"{tmp_path}/{name}", SMALL_MODEL) for name in ("grown", "new"))
+    grown = Warehouse(spark, f"{tmp_path}/grown", SMALL_MODEL)
+    fresh = Warehouse(spark, f"{tmp_path}/fresh", SMALL_MODEL)
     for warehouse in grown, fresh:
         warehouse.load(inputs, range(2019, 2021))
     assert contents(grown.vault) == contents(fresh.vault)
@@ -140,6 +141,7 @@ def test_the_audits_show_a_lost_hub_row(spark, root, inputs):
         ({"stages": [replace(ORDER_STAGE, row_date="shipped")]}, "missing columns: shipped"),
         ({"hubs": [Hub("hub_clerk", "clerk", ["orders"])]}, "clerk_key, clerk_pk"),
         ({"hubs": [Hub("hub_customer", "customer", ["returns"])]}, "unknown stages: returns"),
+        ({"stages": [replace(ORDER_STAGE, hashes={"o_custkey": ["o_custkey"]})]}, "overwrite"),
         ({"hubs": ORDER_MODEL.hubs * 2}, "declared twice"),
     ],
 )

@@ -72,7 +72,8 @@ def test_a_hub_takes_a_key_once_and_a_blank_key_every_year(loaded):
 
 
 def test_a_link_keeps_all_facts_of_a_keys_first_year_and_no_later_ones(loaded):
-    link = loaded("facts", *(("a", "x", *day) for day in [(2013, 1), (2013, 1), (2013, 2), (2014, 1)]))
+    days = (2013, 1), (2013, 1), (2013, 2), (2014, 1)
+    link = loaded("facts", *(("a", "x", *day) for day in days))
     assert bag(link, "day") == {date(2013, 1, 1): 1, date(2013, 1, 2): 1}
 
 
@@ -139,8 +140,9 @@ def loaded_by_hand(table, rows):
         compared = stored
         if isinstance(table, Satellite):
             latest = {row["owner_pk"]: row["load_date"] for row in stored}
-            current = {(row["owner_pk"], latest.get(row["owner_pk"])) for row in batch}
-            compared = [r for r in stored if r["owner_pk"] and (r["owner_pk"], r["load_date"]) in current]
+            parents = {row["owner_pk"] for row in batch} - {None}
+            current = {(parent, latest.get(parent)) for parent in parents}
+            compared = [row for row in stored if (row["owner_pk"], row["load_date"]) in current]
         known = {row[table.key] for row in compared} - {None}
         stored = stored + [row for row in batch if row[table.key] not in known]
     return stored

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,22 +15,21 @@ DELIMITER = "||"
 PLACEHOLDER = "^^"
 
 
-def _normalized(column: str, if_missing: str = "NULL") -> str:
-    trimmed = f"trim(string({quoted(column)}))"
-    return f"if({trimmed} != '', upper({trimmed}), {if_missing})"
-
-
-def _part(column: str) -> str:
-    return _normalized(column, if_missing=f"'{PLACEHOLDER}'")
+def _normalized(column: str, is_number: bool = False, if_missing: str = "NULL") -> str:
+    text = f"string({quoted(column)})"
+    if is_number:
+        return f"coalesce({text}, {if_missing})"
+    return f"if(trim({text}) != '', upper(trim({text})), {if_missing})"
 
 
-def _text(columns: tuple[str, ...]) -> str:
+def _text(columns: Sequence[str], numbers: Collection[str]) -> str:
     if not columns:
         raise ValueError("a key needs at least one column")
     if len(columns) == 1:
-        return _normalized(columns[0])
+        return _normalized(columns[0], columns[0] in numbers)
+    parts = (_normalized(column, column in numbers, f"'{PLACEHOLDER}'") for column in columns)
     all_missing = DELIMITER.join([PLACEHOLDER] * len(columns))
-    return f"nullif(concat_ws('{DELIMITER}', {', '.join(map(_part, columns))}), '{all_missing}')"
+    return f"nullif(concat_ws('{DELIMITER}', {', '.join(parts)}), '{all_missing}')"
 
 
 def business_key(column: str) -> Column:
@@ -41,9 +42,17 @@ def normalize(column: str) -> Column:
     return F.expr(_normalized(column))
 
 
-def key_text(*columns: str) -> Column:
+def looks_missing(column: str, numbers: Collection[str] = ()) -> Column:
+    """Whether a value is null, blank or the placeholder, as every value of a null key is."""
+    value = quoted(column)
+    if column in numbers:
+        return F.expr(f"{value} IS NULL")
+    return F.expr(f"{value} IS NULL OR trim(string({value})) IN ('', '{PLACEHOLDER}')")
+
+
+def key_text(*columns: str, numbers: Collection[str] = ()) -> Column:
     """The text that `hash_key` digests; null if all the values are missing."""
-    return F.expr(_text(columns))
+    return F.expr(_text(columns, numbers))
 
 
 def digest(text: str) -> Column:
@@ -51,6 +60,9 @@ def digest(text: str) -> Column:
     return F.expr(f"md5({quoted(text)})")
 
 
-def hash_key(*columns: str) -> Column:
-    """Hex MD5 of the values in the given order: a hub key, a link key or a hashdiff."""
-    return F.expr(f"md5({_text(columns)})")
+def hash_key(*columns: str, numbers: Collection[str] = ()) -> Column:
+    """Hex MD5 of the values in the given order: a hub key, a link key or a hashdiff.
+
+    Naming the columns that hold exact `numbers` only spares trimming and upper-casing them.
+    """
+    return F.expr(f"md5({_text(columns, numbers)})")

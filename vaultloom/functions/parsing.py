@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vaultloom.functions.names import quoted
-from vaultloom.functions.years import Years, epoch_millis_in, text_may_be_in, time_in
+from vaultloom.functions.years import Years, epoch_millis_in, iso_text_in, time_in
 
 # The accepted texts, apart from outer spaces. There is no year zero.
 DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -22,6 +22,8 @@ CLOCK_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 AMOUNT_PATTERN = r"[+-]?\d{1,15}(?:\.\d{1,2})?"
 ID_PATTERN = r"\d{1,18}"
 
+MILLIS_PER_DAY = 86_400_000
+
 # The last millisecond of the year 9999.
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 
@@ -33,12 +35,10 @@ class Format:
     Attributes:
         test: whether `$raw` is readable.
         conversion: the typed value of a readable `$raw`. It must not fail on an unreadable one.
-        may_be_in: for a time, a test that reaches the scan and rules out most rows of other years.
     """
 
     test: str
     conversion: str
-    may_be_in: Callable[[str, Years], Column] | None = None
 
     def accepts(self, column: str) -> str:
         """Whether the value is readable; null for a null value."""
@@ -53,25 +53,51 @@ class Format:
         return f"if({self.accepts(column)}, {self.convert(column)}, NULL)"
 
 
+@dataclass(frozen=True)
+class TimeFormat(Format):
+    """A format whose values can be placed in a year more cheaply than they can be converted.
+
+    Attributes:
+        year: the year of a readable `$raw`. It must not fail on an unreadable one.
+        in_years: whether a readable value falls in some years, as a test that reaches the scan.
+    """
+
+    year: str
+    in_years: Callable[[str, Years], Column]
+
+    def year_of(self, column: str) -> str:
+        """The year, for rows that are known to be readable."""
+        return self.year.replace("$raw", quoted(column))
+
+
 def _matches(pattern: str) -> str:
     return rf"$raw RLIKE r'\A *{pattern} *\z'"
 
 
-def _iso_time(data_type: str) -> Format:
+def _iso_time(data_type: str) -> TimeFormat:
     """The cast rejects days that the calendar lacks, such as 30 February."""
-    conversion = f"try_cast($raw AS {data_type})"
     well_formed = _matches(f"{DATE_PATTERN}(?:[ T]{CLOCK_PATTERN})?")
-    return Format(f"{well_formed} AND {conversion} IS NOT NULL", conversion, text_may_be_in)
+    return TimeFormat(
+        test=f"{well_formed} AND try_cast($raw AS date) IS NOT NULL",
+        conversion=f"try_cast($raw AS {data_type})",
+        year="year(try_cast($raw AS date))",
+        in_years=iso_text_in,
+    )
 
 
 _IN_EPOCH = f"$raw >= 0 AND $raw <= {MAX_EPOCH_MILLIS}"
 
-TIME = _iso_time("timestamp")
-DAY = _iso_time("date")
 AMOUNT = Format(_matches(AMOUNT_PATTERN), "try_cast($raw AS decimal(18,2))")
 NUMERIC_ID = Format(_matches(ID_PATTERN), "try_cast($raw AS bigint)")
-EPOCH_MILLIS = Format(_IN_EPOCH, f"if({_IN_EPOCH}, timestamp_millis($raw), NULL)", epoch_millis_in)
-ALREADY_TYPED = Format("true", "$raw", time_in)
+TIME = _iso_time("timestamp")
+DAY = _iso_time("date")
+EPOCH_MILLIS = TimeFormat(
+    test=_IN_EPOCH,
+    conversion=f"if({_IN_EPOCH}, timestamp_millis($raw), NULL)",
+    year=f"if({_IN_EPOCH}, year(date_from_unix_date($raw div {MILLIS_PER_DAY})), NULL)",
+    in_years=epoch_millis_in,
+)
+ALREADY_TYPED = TimeFormat(test="true", conversion="$raw", year="year($raw)", in_years=time_in)
 
 
 def whole_amount(column: str) -> Column:

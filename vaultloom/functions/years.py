@@ -18,6 +18,9 @@ ALL_YEARS = range(1, LAST_YEAR + 1)
 
 Years = Collection[int]
 
+# A list works out a derived year once, where a range does so for each of its ends.
+_MAX_LISTED_YEARS = 50
+
 
 def year_range(first: int, last: int = LAST_YEAR) -> range:
     """The years from `first` to `last` inclusive; open-ended by default."""
@@ -26,7 +29,7 @@ def year_range(first: int, last: int = LAST_YEAR) -> range:
     return range(first, last + 1)
 
 
-def _start(year: int | str) -> str:
+def _start(year: int) -> str:
     return f"timestamp(make_date({year}, 1, 1))"
 
 
@@ -35,9 +38,9 @@ def year_start(year: int) -> Column:
     return F.expr(_start(year))
 
 
-def next_year_start(column: str) -> Column:
-    """Midnight on the 1 January after a date or timestamp."""
-    return F.expr(_start(f"year({quoted(column)}) + 1"))
+def next_year_start(year: Column) -> Column:
+    """Midnight on the 1 January after a year."""
+    return F.make_date(year + 1, F.lit(1), F.lit(1)).cast("timestamp")
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -63,6 +66,8 @@ def _any_run(years: Years, condition: Callable[[int, int], str]) -> Column:
 def year_in(column: str, years: Years) -> Column:
     """Whether a year number is one of `years`."""
     year = quoted(column)
+    if 0 < len(years) <= _MAX_LISTED_YEARS:
+        return F.expr(f"{year} IN ({', '.join(map(str, years))})")
     return _any_run(years, lambda first, last: f"{year} >= {first} AND {year} <= {last}")
 
 
@@ -85,13 +90,16 @@ def epoch_millis_in(column: str, years: Years) -> Column:
     return _any_run(years, between)
 
 
-def text_may_be_in(column: str, years: Years) -> Column:
-    """A pushed-down test that spares parsing the ISO dates of other years.
+def iso_text_in(column: str, years: Years) -> Column:
+    """`time_in` for well-formed ISO dates, without parsing: year Y sorts between 'Y-' and 'Y.'.
 
-    Dates of year Y sort between 'Y-' and 'Y.'. Padded text cannot be told this way and passes.
+    Parquet cannot skip data by trimmed text, so there is also a looser test on the text as it is.
     """
+
+    def in_range(text: str) -> Column:
+        return _any_run(
+            years, lambda first, last: f"{text} >= '{first:04d}-' AND {text} < '{last:04d}.'"
+        )
+
     text = quoted(column)
-    unpadded = _any_run(
-        years, lambda first, last: f"{text} >= '{first:04d}-' AND {text} < '{last:04d}.'"
-    )
-    return unpadded | F.col(text).startswith(" ")
+    return (in_range(text) | F.expr(f"startswith({text}, ' ')")) & in_range(f"ltrim({text})")

@@ -22,7 +22,7 @@ from vaultloom.operators.staging import (
     stage,
 )
 from vaultloom.plans.model import VaultModel, VaultTable
-from vaultloom.session import map_concurrently, prepare
+from vaultloom.session import MAX_BROADCAST_ROWS, map_concurrently, prepare
 from vaultloom.storage.append_table import AppendTable
 
 Sources = Mapping[str, DataFrame]
@@ -80,13 +80,16 @@ class Vault:
             self._run(sources, Load.of(range(first, batch[-1] + 1), load_time), batch)
             first = batch[-1] + 1
 
-    def load_batch(self, sources: Sources, label: str, load_time: datetime) -> None:
-        """Load a batch of any years as one load, in the tables that have no append `label` yet."""
+    def load_batch(self, sources: Sources, label: str, load_time: datetime, row_count: int) -> None:
+        """Load `row_count` rows of any years as one load, in the tables that lack `label`."""
         self.model.validate_sources(sources)
         staged = {s.name: stage(sources[s.name], s, load_time) for s in self.model.stages}
+        small = row_count <= MAX_BROADCAST_ROWS.of(self.spark)
 
         def delta(table: VaultTable) -> DataFrame:
-            stored = touched_rows(table, staged, self.read(table.table))
+            stored = self.read(table.table)
+            if small:
+                stored = touched_rows(table, staged, stored, broadcast=True)
             return table_delta(self.model, table, staged, stored, [instant(load_time)])
 
         pending = [name for name, table in self.tables.items() if not table.has(label)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.marts.customers import user_segments
 from vaultloom.operators.keys import splittable
+from vaultloom.session import materialize
 
 SCORE_THRESHOLD = 3.5
 MIN_DAYS = 8
@@ -44,7 +45,7 @@ def usage_baselines(days: DataFrame, master: DataFrame) -> DataFrame:
         quartiles = F.percentile_approx(F.log1p(column), [0.25, 0.5, 0.75])
         own.append(quartiles[1].alias(f"{signal}_level"))
         own.append(((quartiles[2] - quartiles[0]) / _NORMAL_IQR).alias(f"{signal}_spread"))
-    users = (
+    users = materialize(
         days.groupBy("user_id")
         .agg(*own)
         .where(F.col("days") >= MIN_DAYS)
@@ -65,7 +66,9 @@ def usage_baselines(days: DataFrame, master: DataFrame) -> DataFrame:
     return with_peers.select("user_id", *levels, *map(blended, _SIGNALS))
 
 
-def flag_days(days: DataFrame, baselines: DataFrame, threshold: float = SCORE_THRESHOLD) -> DataFrame:
+def flag_days(
+    days: DataFrame, baselines: DataFrame, threshold: float = SCORE_THRESHOLD
+) -> DataFrame:
     """The unusual days, each with its scores in spreads from normal and the likeliest `reason`.
 
     - `broken_counter`: most records failed, or a normally busy line counted nothing one way.
@@ -90,5 +93,5 @@ def flag_days(days: DataFrame, baselines: DataFrame, threshold: float = SCORE_TH
 
 def traffic_anomalies(traffic: DataFrame, master: DataFrame) -> DataFrame:
     """Learn each user's baseline from all their days, and flag the days that depart from it."""
-    days = daily_usage(traffic)
+    days = materialize(daily_usage(traffic))
     return flag_days(days, usage_baselines(days, master))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import normalize
-from vaultloom.operators.frames import literal_rows, stack, stack_labelled
+from vaultloom.operators.frames import literal_rows, side_by_side, stack
 from vaultloom.session import checkpoint
 from vaultloom.sources.feeds import EVENT_FEEDS, FEEDS, Inputs
 
@@ -21,24 +21,26 @@ REGULARIZATION = 0.02
 
 # Activity is counted from each of these months to the end of the year.
 _SPANS = {"year": 1, "half": 7, "quarter": 10, "month": 12}
-_ACTIVITIES = (*EVENT_FEEDS, "disconnect")
+
+# Each activity's feed, and which of its rows count.
+_ACTIVITIES = {feed: (feed, "true") for feed in EVENT_FEEDS}
+_ACTIVITIES["disconnect"] = "issue", "title = 'Disconnect'"
 
 
 def yearly_activity(feeds: Inputs) -> DataFrame:
     """Per user and year, counts such as `traffic_quarter` for each activity and span."""
-    activities = {**feeds, "disconnect": feeds["issue"].where(F.col("title") == "Disconnect")}
-    dates = {feed: FEEDS[feed].typed_row_date for feed in EVENT_FEEDS} | {"disconnect": "start_time"}
-    months = {
-        name: activities[name].select("user_id", "year", F.month(dates[name]).alias("month"))
-        for name in _ACTIVITIES
-    }
-    counts = (
-        F.expr(f"count_if(activity = '{name}' AND month >= {first})").alias(f"{name}_{span}")
-        for name in _ACTIVITIES
-        for span, first in _SPANS.items()
-    )
-    rows = stack_labelled("activity", months).where(F.isnotnull("user_id"))
-    return rows.groupBy("user_id", "year").agg(*counts)
+
+    def counted(feed: str) -> DataFrame:
+        month = f"month({FEEDS[feed].typed_row_date})"
+        counts = (
+            F.expr(f"count_if({condition} AND {month} >= {first}) AS {name}_{span}")
+            for name, (source, condition) in _ACTIVITIES.items()
+            if source == feed
+            for span, first in _SPANS.items()
+        )
+        return feeds[feed].where(F.isnotnull("user_id")).groupBy("user_id", "year").agg(*counts)
+
+    return side_by_side([counted(feed) for feed in EVENT_FEEDS], ["user_id", "year"]).fillna(0)
 
 
 def _features() -> list[Column]:
@@ -74,11 +76,10 @@ def cohorts(feeds: Inputs, master: DataFrame) -> DataFrame:
 def train_churn_model(examples: DataFrame) -> LogisticRegressionModel:
     """Fit the model. One blank example of each outcome acts as a prior where history is short."""
     blank = F.array_repeat(F.lit(0.0), len(_features()))
-    prior = literal_rows(
-        examples.sparkSession, ({"churned": outcome, "features": blank} for outcome in (False, True))
-    )
-    labelled = stack([examples, prior]).select(
-        F.col("churned").cast("double").alias("label"), array_to_vector("features").alias("features")
+    prior = ({"churned": outcome, "features": blank} for outcome in (False, True))
+    labelled = stack([examples, literal_rows(examples.sparkSession, prior)]).select(
+        F.col("churned").cast("double").alias("label"),
+        array_to_vector("features").alias("features"),
     )
     return LogisticRegression(regParam=REGULARIZATION, maxIter=30, tol=1e-5).fit(labelled)
 

@@ -35,7 +35,8 @@ def split_by_year(issues: DataFrame, first_unseen_year: int) -> tuple[DataFrame,
 def train_title_model(labelled: DataFrame) -> Transformer:
     """Learn `title` from `description`. Without examples, the model guesses the first title."""
     if labelled.isEmpty():
-        return SQLTransformer(statement=f"SELECT *, '{ISSUE_TITLES[0]}' predicted_title FROM __THIS__")
+        guess = f"'{ISSUE_TITLES[0]}' AS predicted_title"
+        return SQLTransformer(statement=f"SELECT *, {guess} FROM __THIS__")
     titles = StringIndexer(inputCol="title", outputCol="label").fit(labelled)
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\P{L}+", toLowercase=False),

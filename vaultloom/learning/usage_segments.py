@@ -38,10 +38,12 @@ def usage_segments(traffic: DataFrame, segments: int = 4, attempts: int = 4) ->
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="unscaled").transform(profiles)
-    scaled = StandardScaler(inputCol="unscaled", outputCol="features").fit(vectors).transform(vectors)
+    scaler = StandardScaler(inputCol="unscaled", outputCol="features").fit(vectors)
+    scaled = scaler.transform(vectors)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(scaled)
+        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
+        return k_means.fit(scaled)
 
     models = map_concurrently(traffic.sparkSession, fit, range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -21,7 +21,8 @@ def monthly_counts(feeds: Inputs, since: Column) -> DataFrame:
         for feed, rows in feeds.items()
     }
     counts = stack_labelled("feed", months).groupBy("feed", "month").count()
-    after_previous = F.add_months(F.lag("month").over(Window.partitionBy("feed").orderBy("month")), 1)
+    in_order = Window.partitionBy("feed").orderBy("month")
+    after_previous = F.add_months(F.lag("month").over(in_order), 1)
     return (
         counts.where(F.col("month") >= since)
         .withColumn("gap_start", F.coalesce(after_previous, since))
@@ -41,8 +42,8 @@ def trend_checks(feeds: Inputs, first_month: date) -> DataFrame:
 
     squares = F.transform("earlier", lambda count, position: (count - line(position)) ** 2)
     variance = F.aggregate(squares, F.lit(0.0), lambda a, b: a + b) / (HISTORY_MONTHS - 2)
-    expected = F.round(line(HISTORY_MONTHS), 4)
-    margin = F.round(STANDARD_ERRORS * F.sqrt(variance), 4)
+    expected = F.round(line(HISTORY_MONTHS), 4).alias("expected")
+    margin = F.round(STANDARD_ERRORS * F.sqrt(variance), 4).alias("margin")
     # Counts are whole, so half a row is always tolerated.
     excess = F.round(F.abs(F.col("row_count") - F.col("expected")) - F.col("margin"), 4)
     return (
@@ -55,6 +56,6 @@ def trend_checks(feeds: Inputs, first_month: date) -> DataFrame:
             }
         )
         .where(F.col("month_start") >= first_month)
-        .select("feed", "month_start", "row_count", expected.alias("expected"), margin.alias("margin"))
+        .select("feed", "month_start", "row_count", expected, margin)
         .withColumn("success", excess <= 0.5)
     )

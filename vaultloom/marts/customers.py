@@ -9,7 +9,7 @@ from vaultloom.functions.hashing import normalize
 from vaultloom.functions.measures import money_total, total
 from vaultloom.marts.vault_views import SEGMENT_COLUMNS
 from vaultloom.operators.components import connected_components
-from vaultloom.operators.frames import one_row_each, stack
+from vaultloom.operators.frames import one_row_each, side_by_side
 from vaultloom.operators.keys import splittable
 from vaultloom.session import checkpoint
 from vaultloom.sources.feeds import Inputs
@@ -26,17 +26,15 @@ def segment_years(feeds: Inputs, master: DataFrame) -> DataFrame:
 
     The feeds are totalled per user and year first, so the join with the master cannot be skewed.
     """
-    facts = stack(
-        [
-            feeds["billing"].select("year", "user_id", F.col("sum").alias("billed")),
-            feeds["payment"].select("year", "user_id", F.col("sum").alias("paid")),
-            feeds["issue"].select("year", "user_id", F.lit(1).alias("tickets")),
-            feeds["traffic"].select("year", "user_id", "bytes_sent", "bytes_received"),
-        ]
-    )
-    per_user = facts.groupBy("year", "user_id").agg(
-        *(F.sum(measure).alias(measure) for measure in facts.columns[2:])
-    )
+    measures = {
+        "billing": F.sum("sum").alias("billed"),
+        "payment": F.sum("sum").alias("paid"),
+        "issue": F.count("*").alias("tickets"),
+        "traffic": (total("bytes_sent") + total("bytes_received")).alias("bytes"),
+    }
+    keys = ["year", "user_id"]
+    per_feed = [feeds[feed].groupBy(keys).agg(measure) for feed, measure in measures.items()]
+    per_user = side_by_side(per_feed, keys)
     return (
         per_user.join(user_segments(master), "user_id", "left")
         .groupBy("year", *SEGMENT_COLUMNS)
@@ -45,7 +43,7 @@ def segment_years(feeds: Inputs, master: DataFrame) -> DataFrame:
             money_total("billed").alias("billed"),
             money_total("paid").alias("paid"),
             total("tickets").alias("ticket_count"),
-            (total("bytes_sent") + total("bytes_received")).alias("traffic_bytes"),
+            total("bytes").alias("traffic_bytes"),
         )
     )
 

@@ -33,17 +33,16 @@ def _volumes(records: Column | str) -> list[Column]:
 def traffic_rollup(traffic: DataFrame) -> DataFrame:
     """Volume and exact distinct users by month and device, with subtotals up to all time."""
     levels = ["year", "month", "device_id"]
-    per_user = traffic.groupBy(
-        "year", F.month("event").alias("month"), normalize("device_id").alias("device_id"), "user_id"
-    ).agg(*_volumes(F.lit(1)))
+    records = traffic.withColumns({"month": F.month("event"), "device_id": normalize("device_id")})
+    per_user = records.groupBy(*levels, "user_id").agg(*_volumes(F.lit(1)))
     depths = range(len(levels) + 1)
     per_grain_and_user = per_user.groupingSets(
         [["user_id", *levels[:depth]] for depth in depths], "user_id", *levels
     ).agg(F.bit_count(F.grouping_id()).alias("totalled"), *_volumes("record_count"))
-    records, *volumes = _volumes("record_count")
+    record_count, *volumes = _volumes("record_count")
     grain = F.get(F.lit(list(ROLLUP_GRAINS)), "totalled").alias("grain")
     return per_grain_and_user.groupBy(grain, *levels).agg(
-        records, F.count("user_id").alias("user_count"), *volumes
+        record_count, F.count("user_id").alias("user_count"), *volumes
     )
 
 
@@ -60,7 +59,8 @@ def top_users(traffic: DataFrame, master: DataFrame, places: int = 10) -> DataFr
     )
     # With only the rank in this window, each map task keeps just its own leaders.
     ranking = Window.partitionBy("area").orderBy(F.desc("total_bytes"), "user_id")
-    leaders = users.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranked = users.withColumn("place", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("place") <= places)
     area_bytes = F.sum(F.col("total_bytes").cast("decimal(38,0)")).cast("double")
     areas = users.groupBy("area").agg(area_bytes.alias("area_bytes"))
     share = (F.col("total_bytes") / F.col("area_bytes")).alias("share")

@@ -25,8 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges = materialize(_simplified(edges))
     while not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
+        merge = materialize(_merge_targets(edges, seed=len(merges)))
+        edges = materialize(_simplified(_relabel(_relabel(edges, "a", merge), "b", merge)))
+        merges.append(merge)
     if not merges:
         return empty_frame(edges.sparkSession, f"node {node_type}, component {node_type}")
     # Composing from the last, smallest pass backwards touches the full node list only once.

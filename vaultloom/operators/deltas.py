@@ -3,8 +3,8 @@
 The staged rows may belong to several loads, told apart by `load_date`. The result is then what
 running those loads in order would add, but the data is passed over a fixed number of times.
 
-Hashing is the costliest step of a load, and hashes are longer than most business keys and do not
-compress. So rows are grouped and shuffled by the text behind a hash wherever that will do.
+Hashes take time to work out, are longer than most business keys and do not compress. So rows are
+grouped and shuffled by the values behind a hash wherever those will do.
 """
 
 from __future__ import annotations
@@ -14,12 +14,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.hashing import hash_key, normalize
+from vaultloom.functions.hashing import looks_missing
 from vaultloom.operators.frames import evaluate_once, stack
-from vaultloom.operators.keys import first_per_key, latest_per_key, lookup, without_keys_in
+from vaultloom.operators.keys import (
+    first_per_key,
+    latest_per_key,
+    lookup,
+    splittable,
+    without_keys_in,
+)
 from vaultloom.operators.satellite_replay import accepted_rows
-from vaultloom.operators.staging import digested, undigested
-from vaultloom.plans.model import AUDIT_COLUMNS, Hub, Link, Satellite, Stage, VaultModel, VaultTable
+from vaultloom.operators.staging import digested, staged_columns, undigested
+from vaultloom.plans.model import Hub, Link, Satellite, Stage, VaultModel, VaultTable
 
 Staged = Mapping[str, DataFrame]
 
@@ -33,7 +39,7 @@ def table_delta(
 ) -> DataFrame:
     """The rows to append to any table of `model`, given the rising `load_dates` in `staged`."""
     if isinstance(table, Hub):
-        return hub_delta(table, staged, stored)
+        return hub_delta(table, model, staged, stored)
     spec, rows = model.stage(table.stage), staged[table.stage]
     if isinstance(table, Link):
         return link_delta(table, spec, rows, stored)
@@ -42,33 +48,28 @@ def table_delta(
     return satellite_delta(table, spec, rows, stored)
 
 
-def touched_rows(table: VaultTable, staged: Staged, stored: DataFrame) -> DataFrame:
+def touched_rows(
+    table: VaultTable, staged: Staged, stored: DataFrame, broadcast: bool = False
+) -> DataFrame:
     """The stored rows under the staged keys, which are all that a delta depends on.
 
-    An anti-join can only broadcast its stored side. For a small batch this semi-join goes the
-    other way, so that a large table is scanned but not shuffled.
+    An anti-join can only broadcast its stored side. This semi-join can `broadcast` a batch that
+    was counted and found small, so that a large table is scanned but not shuffled.
     """
     key = table.parent if isinstance(table, Satellite) else table.key
-    keys = stack(staged[name].select(key) for name in table.stages).distinct()
-    return stored.join(keys, key, "left_semi")
-
+    keys = stack(staged[name].select(key) for name in table.stages)
+    return stored.join(F.broadcast(keys) if broadcast else splittable(keys.distinct()), key, "semi")
 
-def hub_delta(hub: Hub, staged: Staged, stored: DataFrame) -> DataFrame:
-    """One row per key that the hub lacks, from the earliest load that has it.
 
-    The feeds are first reduced to their distinct spellings, so only those are hashed.
-    """
+def hub_delta(hub: Hub, model: VaultModel, staged: Staged, stored: DataFrame) -> DataFrame:
+    """One row per key that the hub lacks, from the earliest load that has it."""
     sightings = stack(
-        staged[name].select(hub.business_key, *AUDIT_COLUMNS, F.lit(number).alias("precedence"))
-        for number, name in enumerate(hub.stages)
-    )
-    spellings = (
-        sightings.withColumn("null_key_load", _null_key_load(normalize(hub.business_key)))
-        .groupBy(hub.business_key, "null_key_load", "precedence", "record_source")
-        .agg(F.min("load_date").alias("load_date"), hash_key(hub.business_key).alias(hub.key))
+        _first_sightings(hub, model.stage(name), staged[name]).withColumn("precedence", F.lit(n))
+        for n, name in enumerate(hub.stages)
     )
+    null_key_load = F.when(F.isnull(hub.key), F.col("load_date"))
+    unseen = _unseen(hub, sightings, stored).withColumn("null_key_load", null_key_load)
     order = ["load_date", "precedence", F.asc_nulls_last(hub.business_key)]
-    unseen = _unseen(hub, spellings, stored)
     return first_per_key(unseen, [hub.key, "null_key_load"], order).select(*hub.columns)
 
 
@@ -77,10 +78,10 @@ def link_delta(link: Link, spec: Stage, staged: DataFrame, stored: DataFrame) ->
     if link.facts and not link.unique_keys:
         rows = with_earlier_load(staged, spec, link.key, stored)
         return _distinct_rows(link, spec, rows.where("earlier_load IS NULL"))
-    unseen = _unseen(link, _distinct_spellings(link, spec, staged), stored)
+    unseen = _unseen(link, _first_sightings(link, spec, staged), stored)
     if link.unique_keys:
         return first_per_key(unseen, [link.key], ["load_date", *link.columns])
-    # Without facts a key has only a row per spelling and load, so a window can hold them all.
+    # Without facts a key has only a row per spelling, so a window can hold them all.
     loads = Window.partitionBy(link.key).orderBy("load_date")
     ranked = unseen.withColumn("load_no", F.rank().over(loads))
     return ranked.where((F.col("load_no") == 1) | F.isnull(link.key)).drop("load_no").distinct()
@@ -94,13 +95,12 @@ def with_earlier_load(
     Any number of rows can share a key, so this is a join and not a window. Only the keys that
     recur are joined back, and those are usually few enough to broadcast.
     """
-    first, last = F.min("load_date"), F.max("load_date")
-    spans = undigested(staged, spec, [key]).groupBy(key).agg(first.alias("first"), last.alias("last"))
-    keys = digested(spans, [key])
+    first, last = F.min("load_date").alias("first"), F.max("load_date").alias("last")
+    keys = digested(undigested(staged, spec, [key]).groupBy(key).agg(first, last), [key])
     if stored is None:
         keys = keys.withColumn("stored", F.lit(None).cast("timestamp"))
     else:
-        keys = keys.join(stored.groupBy(key).agg(first.alias("stored")), key, "left")
+        keys = keys.join(stored.groupBy(key).agg(F.min("load_date").alias("stored")), key, "left")
     recurring = keys.where("first < last OR stored IS NOT NULL").selectExpr(
         key, "first AS _first_load", "stored AS _stored_load"
     )
@@ -140,11 +140,6 @@ def satellite_backfill(
     return _distinct_rows(satellite, spec, accepted)
 
 
-def _null_key_load(key: Column) -> Column:
-    """A null key never counts as stored, so in each load it is a key of its own."""
-    return F.when(key.isNull(), F.col("load_date"))
-
-
 def _unseen(table: Hub | Link, rows: DataFrame, stored: DataFrame) -> DataFrame:
     rows = evaluate_once(rows, [table.key])
     if table.unique_keys:
@@ -152,13 +147,16 @@ def _unseen(table: Hub | Link, rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored.select(table.key), table.key, "left_anti")
 
 
-def _distinct_spellings(link: Link, spec: Stage, staged: DataFrame) -> DataFrame:
-    """The link's columns, computed once per combination of the source values behind them."""
-    hashes = {name: spec.hash_inputs[name] for name in link.columns if name in spec.hash_inputs}
-    sources = dict.fromkeys(source for name in link.columns for source in hashes.get(name, [name]))
-    spellings = staged.select(*sources).distinct()
-    hashed = spellings.withColumns({name: hash_key(*inputs) for name, inputs in hashes.items()})
-    return hashed.select(*link.columns)
+def _first_sightings(table: Hub | Link, spec: Stage, staged: DataFrame) -> DataFrame:
+    """The table's row for each spelling of its source values, under the earliest load.
+
+    A null key never counts as stored, so a spelling that may give one keeps a row for every load.
+    """
+    maybe_null = looks_missing(spec.hash_inputs[table.key][0], spec.number_columns)
+    spellings = staged.groupBy(
+        *spec.sources_of(table.columns), F.when(maybe_null, F.col("load_date")).alias("_load")
+    ).agg(F.min("load_date").alias("load_date"))
+    return staged_columns(spellings, spec, table.columns)
 
 
 def _distinct_rows(table: Link | Satellite, spec: Stage, staged: DataFrame) -> DataFrame:

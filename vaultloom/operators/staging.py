@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -42,21 +42,34 @@ def _has_year_partition(rows: DataFrame, spec: Stage) -> bool:
 
 def stage(rows: DataFrame, spec: Stage, load_time: datetime | None = None) -> DataFrame:
     """Stage `rows` under one `load_time`, or each row under its year's scheduled load date."""
-    load_date = instant(load_time) if load_time else next_year_start(spec.row_date)
-    added = {
-        **{f"{entity}_key": business_key(column) for entity, column in spec.entities.items()},
-        "record_source": F.lit(spec.record_source),
-        **{name: hash_key(*inputs) for name, inputs in spec.hash_inputs.items()},
-        "load_date": load_date,
-    }
-    if spec.effective_from:
-        added["effective_from"] = F.col(spec.effective_from)
-    return conform(rows, spec.schema).withColumns(added)
+    load_date = instant(load_time) if load_time else next_year_start(row_year(rows, spec))
+    dated = conform(rows.withColumn("load_date", load_date), f"{spec.schema}, load_date timestamp")
+    return staged_columns(dated, spec, spec.column_types())
+
+
+def staged_columns(rows: DataFrame, spec: Stage, columns: Iterable[str]) -> DataFrame:
+    """Some staged `columns`, made from rows that have their sources and `load_date`."""
+    entities = {f"{entity}_key": column for entity, column in spec.entities.items()}
+
+    def staged(name: str) -> Column | str:
+        if name in entities:
+            return business_key(entities[name]).alias(name)
+        if name in spec.hash_inputs:
+            return hash_key(*spec.hash_inputs[name], numbers=spec.number_columns).alias(name)
+        if name == "record_source":
+            return F.lit(spec.record_source).alias(name)
+        if name == "effective_from" and spec.effective_from:
+            return F.col(spec.effective_from).alias(name)
+        return name
+
+    return rows.select(*map(staged, columns))
 
 
 def undigested(staged: DataFrame, spec: Stage, hashes: Sequence[str]) -> DataFrame:
     """Replace each of `hashes` by the text that it digests, which groups rows in the same way."""
-    return staged.withColumns({name: key_text(*spec.hash_inputs[name]) for name in hashes})
+    return staged.withColumns(
+        {name: key_text(*spec.hash_inputs[name], numbers=spec.number_columns) for name in hashes}
+    )
 
 
 def digested(rows: DataFrame, hashes: Sequence[str]) -> DataFrame:

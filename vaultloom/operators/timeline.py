@@ -144,7 +144,10 @@ class Timeline:
         window = Window.partitionBy(*parts).orderBy(*self.order)
         rows = self.rows.withColumns({name: m.within(window) for name, m in measures.items()})
         if self.sliced:
-            final = {name: m.combined(F.col(name), F.col(f"_{name}")) for name, m in measures.items()}
+            final = {
+                name: measure.combined(F.col(name), F.col(f"_{name}"))
+                for name, measure in measures.items()
+            }
             joined = rows.join(self._carried(measures), parts, "left")
             rows = joined.withColumns(final).select(*rows.columns)
         return replace(self, rows=rows)

@@ -11,7 +11,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from vaultloom.operators.frames import struct_type
 
@@ -48,6 +56,21 @@ class Stage:
         hub_keys = {f"{entity}_pk": (column,) for entity, column in self.entities.items()}
         return {**hub_keys, **self.hashes}
 
+    @property
+    def number_columns(self) -> list[str]:
+        """The feed's integer and decimal columns."""
+        exact = IntegralType | DecimalType
+        return [c.name for c in struct_type(self.schema) if isinstance(c.dataType, exact)]
+
+    def sources_of(self, staged_columns: Iterable[str]) -> list[str]:
+        """The feed's columns from which some staged columns are made, audit columns aside."""
+        derived = {f"{entity}_key": (column,) for entity, column in self.entities.items()}
+        derived |= self.hash_inputs
+        if self.effective_from:
+            derived["effective_from"] = (self.effective_from,)
+        used = {source for column in staged_columns for source in derived.get(column, (column,))}
+        return [column for column in struct_type(self.schema).names if column in used]
+
     def column_types(self) -> dict[str, DataType]:
         """The columns of the staged rows."""
         types = {column.name: column.dataType for column in struct_type(self.schema)}
@@ -55,10 +78,12 @@ class Stage:
         used += [column for inputs in self.hash_inputs.values() for column in inputs]
         _require(used, types, f"stage {self.name} names missing columns")
         texts = [*(f"{entity}_key" for entity in self.entities), "record_source", *self.hash_inputs]
-        types |= dict.fromkeys(texts, StringType()) | {"load_date": TimestampType()}
+        added = dict.fromkeys(texts, StringType()) | {"load_date": TimestampType()}
         if self.effective_from:
-            types["effective_from"] = types[self.effective_from]
-        return types
+            added["effective_from"] = types[self.effective_from]
+        if taken := sorted(added.keys() & types.keys()):
+            raise ModelError(f"stage {self.name} would overwrite columns: {', '.join(taken)}")
+        return types | added
 
 
 @dataclass(frozen=True)
@@ -188,12 +213,8 @@ class VaultModel:
 
     def used_columns(self, name: str) -> list[str]:
         """The columns of a stage's source on which any of the tables depends."""
-        stage = self.stage(name)
-        derived = {f"{entity}_key": (column,) for entity, column in stage.entities.items()}
-        derived |= stage.hash_inputs | {"effective_from": (stage.effective_from,)}
         stored = (column for table in self.fed_by(name) for column in table.columns)
-        used = {source for column in stored for source in derived.get(column, (column,))}
-        return [column for column in struct_type(stage.schema).names if column in used]
+        return self.stage(name).sources_of(stored)
 
     def schema_of(self, table: VaultTable) -> StructType:
         """The stored columns of a table."""

@@ -13,7 +13,7 @@ from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, DateType, NumericType
+from pyspark.sql.types import AtomicType, DataType, DateType, DecimalType, NumericType
 
 from vaultloom.functions.years import instant
 from vaultloom.operators.frames import one_row_each, side_by_side
@@ -58,7 +58,8 @@ def violation(value: Column, low: object, high: object, as_times: bool = False)
     """
     low, high = _literal(low), _literal(high)
     if as_times:
-        value, low, high = value.try_cast("timestamp"), low.cast("timestamp"), high.cast("timestamp")
+        value = value.try_cast("timestamp")
+        low, high = low.cast("timestamp"), high.cast("timestamp")
     return F.when(value < low, "before").when(value > high, "after")
 
 
@@ -93,7 +94,9 @@ def not_null(column: str) -> Check:
 
 def distinct_count(column: str, low: int | None = None, high: int | None = None) -> Check:
     """The exact number of distinct values lies within the bounds."""
-    return Check("distinct_count", column, lambda _: F.count_distinct(column), low, high, AtomicType)
+    return Check(
+        "distinct_count", column, lambda _: F.count_distinct(column), low, high, AtomicType
+    )
 
 
 def value_set(column: str, expected: Collection[object]) -> Check:
@@ -137,9 +140,10 @@ def mean_between(column: str, low: float | None = None, high: float | None = Non
     """The mean lies within the bounds."""
 
     def mean(table: DataFrame) -> Column:
-        # Spark's mean of decimals keeps only four more digits than they have.
-        exact = table.schema[column].dataType.typeName() == "decimal"
-        return F.try_divide(F.sum(column).cast("double"), F.count(column)) if exact else F.avg(column)
+        if isinstance(table.schema[column].dataType, DecimalType):
+            # Spark's mean of decimals keeps only four more digits than they have.
+            return F.try_divide(F.sum(column).cast("double"), F.count(column))
+        return F.avg(column)
 
     return Check("mean_between", column, mean, low, high, NumericType)
 

@@ -20,7 +20,7 @@ from vaultloom.operators.quantiles import exact_quantiles, value_counts
 from vaultloom.plans.layouts import WAREHOUSE_YEARS
 from vaultloom.quality.checks import run_checks, violation, within
 from vaultloom.quality.expectations import ods_suite
-from vaultloom.session import map_concurrently
+from vaultloom.session import checkpoint, map_concurrently
 from vaultloom.sources.feeds import FEEDS, LANDED_AT, Feed, Inputs
 
 OUTCOMES = ("unreadable", "undated", "too_early", "loaded")
@@ -40,8 +40,8 @@ def ods_checks(tables: Inputs, inputs: Inputs, only: str | None = None) -> DataF
         suite = [check for check in ods_suite(feed, delivered) if only in (None, check.name)]
         return run_checks(tables[feed].drop("year"), suite)
 
-    reports = map_concurrently(session_of(tables), report, tables)
-    return stack_labelled("table_name", {f"ods_{feed}": rows for feed, rows in zip(tables, reports)})
+    reports = zip(tables, map_concurrently(session_of(tables), report, tables))
+    return stack_labelled("table_name", {f"ods_{feed}": rows for feed, rows in reports})
 
 
 def delivery_lag(inputs: Inputs) -> DataFrame:
@@ -53,7 +53,8 @@ def delivery_lag(inputs: Inputs) -> DataFrame:
 
     def deliveries(feed: Feed) -> DataFrame:
         rows = feed.sound(inputs[feed.name], WAREHOUSE_YEARS, keep=[LANDED_AT])
-        return rows.select("year", LANDED_AT, F.datediff(LANDED_AT, feed.typed_row_date).alias("days"))
+        days = F.datediff(LANDED_AT, feed.typed_row_date)
+        return rows.select("year", LANDED_AT, days.alias("days"))
 
     return (
         stack_labelled("feed", {name: deliveries(FEEDS[name]) for name in inputs})
@@ -127,20 +128,19 @@ def column_profile(table: DataFrame, distinct_limits: Mapping[str, int]) -> Data
 
 def code_report(tables: Inputs, columns: Mapping[str, tuple[str, Collection[str]]]) -> DataFrame:
     """Each code that occurs or is listed, for columns given with their table and listed codes."""
-    found = {name: tables[table].select(name).toDF("code") for name, (table, _) in columns.items()}
-    occurrences = stack_labelled("column_name", found).dropna().withColumn("listed", F.lit(False))
-    listed = literal_rows(
-        occurrences.sparkSession,
-        (
-            {"column_name": name, "code": code, "listed": True}
-            for name, (_, codes) in columns.items()
-            for code in codes
-        ),
+    found = {
+        name: tables[table].groupBy(F.col(name).alias("code")).count().where("code IS NOT NULL")
+        for name, (table, _) in columns.items()
+    }
+    listed = (
+        {"column_name": name, "code": code, "listed": True}
+        for name, (_, codes) in columns.items()
+        for code in codes
     )
-    rows = F.count_if(~F.col("listed"))
-    status = F.when(~F.max("listed"), "unexpected").when(rows == 0, "missing").otherwise("expected")
-    codes = (
-        stack([occurrences, listed])
+    rows, unlisted = total("count"), F.count("listed") == 0
+    status = F.when(unlisted, "unexpected").when(rows == 0, "missing").otherwise("expected")
+    codes = checkpoint(
+        stack([stack_labelled("column_name", found), literal_rows(session_of(tables), listed)])
         .groupBy("column_name", "code")
         .agg(rows.alias("row_count"), status.alias("status"))
     )
@@ -160,15 +160,18 @@ def rows_outside(table: DataFrame, column: str, low: object, high: object) -> Da
 def yearly_amount_checks(tables: Inputs, low: float, high: float) -> DataFrame:
     """Whether each feed's mean and exact median `sum` lie within the bounds, year by year."""
     keys = ["feed", "year"]
-    amounts = stack_labelled("feed", {feed: rows.select("year", "sum") for feed, rows in tables.items()})
-    counts = value_counts(amounts, keys, "sum")
+    amounts = {feed: rows.select("year", "sum") for feed, rows in tables.items()}
+    counts = value_counts(stack_labelled("feed", amounts), keys, "sum")
     values = total(F.when(F.isnotnull("sum"), F.col("occurrences")))
     amount = F.sum(F.col("sum") * F.col("occurrences")).cast("double")
     means = counts.groupBy(*keys).agg(
         values.alias("value_count"), F.try_divide(amount, values).alias("mean_sum")
     )
     medians = exact_quantiles(counts, keys, "sum", {"median_sum": 0.5})
-    verdicts = {f"{name}_ok": within(F.col(f"{name}_sum"), low, high) for name in ("mean", "median")}
+    verdicts = {
+        "mean_ok": within(F.col("mean_sum"), low, high),
+        "median_ok": within(F.col("median_sum"), low, high),
+    }
     return side_by_side([means, medians], keys).withColumns(verdicts)
 
 

@@ -17,8 +17,8 @@ from vaultloom.storage.year_table import YearTable
 # 2 ** 15 registers: at most 32 KiB per sketch and a standard error of about 0.6%.
 HLL_LOG_SIZE = 15
 
-# Quantiles are off by at most 1 / this share of the rows.
-QUANTILE_ACCURACY = 2_000
+# About 200 KiB per sketch, and ranks that are off by under 0.04% in 99 of 100 cases.
+KLL_SIZE = 8_192
 
 # A value's count is off by less than 4 / this share of the rows.
 TRACKED_VALUES = 3_000
@@ -38,7 +38,7 @@ def _distinct_sketch(column: str) -> Column:
 
 
 def distinct_sketches(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group and `column_name`, the exact `value_count` and a `sketch` of the distinct values."""
+    """Per group and `column_name`, the exact `value_count` and a `sketch` of distinct values."""
     lanes = (
         table.withColumn("lane", _lane())
         .groupBy(*keys, "lane")
@@ -63,21 +63,23 @@ def distinct_estimates(tables: Inputs, columns: Mapping[str, Sequence[str]]) ->
 
 def quantile_estimates(tables: Inputs, measures: Mapping[str, str]) -> DataFrame:
     """The estimated median and 99th percentile of each feed's measure, by year."""
-    values = {
-        feed: tables[feed].select("year", F.col(column).cast("double").alias("value"))
-        for feed, column in measures.items()
-    }
-    estimates = F.percentile_approx("value", [0.5, 0.99], QUANTILE_ACCURACY)
-    return (
-        stack_labelled("feed", values)
-        .where(F.isnotnull("value"))
+
+    def lanes(feed: str) -> DataFrame:
+        value = F.col(measures[feed])
+        sketch = F.kll_sketch_agg_double(value.cast("double"), KLL_SIZE).alias("sketch")
+        rows = tables[feed].where(value.isNotNull()).withColumn("lane", _lane())
+        return rows.groupBy("year", "lane").agg(F.count("*").alias("values"), sketch)
+
+    merged = (
+        stack_labelled("feed", {feed: lanes(feed) for feed in measures})
         .groupBy("feed", "year")
-        .agg(
-            F.count("*").alias("value_count"),
-            estimates[0].alias("median_estimate"),
-            estimates[1].alias("p99_estimate"),
-        )
+        .agg(F.sum("values").alias("value_count"), F.kll_merge_agg_double("sketch").alias("sketch"))
     )
+    estimates = {
+        f"{name}_estimate": F.kll_sketch_get_quantile_double("sketch", F.lit(quantile))
+        for name, quantile in (("median", 0.5), ("p99", 0.99))
+    }
+    return merged.withColumns(estimates).drop("sketch")
 
 
 def hot_values(table: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -80,7 +80,9 @@ def reconcile(
 
 def link_integrity(vault: Vault) -> DataFrame:
     """For each link and hub it points to: its null and orphan keys, and the hub keys it uses."""
-    hubs = {hub.entity: vault.read(hub.table).select(hub.key).toDF("key") for hub in vault.model.hubs}
+    hubs = {
+        hub.entity: vault.read(hub.table).select(hub.key).toDF("key") for hub in vault.model.hubs
+    }
     hub_keys = stack_labelled("hub_name", hubs).dropna().distinct()
     held = {
         _link_name(link): vault.read(link.table).select(
@@ -127,11 +129,12 @@ def satellite_integrity(vault: Vault) -> DataFrame:
     def audit(satellite: Satellite) -> DataFrame:
         key, owner = satellite.parent, owners[satellite.parent]
         rows, stored = F.col("rows"), F.col("stored")
-        sides = {"satellite": vault.read(satellite.table), "owner": vault.read(owner).dropna(subset=key)}
+        children = vault.read(satellite.table).select(key, F.lit(True).alias("is_child"))
+        parents = vault.read(owner).select(key, F.lit(False)).where(F.isnotnull(key))
         per_key = (
-            stack_labelled("side", {side: table.select(key) for side, table in sides.items()})
+            children.union(parents)
             .groupBy(key)
-            .agg(F.expr("count_if(side = 'satellite') AS rows"), F.expr("any(side = 'owner') AS stored"))
+            .agg(F.count_if("is_child").alias("rows"), (~F.every("is_child")).alias("stored"))
         )
         orphans = total(F.when(F.isnotnull(key) & ~stored, rows))
         return per_key.agg(
@@ -144,8 +147,8 @@ def satellite_integrity(vault: Vault) -> DataFrame:
             (orphans == 0).alias("success"),
         )
 
-    owned = (satellite for satellite in vault.model.satellites if satellite.parent in owners)
-    return stack_labelled("satellite_name", {satellite.table: audit(satellite) for satellite in owned})
+    audits = {sat.table: audit(sat) for sat in vault.model.satellites if sat.parent in owners}
+    return stack_labelled("satellite_name", audits)
 
 
 def link_key_collisions(ods: Inputs, model: VaultModel) -> DataFrame:
@@ -155,13 +158,16 @@ def link_key_collisions(ods: Inputs, model: VaultModel) -> DataFrame:
     marks, so only such rows are shuffled.
     """
 
+    def suspect(column: str, data_type: str) -> Column:
+        value = F.col(column)
+        if data_type != "string":
+            return value.isNull()
+        marked = value.contains(DELIMITER[0]) | value.contains(PLACEHOLDER[0])
+        return value.isNull() | (F.trim(value) == "") | marked
+
     def ambiguous(link: Link) -> DataFrame:
-        columns = model.stage(link.stage).hashes[link.key]
-        texts = [F.coalesce(F.trim(F.col(name).cast("string")), F.lit("")) for name in columns]
-        suspects = (
-            (text == "") | text.contains(DELIMITER[0]) | text.contains(PLACEHOLDER[0])
-            for text in texts
-        )
+        columns, types = model.stage(link.stage).hashes[link.key], dict(ods[link.stage].dtypes)
+        suspects = (suspect(column, types[column]) for column in columns)
         rows = ods[link.stage].where(reduce(operator.or_, suspects))
         return rows.select(
             hash_key(*columns).alias("link_pk"), F.array(*map(normalize, columns)).alias("parts")

@@ -120,14 +120,15 @@ DIM_USER_HISTORY_SQL = """
         FROM mdm_user_edit
         QUALIFY row_number() OVER (PARTITION BY id, edited_at ORDER BY edit_id DESC) = 1),
     changes AS (
-        SELECT *, if(is_deleted, NULL, [legal_type, district, billing_mode, is_vip::VARCHAR]) AS open
+        SELECT *, if(is_deleted, NULL, [legal_type, district, billing_mode, is_vip::TEXT]) AS open
         FROM states
-        QUALIFY open IS DISTINCT FROM lag(open) OVER (PARTITION BY id ORDER BY edited_at NULLS FIRST)),
+        QUALIFY open IS DISTINCT FROM
+            lag(open) OVER (PARTITION BY id ORDER BY edited_at NULLS FIRST)),
     spans AS (
         SELECT *, lead(edited_at) OVER (PARTITION BY id ORDER BY edited_at NULLS FIRST) AS valid_to
         FROM changes)
     SELECT id,
-        CAST(row_number() OVER (PARTITION BY id ORDER BY edited_at NULLS FIRST) AS INT) AS version_no,
+        (row_number() OVER (PARTITION BY id ORDER BY edited_at NULLS FIRST))::INT AS version_no,
         legal_type, district, billing_mode, is_vip, edited_at AS valid_from, valid_to
     FROM spans WHERE NOT is_deleted
 """
@@ -153,7 +154,8 @@ DEVICE_IP_HISTORY_SQL = over_tables(
         min(event) AS valid_from, lead(min(event)) OVER runs AS valid_to, count(*) AS record_count
     FROM (
         SELECT *,
-            n - row_number() OVER (PARTITION BY user_id, device_id, device_ip_addr ORDER BY n) AS run
+            n - row_number() OVER (PARTITION BY user_id, device_id, device_ip_addr ORDER BY n)
+                AS run
         FROM numbered)
     GROUP BY user_id, device_id, device_ip_addr, run
     WINDOW runs AS (PARTITION BY user_id, device_id ORDER BY min(n))

@@ -121,13 +121,14 @@ def mart_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MART_TOP_USERS_SQL = over_tables(f"""
     SELECT year, district,
-        CAST(row_number() OVER (PARTITION BY year, district ORDER BY total_bytes DESC, user_id) AS INT)
-            AS place,
+        CAST(row_number() OVER (PARTITION BY year, district ORDER BY total_bytes DESC, user_id)
+            AS INT) AS place,
         user_id, total_bytes,
         total_bytes / sum(total_bytes) OVER (PARTITION BY year, district) AS share
     FROM (
         SELECT year, {norm("district")} AS district, user_id,
-            CAST(sum(greatest(bytes_sent, 0) + greatest(bytes_received, 0)) AS BIGINT) AS total_bytes
+            CAST(sum(greatest(bytes_sent, 0) + greatest(bytes_received, 0)) AS BIGINT)
+                AS total_bytes
         FROM traffic LEFT JOIN mdm_user ON id = user_id
         WHERE user_id IS NOT NULL GROUP BY 1, 2, 3)
     WHERE total_bytes > 0 QUALIFY place <= 10

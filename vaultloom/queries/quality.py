@@ -45,7 +45,8 @@ DQ_SUITE_SQL = over_tables(
         ('not_null', (SELECT count(*) FROM checked WHERE user_id IS NULL), 0, 0),
         ('distinct_count', (SELECT count(DISTINCT billing_period) FROM checked), 1, 500),
         ('value_set', (
-            SELECT count(*) FROM ((FROM found EXCEPT FROM listed) UNION (FROM listed EXCEPT FROM found))
+            SELECT count(*)
+            FROM ((FROM found EXCEPT FROM listed) UNION (FROM listed EXCEPT FROM found))
         ), 0, 0),
         ('values_between', (
             SELECT count(*) FROM checked WHERE pay_date NOT BETWEEN '2013-01-01' AND '2020-12-31'
@@ -230,6 +231,8 @@ def dq_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(report, scratch_folder(spark, "reconciliation"))
 
 
+_COUNTS = {"rows": "count(*)", "users": "count(DISTINCT user_pk)"}
+
 DQ_RECONCILE_SQL = over_tables(
     union_all(
         f"""
@@ -248,7 +251,7 @@ DQ_RECONCILE_SQL = over_tables(
             ("traffic", "dds_link_user_device", {"bytes": "sum(bytes_received)"}),
             ("mdm", "dds_sat_mdm_details", {}),
         )
-        for metric, value in {"rows": "count(*)", "users": "count(DISTINCT user_pk)", **totals}.items()
+        for metric, value in (_COUNTS | totals).items()
     ),
     **WAREHOUSE_TABLES,
 )
@@ -320,7 +323,8 @@ DQ_SATELLITE_INTEGRITY_SQL = over_tables(
 
 def dq_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link keys that stand for more than one combination of business keys."""
-    return vault_audits.link_key_collisions(ods_feeds(spark, data_dir, EVENT_FEEDS), WAREHOUSE_MODEL)
+    tables = ods_feeds(spark, data_dir, EVENT_FEEDS)
+    return vault_audits.link_key_collisions(tables, WAREHOUSE_MODEL)
 
 
 DQ_HASH_COLLISIONS_SQL = over_tables(

@@ -35,7 +35,7 @@ def union_all(selects: Iterable[str]) -> str:
 
 def _typed(column: str, pattern: str, sql_type: str) -> str:
     text = f"trim({column}, ' ')"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS {sql_type}), NULL)"
 
 
 def _time(column: str) -> str:

@@ -301,7 +301,8 @@ def sat_user_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     table, rerun_time = telecom.SAT_USER.table, datetime(2021, 7, 1)
     vault = Vault(spark, scratch_folder(spark, "vault"), telecom.WAREHOUSE_MODEL.only(table))
     inputs = read_inputs(spark, data_dir, ["payment"])
-    vault.load(ods_inputs(landed_before(inputs, RUN_TIME)), year_range(WAREHOUSE_YEARS[0], RUN_YEAR))
+    on_time = ods_inputs(landed_before(inputs, RUN_TIME))
+    vault.load(on_time, year_range(WAREHOUSE_YEARS[0], RUN_YEAR))
     vault.load_year(ods_inputs(inputs, [RUN_YEAR]), RUN_YEAR, rerun_time)
     return vault.read(table).where(F.col("load_date") == instant(rerun_time))
 

@@ -70,7 +70,8 @@ LAKE_YEAR_REPLACED_SQL = over_tables(
 
 def ods_year_reloaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's charges as of the end of 2020, after that year alone is reloaded in full."""
-    ods, inputs = Ods(spark, scratch_folder(spark, "ods")), read_inputs(spark, data_dir, ["billing"])
+    ods = Ods(spark, scratch_folder(spark, "ods"))
+    inputs = read_inputs(spark, data_dir, ["billing"])
     ods.reload(landed_before(inputs, RUN_TIME))
     ods.reload(inputs, [RUN_YEAR])
     return ods.read("billing")

@@ -36,6 +36,14 @@ TUNING_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# Likewise, but only on a cluster, where the state of a stream can outgrow the executors' heaps.
+DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # These can only be chosen when a session is created.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -84,12 +92,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs depend on to a session created elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in TUNING_SETTINGS.items():
+    defaults = TUNING_SETTINGS if _is_local(spark) else TUNING_SETTINGS | DISK_STATE_SETTINGS
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="vaultloom-", ignore_cleanup_errors=True)
@@ -106,7 +119,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if configured:
             return configured.rstrip("/")
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         return _local_folder().name
 

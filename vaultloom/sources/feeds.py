@@ -94,7 +94,7 @@ class Feed(Source):
 
     def apparent_year(self) -> Column:
         """`year` without the cost of testing the date, so an unreadable one may show a year too."""
-        return F.expr(self._untested_year())
+        return F.expr(self._format(self.row_date).year_of(self.row_date))
 
     def is_readable(self) -> Column:
         """Whether a raw row has no unreadable value."""
@@ -119,9 +119,6 @@ class Feed(Source):
     def _format(self, column: str) -> Format:
         return self.formats.get(column, ALREADY_TYPED)
 
-    def _untested_year(self) -> str:
-        return f"year({self._format(self.row_date).convert(self.row_date)})"
-
     def _typed(
         self,
         raw: DataFrame,
@@ -135,12 +132,12 @@ class Feed(Source):
             value = form.convert(column) if column in tested else form.read(column)
             return f"{value} AS {quoted(self.renamed.get(column, column))}"
 
+        dates = self._format(self.row_date)
         if years is not None:
-            test = self._format(self.row_date).may_be_in(self.row_date, years) & test
+            test = dates.in_years(self.row_date, years) & test
         values = (typed(column) for column in self.columns if column != LANDED_AT)
-        year = f"{self._untested_year()} AS year"
-        rows = raw.where(test).selectExpr(*values, year, *map(quoted, keep))
-        return rows if years is None else rows.where(year_in("year", years))
+        year = f"{dates.year_of(self.row_date)} AS year"
+        return raw.where(test).selectExpr(*values, year, *map(quoted, keep))
 
 
 PAYMENT = Feed(

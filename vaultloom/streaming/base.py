@@ -48,7 +48,9 @@ class StreamJob(ABC):
 
     def open(self, landing: str, **options: str) -> Inputs:
         """The raw streams. Options such as `maxBytesPerTrigger` go to Spark's file source."""
-        return {feed: FEEDS[feed].read_stream(self.spark, landing, **options) for feed in self.feeds}
+        return {
+            feed: FEEDS[feed].read_stream(self.spark, landing, **options) for feed in self.feeds
+        }
 
     def start(self, streams: Inputs, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries on streams from any source, by default with a batch a minute."""

@@ -68,7 +68,8 @@ class PaymentQualityStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         schema = """landed_on date, row_count bigint, unsound_count bigint, null_user_count bigint,
-            bad_type_count bigint, out_of_range_count bigint, failed_count bigint, success boolean"""
+            bad_type_count bigint, out_of_range_count bigint, failed_count bigint,
+            success boolean"""
         self.report = UpsertSink(spark, f"{root}/payment_quality", schema, ["landed_on"])
 
     def writers(self, streams: Inputs) -> Mapping[str, DataStreamWriter]:
@@ -95,10 +96,16 @@ class PaymentQualityStream(StreamJob):
         return self.report.read()
 
 
-def match_bills(ledger: DataFrame) -> DataFrame:
-    """Each day with charges in a daily ledger, with the payments for its period around that day."""
+def daily_totals(ledger: DataFrame) -> DataFrame:
+    """Add up ledger entries, or earlier totals of them, per user, period and day."""
+    totals = (F.sum(name).alias(name) for name in ("billed", "payment_count", "paid"))
+    return ledger.groupBy(*_PERIOD, "day").agg(*totals)
+
+
+def match_bills(days: DataFrame) -> DataFrame:
+    """Each of the `daily_totals` with charges, with the payments for its period around that day."""
     around_bill = (
-        Window.partitionBy("user_id", "billing_period")
+        Window.partitionBy(*_PERIOD)
         .orderBy(F.unix_date("day"))
         .rangeBetween(-DAYS_BEFORE_BILL, DAYS_AFTER_BILL)
     )
@@ -107,7 +114,7 @@ def match_bills(ledger: DataFrame) -> DataFrame:
         "paid": F.coalesce(F.sum("paid").over(around_bill), F.lit(0)),
     }
     return (
-        ledger.withColumns(matched)
+        days.withColumns(matched)
         .where(F.isnotnull("billed"))
         .withColumnRenamed("day", "billed_on")
         .withColumn("settled", F.col("paid") >= F.col("billed"))
@@ -118,7 +125,8 @@ class BillMatchStream(StreamJob):
     """Keeps every bill with the payments that count for it, whichever arrives first.
 
     A stream-stream join would hold every row for ever and pair them all within a period. This
-    holds one total per user, period and day, and redoes the bills of the periods a batch touches.
+    holds no state. Each batch appends its daily totals to a ledger, from which the bills of the
+    periods that it touches are redone.
     """
 
     feeds = ("billing", "payment")
@@ -127,36 +135,28 @@ class BillMatchStream(StreamJob):
         super().__init__(spark, root)
         period = "user_id bigint, billing_period string"
         totals = "billed decimal(38,2), payment_count bigint, paid decimal(38,2)"
-        self.ledger = UpsertSink(
-            spark, f"{root}/daily_ledger", f"{period}, day date, {totals}", [*_PERIOD, "day"]
-        )
+        self.ledger = AppendTable(spark, f"{root}/daily_ledger", f"{period}, day date, {totals}")
         bill = f"{period}, billed_on date, {totals}, settled boolean"
         self.bills = UpsertSink(spark, f"{root}/bills", bill, [*_PERIOD, "billed_on"])
 
     def writers(self, streams: Inputs) -> Mapping[str, DataStreamWriter]:
-        days = (
+        entries = (
             ledger_entries(BILLING.sound(streams["billing"]), PAYMENT.sound(streams["payment"]))
             .withColumn("billing_period", normalize("billing_period"))
             .dropna(subset=_PERIOD)
             .dropna(how="all", subset=["billed", "paid"])
-            .groupBy(*_PERIOD, "day")
-            .agg(
-                F.sum("billed").alias("billed"),
-                F.count("paid").alias("payment_count"),
-                F.sum("paid").alias("paid"),
-            )
+            .withColumn("payment_count", F.isnotnull("paid").cast("int"))
         )
-        return {"bill_match": days.writeStream.outputMode("update").foreachBatch(self.rematch)}
-
-    def rematch(self, changed_days: DataFrame, batch_id: int) -> None:
-        """Store the changed ledger days, then the bills of their periods."""
-        changed_days.persist()
-        try:
-            self.ledger.merge(changed_days, batch_id)
-            touched = self.ledger.read().join(changed_days.select(_PERIOD), _PERIOD, "left_semi")
-            self.bills.merge(match_bills(touched), batch_id)
-        finally:
-            changed_days.unpersist()
+        return {"bill_match": entries.writeStream.foreachBatch(self.rematch)}
+
+    def rematch(self, entries: DataFrame, batch_id: int) -> None:
+        """Add a batch to the ledger, then store the bills of its periods."""
+        label = batch_label(batch_id)
+        self.ledger.append(daily_totals(entries), label)
+        periods = self.ledger.read([label]).select(*_PERIOD)
+        touched = self.ledger.read().join(periods, _PERIOD, "left_semi")
+        # A period has at most a row per day and batch, and one shuffle then serves both steps.
+        self.bills.merge(match_bills(daily_totals(touched.repartition(*_PERIOD))), batch_id)
 
     def read(self) -> DataFrame:
         return self.bills.read()

@@ -69,10 +69,10 @@ class VaultStream(StreamJob):
             batch = batch.distinct()
         batch.persist()
         try:
-            micros = batch.agg(F.max(F.unix_micros("batch_time"))).first()[0]
-            if micros is not None:
+            rows, micros = batch.agg(F.count("*"), F.max(F.unix_micros("batch_time"))).first()
+            if rows:
                 load_time = _EPOCH + timedelta(microseconds=micros)
-                self.vault.load_batch(self._sources(batch), batch_label(batch_id), load_time)
+                self.vault.load_batch(self._sources(batch), batch_label(batch_id), load_time, rows)
         finally:
             batch.unpersist()
 

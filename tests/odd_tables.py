@@ -19,6 +19,7 @@ from vaultloom.sources.launches import RESPONSES
 
 USERS = [7, 7, 7, 7, 1, 2, 3, 4, 0, -5, 2**62, None]
 YEARS = [1970, 2009, 2010, 2012, 2013, 2013, 2014, 2016, 2018, 2019, 2019, 2020, 2020, 2020, 2021]
+YEARS += [1500, 2023, 9999]
 DAYS = ["01-01", "01-02", "02-01", "02-15", "02-16", "10-02", "11-30", "12-01", "12-31"]
 CLOCKS = ["", "", " 00:00:00", " 00:30:00", "T01:00:00.001", " 12:00:00.5", " 23:59:59.999999"]
 BAD_TIMES = [None, "", " ", "2016", "2016-02-30", "31.05.2016", "2016-1-1", "2016-01-01 24:00:00"]

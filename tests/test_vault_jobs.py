@@ -177,3 +177,8 @@ def test_history_cannot_be_loaded_out_of_order():
     with pytest.raises(BackdatedLoadError):
         Load.of(range(2014, 2015)).remainder(finished)
     assert Load.of(range(2014, 2015), datetime(2016, 2, 1)).remainder(finished)
+
+
+def test_a_row_from_the_far_future_does_not_block_timed_loads():
+    timed = Load.of(range(2020, 2021), datetime(2022, 7, 1))
+    assert timed.remainder([Load.of(range(2010, 10_000))]) == timed

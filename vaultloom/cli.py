@@ -129,32 +129,32 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vaultloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(
-        name: str, run: Callable, years: range | None = None, reads_input: bool = True
-    ) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, reads_input: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         if reads_input:
             sub.add_argument("--input", required=True, help="the folder of the raw tables")
         sub.add_argument("--output", required=True, help="the folder of the job's own tables")
-        if years:
-            about = f"2020, 2012-2019 or 2012- (default: {years[0]}-)"
-            sub.add_argument("--years", type=parse_years, default=years, help=about)
         return sub
 
-    command("lake", load_lake, layouts.LAKE_YEARS)
-    warehouse = command("warehouse", load_warehouse, layouts.WAREHOUSE_YEARS)
-    small_vault = command("payment-vault", load_payment_vault, layouts.PAYMENT_VAULT_YEARS)
+    lake = command("lake", load_lake)
+    warehouse = command("warehouse", load_warehouse)
+    small_vault = command("payment-vault", load_payment_vault)
     late = command("late-years", reload_late_years)
     delete = command("delete-year", delete_year, reads_input=False)
     master = command("merge-master", merge_master)
-    export = command("launch-export", export_launches, layouts.LAUNCH_YEARS)
+    export = command("launch-export", export_launches)
     audit = command("audit", audit_warehouse)
     stream = command("stream", run_stream)
     query = command("query", run_query)
     commands.add_parser("list", help="List the ready-made queries.")
 
+    for sub, years in ((lake, layouts.LAKE_YEARS), (export, layouts.LAUNCH_YEARS)):
+        about = f"2020, 2012-2019 or 2012- (default: {years[0]}-)"
+        sub.add_argument("--years", type=parse_years, default=years, help=about)
     for sub in (warehouse, small_vault):
+        # A vault takes a scheduled year only once, so no default may include an unfinished one.
+        sub.add_argument("--years", type=parse_years, required=True, help="2020 or 2012-2019")
         about = "make one load at this UTC time (default: 1 January after each year)"
         sub.add_argument("--load-time", type=datetime.fromisoformat, help=about)
     for sub in (warehouse, master, audit):

@@ -14,7 +14,7 @@ _LABEL = re.compile(r"(?P<first>\d{4})-(?P<last>\d{4})(?:@(?P<time>.+))?")
 
 
 class BackdatedLoadError(ValueError):
-    """A load is dated before one that is already stored, which would rewrite history."""
+    """A year is to be slotted in behind loads that are stored, which would rewrite history."""
 
 
 @dataclass(frozen=True)
@@ -53,21 +53,26 @@ class Load:
         return f"{span}@{self.time.strftime(_TIME_FORMAT)}" if self.time else span
 
     def remainder(self, finished: Sequence[Load]) -> Load | None:
-        """The part of this load that is still to do after the `finished` ones, if any."""
+        """The part of this load that is still to do after the `finished` ones, if any.
+
+        Scheduled years must come in order. A load with a time of its own may follow any others,
+        so that one row mistyped into a distant year cannot lock a table.
+        """
         done = [load.years for load in finished if load.time == self.time]
         pending = [year for year in self.years if not any(year in years for years in done)]
         if not pending:
             return None
         rest = Load(range(pending[0], pending[-1] + 1), self.time)
-        newest = max((load._date_of(load.years[-1]) for load in finished), default=(0, 0))
-        if len(pending) < len(rest.years) or rest._date_of(pending[0]) < newest:
+        overtaken = not self.time and any(load._end > (pending[0] + 1, 0) for load in finished)
+        if overtaken or len(pending) < len(rest.years):
             raise BackdatedLoadError(
                 f"{pending[0]} would be loaded behind a stored load; give it a later load time"
             )
         return rest
 
-    def _date_of(self, year: int) -> tuple[int, float]:
-        return _moment(self.time) if self.time else (year + 1, 0)
+    @property
+    def _end(self) -> tuple[int, float]:
+        return _moment(self.time) if self.time else (self.years.stop, 0)
 
 
 def _moment(time: datetime) -> tuple[int, float]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
@@ -25,6 +26,8 @@ from vaultloom.plans.model import VaultModel, VaultTable
 from vaultloom.session import MAX_BROADCAST_ROWS, map_concurrently, prepare
 from vaultloom.storage.append_table import AppendTable
 
+log = logging.getLogger(__name__)
+
 Sources = Mapping[str, DataFrame]
 StopCheck = Callable[[str], bool]
 
@@ -69,7 +72,8 @@ class Vault:
         """Load `years` from each stage's typed rows.
 
         Without `load_time`, the tables end up as the scheduled yearly runs would leave them. With
-        it, all the years form one load.
+        it, all the years form one load. An open-ended range ends with the last year that has
+        rows, and that year then counts as loaded even if it is not over.
         """
         self.model.validate_sources(sources)
         dated = self._years_to_stage(sources, years)
@@ -114,6 +118,8 @@ class Vault:
             name: load.remainder(Load.from_labels(table.labels()))
             for name, table in self.tables.items()
         }
+        if not any(remainders.values()):
+            log.info("every table has load %s; a later load time would make a new one", load.label)
         return {name: rest for name, rest in remainders.items() if rest}
 
     def _years_to_stage(self, sources: Sources, years: range) -> Sequence[int]:

@@ -28,8 +28,6 @@ REQUIRED_SETTINGS = {
 
 # These only make the jobs faster, so a session that has values of its own keeps them.
 TUNING_SETTINGS = {
-    # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task meets only a few years, so it keeps a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Lets the same step in different years, tables and batches share one compiled class.
@@ -44,10 +42,12 @@ DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# These can only be chosen when a session is created.
+# Only for sessions created here: these are fixed at the start, or would alter a caller's own files.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A vault load compiles a few hundred classes, and each later load or batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression takes longer than small jobs do.

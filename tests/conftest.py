@@ -11,7 +11,8 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_tables
-from vaultloom.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, build_session, prepare
+from tests.sessions import strained_session
+from vaultloom.session import build_session
 
 # Every example runs Spark jobs, so there are few of them and none is shrunk.
 settings.register_profile(
@@ -47,12 +48,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def strained(spark: SparkSession) -> SparkSession:
-    """A session in which a few rows already take the paths that are meant for huge inputs."""
-    session = prepare(spark.newSession())
-    session.conf.set(MAX_BROADCAST_ROWS.setting, "0")
-    session.conf.set(MAX_GROUP_ROWS.setting, "4")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    return strained_session(spark)
 
 
 @pytest.fixture(scope="session")

@@ -94,6 +94,12 @@ def test_an_export_replaces_exactly_the_folders_it_is_asked_for(spark, root):
     }
 
 
+def test_a_year_written_with_escapes_is_still_exported(spark, root):
+    export = LaunchExport(spark, root)
+    export.export_partition(responses(spark, r'[{"launch_year": "20\u00320"}]'), 2020)
+    assert bag(export.read(), "launch_year") == {"2020": 1}
+
+
 def test_a_rocket_name_cannot_point_outside_the_export(spark, root):
     with pytest.raises(ValueError, match="folder name"):
         LaunchExport(spark, root).export_partition(responses(spark, []), 2020, "../elsewhere")

@@ -7,12 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.sessions import plain_session
 from vaultloom.jobs.ods import Ods, ods_rows
 from vaultloom.operators.keys import first_per_key, without_keys_in
 from vaultloom.operators.staging import rows_of_years, stage
 from vaultloom.plans.telecom import PAYMENT_STAGE
 from vaultloom.queries.catalog import QUERIES
-from vaultloom.session import MAX_BROADCAST_ROWS, prepare
+from vaultloom.session import MAX_BROADCAST_ROWS
 from vaultloom.sources.feeds import PAYMENT, TRAFFIC
 
 
@@ -65,7 +66,7 @@ def test_the_first_row_of_a_key_is_chosen_before_the_shuffle_too(spark, plan_of)
 
 @pytest.mark.parametrize("limit, strategy", [(1000, "BroadcastHashJoin"), (999, "skew=true")])
 def test_a_lookup_is_broadcast_up_to_the_limit_and_split_beyond(spark, plan_of, limit, strategy):
-    session = prepare(spark.newSession())
+    session = plain_session(spark)
     session.conf.set(MAX_BROADCAST_ROWS.setting, str(limit))
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")

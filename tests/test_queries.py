@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_table, sql_result
+from tests.sessions import plain_session, strained_session
 from vaultloom.queries.catalog import QUERIES
 
 # Small jobs mostly wait for planning, so several queries are run at a time.
@@ -15,32 +17,38 @@ QUERIES_AT_ONCE = 4
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, strained, sample_dir, odd_dir, empty_dir):
-    return {"sample": (spark, sample_dir), "odd": (strained, odd_dir), "empty": (spark, empty_dir)}
+def folders(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
-def results(request, inputs):
+def results(request, spark, folders):
     """The future result of each selected test's query."""
+    # The names of stage views would clash if the threads shared a session.
+    own = threading.local()
+
+    def open_sessions():
+        own.plain, own.strained = plain_session(spark), strained_session(spark)
 
     def run(name, tables):
-        return QUERIES[name].run(*inputs[tables]).toArrow()
+        session = own.strained if tables == "odd" else own.plain
+        return QUERIES[name].run(session, folders[tables]).toArrow()
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
         if item.module is request.module and "results" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE, initializer=open_sessions)
     yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_matches_its_sql(results, inputs, name, tables):
-    _, folder = inputs[tables]
-    assert_same_table(results[name, tables].result(), sql_result(folder, QUERIES[name].sql))
+def test_query_matches_its_sql(results, folders, name, tables):
+    expected = sql_result(folders[tables], QUERIES[name].sql)
+    assert_same_table(results[name, tables].result(), expected)
 
 
 def test_every_query_says_what_it_returns():

@@ -14,7 +14,7 @@ from vaultloom.jobs.ods import ods_inputs
 from vaultloom.jobs.vault import LoadStopped, Vault
 from vaultloom.jobs.warehouse import Warehouse, payment_vault
 from vaultloom.operators.staging import drop_view, publish_view
-from vaultloom.plans.model import Hub, ModelError
+from vaultloom.plans.model import Hub, Link, ModelError
 from vaultloom.plans.orders import ORDER_MODEL, ORDER_STAGE, ORDERS
 from vaultloom.plans.telecom import PAYMENT_MODEL
 from vaultloom.quality.vault_audits import link_integrity, satellite_integrity
@@ -88,6 +88,14 @@ def test_an_open_ended_backfill_leaves_later_years_to_later_runs(spark, root, in
     assert bag(warehouse.vault.read(HUB), "user_key") == {"1": 1, "2": 1, None: 1}
 
 
+def test_stored_tables_can_be_queried_by_name(spark, root, inputs):
+    Warehouse(spark, root, SMALL_MODEL.only(HUB)).load_year(inputs, 2020)
+    analyst = spark.newSession()
+    Warehouse(analyst, root).register_views()
+    query = "SELECT account FROM ods_payment JOIN dds_hub_user ON user_key = user_id"
+    assert bag(analyst.sql(query)) == {"A": 1, "B": 1}
+
+
 def test_a_dry_run_shows_what_the_load_then_adds(spark, root, inputs):
     vault, sources = Vault(spark, root, SMALL_MODEL), ods_inputs(inputs)
     vault.load_year(sources, 2019)
@@ -142,6 +150,7 @@ def test_the_audits_show_a_lost_hub_row(spark, root, inputs):
         ({"hubs": [Hub("hub_clerk", "clerk", ["orders"])]}, "clerk_key, clerk_pk"),
         ({"hubs": [Hub("hub_customer", "customer", ["returns"])]}, "unknown stages: returns"),
         ({"stages": [replace(ORDER_STAGE, hashes={"o_custkey": ["o_custkey"]})]}, "overwrite"),
+        ({"links": [Link("link_day", "orders", "o_orderdate", [])]}, "no hashes: o_orderdate"),
         ({"hubs": ORDER_MODEL.hubs * 2}, "declared twice"),
     ],
 )

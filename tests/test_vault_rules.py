@@ -93,6 +93,11 @@ def test_one_parent_suppresses_anothers_row_only_while_it_is_in_the_load(loaded)
     assert added == {(md5("A"), 2013): 1, (md5("B"), 2015): 1}
 
 
+def test_a_parent_whose_row_was_suppressed_keeps_its_earlier_state(loaded):
+    rows = ("a", "x", 2013), ("b", "y", 2013), ("a", "x", 2014), ("b", "x", 2014), ("b", "y", 2015)
+    assert bag(loaded("shared", *rows), "year") == {2013: 2}
+
+
 def test_a_rerun_is_a_new_load_and_can_add_rows_without_new_data(spark, root):
     vault = Vault(spark, root, MODEL.only("own"))
     sources = sales(spark, [("a", "x", 2013), ("a", "x", 2014), ("a", "y", 2014)])

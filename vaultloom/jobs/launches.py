@@ -17,6 +17,7 @@ from vaultloom.sources.launches import (
     FLAT_SCHEMA,
     RESPONSES,
     flatten_launches,
+    may_mention_year,
     unreadable_responses,
 )
 from vaultloom.storage.folders import replace_partitions, stored_partitions
@@ -80,7 +81,8 @@ class LaunchExport:
 
     def export_partition(self, responses: DataFrame, year: int, rocket: str | None = None) -> None:
         """Replace a single folder, that of `rocket` or the one for all, and nothing else."""
-        launches = launches_of(flatten_launches(responses), [year], rocket)
+        candidates = responses.where(may_mention_year(year))
+        launches = launches_of(flatten_launches(candidates), [year], rocket)
         self._replace(launches, [year], [rocket or ALL_ROCKETS])
 
     def read(self, year: int | None = None, rocket: str | None = None) -> DataFrame:

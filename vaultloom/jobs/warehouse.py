@@ -59,6 +59,13 @@ class Warehouse:
         """The stored ODS rows of each feed that the vault is loaded from."""
         return {feed: self.ods.read(feed) for feed in self.vault.model.stage_names}
 
+    def register_views(self) -> None:
+        """Let SQL in this session query each table by name, with the rows stored by now."""
+        for feed, rows in self.ods_tables().items():
+            rows.createOrReplaceTempView(f"ods_{feed}")
+        for table in self.vault.tables:
+            self.vault.read(table).createOrReplaceTempView(table)
+
 
 def payment_vault(spark: SparkSession, root: str, should_stop: StopCheck | None = None) -> Vault:
     """The payment-only vault. It reuses the warehouse's table names, so it has its own folder."""

@@ -12,6 +12,12 @@ dependency is resolved on one small row per (parent, hashdiff):
 3. If a refused hashdiff is shared, the gains may have been overstated. Recompute them from the
    refusals and repeat step 2 until they stay the same. A load depends only on earlier ones, so
    each pass settles at least one more load.
+
+For example, a user pays with phone A in loads 1, 2 and 3, and with phone B in loads 2 and 3:
+
+    hashdiff   offered   refused
+    A          0b1110    0b0100    stored by load 1, so load 2 refuses it
+    B          0b1100    0b1000    stored by load 2, so load 3 refuses it and takes A again
 """
 
 from __future__ import annotations
@@ -22,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import evaluate_once
-from vaultloom.operators.keys import sized_for_join, splittable
+from vaultloom.operators.keys import lookup, sized_for_join, splittable
 from vaultloom.operators.staging import digested, undigested
 from vaultloom.plans.model import Satellite, Stage
 from vaultloom.session import checkpoint, measured_checkpoint
@@ -73,15 +79,20 @@ def _contested_only(pairs: DataFrame) -> DataFrame:
 
 def _settled_refusals(pairs: DataFrame, last_load: int) -> DataFrame:
     """Steps 1 to 3, with the outcome `sized_for_join`."""
-    figures = {"rows": F.count("*"), "shared": F.count_if("shared")}
-    gains = _gains_in_isolation(pairs, last_load)
-    refusals, found = measured_checkpoint(_refusals(pairs, gains, last_load), **figures)
-    settled = found["shared"] == 0
-    while not settled:
-        previous, gains = refusals, _gains_given(pairs, refusals)
-        refusals, found = measured_checkpoint(_refusals(pairs, gains, last_load), **figures)
-        settled = _same_rows(refusals, previous)
-    return sized_for_join(refusals, found["rows"])
+    parents = lookup(_gains_in_isolation(pairs, last_load))
+    while True:
+        refusals, any_shared = _flagged_lookup(_refusals(pairs, parents, last_load), "shared")
+        if not any_shared:
+            return refusals
+        parents, any_revised = _flagged_lookup(_revised_gains(pairs, parents, refusals), "revised")
+        if not any_revised:
+            return refusals
+
+
+def _flagged_lookup(rows: DataFrame, flag: str) -> tuple[DataFrame, bool]:
+    """A `lookup` of the rows without their `flag` column, and whether any row had it set."""
+    stored, found = measured_checkpoint(rows, rows=F.count("*"), flagged=F.count_if(flag))
+    return sized_for_join(stored.drop(flag), found["rows"]), found["flagged"] > 0
 
 
 def _mask_of(load: Column) -> Column:
@@ -121,15 +132,15 @@ def _gains_in_isolation(pairs: DataFrame, last_load: int) -> DataFrame:
     return parents.select("parent", "present", gains.alias("gains"))
 
 
-def _gains_given(pairs: DataFrame, refusals: DataFrame) -> DataFrame:
-    """`_gains_in_isolation`'s columns as they follow from known refusals."""
+def _revised_gains(pairs: DataFrame, parents: DataFrame, refusals: DataFrame) -> DataFrame:
+    """The `parents` with the gains that follow from `refusals`, and whether those are `revised`."""
+    gains = F.expr("bit_or(offered & ~coalesce(refused, 0))")
     return (
         pairs.join(refusals, "hashdiff", "left")
-        .groupBy("parent")
-        .agg(
-            F.bit_or("offered").alias("present"),
-            F.expr("bit_or(offered & ~coalesce(refused, 0))").alias("gains"),
-        )
+        .join(parents.withColumnRenamed("gains", "assumed"), "parent")
+        .groupBy("parent", "present", "assumed")
+        .agg(gains.alias("gains"), (gains != F.col("assumed")).alias("revised"))
+        .drop("assumed")
     )
 
 
@@ -150,7 +161,7 @@ def _refusals(pairs: DataFrame, parents: DataFrame, last_load: int) -> DataFrame
     guarded = (F.bit_or(_guarded_loads(load)) for load in range(last_load))
     hashdiffs = (
         pairs.where(F.isnotnull("hashdiff"))
-        .join(splittable(parents), "parent", "left")
+        .join(parents, "parent", "left")
         .groupBy("hashdiff")
         .agg(
             F.bit_or("offered").alias("offered"),
@@ -166,8 +177,3 @@ def _refusals(pairs: DataFrame, parents: DataFrame, last_load: int) -> DataFrame
     refused = F.aggregate(_all_loads(last_load), F.lit(0), run_load).bitwiseAND(F.col("offered"))
     verdicts = hashdiffs.select("hashdiff", refused.alias("refused"), "shared")
     return evaluate_once(verdicts, ["refused"]).where("refused != 0")
-
-
-def _same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two frames without duplicates are equal."""
-    return left.union(right).groupBy(*left.columns).count().where("count = 1").isEmpty()

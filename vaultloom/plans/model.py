@@ -232,6 +232,8 @@ class VaultModel:
             _require(table.stages, staged, f"{name} names unknown stages")
             for stage in table.stages:
                 _require(table.columns, staged[stage], f"{name} names columns missing in {stage}")
+                keys = [table.key, table.parent] if isinstance(table, Satellite) else [table.key]
+                _require(keys, self.stage(stage).hash_inputs, f"{name} has keys that are no hashes")
 
     def validate_sources(self, sources: Mapping[str, DataFrame]) -> None:
         """Raise `ModelError` unless each stage has a source with all its declared columns."""

@@ -28,6 +28,9 @@ REQUIRED_SETTINGS = {
 
 # These only make the jobs faster, so a session that has values of its own keeps them.
 TUNING_SETTINGS = {
+    # By default a partition must be five times the median and over 256 MB before it is split.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A task meets only a few years, so it keeps a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Lets the same step in different years, tables and batches share one compiled class.

@@ -46,6 +46,12 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def may_mention_year(year: int) -> Column:
+    """Spares parsing most other years' bodies. A year is spelled out unless digits are escaped."""
+    body = F.col("body")
+    return body.contains(f"{year:04d}") | body.contains(r"\u003")
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add `launches`, which is null unless the body is one complete array of launch objects.
 

@@ -36,7 +36,8 @@ class Stage:
 
     Attributes:
         schema: the feed's typed columns. Hashes digest values as these types print them.
-        row_date: the column whose year decides which load a row belongs to.
+        row_date: the column whose year decides which load a row belongs to. If the source has a
+            `year` column that is not in `schema`, that is taken to hold this year.
         entities: the business key column of each entity `x`, which yields `x_key` and `x_pk`.
         hashes: the ordered input columns of each link key and hashdiff.
         effective_from: the column to repeat under that name as the business time, if any.

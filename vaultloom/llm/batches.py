@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -38,15 +39,37 @@ def each_text(function: Callable[[bytes], object], result: str, text: Column | s
 
     Only the text goes to Python, so the rest of the row needs no join to meet the result.
     """
+    return each_text_with(lambda: function, result, text)
+
+
+def each_text_with(
+    make_function: Callable[[], Callable[[bytes], object]], result: str, text: Column | str
+) -> Column:
+    """`each_text` for a function that every task makes for itself, as it cannot be pickled."""
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py()) for value in texts], arrow_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = make_function()
+        for texts in batches:
+            yield pa.array([function(value.as_py()) for value in texts], arrow_type)
 
     return F.arrow_udf(apply, result_type)(utf8(text))
 
 
+def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that `function` makes from the values of each row."""
+    result_type = DataType.fromDDL(schema)
+    arrow_type = to_arrow_type(result_type)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [result for row in rows_of([batch]) for result in function(*row)]
+            yield pa.RecordBatch.from_struct_array(pa.array(made, arrow_type))
+
+    return rows.mapInArrow(apply, result_type)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of some batches as tuples."""
     for batch in batches:

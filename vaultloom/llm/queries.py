@@ -12,18 +12,73 @@ from vaultloom.llm import (
     corpus,
     decontamination,
     exact_dedup,
+    html_extraction,
+    language_id,
+    page_labels,
     secret_scan,
     simhash,
+    substring_dedup,
+    toxicity,
     url_filter,
 )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned without the labels of those held out."""
+    docs = corpus.read(spark, sf_dir, "documents")
+    model = toxicity.train(docs, corpus.toxicity_training_labels(spark, sf_dir))
+    held_out = corpus.held_out_of_toxicity().alias("held_out")
+    return toxicity.classify(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash and the smallest id that it reaches in steps of up to three bits."""
     groups = simhash.near_duplicate_groups(corpus.read(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word windows that an earlier one has too."""
+    remaining = substring_dedup.remove_repeats(corpus.read(spark, sf_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    return remaining.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), numbered AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS i
+    FROM texts
+), passages AS (
+    SELECT *, CASE WHEN i + 50 <= n_words THEN md5(string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)) END AS passage
+    FROM numbered
+), owners AS (
+    SELECT passage, min(doc_id) AS first_id FROM passages GROUP BY passage
+), judged AS (
+    SELECT doc_id, i, word, bool_or(coalesce(first_id < doc_id, false)) OVER (
+        PARTITION BY doc_id ORDER BY i ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS removed
+    FROM passages LEFT JOIN owners USING (passage)
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page, found by a model that is trained from the pages' own markup."""
+    pages = corpus.read(spark, sf_dir, "pages")
+    model = html_extraction.train(page_labels.label_by_markup(pages))
+    texts = html_extraction.extract(pages, model)
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space, and the one that stays."""
     return exact_dedup.find_duplicates(corpus.read(spark, sf_dir, "documents"))
@@ -90,6 +145,15 @@ WHERE doc_id IS NOT NULL
 """
 
 
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeliest language, learned without the documents that are held out."""
+    docs = corpus.read(spark, sf_dir, "documents")
+    held_out = corpus.held_out_of_languages()
+    model = language_id.train(docs.where(~held_out), language_id.read_vocabulary())
+    predictions = language_id.identify(docs, model)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     plan = corpus.mix_plan(

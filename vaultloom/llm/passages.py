@@ -9,7 +9,7 @@ work in two steps, but never decide that anything is a repeat:
 2. Every window of those passages is hashed, and refers its passage to an earlier one that has the
    same hash.
 
-In both steps a hash leaves a batch once, so even a passage in every document crowds no task.
+In both steps a hash leaves a batch about once, so even a passage in every document crowds no task.
 """
 
 from __future__ import annotations
@@ -157,14 +157,20 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
 
 def _window_hashes(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Each hash of a chunk with its first passage there. Its other passages are referred to that."""
+    """Each hash with its passages in the chunk's first document that has it.
+
+    Passages of later documents need look no further, and are referred to one of those right away.
+    """
     for chunk in _chunks(batches, "passage"):
         chunk = chunk.sort_by("doc_id")
         words = _hashed_words(chunk["passage"], window)
         hashes = _sequence_hashes(words.hashes, window)[words.positions]
         first = _first_equal(hashes)
+        sources, doc_ids = words.rows[first], chunk["doc_id"].to_numpy()
         leads = first == np.arange(len(first))
-        sources = words.rows[first]
+        again = np.flatnonzero((sources != words.rows) & (doc_ids[sources] == doc_ids[words.rows]))
+        _, once = np.unique(first[again] * len(chunk) + words.rows[again], return_index=True)
+        leads[again[once]] = True
         wanted = leads.copy()
         wanted[run_starts(words.rows, sources)] = True
         own, source = words.rows[wanted], pa.array(sources[wanted], mask=leads[wanted])

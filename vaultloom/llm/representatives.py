@@ -32,6 +32,7 @@ def keep_representatives(docs: DataFrame, classes: DataFrame, representative: st
     )
     affected = sized_for_join(losses.select("doc_id"), counts["affected"])
     repeated = sized_for_join(losses.where("stays").select("doc_id"), counts["repeated"])
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     longest = [F.length("text").desc(), F.col("text")]
-    once = first_per_key(docs.join(repeated, "doc_id", "left_semi"), ["doc_id"], longest)
-    return docs.join(affected, "doc_id", "left_anti").unionByName(once).to(docs.schema)
+    once = first_per_key(packed.join(repeated, "doc_id", "left_semi"), ["doc_id"], longest)
+    return once.select("row.*").unionByName(docs.join(affected, "doc_id", "left_anti"))

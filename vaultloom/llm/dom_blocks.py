@@ -27,6 +27,25 @@ IMPLIED_ENDS = {
     "option": {"option"},
 }
 
+# The parts of a page around its main text: the element for each, and its customary class names.
+FURNITURE = {
+    "menu": ("nav", "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar"),
+    "header": ("header", "masthead banner logo brand"),
+    "sidebar": ("aside", "sidebar side aside complementary widget related popular recommended"),
+    "sharing": ("aside", "share sharing social tags"),
+    "advert": ("aside", "ad ads advert adverts advertisement sponsor sponsored promo"),
+    "notice": ("dialog", "cookie cookies consent gdpr notice alert popup modal disclaimer"),
+    "form": ("form", "newsletter subscribe signup login search"),
+    "comments": ("aside", "comment comments reply replies responses discussion"),
+    "footer": ("footer", "footer foot contentinfo copyright legal"),
+}
+
+# An article can have a header of its own.
+_FURNITURE_MARKS = frozenset(
+    {f"in:{tag}" for tag, _ in FURNITURE.values() if tag != "header"}
+    | {f"name:{name}" for _, names in FURNITURE.values() for name in names.split()}
+)
+
 # As in browsers, elements that would nest deeper become siblings. Their text is still read.
 MAX_DEPTH = 256
 
@@ -63,7 +82,8 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    wrappers = _wrapper_marks(reader.blocks)
+    return [block._replace(context=block.context - wrappers) for block in reader.blocks]
 
 
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
@@ -80,6 +100,7 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
         features = [
             "bias",
             *sorted(block.context),
+            f"furniture:{in_furniture(block)}",
             f"tag:{block.tag}",
             f"words:{min((block.text.count(' ') + 1).bit_length(), 7)}",
             f"links:{round(3 * block.link_share)}",
@@ -102,6 +123,18 @@ def in_landmark(block: Block) -> bool:
     return "in:article" in block.context or "in:main" in block.context
 
 
+def in_furniture(block: Block) -> bool:
+    """Whether an ancestor has a tag or a name that is customary for what surrounds an article."""
+    return not block.context.isdisjoint(_FURNITURE_MARKS)
+
+
+def _wrapper_marks(blocks: Sequence[Block]) -> set[str]:
+    """Marks around a headline and most of the text, as in `class="has-sidebar"`, mean nothing."""
+    half = sum(len(block.text) for block in blocks) / 2
+    marks = {m for block in blocks if block.tag == "h1" for m in block.context & _FURNITURE_MARKS}
+    return {m for m in marks if sum(len(block.text) for block in blocks if m in block.context) > half}
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()

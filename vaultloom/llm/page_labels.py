@@ -15,32 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.llm.batches import flat_map
-from vaultloom.llm.dom_blocks import Block, in_landmark, leaf_blocks
+from vaultloom.llm.dom_blocks import FURNITURE, in_furniture, in_landmark, leaf_blocks
 from vaultloom.operators.keys import lookup
 
 SAMPLE_PAGES = 200
 LAYOUTS = 600
 MAX_PAGE_BYTES = 128 << 10
 
-# The parts of a page around its main text: the element for each, and its customary class names.
-FURNITURE = {
-    "menu": ("nav", "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar"),
-    "header": ("header", "masthead banner logo brand"),
-    "sidebar": ("aside", "sidebar side aside complementary widget related popular recommended"),
-    "sharing": ("aside", "share sharing social tags"),
-    "advert": ("aside", "ad ads advert adverts advertisement sponsor sponsored promo"),
-    "notice": ("dialog", "cookie cookies consent gdpr notice alert popup modal disclaimer"),
-    "form": ("form", "newsletter subscribe signup login search"),
-    "comments": ("aside", "comment comments reply replies responses discussion"),
-    "footer": ("footer", "footer foot contentinfo copyright legal"),
-}
+# Customary class names of the main text.
 CONTENT_NAMES = "article body content entry main post story text"
 
-_FURNITURE_CONTEXT = frozenset(
-    {f"in:{tag}" for tag, _ in FURNITURE.values() if tag != "header"}
-    | {f"name:{name}" for _, names in FURNITURE.values() for name in names.split()}
-)
-
 
 def label_by_markup(
     pages: DataFrame, sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUTS
@@ -55,11 +39,11 @@ def label_by_markup(
     sample = pages.join(chosen, "page_id", "left_semi").select("page_id", "html")
 
     def labelled(page_id: object, html: str) -> Iterator[tuple[str, str]]:
-        blocks = leaf_blocks(html)
-        marked = [block.text for block in blocks if in_landmark(block) and _is_prose(block)]
+        blocks = [block for block in leaf_blocks(html) if not in_furniture(block)]
+        marked = [block.text for block in blocks if in_landmark(block)]
         if marked:
             yield html, "\n".join(marked)
-        prose = marked or [block.text for block in blocks if _is_prose(block)]
+        prose = marked or [block.text for block in blocks]
         for number in range(each if prose else 0):
             yield _Layout(prose, random.Random(f"{page_id}/{number}")).page()
 
@@ -67,10 +51,6 @@ def label_by_markup(
     return flat_map(small, labelled, "html string, main_text string")
 
 
-def _is_prose(block: Block) -> bool:
-    return block.context.isdisjoint(_FURNITURE_CONTEXT)
-
-
 class _Layout:
     """One random page around some prose. Its furniture is filled with words of the same prose."""
 

@@ -157,8 +157,9 @@ def _combined(texts: DataFrame, scans: Sequence[Column]) -> DataFrame:
 
     def extended(spans: Column, span: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))
-        ends = (F.greatest(last[name], span[name]).alias(name) for name in ("end_word", "end"))
-        longer = F.struct(last["first_word"].alias("first_word"), last["start"].alias("start"), *ends)
+        longer = last
+        for name in "end_word", "end":
+            longer = longer.withField(name, F.greatest(last[name], span[name]))
         joined = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
         return F.when(span["first_word"] <= last["end_word"], joined).otherwise(
             F.array_append(spans, span)

@@ -20,7 +20,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prepare_for_texts(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings, and keep Arrow batches small unless the session says otherwise."""
+    """Apply the library's settings, and keep Arrow batches small unless a size is already set."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     return prepare(spark)

@@ -29,7 +29,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _in_fold(fold: int, folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def held_out_of_toxicity() -> Column:

@@ -151,7 +151,7 @@ def _combined(texts: DataFrame, scans: Sequence[Column]) -> DataFrame:
     findings = reduce(DataFrame.union, (texts.select(*key, scan.alias("found")) for scan in scans))
     united = findings.groupBy("doc_id", "digest", "found.n_words").agg(
         F.sort_array(F.flatten(F.collect_set("found.spans"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("found.item_ids")))).alias("item_ids"),
+        F.expr("sort_array(array_distinct(flatten(collect_set(found.item_ids)))) AS item_ids"),
         (F.count("*") / len(scans)).cast("int").alias("rows"),
     )
 

@@ -65,7 +65,8 @@ def train_pair(examples: DataFrame, size: int) -> tuple[bytes, bytes]:
     Near copies count once, or every word of a much copied text would look typical. The texts stay
     on the executors; at most `size` sequences and `size` stretches of each class are collected.
     """
-    signed = examples.select("label", "text", each_text(_min_hashes, "binary", "text").alias("sign"))
+    signature = each_text(_min_hashes, "binary", "text").alias("sign")
+    signed = examples.select("label", "text", signature)
     texts = materialize(first_per_key(signed, ["label", "sign"], ["text"]).drop("sign"))
     counts = materialize(
         texts.select("label", utf8("text").alias("text"))
@@ -76,7 +77,8 @@ def train_pair(examples: DataFrame, size: int) -> tuple[bytes, bytes]:
 
     def train(label: bool) -> bytes:
         typical = _typical_grams(counts, label, size)
-        return _trained(texts.where(F.col("label") == label), typical, size) if typical.size else b""
+        own = texts.where(F.col("label") == label)
+        return _trained(own, typical, size) if typical.size else b""
 
     positive, negative = map_concurrently(examples.sparkSession, train, [True, False])
     return positive, negative
@@ -119,7 +121,8 @@ def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         each = [_votes(text.as_py()) for text in batch["text"]]
         labels = np.repeat(batch["label"].to_pylist(), [len(grams) for grams in each])
-        grams, index, total = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
+        votes = np.concatenate(each)
+        grams, index, total = np.unique(votes, return_inverse=True, return_counts=True)
         positive = np.bincount(index[labels], minlength=len(grams))
         letters = grams.view(np.uint8).reshape(-1, 8)[:, :MATCH_BYTES] != ord(" ")
         words = letters[:, 0] + (letters[:, 1:] > letters[:, :-1]).sum(axis=1)

@@ -14,7 +14,9 @@ INLINE = frozenset(
     " ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio canvas iframe noscript object script style svg template title video".split())
+UNSEEN = frozenset(
+    "audio canvas iframe noscript object script style svg template title video".split()
+)
 
 # Elements whose end tag may be left out, under the start tags that imply it. Any block ends a `p`.
 IMPLIED_ENDS = {
@@ -132,7 +134,8 @@ def _wrapper_marks(blocks: Sequence[Block]) -> set[str]:
     """Marks around a headline and most of the text, as in `class="has-sidebar"`, mean nothing."""
     half = sum(len(block.text) for block in blocks) / 2
     marks = {m for block in blocks if block.tag == "h1" for m in block.context & _FURNITURE_MARKS}
-    return {m for m in marks if sum(len(block.text) for block in blocks if m in block.context) > half}
+    sizes = {m: sum(len(block.text) for block in blocks if m in block.context) for m in marks}
+    return {mark for mark, size in sizes.items() if size > half}
 
 
 class _BlockReader(HTMLParser):
@@ -156,7 +159,7 @@ class _BlockReader(HTMLParser):
             return
         del self.open[MAX_DEPTH:]
         parent, values = self.open[-1], dict(attrs)
-        names = " ".join(values.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
+        names = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
         own = [f"in:{tag}", *(f"name:{word.lower()}" for word in _NAME_WORD.findall(names))]
         hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style") or ""))
         self.count += 1

@@ -50,7 +50,7 @@ def find_duplicates(docs: DataFrame, exchange: Exchange = Exchange()) -> DataFra
     Each row gives `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`, the digest of what
     was compared. The longest original text of a group is kept, and of equally long ones the
     smallest id. Null, empty and blank texts form one group. Repeated rows each count in
-    `group_size` and share a verdict. A row without an id is kept as a group of its own.
+    `group_size` and share a result. A row without an id is kept as a group of its own.
     """
     digests = _digests(docs)
     groups = _verified(docs, _suspects(digests, exchange))

@@ -53,7 +53,7 @@ def extract(pages: DataFrame, model: crf.ChainCrf) -> DataFrame:
 
 
 def _example(html: str, main_text: str) -> Iterator[tuple[list[str], list[bool]]]:
-    """Aligning blocks with lines in order tells an article's line from the same one in an advert."""
+    """Aligning blocks and lines in order tells an article's line from the same in an advert."""
     blocks = leaf_blocks(html)
     if not 0 < len(blocks) <= MAX_TRAINING_BLOCKS:
         return

@@ -102,7 +102,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     without letters, and any text under a model without languages give `und` with the score 0.
     """
     if not model.languages:
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
     table = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         partial(_predictions, trie=model.trie, languages=model.languages, table=table),
@@ -152,7 +152,7 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _improved(words: DataFrame, model: LanguageModel) -> np.ndarray:
-    """One round of expectation maximisation. At most one count per piece and language returns."""
+    """One step of expectation maximisation. At most one count per piece and language returns."""
     trie, languages = model.trie, model.languages
     table = words.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
@@ -178,7 +178,7 @@ def _improved(words: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 class _WordScores:
-    """The log likelihoods of words, remembering the first ones met, which include all common ones."""
+    """The log likelihoods of words. The first met, and so all common ones, are remembered."""
 
     def __init__(self, trie: Trie, log_probabilities: np.ndarray) -> None:
         self.trie, self.table = trie, log_probabilities

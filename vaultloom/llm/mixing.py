@@ -112,7 +112,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     copies = lookup(planned).alias("planned")
     same = F.col("docs.doc_id").eqNullSafe(F.col("planned.doc_id"))
     epochs = F.explode(F.sequence(F.lit(1), "planned.epoch"))
-    return docs.drop("epoch").alias("docs").join(copies, same).select("docs.*", epochs.alias("epoch"))
+    mixed = docs.drop("epoch").alias("docs").join(copies, same)
+    return mixed.select("docs.*", epochs.alias("epoch"))
 
 
 def _joined(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

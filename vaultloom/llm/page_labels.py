@@ -78,18 +78,21 @@ class _Layout:
             parts = [self._element("header", "header title", parts[0])]
         plain = self.chance.choice(["p", "p", "p", "div"])
         for paragraph in self.paragraphs:
-            parts.append(self._kept(self.chance.choice([plain] * 8 + ["blockquote", "pre"]), paragraph))
+            tag = self.chance.choice([plain] * 8 + ["blockquote", "pre"])
+            parts.append(self._kept(tag, paragraph))
             lot = self.chance.random()
             if lot < 0.12:
                 parts.append(self._kept(self.chance.choice(["h2", "h3"]), self._phrase(1, 7)))
             elif lot < 0.24:
                 outer, inner = self.chance.choice([("ul", "li"), ("ol", "li"), ("table", "td")])
                 items = "".join(self._kept(inner, self._phrase(1, 12)) for _ in range(3))
-                parts.append(f"<{outer}>{f'<tr>{items}</tr>' if inner == 'td' else items}</{outer}>")
+                items = f"<tr>{items}</tr>" if inner == "td" else items
+                parts.append(f"<{outer}>{items}</{outer}>")
             elif lot < 0.28:
                 parts[-1] = f"<section>{parts[-1]}</section>"
             elif lot < 0.5 and self.style != "bare":
-                parts.append(self._furniture(self.chance.choice(sorted(FURNITURE.keys() - {"header"}))))
+                kind = self.chance.choice(sorted(FURNITURE.keys() - {"header"}))
+                parts.append(self._furniture(kind))
         return self._element("article", CONTENT_NAMES, "".join(parts))
 
     def _kept(self, tag: str, text: str) -> str:

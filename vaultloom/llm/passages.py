@@ -1,4 +1,4 @@
-"""Narrowing a corpus to the passages that may repeat, and finding what each should be compared with.
+"""Narrowing a corpus to the passages that may repeat, and finding what to compare each with.
 
 Streaming every document through an automaton of every other would be quadratic. Hashes spare that
 work in two steps, but never decide that anything is a repeat:
@@ -46,10 +46,10 @@ class _Words(NamedTuple):
 
 def suspect_passages(texts: DataFrame, window: int) -> DataFrame:
     """Store passages (`doc_id`, `start`, `passage`) that hold every window which occurs twice."""
-    anchors = texts.mapInArrow(
-        partial(_anchors, window=window),
-        "anchor bigint, doc_id bigint, start int, windows int, recurs boolean",
-    )
+    # These rows depend on the order of the texts, which a retried task may not see again. Storing
+    # them keeps the shuffle from mixing two attempts.
+    schema = "anchor bigint, doc_id bigint, start int, windows int, recurs boolean"
+    anchors = materialize(texts.mapInArrow(partial(_anchors, window=window), schema))
     met = F.count("*").over(Window.partitionBy("anchor")) > 1
     starts, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("windows"))
     ranges, counts = measured_checkpoint(
@@ -75,7 +75,7 @@ def suspect_passages(texts: DataFrame, window: int) -> DataFrame:
 
 
 def referrals(passages: DataFrame, window: int) -> DataFrame:
-    """Store pairs of a passage (`doc_id`, `start`) and an earlier one (`source_id`, `source_start`).
+    """Store pairs of a passage (`doc_id`, `start`) and a source (`source_id`, `source_start`).
 
     Each window that occurs in a smaller document lies in one of the sources of its passage.
     """
@@ -141,7 +141,8 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         words = _hashed_words(chunk["text"], window)
         least = _sliding_minimum(_sequence_hashes(words.hashes, length), window - length + 1)
         runs = run_starts(least[words.positions], words.rows)
-        anchors, doc_ids = least[words.positions[runs]], chunk["doc_id"].to_numpy()[words.rows[runs]]
+        anchors = least[words.positions[runs]]
+        doc_ids = chunk["doc_id"].to_numpy()[words.rows[runs]]
         first = _first_equal(anchors)
         # Later occurrences have nothing to learn from other chunks, so they are scattered.
         scatter = (np.arange(len(first)) - first) * (doc_ids | 1)

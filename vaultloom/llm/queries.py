@@ -171,7 +171,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the known formats."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of known formats."""
     docs = corpus.read(spark, sf_dir, "documents")
     formats = [known.kind for known in secret_scan.FORMATS]
     kinds = [*formats, *(each.kind for each in secret_scan.CHARACTER_CLASSES)]

@@ -75,7 +75,8 @@ def remove_repeats(
 def _without_spans(doc_id: int, text: bytes, spans: list[list[int]] | None) -> Iterator[tuple]:
     """A removed word takes the white space after it along."""
     count = len(text.split())
-    removed = merged((start, min(end, count)) for start, end in sorted(spans or ()) if start < count)
+    inside = ((start, min(end, count)) for start, end in spans or () if start < count)
+    removed = merged(sorted(inside))
     if removed:
         offsets = [*(word.start() for word in re.finditer(rb"\S+", text)), len(text)]
         cuts = [0, *(offsets[word] for span in removed for word in span), len(text)]
@@ -140,7 +141,8 @@ def _match_broadcast(reference: DataFrame, streams: DataFrame, window: int) -> D
     """The automata are built by tasks and stay pickled, so that a task unpacks one at a time."""
 
     def pickled(shard: pa.Table) -> pa.Table:
-        return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(_automaton(shard))]})
+        automaton = pickle.dumps(_automaton(shard))
+        return pa.table({"shard": shard["shard"][:1], "automaton": [automaton]})
 
     built = reference.groupBy("shard").applyInArrow(pickled, "shard bigint, automaton binary")
     automata = reference.sparkSession.sparkContext.broadcast(dict(built.collect()))
@@ -161,7 +163,8 @@ def _match_shuffled(
     reference: DataFrame, streams: DataFrame, loads: DataFrame, window: int, stream_bytes: int
 ) -> DataFrame:
     """Match the shards in `loads`, each in as many replicas as its demand calls for."""
-    replicas = lookup(loads.select("shard", F.ceil(F.col("demand") / stream_bytes).alias("replicas")))
+    needed = F.ceil(F.col("demand") / stream_bytes)
+    replicas = lookup(loads.select("shard", needed.alias("replicas")))
 
     def dealt(passages: DataFrame, replica: Column) -> GroupedData:
         rows = passages.join(replicas, "shard").withColumn("replica", replica)

@@ -41,7 +41,7 @@ class ToxicityModel:
     coefficients: tuple[float, ...]
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. It is 0 for null and for a text of no words."""
+        """The probability that a whole text is toxic, and 0 for null or a text of no words."""
         return each_text_with(partial(_scorer, self), "double", text)
 
 
@@ -103,7 +103,7 @@ def _window_counter(toxic: bytes, ordinary: bytes) -> Callable[[bytes], list[int
         words = normalised(text)
         starts = range(0, len(words), WINDOW_BYTES - MATCH_BYTES + 1)
         windows = (words[start : start + WINDOW_BYTES] for start in starts)
-        savings = [saved for each in windows if (saved := ordinary_length(each) - toxic_length(each))]
+        savings = list(filter(None, (ordinary_length(w) - toxic_length(w) for w in windows)))
         return [len(starts), *(sum(saved >= least for saved in savings) for least in THRESHOLDS)]
 
     return count
@@ -134,6 +134,7 @@ def _logistic_fit(
     for _ in range(_NEWTON_STEPS):
         chance = _logistic(features @ weights)
         curvature = features.T * (total * chance * (1 - chance)) @ features + _RIDGE * np.eye(3)
-        weights += np.linalg.solve(curvature, features.T @ (toxic - total * chance) - _RIDGE * weights)
+        slope = features.T @ (toxic - total * chance) - _RIDGE * weights
+        weights += np.linalg.solve(curvature, slope)
     odds = features @ weights
     return float(total @ np.logaddexp(0, odds) - toxic @ odds), tuple(weights.tolist())

@@ -60,15 +60,17 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), policy: Policy = Policy()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule] = (), policy: Policy = Policy()
+) -> DataFrame:
     """Allow or block each row of `pages` (`page_id`, `url`, `bad`), where `bad` may be unknown.
 
     Each row, repeated or without an id, gives `page_id`, `host`, `path`, `rule`, `verdict` and the
     host's `bad_share` and `lower_bound`. The longest fitting rule decides, and of equally long ones
     a block. Without one the reputation decides. Null and malformed URLs share the empty host.
     """
-    urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"), "bad")
-    urls = materialize(urls)
+    parts = url_host("url").alias("host"), url_path("url").alias("path")
+    urls = materialize(pages.select("page_id", *parts, "bad"))
     reputations = host_reputations(urls, policy).select("host", "bad_share", "lower_bound")
     learned = F.when(F.col("lower_bound") > policy.max_bad_share, "block").otherwise("allow")
     judged = urls.join(splittable(reputations), "host").withColumn("rule", _longest_rule(rules))
@@ -97,10 +99,12 @@ def host_reputations(outcomes: DataFrame, policy: Policy = Policy()) -> DataFram
     overall = ((bad or 0) + 0.5) / ((labelled or 0) + 1)
 
     def totals(*levels: str) -> DataFrame:
-        return hosts.groupBy(*levels).agg(*(F.sum(name).alias(name) for name in ("labelled", "bad")))
+        sums = (F.sum(name).alias(name) for name in ("labelled", "bad"))
+        return hosts.groupBy(*levels).agg(*sums)
 
     def under(parents: DataFrame, level: str, members: DataFrame) -> DataFrame:
-        return members.join(splittable(parents.select(level, F.col("bad_share").alias("prior"))), level)
+        priors = parents.select(level, F.col("bad_share").alias("prior"))
+        return members.join(splittable(priors), level)
 
     suffixes = _shrunk(totals("suffix").withColumn("prior", F.lit(overall)))
     domains = _shrunk(under(suffixes, "suffix", totals("suffix", "domain")))
@@ -112,7 +116,7 @@ def host_reputations(outcomes: DataFrame, policy: Policy = Policy()) -> DataFram
 
 
 def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
-    """A quantile in the lower half of a beta distribution, to about two decimals.
+    """A quantile in the lower half of a beta distribution, to within about 0.02.
 
     The odds are a ratio of two gamma variables, whose cube roots are nearly normal (Paulson, "An
     approximate normalization of the analysis of variance distribution", 1942). That fails for a
@@ -123,7 +127,8 @@ def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
     top_variance, bottom_variance = 1 / (9 * alpha), 1 / (9 * beta)
     top, bottom = 1 - top_variance, 1 - bottom_variance
     room = top * top - z * z * top_variance
-    root = room / (top * bottom + z * F.sqrt(bottom_variance * room + bottom * bottom * top_variance))
+    spread = F.sqrt(bottom_variance * room + bottom * bottom * top_variance)
+    root = room / (top * bottom + z * spread)
     odds = alpha / beta * F.pow(root, 3)
     return F.when((top > 0) & (room > 0), odds / (1 + odds)).otherwise(0.0)
 

@@ -21,11 +21,12 @@ from vaultloom.storage.folders import store
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier of the folder's labelled documents calls toxic. Empty texts stay."""
     labels = corpus.toxicity_training_labels(spark, sf_dir)
-    return toxicity.drop_toxic(docs, toxicity.train(corpus.read(spark, sf_dir, "documents"), labels))
+    model = toxicity.train(corpus.read(spark, sf_dir, "documents"), labels)
+    return toxicity.drop_toxic(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that differ only in white space, and so one of all null or blank ones."""
+    """Keep one of the texts that differ only in white space. Null and blank ones are one group."""
     prepare_for_texts(spark)
     return exact_dedup.drop_duplicates(docs)
 
@@ -42,7 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document a row for every `epoch` in which the mix takes it. Empty texts get none."""
+    """Give each document a row for every `epoch` in which it is taken. Empty texts get none."""
     return mixing.apply_mix(docs, corpus.mix_plan(docs, corpus.read(spark, sf_dir, "labels")))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.rows import bag, data_files, frame
 from vaultloom import session
-from vaultloom.storage.append_table import AppendTable
+from vaultloom.storage import append_table, folders
+from vaultloom.storage.append_table import AppendTable, numbered_label
 from vaultloom.storage.folders import store
 from vaultloom.storage.keyed_table import KeyedTable
 from vaultloom.storage.year_table import YearTable
@@ -86,6 +87,59 @@ def test_a_half_written_append_is_invisible_and_is_redone(spark, root):
     assert bag(table.read(), "name") == {"whole": 1}
 
 
+def appended(spark, root, count):
+    table = AppendTable(spark, root, "id bigint")
+    for number in range(count):
+        table.append(spark.range(number, number + 1, 1, 1), numbered_label("batch", number))
+        table.limit_folders(8)
+    return table
+
+
+def test_two_hundred_batches_leave_few_folders_and_all_count_as_finished(spark, root):
+    table = appended(spark, root, 200)
+    assert len(table.labels()) <= 8 and len(list(Path(root).glob("load=*"))) <= 17
+    assert bag(table.read()) == dict.fromkeys(range(200), 1)
+    assert table.rows_added() == 200
+    assert [table.has(numbered_label("batch", n)) for n in (0, 77, 199, 200)] == [1, 1, 1, 0]
+
+
+def test_a_compaction_that_dies_before_its_last_step_loses_and_doubles_nothing(
+    spark, root, monkeypatch
+):
+    def write_all_but_the_marker(rows, path, *arguments):
+        folders.write_folder(rows, path, *arguments)
+        Path(path, "_SUCCESS").unlink()
+        raise KeyboardInterrupt
+
+    table = appended(spark, root, 3)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(append_table, "write_folder", write_all_but_the_marker)
+        table.compact()
+    table.append(spark.range(3, 4), "later")
+    assert bag(table.read()) == dict.fromkeys(range(4), 1)
+    table.compact()
+    assert bag(table.read()) == dict.fromkeys(range(4), 1)
+    assert table.release_superseded() == [] and len(data_files(root)) == 1
+
+
+def test_folders_from_an_earlier_run_are_reported_and_never_removed(spark, root, monkeypatch):
+    table = appended(spark, root, 2)
+    earlier = data_files(root)
+    monkeypatch.setattr(folders, "_made_here", set())
+    table.compact()
+    assert len(table.release_superseded()) == 2
+    assert earlier.items() <= data_files(root).items()
+    assert bag(table.read()) == {0: 1, 1: 1}
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark, root):
+    table = KeyedTable(spark, root, VERSIONED, ["id"], ["version"])
+    table.merge(frame(spark, VERSIONED, [(number, "old", 1) for number in range(50)]))
+    table.merge(frame(spark, VERSIONED, [(7, "new", 2)]))
+    assert spark.read.parquet(f"{root}/load=*-delta").count() == 1
+    assert bag(table.read(), "name") == {"old": 49, "new": 1}
+
+
 def test_a_label_cannot_point_outside_its_table(spark, root):
     with pytest.raises(ValueError, match="folder name"):
         AppendTable(spark, root, YEARLY).append(frame(spark, YEARLY, []), "x/../../other")

@@ -1,6 +1,11 @@
-"""Column names in Spark SQL text."""
+"""Column names and strings in Spark SQL text."""
 
 
 def quoted(name: str) -> str:
     """A column name as it must be written in Spark SQL."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A string as it must be written in Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

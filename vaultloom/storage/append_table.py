@@ -3,31 +3,82 @@
 from __future__ import annotations
 
 import logging
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vaultloom.operators.frames import Schema, conform, empty_frame, struct_type
-from vaultloom.storage.folders import glob
+from vaultloom.storage import catalog
+from vaultloom.storage.folders import (
+    file_sizes,
+    glob,
+    read_note,
+    remove_if_made_here,
+    write_folder,
+    write_note,
+)
+from vaultloom.storage.rewriting import Rewriter
 
 log = logging.getLogger(__name__)
 
+FILE_BYTES = 256 << 20
+MAX_LIVE_FOLDERS = 32
+
 _LABEL = re.compile(r"[\w.@-]+")
+_NUMBERED = re.compile(r"([a-z]+)-(\d{10})")
+_COMPACTED = "compacted"
+_LOAD_COLUMN = StructField("load", StringType())
+
+
+@dataclass(frozen=True)
+class Index:
+    """Some `columns` of few rows, which `build` derives from many and which can stand for them."""
+
+    columns: Sequence[str]
+    build: Callable[[DataFrame], DataFrame]
+
+
+def numbered_label(series: str, number: int) -> str:
+    """A label such as `batch-0000000007`. Any number of those in a row take little to remember."""
+    return f"{series}-{number:010d}"
 
 
 class AppendTable:
     """A Parquet folder with one `load=<label>` subfolder per append.
 
     An append is finished once Spark has put its `_SUCCESS` file there. Readers ignore any other
-    subfolder, and the next attempt with that label overwrites it. Finished appends never change,
-    so storage alone tells a restarted job what is left to do.
+    subfolder, and the next attempt with that label overwrites it. So storage alone tells a
+    restarted job what is left to do. A compaction is an append too, whose note names the folders
+    that it replaces from the moment it is finished.
+
+    Each subfolder can be split further by the columns `partition_by`. With a `name`, the table is
+    kept in the catalog, where the label shows as the column `load`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partition_by: Sequence[str] = (),
+        index: Index | None = None,
+        name: str | None = None,
+    ) -> None:
+        if name:
+            catalog.require_free(spark, name, path)
         self.spark = spark
         self.path = path
         self.schema = struct_type(schema)
+        self.partition_by = partition_by
+        self.index = index
+        self.name = name
+        self.rewriter = Rewriter(spark, path, _LOAD_COLUMN.name, self._write_back)
 
     def folder(self, label: str) -> str:
         """Where the append with this label is stored."""
@@ -36,27 +87,181 @@ class AppendTable:
         return f"{self.path}/load={label}"
 
     def labels(self) -> list[str]:
-        """The labels of the finished appends, sorted."""
-        markers = glob(self.spark, self.path, "load=*/_SUCCESS")
-        return sorted(marker.split("/")[-2].removeprefix("load=") for marker in markers)
+        """The labels of the finished folders that no compaction has replaced, sorted."""
+        finished, replaced = self._listing()
+        return [label for label in finished if not _among(label, replaced)]
+
+    def history(self) -> list[str]:
+        """The labels of all appends ever finished, but only the ends of a replaced numbered run."""
+        finished, replaced = self._listing()
+        return sorted({*finished, *(end for run in replaced for end in run)})
+
+    def has(self, label: str) -> bool:
+        """Whether the append with this label is finished, even if it was compacted since."""
+        finished, replaced = self._listing()
+        return label in finished or _among(label, replaced)
+
+    def note(self, label: str) -> Any:
+        """What was noted with an append, if anything."""
+        return read_note(self.spark, self._note_path(label))
 
     def read(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows of the appends finished by now. Later appends do not change the result."""
-        labels = self.labels() if labels is None else labels
-        if not labels:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.folder, labels))
+        return self._labelled(self.labels() if labels is None else labels).select(self.schema.names)
 
-    def has(self, label: str) -> bool:
-        """Whether the append with this label is finished."""
-        return bool(glob(self.spark, self.folder(label), "_SUCCESS"))
+    def read_as_stored(self) -> DataFrame:
+        """`read`, but with the columns that the files have instead of the declared ones."""
+        folders = [self.folder(label) for label in self.labels()]
+        return self.spark.read.parquet(*folders, mergeSchema=True) if folders else self.read()
+
+    def read_index(self) -> DataFrame:
+        """The index of the compacted folders, and the same columns of the rows appended since."""
+        if not self.index:
+            return self.read()
+        labels = self.labels()
+        recent = self.read([x for x in labels if not _is_compacted(x)]).select(*self.index.columns)
+        indexes = [self._index_folder(label) for label in labels if _is_compacted(label)]
+        if not indexes:
+            return recent
+        return recent.union(self.spark.read.schema(recent.schema).parquet(*indexes))
+
+    def rows_added(self, labels: Sequence[str] | None = None) -> int:
+        """The rows that the appends counted as they wrote them, whatever the files hold now."""
+
+        def added(label: str) -> int:
+            noted = read_note(self.spark, self._count_path(label))
+            return self.read([label]).count() if noted is None else noted
 
-    def append(self, rows: DataFrame, label: str) -> None:
+        return sum(map(added, self.labels() if labels is None else labels))
+
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of each data file that holds the table's rows, by label."""
+        pattern = "*/" * len(self.partition_by) + "part-*"
+        folders = {label: self.folder(label) for label in self.labels()}
+        return {label: file_sizes(self.spark, path, pattern) for label, path in folders.items()}
+
+    def append(self, rows: DataFrame, label: str, note: object = None) -> None:
         """Add `rows`, unless an append with this label is already finished."""
+        folder = self.folder(label)
         if self.has(label):
-            log.info("skipped %s, which is already finished", self.folder(label))
+            log.info("skipped %s, which is already finished", folder)
+            return
+        if note is not None:
+            write_note(self.spark, self._note_path(label), note)
+        self._write(rows, label)
+        self.publish()
+        log.info("appended %s", folder)
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the folders whose files are under half of `file_bytes` on average into one."""
+        sizes = self.file_sizes().items()
+        small = {label: each for label, each in sizes if 2 * sum(each) <= len(each) * file_bytes}
+        self._merge(small, file_bytes)
+
+    def limit_folders(self, most: int = MAX_LIVE_FOLDERS) -> None:
+        """Merge the smaller folders once there are over `most`.
+
+        A folder takes part only if the smaller ones together reach its size, so a row is rewritten
+        about once for each doubling of the table. What the merge before replaced is released now,
+        which has given its readers time to end.
+        """
+        if len(self.labels()) <= most:
+            return
+        self.release_superseded()
+        sizes = sorted(self.file_sizes().items(), key=lambda item: sum(item[1]))
+        total = sum(sum(each) for _, each in sizes)
+        while len(sizes) > max(most // 2, 2) and 2 * sum(sizes[-1][1]) > total:
+            total -= sum(sizes.pop()[1])
+        self._merge(dict(sizes), FILE_BYTES)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no new reader needs, for a retention policy to expire."""
+        finished, replaced = self._listing()
+        labels = [label for label in finished if _among(label, replaced)]
+        indexed = filter(_is_compacted, labels) if self.index else ()
+        return [*map(self._index_folder, indexed), *map(self.folder, labels)]
+
+    def release_superseded(self) -> list[str]:
+        """Remove the `superseded_folders` that this run made itself, and return the others."""
+        return [x for x in self.superseded_folders() if not remove_if_made_here(self.spark, x)]
+
+    def delete_rows(self, key: Column, doomed: DataFrame) -> None:
+        """Take the rows whose `key` is a `doomed_key` out of every folder, superseded or not."""
+        self.rewriter.delete(lambda: self._labelled(self._listing()[0]), key, doomed)
+
+    def publish(self) -> None:
+        """Bring the catalog's table up to date, if there is to be one."""
+        if self.name:
+            columns = StructType([*self.schema, _LOAD_COLUMN])
+            catalog.publish(self.spark, self.name, self.path, columns, "load", self.labels())
+
+    def _note_path(self, label: str) -> str:
+        return f"{self.path}/_notes/{label}.json"
+
+    def _count_path(self, label: str) -> str:
+        return f"{self.folder(label)}/_rows"
+
+    def _index_folder(self, label: str) -> str:
+        return f"{self.path}/_index/{label}"
+
+    def _listing(self) -> tuple[list[str], list[list[str]]]:
+        """The labels of the finished folders, and the runs of labels that have been replaced."""
+        markers = glob(self.spark, self.path, "load=*/_SUCCESS")
+        finished = sorted(marker.split("/")[-2].removeprefix("load=") for marker in markers)
+        compactions = list(filter(_is_compacted, finished))
+        return finished, self.note(compactions[-1]) if compactions else []
+
+    def _labelled(self, labels: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, _LOAD_COLUMN])
+        if not labels:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self.folder, labels))
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        rows, written = conform(rows, self.schema), Observation()
+        if self.index and _is_compacted(label):
+            write_folder(self.index.build(rows), self._index_folder(label))
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        write_folder(counted, self.folder(label), self.partition_by)
+        write_note(self.spark, self._count_path(label), written.get.get("rows", 0))
+
+    def _write_back(self, rows: DataFrame, labels: Sequence[str]) -> None:
+        for label in labels:
+            self._write(rows.where(F.col(_LOAD_COLUMN.name) == label), label)
+        self.publish()
+
+    def _merge(self, sizes: dict[str, list[int]], file_bytes: int) -> None:
+        files = [size for each in sizes.values() for size in each]
+        wanted = max(math.ceil(sum(files) / file_bytes), 1)
+        if len(sizes) <= 1 and wanted >= len(files):
             return
-        writer = conform(rows, self.schema).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.folder(label))
-        log.info("appended %s", self.folder(label))
+        finished, replaced = self._listing()
+        numbers = (int(_NUMBERED.fullmatch(label)[2]) for label in finished if _is_compacted(label))
+        label = numbered_label(_COMPACTED, max(numbers, default=-1) + 1)
+        rows, added = self.read(list(sizes)), self.rows_added(list(sizes))
+        runs = _runs([*replaced, *([merged, merged] for merged in sizes)])
+        self.append(rows if self.partition_by else rows.coalesce(wanted), label, runs)
+        write_note(self.spark, self._count_path(label), added)
+
+
+def _is_compacted(label: str) -> bool:
+    return label.startswith(f"{_COMPACTED}-")
+
+
+def _among(label: str, runs: Iterable[Sequence[str]]) -> bool:
+    return any(first <= label <= last for first, last in runs)
+
+
+def _runs(spans: Iterable[Sequence[str]]) -> list[list[str]]:
+    """Join the spans of labels, each a first and a last, whose numbers follow without a gap."""
+    runs: list[list[str]] = []
+    for first, last in sorted(spans):
+        numbered = _NUMBERED.fullmatch(first)
+        if runs and numbered and runs[-1][1] == numbered_label(numbered[1], int(numbered[2]) - 1):
+            runs[-1][1] = last
+        else:
+            runs.append([first, last])
+    return runs

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
+from contextlib import closing
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +16,80 @@ log = logging.getLogger(__name__)
 
 Partition = tuple[str, ...]
 
+# The folders that this run has created. Nothing else is ever removed.
+_made_here: set[str] = set()
+
+
+def _resolved(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
+
+
+def _matches(spark: SparkSession, root: str, pattern: str) -> Sequence[Any]:
+    literal_root = re.sub(r"[*?\[\]{}]", r"\\\g<0>", root)
+    file_system, path = _resolved(spark, f"{literal_root}/{pattern}")
+    return file_system.globStatus(path) or ()
+
 
 def glob(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The paths under `root` that match a Hadoop glob pattern, sorted."""
-    literal_root = re.sub(r"[*?\[\]{}]", r"\\\g<0>", root)
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{literal_root}/{pattern}")
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    return sorted(status.getPath().toString() for status in _matches(spark, root, pattern))
+
+
+def file_sizes(spark: SparkSession, root: str, pattern: str) -> list[int]:
+    """The bytes of each file under `root` that matches a Hadoop glob pattern."""
+    return [status.getLen() for status in _matches(spark, root, pattern)]
+
+
+def empty_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """The path and modification time, in epoch milliseconds, of each empty file under `root`.
+
+    Spark's readers pass over these. Like them, this ignores names that begin with `_` or `.`.
+    """
+    file_system, path = _resolved(spark, root)
+    top = file_system.makeQualified(path).toString()
+    files, found = file_system.listFiles(path, True), []
+    while files.hasNext():
+        status = files.next()
+        if not status.getLen():
+            found.append((status.getPath().toString(), status.getModificationTime()))
+    return [file for file in found if not re.search(r"/[_.]", file[0].removeprefix(top))]
+
+
+def write_note(spark: SparkSession, path: str, note: object) -> None:
+    """Keep a small value beside a table, as JSON."""
+    file_system, resolved = _resolved(spark, path)
+    with closing(file_system.create(resolved, True)) as file:
+        file.write(f"{json.dumps(note)}\n".encode())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value of `write_note`, or None if that never ran or did not finish."""
+    file_system, resolved = _resolved(spark, path)
+    if not file_system.exists(resolved):
+        return None
+    with closing(file_system.open(resolved)) as file:
+        text = bytes(file.readAllBytes())
+    return json.loads(text) if text.endswith(b"\n") else None
+
+
+def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Make `rows` the content of a Parquet folder, which gets a `_SUCCESS` file once whole."""
+    file_system, resolved = _resolved(rows.sparkSession, path)
+    if not file_system.exists(resolved):
+        _made_here.add(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+
+
+def remove_if_made_here(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if `write_folder` created it in this very run, and tell whether it did."""
+    if path not in _made_here:
+        return False
+    _made_here.remove(path)
+    file_system, resolved = _resolved(spark, path)
+    return file_system.delete(resolved, True)
 
 
 def partition_path(root: str, columns: Sequence[str], values: Sequence[object]) -> str:

@@ -11,6 +11,9 @@ from vaultloom.operators.frames import Schema, conform
 from vaultloom.operators.keys import first_per_key
 from vaultloom.storage.append_table import AppendTable
 
+# How many merges write only their own rows before one rewrites the whole table.
+MAX_DELTAS = 32
+
 
 class KeyedTable:
     """Upserts on plain Parquet: for each key, the row with the greatest `version` wins.
@@ -27,7 +30,7 @@ class KeyedTable:
         schema: Schema,
         keys: Sequence[str],
         version: Sequence[str],
-        max_deltas: int = 0,
+        max_deltas: int = MAX_DELTAS,
     ) -> None:
         self.keys = keys
         self.version = version

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from vaultloom.functions.years import Years, year_in
 from vaultloom.operators.frames import Schema, conform, empty_frame, struct_type
+from vaultloom.storage import catalog
 from vaultloom.storage.folders import partition_path, replace_partitions, stored_partitions
+from vaultloom.storage.rewriting import Rewriter
 
 
 class YearTable:
     """A Parquet folder partitioned by `year`, which must be a column of `schema`.
 
     Replacing years is idempotent, so a stopped write is repaired by running it again. It is not
-    atomic for readers, and a table takes one writer at a time.
+    atomic for readers, and a table takes one writer at a time. With a `name`, the table is kept
+    in the catalog.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, name: str | None = None
+    ) -> None:
+        if name:
+            catalog.require_free(spark, name, path)
         self.spark = spark
         self.path = path
         self.schema = struct_type(schema)
+        self.name = name
+        self.rewriter = Rewriter(spark, path, "year", self.replace)
 
     def years(self) -> list[int]:
         """The years that have a folder, including those that were cleared."""
@@ -36,9 +45,20 @@ class YearTable:
         """Replace each of `years` by its share of `rows`, even if that is none, in one write."""
         rows = conform(rows, self.schema).where(year_in("year", years))
         replace_partitions(rows, self.path, ["year"], lambda stored: int(stored[0]) in years)
+        self.publish()
 
     def delete(self, year: int) -> None:
         """Remove a year's rows from storage. An absent year is no error."""
         if year in self.years():
             nothing = empty_frame(self.spark, self.schema).drop("year")
             nothing.write.parquet(partition_path(self.path, ["year"], [year]), mode="overwrite")
+            self.publish()
+
+    def delete_rows(self, key: Column, doomed: DataFrame) -> None:
+        """Rewrite the years that have rows whose `key` is a `doomed_key`, without those rows."""
+        self.rewriter.delete(self.read, key, doomed)
+
+    def publish(self) -> None:
+        """Bring the catalog's table up to date, if there is to be one."""
+        if self.name:
+            catalog.publish(self.spark, self.name, self.path, self.schema, "year", self.years())

@@ -33,6 +33,9 @@ def test_only_complete_arrays_of_objects_are_read(spark, root):
     # Deliberately corrupted answers, made up for the test.
     broken = [None, "", whole[:-10], f"{whole} x", f"{whole},{whole}", "[1]", "[null]", "null"]
     broken += ['{"error": "busy"}', "<html></html>", "[{'a': 1}]", '[{"flight_number": "one"}]']
+    broken += [f'{whole}],"x":[1', f'{whole}],"closed":true}} <html>', f'[]],"bodies":[[],{whole}']
+    broken += ['[{"mission_name": {"a": 1}}]', '[{"launch_year": 2020}]', '[{"rocket": "falcon1"}]']
+    broken += ['[{"rocket": {"rocket_id": true}}]']
     export = LaunchExport(spark, root)
     for _ in range(2):
         export.export(responses(spark, whole, "[]", *broken))
@@ -56,6 +59,16 @@ def test_a_folder_of_json_files_reads_like_the_table(spark, tmp_path):
     assert len(bag(launches, "response_id")) == 2
 
 
+def test_an_empty_file_is_quarantined(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, text in {"good.json": "[]", "failed.json": "", "_SUCCESS": ""}.items():
+        (landing / name).write_text(text)
+    export = LaunchExport(spark, f"{tmp_path}/export")
+    export.export(read_response_files(spark, str(landing)))
+    assert bag(export.quarantine.read(), "body") == {"": 1}
+
+
 def test_files_are_standard_csv_and_read_back_unchanged(spark, root):
     def standard_record(number, text):
         line = io.StringIO()

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.csv_text import READ_OPTIONS, RECORD_SEPARATOR, csv_record, split_records
 from vaultloom.functions.years import Years, year_in
-from vaultloom.operators.frames import empty_frame, struct_type
+from vaultloom.operators.frames import empty_frame, evaluate_once, struct_type
 from vaultloom.plans.layouts import LAUNCH_YEARS
-from vaultloom.session import prepare
+from vaultloom.session import materialize, prepare
 from vaultloom.sources.launches import (
     FLAT_SCHEMA,
     RESPONSES,
     flatten_launches,
+    flatten_parsed,
     may_mention_year,
-    unreadable_responses,
+    parse_responses,
 )
 from vaultloom.storage.folders import replace_partitions, stored_partitions
 from vaultloom.storage.keyed_table import KeyedTable
@@ -50,9 +51,15 @@ class ResponseQuarantine:
         self.table = KeyedTable(spark, path, RESPONSES.schema, ["response_id"], ["fetched_at"])
 
     def screen(self, responses: DataFrame) -> DataFrame:
-        """Store the unreadable responses and return the flat launches of the others."""
-        self.table.merge(unreadable_responses(responses))
-        return flatten_launches(responses)
+        """Store the unreadable responses and return the flat launches of the others.
+
+        Each body is parsed once, and only the unreadable ones are carried beyond that.
+        """
+        unreadable = F.isnull("launches")
+        parsed = evaluate_once(parse_responses(responses), ["launches"])
+        parsed = materialize(parsed.withColumn("body", F.when(unreadable, F.col("body"))))
+        self.table.merge(parsed.where(unreadable))
+        return flatten_parsed(parsed)
 
     def read(self) -> DataFrame:
         """The stored responses."""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from vaultloom.operators.frames import evaluate_once
+from vaultloom.operators.frames import evaluate_once, struct_type
 from vaultloom.session import prepare
 from vaultloom.sources.feeds import Source
+from vaultloom.storage.folders import empty_files
 
 RESPONSES = Source("launch_response", "response_id bigint, fetched_at timestamp, body string")
 
@@ -39,11 +43,15 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     The id is a hash of the file's path and the fetch time is its modification time.
     """
     reader = prepare(spark).read.option("recursiveFileLookup", "true")
-    return reader.text(folder, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("response_id"),
+    files = reader.text(folder, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),
     )
+    if empty := empty_files(spark, folder):
+        unread = spark.createDataFrame(empty, "path string, millis bigint")
+        files = files.union(unread.select("path", F.timestamp_millis("millis"), F.lit("")))
+    return files.select(F.xxhash64("path").alias("response_id"), "fetched_at", "body")
 
 
 def may_mention_year(year: int) -> Column:
@@ -56,27 +64,46 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Add `launches`, which is null unless the body is one complete array of launch objects.
 
     On its own `from_json` takes a lone object for an array and ignores whatever follows the first
-    value. Inside an envelope, both become errors.
+    value. Inside an envelope, both become errors. The body stands between two copies of its own
+    digest, which it cannot contain, so it cannot close the envelope or open another by itself.
+
+    `from_json` also turns any value into text, so texts are read as variants and then tested.
     """
+    seal = F.concat(F.lit('[{"mission_name":"'), F.sha2("body", 256), F.lit('"}]'))
+    untyped = DOCUMENT_TYPE.replace(": string", ": variant")
     envelope = F.from_json(
-        F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}')),
-        f"bodies array<array<{DOCUMENT_TYPE}>>, closed boolean, corrupt string",
+        F.concat(F.lit('{"bodies":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}")),
+        f"bodies array<array<{untyped}>>, corrupt string",
         _STRICT_JSON,
     )
     parsed = evaluate_once(responses.withColumn("envelope", envelope), ["envelope"])
-    launches = F.get("envelope.bodies", 0)
+    before, launches, after = (F.get("envelope.bodies", position) for position in range(3))
+
+    def is_seal(part: Column) -> Column:
+        return F.get(part, 0)["mission_name"].cast("string") == F.sha2("body", 256)
+
+    def is_launch(document: Column) -> Column:
+        kinds = F.array(*map(F.schema_of_variant, _texts(document, struct_type(DOCUMENT_TYPE))))
+        others = F.array_except(F.array_compact(kinds), F.lit(["STRING", "VOID"]))
+        return document.isNotNull() & (F.size(others) == 0)
+
     readable = (
-        F.col("envelope.closed")
-        & F.isnull("envelope.corrupt")
-        & (F.size("envelope.bodies") == 1)
-        & F.forall(launches, F.isnotnull)
+        F.isnull("envelope.corrupt")
+        & (F.size("envelope.bodies") == 3)
+        & is_seal(before)
+        & is_seal(after)
+        & F.forall(launches, is_launch)
     )
-    return parsed.withColumn("launches", F.when(readable, launches)).drop("envelope")
+    typed = F.when(readable, launches.cast(f"array<{DOCUMENT_TYPE}>"))
+    return parsed.withColumn("launches", typed).drop("envelope")
 
 
-def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """The responses that `flatten_launches` takes nothing from because of their body."""
-    return parse_responses(responses).where(F.isnull("launches")).drop("launches")
+def _texts(document: Column, fields: StructType) -> Iterator[Column]:
+    for field in fields:
+        if isinstance(field.dataType, StructType):
+            yield from _texts(document[field.name], field.dataType)
+        elif isinstance(field.dataType, StringType):
+            yield document[field.name]
 
 
 def optional_field(parent: Column, name: str, default: str) -> Column:
@@ -86,7 +113,12 @@ def optional_field(parent: Column, name: str, default: str) -> Column:
 
 def flatten_launches(responses: DataFrame) -> DataFrame:
     """One flat row per launch of each readable response, numbered from 1 within it."""
-    elements = parse_responses(responses).select(
+    return flatten_parsed(parse_responses(responses))
+
+
+def flatten_parsed(parsed: DataFrame) -> DataFrame:
+    """`flatten_launches` for the result of `parse_responses`."""
+    elements = parsed.select(
         "response_id", "fetched_at", F.posexplode("launches").alias("position", "launch")
     )
     reason = optional_field(F.col("launch.launch_failure_details"), "reason", "")

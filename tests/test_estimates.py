@@ -170,6 +170,37 @@ def test_planted_anomalies_are_found_with_their_reasons(spark):
     }
 
 
+def test_short_histories_new_devices_and_many_addresses_are_scored(spark):
+    dice = Random(5)
+
+    def record(user, day, **odd):
+        return {
+            "user_id": user,
+            "timestamp": epoch_millis(datetime(2020, 1, 1) + timedelta(days=day)),
+            "device_id": "d001",
+            "device_ip_addr": f"10.0.0.{user}",
+            "bytes_sent": int(dice.lognormvariate(10 + user % 3, 1)),
+            "bytes_received": int(dice.lognormvariate(12 + user % 3, 1)),
+        } | odd
+
+    lengths = {1: 1, 2: 80, 3: 80, 4: 30} | {user: 1 + user % 40 for user in range(5, 105)}
+    rows = [record(user, day) for user, days in lengths.items() for day in range(days)]
+    ordinary_days = len(rows)
+    rows.append(record(1, 90, bytes_sent=-1))
+    rows.append(record(2, 90, device_id="d007"))
+    rows.append(record(3, 90, device_ip_addr="203.0.113.9"))
+    rows += [record(4, 90, device_ip_addr=f"198.51.100.{n}") for n in range(6)]
+    traffic, master = TRAFFIC.sound(raw_rows(spark, TRAFFIC, *rows)), raw_rows(spark, MASTER)
+
+    days = anomalies.daily_usage(traffic)
+    scored = anomalies.score_days(days, anomalies.usage_baselines(days, master))
+    assert scored.where("download_score IS NOT NULL").count() == ordinary_days + 4
+    flags = bag(anomalies.flag_days(scored), "user_id", "day", "reason")
+    planted = {user: reason for user, day, reason in flags if day == date(2020, 3, 31)}
+    assert planted == {1: "broken_counter", 2: "hijacked_device", 3: "hijacked_device", 4: "resale"}
+    assert len(flags) - len(planted) <= ordinary_days / 200
+
+
 @pytest.mark.parametrize("name", ESTIMATES)
 def test_estimates_cope_with_odd_rows_and_with_none(spark, odd_dir, empty_dir, name):
     from_odd, from_nothing = (QUERIES[name].run(spark, folder) for folder in (odd_dir, empty_dir))

@@ -1,7 +1,9 @@
 """Days on which a user's traffic departs from what is normal for that user.
 
-Normal is the median and spread of the user's days on a log scale, which the odd days themselves
-barely move. A user with few days borrows the spread of others of the same legal type.
+Normal volume is the median and spread of the user's days on a log scale, which the odd days
+themselves barely move. Normal change is how often the user shows a new device, a new address or a
+second address in a day. All of these are shrunk toward the users of the same legal type, the more
+so the fewer days a user has. So every user is scored, from the first day on.
 """
 
 from __future__ import annotations
@@ -9,89 +11,169 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.functions.hashing import normalize
 from vaultloom.marts.customers import user_segments
+from vaultloom.operators.frames import side_by_side
 from vaultloom.operators.keys import splittable
 from vaultloom.session import materialize
 
 SCORE_THRESHOLD = 3.5
-MIN_DAYS = 8
 
-_SIGNALS = {"download": "bytes_received", "upload": "bytes_sent"}
-# The peers' spread weighs as much as this many of the user's own days.
-_PEER_DAYS = 10
+# What a record shows when the address was not known.
+UNKNOWN_ADDRESS = "0.0.0.0"
+
+_VOLUMES = {"download": "bytes_received", "upload": "bytes_sent"}
+_CHANGES = ("new_devices", "new_addresses", "extra_addresses")
+
+# The peers' spread and rates of change weigh as much as this many of a user's days or records.
+_PEER_WEIGHT = 10
 _MIN_SPREAD = 0.25
+_MIN_CHANGE_RATE = 0.002
+_MIN_RESALE_ADDRESSES = 4
 # The interquartile range of a standard normal distribution.
 _NORMAL_IQR = 1.349
 
 
 def daily_usage(traffic: DataFrame) -> DataFrame:
-    """Per user and day: records, those with a failed counter, and the bytes that were counted."""
+    """Per user and day: records, failed counters, counted bytes, and the devices and addresses.
+
+    `new_devices` and `new_addresses` were never seen for the user before that day, and
+    `extra_addresses` are the day's addresses beyond the first.
+    """
     failed = (F.col("bytes_sent") < 0) | (F.col("bytes_received") < 0)
-    return (
+    sightings = materialize(
         traffic.where(F.isnotnull("user_id"))
-        .groupBy("user_id", F.to_date("event").alias("day"))
+        .groupBy(
+            "user_id",
+            F.to_date("event").alias("day"),
+            normalize("device_id").alias("device"),
+            F.nullif(normalize("device_ip_addr"), F.lit(UNKNOWN_ADDRESS)).alias("address"),
+        )
         .agg(
             F.count("*").alias("record_count"),
             F.count_if(failed).alias("failed_count"),
-            *(F.sum(F.when(F.col(c) >= 0, F.col(c))).alias(c) for c in _SIGNALS.values()),
+            *(F.sum(F.when(F.col(c) >= 0, F.col(c))).alias(c) for c in _VOLUMES.values()),
         )
     )
+    totals = sightings.groupBy("user_id", "day").agg(
+        *(F.sum(name).alias(name) for name in ("record_count", "failed_count", *_VOLUMES.values())),
+        F.greatest(F.count_distinct("address") - 1, F.lit(0)).alias("extra_addresses"),
+    )
+
+    def debuts(column: str, name: str) -> DataFrame:
+        known = sightings.dropna(subset=column)
+        first = known.groupBy("user_id", column).agg(F.min("day").alias("day"))
+        return first.groupBy("user_id", "day").agg(F.count("*").alias(name))
+
+    parts = [totals, debuts("device", "new_devices"), debuts("address", "new_addresses")]
+    return side_by_side(parts, ["user_id", "day"]).fillna(0, list(_CHANGES))
 
 
 def usage_baselines(days: DataFrame, master: DataFrame) -> DataFrame:
-    """The `<signal>_level` and `<signal>_spread` of each user with at least `MIN_DAYS` days."""
-    own = [F.count("*").alias("days")]
-    for signal, column in _SIGNALS.items():
+    """For every user, the `_level` and `_spread` of each volume, and the counts of each change.
+
+    `<change>_seen` in `records_seen` leave out the `first_day`, on which everything is new, and
+    include the peers' share.
+    """
+
+    def after_first_day(column: str) -> Column:
+        return (F.sum(column) - F.min_by(column, "day")).alias(column)
+
+    own = [F.count("*").alias("days"), F.min("day").alias("first_day")]
+    own += map(after_first_day, ("record_count", *_CHANGES))
+    shared = [F.try_divide(F.sum(c), F.sum("record_count")).alias(f"{c}_rate") for c in _CHANGES]
+    for signal, column in _VOLUMES.items():
         quartiles = F.percentile_approx(F.log1p(column), [0.25, 0.5, 0.75])
         own.append(quartiles[1].alias(f"{signal}_level"))
         own.append(((quartiles[2] - quartiles[0]) / _NORMAL_IQR).alias(f"{signal}_spread"))
+        spread = F.expr(f"try_divide(sum({signal}_spread * (days - 1)), sum(days - 1))")
+        shared.append(spread.alias(f"{signal}_peer_spread"))
+        shared.append(F.avg(f"{signal}_level").alias(f"{signal}_peer_level"))
+        shared.append(F.var_pop(f"{signal}_level").alias(f"{signal}_peer_variance"))
     users = materialize(
         days.groupBy("user_id")
         .agg(*own)
-        .where(F.col("days") >= MIN_DAYS)
         .join(user_segments(master), "user_id", "left")
         .fillna("", ["legal_type"])
     )
-    peers = users.groupBy("legal_type").agg(
-        *(F.avg(f"{signal}_spread").alias(f"{signal}_peers") for signal in _SIGNALS)
+    peers = users.groupBy("legal_type").agg(*shared)
+
+    def seen(change: str) -> Column:
+        borrowed = _PEER_WEIGHT * F.greatest(f"{change}_rate", F.lit(_MIN_CHANGE_RATE))
+        return (F.col(change) + borrowed).alias(f"{change}_seen")
+
+    return users.join(splittable(peers), "legal_type").select(
+        "user_id",
+        "first_day",
+        *(column for signal in _VOLUMES for column in _shrunk(signal)),
+        (F.col("record_count") + _PEER_WEIGHT).alias("records_seen"),
+        *map(seen, _CHANGES),
     )
 
-    def blended(signal: str) -> Column:
-        weighted = F.col(f"{signal}_spread") * F.col("days") + F.col(f"{signal}_peers") * _PEER_DAYS
-        spread = F.greatest(weighted / (F.col("days") + _PEER_DAYS), F.lit(_MIN_SPREAD))
-        return spread.alias(f"{signal}_spread")
 
-    levels = (f"{signal}_level" for signal in _SIGNALS)
-    with_peers = users.join(splittable(peers), "legal_type")
-    return with_peers.select("user_id", *levels, *map(blended, _SIGNALS))
+def _shrunk(signal: str) -> tuple[Column, Column]:
+    """The level, weighed against the peers' by precision, and a spread with room for its error."""
+    level, spread, peer_level, peer_spread, peer_variance = (
+        F.col(f"{signal}_{name}")
+        for name in ("level", "spread", "peer_level", "peer_spread", "peer_variance")
+    )
+    days = F.col("days")
+    blended = (spread * (days - 1) + peer_spread * _PEER_WEIGHT) / (days - 1 + _PEER_WEIGHT)
+    variance = F.greatest(blended, F.lit(_MIN_SPREAD)) ** 2
+    trust = peer_variance / (peer_variance + variance / days)
+    return (
+        (peer_level + trust * (level - peer_level)).alias(f"{signal}_level"),
+        F.sqrt(variance * (1 + trust / days)).alias(f"{signal}_spread"),
+    )
+
+
+def score_days(days: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Every day with four scores, each about a standard normal variable on ordinary days."""
+
+    def surprise(change: str) -> Column:
+        """The Poisson deviance of an excess over the rate on the user's other days."""
+        count, records = F.col(change), F.col("record_count")
+        later = (F.col("day") > F.col("first_day")).cast("int")
+        rate = (F.col(f"{change}_seen") - later * count) / (F.col("records_seen") - later * records)
+        deviance = 2 * (count * F.log(count / (rate * records)) - count + rate * records)
+        return F.when(count > rate * records, F.greatest(deviance, F.lit(0.0))).otherwise(0.0)
+
+    novelty = F.sqrt(surprise("new_devices") + surprise("new_addresses"))
+    volumes = (
+        F.expr(f"(log1p({column}) - {name}_level) / {name}_spread AS {name}_score")
+        for name, column in _VOLUMES.items()
+    )
+    return days.join(baselines, "user_id").select(
+        *days.columns,
+        *volumes,
+        F.when(F.col("day") > F.col("first_day"), novelty).otherwise(0.0).alias("novelty_score"),
+        F.sqrt(surprise("extra_addresses")).alias("sharing_score"),
+    )
 
 
-def flag_days(
-    days: DataFrame, baselines: DataFrame, threshold: float = SCORE_THRESHOLD
-) -> DataFrame:
-    """The unusual days, each with its scores in spreads from normal and the likeliest `reason`.
+def flag_days(scored: DataFrame, threshold: float = SCORE_THRESHOLD) -> DataFrame:
+    """The unusual days among those of `score_days`, each with the likeliest `reason`.
 
-    - `broken_counter`: most records failed, or a normally busy line counted nothing one way.
-    - `hijacked_device`: uploads soared, and downloads did not follow.
-    - `resale`: downloads soared, as when a line is shared with many.
+    - `broken_counter`: most records failed, or a busy line kept counting nothing one way.
+    - `hijacked_device`: a steady user turned up on a new device or address, or uploads soared and
+      downloads did not follow. Two weaker signs of both kinds count together.
+    - `resale`: the line was used from many addresses, or downloads soared.
     """
-    scores = {
-        f"{signal}_score": (F.log1p(column) - F.col(f"{signal}_level")) / F.col(f"{signal}_spread")
-        for signal, column in _SIGNALS.items()
-    }
     download, upload = F.col("download_score"), F.col("upload_score")
-    silent = (F.least(*_SIGNALS.values()) == 0) & (F.least(download, upload) <= -threshold)
+    nothing = (F.least(*_VOLUMES.values()) == 0) & (F.col("record_count") > 1)
+    silent = nothing & (F.least(download, upload) <= -threshold)
+    crowded = F.col("extra_addresses") + 1 >= _MIN_RESALE_ADDRESSES
+    leaking = F.when((upload > 0) & (download < upload / 2), upload).otherwise(0.0)
     reason = (
         F.when((F.col("failed_count") * 2 > F.col("record_count")) | silent, "broken_counter")
-        .when((upload >= threshold) & (download < upload / 2), "hijacked_device")
+        .when(crowded & (F.col("sharing_score") >= threshold), "resale")
+        .when(F.hypot(leaking, "novelty_score") >= threshold, "hijacked_device")
         .when(download >= threshold, "resale")
     )
-    scored = days.join(baselines, "user_id").withColumns(scores)
-    flagged = scored.select(*days.columns, *scores, reason.alias("reason"))
-    return flagged.where(F.isnotnull("reason"))
+    return scored.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
 def traffic_anomalies(traffic: DataFrame, master: DataFrame) -> DataFrame:
     """Learn each user's baseline from all their days, and flag the days that depart from it."""
     days = materialize(daily_usage(traffic))
-    return flag_days(days, usage_baselines(days, master))
+    return flag_days(score_days(days, usage_baselines(days, master)))

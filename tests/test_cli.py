@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,10 @@ from vaultloom.jobs.lake import USER_TRAFFIC_MART, Lake
 from vaultloom.jobs.launches import LaunchExport
 from vaultloom.jobs.master_data import UserMaster
 from vaultloom.jobs.ods import Ods
-from vaultloom.jobs.warehouse import payment_vault
+from vaultloom.jobs.warehouse import Warehouse, payment_vault
+from vaultloom.marts.reports import REPORTS, Snapshot
 from vaultloom.queries.catalog import QUERIES
+from vaultloom.session import map_concurrently
 from vaultloom.sources.feeds import read_inputs
 from vaultloom.streaming.payments import PaymentQualityStream
 from vaultloom.streaming.replay import land
@@ -61,6 +64,37 @@ def test_warehouse_and_its_audit(spark, run, root):
     }
     assert verdicts["checks"] == verdicts["reconciliation"] == {True, False}
     assert verdicts["links"] == verdicts["satellites"] == {True}
+    assert True in verdicts["vault-checks"]
+
+
+def test_looking_after_a_warehouse_that_is_kept_by_name(spark, sample_dir, root):
+    def run(line):
+        assert cli.main([*line.split(), "--schema", "kept"], spark) == 0
+
+    def payments():
+        return bag(spark.newSession().table("kept.ods_payment"), "user_id")
+
+    read_inputs(spark, sample_dir)["payment"].write.saveAsTable("raw_payments")
+    inputs = f"--input {sample_dir} --table payment=raw_payments"
+    run(f"warehouse --years 2019 {inputs}")
+    loaded = payments()
+    run("delete-year --feed payment --year 2019")
+    assert loaded and not payments()
+    run(f"refill --years 2019 {inputs}")
+    assert payments() == loaded
+
+    run(f"report receivables --as-of 2019-01-31 --to {root}/january")
+    assert set(bag(spark.read.parquet(f"{root}/january"), "days_31_90")) == {0}
+    year_end = Snapshot(Warehouse.in_schema(spark, "kept"), date(2019, 12, 31))
+    assert not any(map_concurrently(spark, lambda make: make(year_end).isEmpty(), REPORTS.values()))
+    assert REPORTS["current-users"](Snapshot(year_end.warehouse, date(2019, 12, 30))).isEmpty()
+
+    user = next(filter(None, loaded))
+    spark.range(user, user + 1).toDF("user_id").write.parquet(f"{root}/leavers")
+    run("compact")
+    run(f"erase --users {root}/leavers")
+    assert set(payments()) == set(loaded) - {user}
+    assert str(user) not in bag(spark.table("kept.dds_hub_user"), "user_key")
 
 
 def test_late_years_and_deleting_one(spark, run, root):

@@ -74,6 +74,14 @@ def test_the_ods_quarantines_unreadable_rows_as_they_came(spark, root):
         }
 
 
+def test_rows_without_a_year_are_quarantined_once_whenever_they_landed(spark, root):
+    ods, rows = Ods(spark, root), []
+    for text, year in ("first", 2019), ("later", 2020), ("tied", 2020), ("backdated", 2015):
+        rows.append({"pay_date": text, "landed_at": datetime(year, 1, 1)})
+        ods.reload_quarantine("payment", raw_rows(spark, PAYMENT, *rows), [2020])
+        assert bag(ods.quarantine("payment").read(), "pay_date") == {r["pay_date"]: 1 for r in rows}
+
+
 def test_a_corrected_row_leaves_the_quarantine(spark, root):
     ods = Ods(spark, root)
     for amount in "340,50", "340.50":

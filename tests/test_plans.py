@@ -7,12 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import raw_rows
 from tests.sessions import plain_session
-from vaultloom.jobs.ods import Ods, ods_rows
+from vaultloom.jobs.ods import Ods, ods_rows, rejected_rows
+from vaultloom.operators.deltas import current_rows
 from vaultloom.operators.keys import first_per_key, without_keys_in
 from vaultloom.operators.staging import rows_of_years, stage
-from vaultloom.plans.telecom import PAYMENT_STAGE
+from vaultloom.plans.telecom import PAYMENT_STAGE, SAT_DEVICE
 from vaultloom.queries.catalog import QUERIES
+from vaultloom.queries.workspace import loaded_vault
 from vaultloom.session import MAX_BROADCAST_ROWS
 from vaultloom.sources.feeds import PAYMENT, TRAFFIC
 
@@ -59,6 +62,28 @@ def test_staging_a_year_reads_one_partition_and_shuffles_nothing(spark, sample_d
     assert "Exchange" not in plan
 
 
+def test_a_yearly_search_for_rejected_rows_reaches_the_raw_files(spark, sample_dir, plan_of):
+    recent = F.expr("landed_at > TIMESTAMP '2020-01-01'")
+    plan = plan_of(rejected_rows("payment", PAYMENT.read(spark, sample_dir), [2020], recent))
+    assert re.search(r"PushedFilters: .*LessThan\(pay_date,2020\.\).*GreaterThan\(landed_at", plan)
+
+
+def test_staging_takes_two_scans_however_many_years_there_are(spark, root, plan_of):
+    strays = ({"pay_date": f"{year}-01-01"} for year in range(2010, 2040))
+    raw_rows(spark, PAYMENT, *strays).write.parquet(PAYMENT.path(root))
+    staged = QUERIES["stage_payment"].run(spark, root)
+    assert (staged.count(), plan_of(staged, "simple").count("FileScan")) == (30, 2)
+
+
+def test_a_satellites_current_rows_are_found_without_shuffling_it(spark, sample_dir, plan_of):
+    session = plain_session(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = loaded_vault(session, sample_dir, SAT_DEVICE).read(SAT_DEVICE.table)
+    plan = plan_of(current_rows(SAT_DEVICE, stored, stored))
+    assert "hashpartitioning" not in plan
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(load_date", plan)
+
+
 def test_the_first_row_of_a_key_is_chosen_before_the_shuffle_too(spark, plan_of):
     plan = plan_of(first_per_key(skewed_rows(spark), ["key"], ["id"]), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from vaultloom.session import DISK_STATE_SETTINGS
 from vaultloom.sources.feeds import FEEDS, PAYMENT, TRAFFIC, read_inputs
 from vaultloom.streaming import payments, traffic
 from vaultloom.streaming.replay import land, replay
-from vaultloom.streaming.vault import VaultStream
+from vaultloom.streaming.vault import USER_ACCOUNT_MODEL, VaultStream
 
 JOBS = {
     traffic.LakeTrafficStream: streams.STREAM_LAKE_TRAFFIC_SQL,
@@ -125,3 +126,31 @@ def test_a_repeat_is_recognised_years_later_but_another_spelling_is_not(spark, r
     replay(job, {"payment": raw_rows(spark, PAYMENT, *rows)}, f"{root}-landing", pauses)
     assert bag(job.read(), "sum") == {10: 2}
     assert bag(job.quarantine.read(), "sum") == {"ten": 1}
+
+
+def test_a_batch_reads_only_its_own_months_of_what_is_stored(spark, root, capsys):
+    months = ({"pay_date": f"2020-0{n}-01", "billing_period": f"2020-0{n}"} for n in (1, 2))
+    raw = raw_rows(spark, PAYMENT, *(month | {"user_id": 1, "sum": "1"} for month in months))
+    land({"payment": raw, "billing": raw_rows(spark, FEEDS["billing"])}, f"{root}-landing")
+    dedup = payments.PaymentDedupStream(spark, f"{root}/dedup")
+    match = payments.BillMatchStream(spark, f"{root}/match")
+    for job in dedup, match:
+        job.catch_up(f"{root}-landing")
+    for stored in dedup.fingerprints([202001]), match.entries(["2020-01"]):
+        stored.explain("formatted")
+        assert re.search(r"PartitionFilters: .*month#\d+ = 2020-?01", capsys.readouterr().out)
+        assert stored.count() == 1
+
+
+@pytest.mark.parametrize("accounts", [("^^", None), (None, "^^")])
+def test_a_link_row_does_not_depend_on_which_spelling_of_nothing_came_first(spark, root, accounts):
+    rows = [
+        {"user_id": 1, "account": account, "pay_date": "2020-01-01"}
+        | {"landed_at": datetime(year, 6, 1)}
+        for year, account in enumerate(accounts, 2020)
+    ]
+    raw = raw_rows(spark, PAYMENT, *rows, {"user_id": 2, "pay_date": "31.05.2016"})
+    job = VaultStream(spark, root, USER_ACCOUNT_MODEL)
+    replay(job, {"payment": raw}, f"{root}-landing", [datetime(2021, 1, 1)])
+    assert bag(job.vault.read("dds_link_user_account"), "account_pk") == {None: 1}
+    assert bag(spark.read.parquet(job.quarantine_path("payment")), "pay_date") == {"31.05.2016": 1}

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.rows import bag, data_files, frame, raw_rows, records
-from vaultloom.jobs.loads import BackdatedLoadError, Load
+from vaultloom.jobs.loads import BackdatedLoadError, Load, UnloadedRowsError
 from vaultloom.jobs.ods import ods_inputs
 from vaultloom.jobs.vault import LoadStopped, Vault
 from vaultloom.jobs.warehouse import Warehouse, payment_vault
@@ -88,6 +88,67 @@ def test_an_open_ended_backfill_leaves_later_years_to_later_runs(spark, root, in
     assert bag(warehouse.vault.read(HUB), "user_key") == {"1": 1, "2": 1, None: 1}
 
 
+@pytest.mark.parametrize(
+    "years, strays",
+    [(range(2010, 2025), []), (range(2010, 2026), []), (range(2010, 10_000), ["2091-01-01"])],
+)
+def test_a_backfill_closes_no_year_that_had_no_rows(spark, root, years, strays):
+    warehouse = Warehouse(spark, root, SMALL_MODEL.only(HUB))
+    rows = [{"user_id": 1, "pay_date": day} for day in ["2020-05-01", *strays]]
+    warehouse.load({"payment": raw_rows(spark, PAYMENT, *rows)}, years)
+    grown = {"payment": raw_rows(spark, PAYMENT, *rows, {"user_id": 2, "pay_date": "2022-05-01"})}
+    warehouse.load_year(grown, 2022)
+    assert bag(warehouse.ods.read("payment", [2022]), "user_id") == {2: 1}
+    assert bag(warehouse.vault.read(HUB), "user_key") == {"1": 1, "2": 1}
+    files = data_files(root)
+    warehouse.load_year(grown, 2022)
+    assert data_files(root) == files
+
+
+def test_a_year_behind_a_stray_one_is_judged_by_the_history_before_it(spark, root):
+    def load(phones):
+        rows = ({"user_id": 1, "phone": phones[y], "pay_date": f"{y}-05-01"} for y in phones)
+        vault.load(ods_inputs({"payment": raw_rows(spark, PAYMENT, *rows)}), range(2010, 10_000))
+
+    vault, known = Vault(spark, root, SMALL_MODEL.only(SATELLITE)), {2020: "old", 2091: "new"}
+    load(known)
+    vault.compact()
+    load(known | {2021: "old"})
+    load(known | {2021: "old", 2022: "new", 2023: "odd", 2092: "new"})
+    history = sorted(bag(vault.read(SATELLITE), "effective_from", "phone"))
+    assert [(day.year, phone) for day, phone in history] == [
+        (2020, "old"),
+        (2022, "new"),
+        (2023, "odd"),
+        (2091, "new"),
+    ]
+
+
+def test_rows_for_a_finished_year_raise_until_a_later_load_takes_them(spark, root, inputs):
+    warehouse = Warehouse(spark, root, SMALL_MODEL.only(HUB))
+    warehouse.load(inputs)
+    arrivals = {"user_id": 2, "pay_date": "2020-12-31"}, {"user_id": 3, "pay_date": "2021-01-01"}
+    grown = {"payment": raw_rows(spark, PAYMENT, *PAYMENTS, *arrivals)}
+    with pytest.raises(UnloadedRowsError, match=r"2020 \(\+1\)"):
+        warehouse.load(grown)
+    assert set(bag(warehouse.vault.read(HUB), "user_key")) == {"1", "3", None}
+    warehouse.refill(grown, range(2020, 2021), datetime(2022, 2, 1))
+    warehouse.load(grown)
+    assert "2" in bag(warehouse.vault.read(HUB), "user_key")
+
+
+def test_a_year_may_follow_later_ones_only_if_it_was_run_in_its_turn(spark, root, inputs):
+    vault = Vault(spark, root, SMALL_MODEL.only(HUB))
+    for year in 2018, 2020:
+        vault.load_year(ods_inputs(inputs), year)
+    for _ in range(2):
+        with pytest.raises(BackdatedLoadError, match="2019"):
+            vault.load_year(ods_inputs(inputs), 2019)
+    late = raw_rows(spark, PAYMENT, {"user_id": 2, "pay_date": "2018-01-01"})
+    vault.load_year(ods_inputs({"payment": late}), 2018)
+    assert ("2", datetime(2019, 1, 1)) in bag(vault.read(HUB), "user_key", "load_date")
+
+
 def test_stored_tables_can_be_queried_by_name(spark, root, inputs):
     Warehouse(spark, root, SMALL_MODEL.only(HUB)).load_year(inputs, 2020)
     analyst = spark.newSession()

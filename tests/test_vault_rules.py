@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.rows import bag, frame, md5
 from vaultloom.jobs.vault import Vault
+from vaultloom.operators.satellite_replay import replay_sweeps
 from vaultloom.plans.model import Hub, Link, Satellite, Stage, VaultModel
 from vaultloom.quality.inventory import load_year
 from vaultloom.session import scratch_folder
@@ -163,18 +164,33 @@ SALE = st.tuples(
 # More years than one pass can work out, in which two owners keep getting in each other's way.
 LONG_HISTORY = [
     (owner, "xyz"[year // step % 3], year, 1)
-    for year in range(2000, 2024)
+    for year in range(1960, 2029)
     for owner, step in (("a", 2), ("a", 5), ("b", 3))
 ]
 
 
 @given(rows=st.lists(SALE, min_size=25, max_size=45, unique=True), split=st.integers(2010, 2015))
 @example(rows=LONG_HISTORY, split=2002)
+@example(rows=LONG_HISTORY, split=1962)
 def test_any_split_of_a_backfill_equals_loading_by_hand(strained, rows, split):
     vault = Vault(strained, scratch_folder(strained, "vault"), MODEL)
-    vault.load(sales(strained, rows), range(2000, split))
-    vault.load(sales(strained, rows), range(2000, 2030))
+    vault.load(sales(strained, rows), range(1960, split))
+    vault.load(sales(strained, rows), range(1960, 2030))
     for name, table in MODEL.tables.items():
         columns = [column for column in table.columns if column != "owner_key"]
         expected = {tuple(row[c] for c in columns) for row in loaded_by_hand(table, rows)}
         assert bag(vault.read(name), *columns) == Counter(expected), name
+
+
+def test_stray_years_share_a_sweep_and_large_ones_do_not():
+    large, stray = dict.fromkeys(range(2010, 2030), 10**9), dict.fromkeys(range(3000, 3150), 1)
+    assert [len(years) for years in replay_sweeps(large)] == [15, 5]
+    assert [len(years) for years in replay_sweeps(large | stray)] == [15, 62, 62, 31]
+
+
+def test_any_number_of_years_is_one_append(spark, root):
+    vault = Vault(spark, root, MODEL.only("hub", "facts"))
+    rows = [(str(year), "x", year) for year in range(2000, 2300, 2)]
+    vault.load(sales(spark, rows), range(1, 9999))
+    for table in vault.tables.values():
+        assert (table.labels(), table.rows_added()) == (["2000-2298"], 150)

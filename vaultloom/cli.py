@@ -5,23 +5,25 @@ from __future__ import annotations
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from vaultloom.functions.years import LAST_YEAR, year_range
+from vaultloom.jobs.erasure import erase_users
 from vaultloom.jobs.lake import Lake
 from vaultloom.jobs.launches import ROCKET_FOLDERS, LaunchExport
 from vaultloom.jobs.master_data import UserMaster
-from vaultloom.jobs.ods import Ods, ods_inputs
-from vaultloom.jobs.warehouse import Warehouse, payment_vault
+from vaultloom.jobs.warehouse import Warehouse, payment_vault, typed_once
+from vaultloom.marts.reports import REPORTS, Snapshot
 from vaultloom.plans import layouts
 from vaultloom.quality import feed_audits, vault_audits
+from vaultloom.quality.vault_suites import WAREHOUSE_SUITES, check_vault
 from vaultloom.queries.catalog import QUERIES
 from vaultloom.session import build_session
-from vaultloom.sources.feeds import EVENT_FEEDS, FEEDS, MASTER_EDITS, read_inputs
+from vaultloom.sources.feeds import EVENT_FEEDS, FEEDS, MASTER_EDITS, Inputs, read_named_inputs
 from vaultloom.sources.launches import RESPONSES, read_response_files
 from vaultloom.storage.folders import store
 from vaultloom.streaming import payments, traffic
@@ -43,39 +45,75 @@ STREAM_JOBS = {
 }
 
 
+def _inputs(spark: SparkSession, args: Namespace, feeds: Iterable[str] = FEEDS) -> Inputs:
+    """Each feed from the table that is named for it, or else from the input folder."""
+    in_folder = {feed: FEEDS[feed].path(args.input) for feed in feeds} if args.input else {}
+    locations = in_folder | dict(args.table) | ({"mdm": args.master} if args.master else {})
+    if missing := [feed for feed in feeds if feed not in locations]:
+        raise SystemExit(f"give --input, or a --table for each of: {', '.join(missing)}")
+    return read_named_inputs(spark, {feed: locations[feed] for feed in feeds})
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse.in_schema(spark, args.schema) if args.schema else Warehouse(spark, args.output)
+
+
 def load_lake(spark: SparkSession, args: Namespace) -> None:
     """Replace years in the lake's four typed tables and its traffic mart."""
-    Lake(spark, args.output).load(read_inputs(spark, args.input, EVENT_FEEDS), args.years)
+    lake = Lake.in_schema(spark, args.schema) if args.schema else Lake(spark, args.output)
+    lake.load(_inputs(spark, args, EVENT_FEEDS), args.years)
 
 
 def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Reload years in the ODS and add them to the hubs, links and satellites."""
-    inputs = read_inputs(spark, args.input, master=args.master)
-    Warehouse(spark, args.output).load(inputs, args.years, args.load_time)
+    _warehouse(spark, args).load(_inputs(spark, args), args.years, args.load_time)
+
+
+def refill_years(spark: SparkSession, args: Namespace) -> None:
+    """Refill finished ODS years, and with a load time add them to the vault as a new load."""
+    _warehouse(spark, args).refill(_inputs(spark, args), args.years, args.load_time)
 
 
 def load_payment_vault(spark: SparkSession, args: Namespace) -> None:
     """Add years to the smaller vault that is built from payments alone."""
-    sources = ods_inputs(read_inputs(spark, args.input, ["payment"]), args.years)
-    payment_vault(spark, args.output).load(sources, args.years, args.load_time)
+    vault = payment_vault(spark, args.output)
+    sources = typed_once(vault.model, _inputs(spark, args, ["payment"]), args.years)
+    vault.load(sources, args.years, args.load_time)
 
 
 def reload_late_years(spark: SparkSession, args: Namespace) -> None:
     """Reload just the ODS years that have gained rows since a given time."""
-    inputs = read_inputs(spark, args.input, EVENT_FEEDS)
-    for feed, years in Ods(spark, args.output).reload_late_years(inputs, args.since).items():
+    inputs = _inputs(spark, args, EVENT_FEEDS)
+    for feed, years in _warehouse(spark, args).ods.reload_late_years(inputs, args.since).items():
         log.info("reloaded years of %s: %s", feed, years)
 
 
 def delete_year(spark: SparkSession, args: Namespace) -> None:
     """Remove one year from one ODS table."""
-    Ods(spark, args.output).delete_year(args.feed, args.year)
+    _warehouse(spark, args).ods.delete_year(args.feed, args.year)
+
+
+def compact_vault(spark: SparkSession, args: Namespace) -> None:
+    """Merge the vault's small files, and print the replaced folders, which can now be expired."""
+    for folder in _warehouse(spark, args).vault.compact(args.file_megabytes << 20):
+        print(folder)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase some users from the ODS, its quarantines and the vault."""
+    users = spark.read.parquet(args.users) if "/" in args.users else spark.table(args.users)
+    erase_users(_warehouse(spark, args), users)
+
+
+def make_report(spark: SparkSession, args: Namespace) -> None:
+    """Make a report from a stored warehouse and store it as a new Parquet table."""
+    store(REPORTS[args.name](Snapshot(_warehouse(spark, args), args.as_of)), args.to)
 
 
 def merge_master(spark: SparkSession, args: Namespace) -> None:
     """Merge master records and their edits into the stored user master."""
     master = UserMaster(spark, args.output)
-    master.add_records(read_inputs(spark, args.input, ["mdm"], args.master)["mdm"])
+    master.add_records(_inputs(spark, args, ["mdm"])["mdm"])
     master.apply_edits(MASTER_EDITS.read(spark, args.input))
 
 
@@ -87,17 +125,19 @@ def export_launches(spark: SparkSession, args: Namespace) -> None:
 
 def audit_warehouse(spark: SparkSession, args: Namespace) -> int:
     """Check a loaded warehouse and store the reports beside its tables."""
-    warehouse = Warehouse(spark, args.output)
-    inputs, ods = read_inputs(spark, args.input, master=args.master), warehouse.ods_tables()
+    warehouse = _warehouse(spark, args)
+    inputs, ods = _inputs(spark, args), warehouse.ods_tables()
     reports = {
         "checks": feed_audits.ods_checks(ods, inputs),
+        "vault-checks": check_vault(warehouse.vault, WAREHOUSE_SUITES),
         "reconciliation": vault_audits.reconcile(ods, warehouse.vault),
         "links": vault_audits.link_integrity(warehouse.vault),
         "satellites": vault_audits.satellite_integrity(warehouse.vault),
     }
     run, fatal = f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S}", False
     for name, report in reports.items():
-        failures = store(report, f"{args.output}/reports/{name}/{run}").where("NOT success").count()
+        stored = store(report, f"{warehouse.ods.root}/reports/{name}/{run}")
+        failures = stored.where("NOT success").count()
         log.info("reports/%s/%s has %d failures", name, run, failures)
         fatal |= failures > 0 and name in args.fail_on
     return int(fatal)
@@ -124,41 +164,67 @@ def parse_years(text: str) -> range:
     return year_range(int(first), int(last or LAST_YEAR) if dash else int(first))
 
 
+def parse_table(text: str) -> tuple[str, str]:
+    """A feed with its catalog table or path, as in `payment=staging.payments`."""
+    feed, _, location = text.partition("=")
+    if feed not in FEEDS or not location:
+        raise ValueError(text)
+    return feed, location
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each puts its function in `run`."""
     parser = argparse.ArgumentParser(prog="vaultloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, reads_input: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        if reads_input:
-            sub.add_argument("--input", required=True, help="the folder of the raw tables")
-        sub.add_argument("--output", required=True, help="the folder of the job's own tables")
         return sub
 
     lake = command("lake", load_lake)
     warehouse = command("warehouse", load_warehouse)
+    refill = command("refill", refill_years)
     small_vault = command("payment-vault", load_payment_vault)
     late = command("late-years", reload_late_years)
-    delete = command("delete-year", delete_year, reads_input=False)
+    delete = command("delete-year", delete_year)
+    compact = command("compact", compact_vault)
+    erasure = command("erase", erase)
     master = command("merge-master", merge_master)
     export = command("launch-export", export_launches)
     audit = command("audit", audit_warehouse)
+    report = command("report", make_report)
     stream = command("stream", run_stream)
     query = command("query", run_query)
     commands.add_parser("list", help="List the ready-made queries.")
 
+    for sub in (lake, warehouse, refill, small_vault, late, master, audit):
+        sub.add_argument("--input", help="the folder of the raw tables that are not named")
+        about = "a feed's catalog table or path, such as payment=staging.payments"
+        sub.add_argument("--table", type=parse_table, action="append", default=[], help=about)
+        sub.add_argument("--master", help="short for --table mdm=MASTER")
+    for sub in (export, stream, query):
+        sub.add_argument("--input", required=True, help="the folder of the raw tables")
+    for sub in (lake, warehouse, refill, late, delete, compact, erasure, audit, report):
+        home = sub.add_mutually_exclusive_group(required=True)
+        flag = "--warehouse" if sub is report else "--output"
+        home.add_argument(flag, dest="output", help="the folder of the stored tables")
+        home.add_argument("--schema", help="the catalog schema that holds the tables by name")
+    for sub in (small_vault, master, export, stream, query):
+        sub.add_argument("--output", required=True, help="the folder of the job's own tables")
     for sub, years in ((lake, layouts.LAKE_YEARS), (export, layouts.LAUNCH_YEARS)):
         about = f"2020, 2012-2019 or 2012- (default: {years[0]}-)"
         sub.add_argument("--years", type=parse_years, default=years, help=about)
-    for sub in (warehouse, small_vault):
+    for sub in (warehouse, refill, small_vault):
         # A vault takes a scheduled year only once, so no default may include an unfinished one.
         sub.add_argument("--years", type=parse_years, required=True, help="2020 or 2012-2019")
-        about = "make one load at this UTC time (default: 1 January after each year)"
+        about = "make one load at this UTC time, not one on the 1 January after each year"
         sub.add_argument("--load-time", type=datetime.fromisoformat, help=about)
-    for sub in (warehouse, master, audit):
-        sub.add_argument("--master", help="the path or catalog name of the user master records")
+    compact.add_argument("--file-megabytes", type=int, default=256, help="the size to aim for")
+    erasure.add_argument("--users", required=True, help="a path or catalog table with user_id")
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--as-of", type=date.fromisoformat, required=True, help="the last day")
+    report.add_argument("--to", required=True, help="a new folder for the report")
     late.add_argument("--since", type=datetime.fromisoformat, required=True, help="a UTC time")
     delete.add_argument("--feed", choices=FEEDS, required=True)
     delete.add_argument("--year", type=int, required=True)
@@ -167,7 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
     audit.add_argument(
         "--fail-on",
         nargs="*",
-        choices=["checks", "reconciliation", "links", "satellites"],
+        choices=["checks", "vault-checks", "reconciliation", "links", "satellites"],
         default=["links", "satellites"],
         help="the reports in which a failure sets the exit status (default: links satellites)",
     )

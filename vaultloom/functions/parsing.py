@@ -14,7 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vaultloom.functions.names import quoted
-from vaultloom.functions.years import Years, epoch_millis_in, iso_text_in, time_in
+from vaultloom.functions.years import (
+    Years,
+    epoch_millis_in,
+    iso_text_in,
+    iso_text_may_be_in,
+    time_in,
+)
 
 # The accepted texts, apart from outer spaces. There is no year zero.
 DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -60,10 +66,12 @@ class TimeFormat(Format):
     Attributes:
         year: the year of a readable `$raw`. It must not fail on an unreadable one.
         in_years: whether a readable value falls in some years, as a test that reaches the scan.
+        may_be_in_years: the part of that test which reaches the scan, if that is not all of it.
     """
 
     year: str
     in_years: Callable[[str, Years], Column]
+    may_be_in_years: Callable[[str, Years], Column] | None = None
 
     def year_of(self, column: str) -> str:
         """The year, for rows that are known to be readable."""
@@ -82,6 +90,7 @@ def _iso_time(data_type: str) -> TimeFormat:
         conversion=f"try_cast($raw AS {data_type})",
         year="year(try_cast($raw AS date))",
         in_years=iso_text_in,
+        may_be_in_years=iso_text_may_be_in,
     )
 
 

@@ -91,15 +91,16 @@ def epoch_millis_in(column: str, years: Years) -> Column:
 
 
 def iso_text_in(column: str, years: Years) -> Column:
-    """`time_in` for well-formed ISO dates, without parsing: year Y sorts between 'Y-' and 'Y.'.
+    """`time_in` for well-formed ISO dates, without parsing: year Y sorts between 'Y-' and 'Y.'."""
+    return iso_text_may_be_in(column, years) & _text_in(f"ltrim({quoted(column)})", years)
 
-    Parquet cannot skip data by trimmed text, so there is also a looser test on the text as it is.
-    """
 
-    def in_range(text: str) -> Column:
-        return _any_run(
-            years, lambda first, last: f"{text} >= '{first:04d}-' AND {text} < '{last:04d}.'"
-        )
+def iso_text_may_be_in(column: str, years: Years) -> Column:
+    """A looser `iso_text_in` on the untrimmed text, by which Parquet can skip data."""
+    return _text_in(quoted(column), years) | F.expr(f"startswith({quoted(column)}, ' ')")
 
-    text = quoted(column)
-    return (in_range(text) | F.expr(f"startswith({text}, ' ')")) & in_range(f"ltrim({text})")
+
+def _text_in(text: str, years: Years) -> Column:
+    return _any_run(
+        years, lambda first, last: f"{text} >= '{first:04d}-' AND {text} < '{last:04d}.'"
+    )

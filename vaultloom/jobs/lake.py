@@ -14,6 +14,7 @@ from vaultloom.functions.years import Years
 from vaultloom.plans.layouts import LAKE_COLUMNS, LAKE_YEARS, USER_TRAFFIC_COLUMNS
 from vaultloom.session import map_concurrently, prepare
 from vaultloom.sources.feeds import FEEDS, Inputs
+from vaultloom.storage.catalog import schema_folder
 from vaultloom.storage.year_table import YearTable
 
 USER_TRAFFIC_MART = "dm_user_traffic"
@@ -35,17 +36,24 @@ def received_statistics() -> list[Column]:
 
 
 class Lake:
-    """The lake's five tables in the folder `root`."""
+    """The lake's five tables in the folder `root`, and under their names in `schema` if given."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None) -> None:
         self.spark = prepare(spark)
         layouts = {f"ods_{feed}": columns for feed, columns in LAKE_COLUMNS.items()}
         layouts[USER_TRAFFIC_MART] = USER_TRAFFIC_COLUMNS
         self.tables = {
-            name: YearTable(spark, f"{root}/{name}", f"{columns}, year int")
+            name: YearTable(
+                spark, f"{root}/{name}", f"{columns}, year int", schema and f"{schema}.{name}"
+            )
             for name, columns in layouts.items()
         }
 
+    @classmethod
+    def in_schema(cls, spark: SparkSession, schema: str) -> Lake:
+        """The lake whose tables are those of a catalog schema, in that schema's folder."""
+        return cls(spark, schema_folder(spark, schema), schema)
+
     def read(self, table: str, years: Years | None = None) -> DataFrame:
         """The stored rows of a table."""
         return self.tables[table].read(years)

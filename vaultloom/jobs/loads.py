@@ -1,9 +1,9 @@
-"""Which years a vault table has loaded, as recorded in the labels of its appends."""
+"""Which years a vault table has loaded, as recorded in the labels and notes of its appends."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -14,65 +14,109 @@ _LABEL = re.compile(r"(?P<first>\d{4})-(?P<last>\d{4})(?:@(?P<time>.+))?")
 
 
 class BackdatedLoadError(ValueError):
-    """A year is to be slotted in behind loads that are stored, which would rewrite history."""
+    """A year that was never run is to go behind stored loads, which would rewrite history."""
+
+
+class UnloadedRowsError(ValueError):
+    """A year has gained rows since it was loaded, and only a later load time can take them."""
 
 
 @dataclass(frozen=True)
 class Load:
-    """Consecutive years that are loaded together.
+    """Years that are loaded together.
 
     With a `time` they form a single load. Without one, each year is a load of its own, dated as
-    the yearly schedule would date it.
+    the yearly schedule would date it. Once the source `rows` of each year are counted, only the
+    years that have some are `taken`, and all others stay open.
     """
 
     years: range
     time: datetime | None = None
+    rows: Mapping[int, int] | None = None
 
     @classmethod
-    def of(cls, years: range, time: datetime | None = None) -> Load:
+    def of(
+        cls, years: range, time: datetime | None = None, rows: Mapping[int, int] | None = None
+    ) -> Load:
         """The canonical form, in which a year given its scheduled time counts as scheduled."""
         time = time and as_utc(time)
-        scheduled = time and len(years) == 1 and _moment(time) == (years[0] + 1, 0)
-        return cls(years, None if scheduled else time)
+        taken = cls(years, time, rows).taken
+        scheduled = time and len(taken) == 1 and _moment(time) == (taken[0] + 1, 0)
+        return cls(years, None if scheduled else time, rows)
 
     @classmethod
-    def from_labels(cls, labels: Iterable[str]) -> list[Load]:
-        """The loads behind the labels that `label` wrote; other appends are ignored."""
+    def from_labels(
+        cls, labels: Iterable[str], note_of: Callable[[str], list | None] = lambda _: None
+    ) -> list[Load]:
+        """The loads behind some labels, and behind their notes if they have any."""
         matches = filter(None, map(_LABEL.fullmatch, labels))
         return [
             cls.of(
                 range(int(match["first"]), int(match["last"]) + 1),
                 match["time"] and datetime.strptime(match["time"], _TIME_FORMAT),
+                dict(note_of(match[0]) or ()) or None,
             )
             for match in matches
         ]
 
+    @property
+    def taken(self) -> Sequence[int]:
+        return self.years if self.rows is None else sorted(self.rows)
+
     @property
     def label(self) -> str:
-        span = f"{self.years[0]:04d}-{self.years[-1]:04d}"
+        span = f"{self.taken[0]:04d}-{self.taken[-1]:04d}"
         return f"{span}@{self.time.strftime(_TIME_FORMAT)}" if self.time else span
 
-    def remainder(self, finished: Sequence[Load]) -> Load | None:
+    @property
+    def note(self) -> list | None:
+        return self.rows and sorted(self.rows.items())
+
+    def done_by(self, finished: Iterable[Load]) -> set[int]:
+        """The years of this load that the `finished` ones have taken at the same load time."""
+        same_time = (load for load in finished if load.time == self.time)
+        return {year for load in same_time for year in load.taken if year in self.years}
+
+    def remainder(self, finished: Sequence[Load], run_before: Container[int] = ()) -> Load | None:
         """The part of this load that is still to do after the `finished` ones, if any.
 
-        Scheduled years must come in order. A load with a time of its own may follow any others,
-        so that one row mistyped into a distant year cannot lock a table.
+        Scheduled years must come in order, unless they were `run_before` and had no rows then. So
+        one row mistyped into a distant year closes no other year. A load with a time of its own may
+        follow any others.
         """
-        done = [load.years for load in finished if load.time == self.time]
-        pending = [year for year in self.years if not any(year in years for years in done)]
+        done = self.done_by(finished)
+        pending = [year for year in self.taken if year not in done]
         if not pending:
             return None
-        rest = Load(range(pending[0], pending[-1] + 1), self.time)
-        overtaken = not self.time and any(load._end > (pending[0] + 1, 0) for load in finished)
-        if overtaken or len(pending) < len(rest.years):
+        new = next((year for year in pending if year not in run_before), None)
+        if new and not self.time and loads_after(new, finished):
             raise BackdatedLoadError(
-                f"{pending[0]} would be loaded behind a stored load; give it a later load time"
+                f"{new} would be loaded behind a stored load; give it a later load time"
             )
-        return rest
-
-    @property
-    def _end(self) -> tuple[int, float]:
-        return _moment(self.time) if self.time else (self.years.stop, 0)
+        rows = self.rows and {year: self.rows[year] for year in pending}
+        return Load(range(pending[0], pending[-1] + 1), self.time, rows)
+
+
+def loads_after(year: int, finished: Iterable[Load]) -> int:
+    """How many of the `finished` loads are dated later than the scheduled load of `year`."""
+    return sum(
+        _moment(load.time) > (year + 1, 0) if load.time else sum(y > year for y in load.taken)
+        for load in finished
+    )
+
+
+def require_all_taken(rows: Mapping[int, int], finished: Iterable[Load]) -> None:
+    """Raise `UnloadedRowsError` if a year has more `rows` than any load of it has seen."""
+    seen: dict[int, int] = {}
+    for load in finished:
+        for year, count in (load.rows or {}).items():
+            seen[year] = max(count, seen.get(year, 0))
+    gains = [f"{y} (+{n - seen[y]})" for y, n in sorted(rows.items()) if n > seen.get(y, n)]
+    if gains:
+        raise UnloadedRowsError(
+            f"finished years have gained rows: {', '.join(gains)}; all other years are loaded, "
+            "and these need a refill with a later load time"
+        )
 
 
 def _moment(time: datetime) -> tuple[int, float]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.functions.parsing import whole_seconds
@@ -17,6 +17,7 @@ from vaultloom.operators.frames import conform
 from vaultloom.plans.layouts import ODS_COLUMNS, WAREHOUSE_YEARS
 from vaultloom.session import map_concurrently, prepare, run_concurrently
 from vaultloom.sources.feeds import FEEDS, LANDED_AT, Inputs
+from vaultloom.storage.folders import read_note, write_note
 from vaultloom.storage.year_table import YearTable
 
 # The quarantine partition for rows that no yearly run would pick up.
@@ -41,16 +42,34 @@ def ods_inputs(inputs: Inputs, years: Years = WAREHOUSE_YEARS) -> Inputs:
     return {feed: ods_rows(feed, raw, years) for feed, raw in inputs.items()}
 
 
+def rejected_rows(
+    feed: str, raw: DataFrame, years: Years, recent: Column | None = None
+) -> DataFrame:
+    """A feed's unreadable rows of `years`, and those of `NO_YEAR` if they are `recent`."""
+    source = FEEDS[feed]
+    examined = raw if recent is None else raw.where(source.may_be_in_years(years) | recent)
+    rejected = examined.where(~source.is_readable()).withColumn("year", source.year())
+    loadable = year_in("year", {*WAREHOUSE_YEARS, *years})
+    filed = rejected.withColumn("year", F.when(loadable, F.col("year")).otherwise(NO_YEAR))
+    undated = (F.col("year") == NO_YEAR) & (True if recent is None else recent)
+    return filed.where(year_in("year", years) | undated)
+
+
 class Ods:
-    """The five ODS tables and their quarantines in the folder `root`."""
+    """The five ODS tables and their quarantines in the folder `root`.
+
+    With a `schema`, the tables are kept under their names in that catalog schema.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None) -> None:
         self.spark = prepare(spark)
         self.root = root
+        self.schema = schema
 
     def table(self, feed: str) -> YearTable:
         """The table `ods_<feed>`."""
-        return YearTable(self.spark, f"{self.root}/ods_{feed}", ods_schema(feed))
+        name = self.schema and f"{self.schema}.ods_{feed}"
+        return YearTable(self.spark, f"{self.root}/ods_{feed}", ods_schema(feed), name)
 
     def quarantine(self, feed: str) -> YearTable:
         """A feed's unreadable rows, under their year or else under `NO_YEAR`."""
@@ -76,12 +95,28 @@ class Ods:
         self.table(feed).replace(ods_rows(feed, raw, years), years)
 
     def reload_quarantine(self, feed: str, raw: DataFrame, years: Years = WAREHOUSE_YEARS) -> None:
-        """Replace `years` and `NO_YEAR` in one feed's quarantine."""
-        rejected = raw.where(~FEEDS[feed].is_readable()).withColumn("year", FEEDS[feed].year())
-        loadable = year_in("year", {*WAREHOUSE_YEARS, *years})
-        filed = rejected.withColumn("year", F.when(loadable, F.col("year")).otherwise(NO_YEAR))
+        """Replace `years` in one feed's quarantine, and bring `NO_YEAR` up to date.
+
+        A row without a year can lie anywhere in the feed, so the quarantine notes up to which
+        delivery it has looked, and how many rows that was. It looks at those again only if their
+        number has changed, or if all years are reloaded and so read anyway.
+        """
+        quarantine, landed = self.quarantine(feed), F.col(LANDED_AT)
+        note = f"{quarantine.path}/_notes/examined.json"
+        known, until = read_note(self.spark, note) or (0, None)
+        recent = F.lit(True) if until is None else landed > F.timestamp_micros(F.lit(until))
+        new, newest = raw.where(recent).agg(F.count("*"), F.max(F.unix_micros(landed))).first()
+        total = new if until is None else raw.count()
+        if until is None or total != known + new or set(WAREHOUSE_YEARS) <= set(years):
+            rows = rejected_rows(feed, raw, years)
+        else:
+            earlier = quarantine.read([NO_YEAR]).where(~recent)
+            rows = rejected_rows(feed, raw, years, recent).unionByName(earlier)
+        # Without the note, the restart of a write that was cut short examines everything.
+        write_note(self.spark, note, None)
         # Rejected rows are few and scattered; unshuffled, every task would write tiny files.
-        self.quarantine(feed).replace(filed.hint("rebalance", "year"), {NO_YEAR, *years})
+        quarantine.replace(rows.hint("rebalance", "year"), {NO_YEAR, *years})
+        write_note(self.spark, note, (total, until if newest is None else newest))
 
     def reload_late_years(self, inputs: Inputs, since: datetime) -> dict[str, list[int]]:
         """Reload just the years that gained sound rows at or after `since`, and name them."""

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
+from itertools import chain, groupby
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaultloom.functions.years import instant
-from vaultloom.jobs.loads import Load
-from vaultloom.operators.deltas import table_delta, touched_rows
-from vaultloom.operators.frames import stack
-from vaultloom.operators.satellite_replay import MAX_LOADS
+from vaultloom.functions.years import Years
+from vaultloom.jobs.loads import Load, loads_after, require_all_taken
+from vaultloom.operators.deltas import delta_index, table_delta, touched_rows
+from vaultloom.operators.frames import empty_frame, stack_labelled
+from vaultloom.operators.satellite_replay import replay_sweeps
 from vaultloom.operators.staging import (
     published,
     row_year,
@@ -22,9 +25,10 @@ from vaultloom.operators.staging import (
     scheduled_load_date,
     stage,
 )
-from vaultloom.plans.model import VaultModel, VaultTable
+from vaultloom.plans.model import Satellite, VaultModel, VaultTable
 from vaultloom.session import MAX_BROADCAST_ROWS, map_concurrently, prepare
-from vaultloom.storage.append_table import AppendTable
+from vaultloom.storage.append_table import FILE_BYTES, AppendTable
+from vaultloom.storage.folders import read_note, write_note
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +45,8 @@ class Vault:
 
     Each table takes each load exactly once, so a run that stopped for any reason can be started
     again. `should_stop` is asked before each table is written, and lets a caller end a run
-    between two tables, for example when a maintenance window closes.
+    between two tables, for example when a maintenance window closes. With a `schema`, the tables
+    are kept under their names in that catalog schema.
     """
 
     def __init__(
@@ -50,15 +55,23 @@ class Vault:
         root: str,
         model: VaultModel,
         should_stop: StopCheck | None = None,
+        schema: str | None = None,
     ) -> None:
         model.validate()
         self.spark = prepare(spark)
         self.model = model
         self.should_stop = should_stop
         self.tables = {
-            name: AppendTable(spark, f"{root}/{name}", model.schema_of(table))
+            name: AppendTable(
+                spark,
+                f"{root}/{name}",
+                model.schema_of(table),
+                index=delta_index(table),
+                name=schema and f"{schema}.{name}",
+            )
             for name, table in model.tables.items()
         }
+        self._runs_path = f"{root}/_notes/scheduled_runs.json"
 
     def read(self, table: str) -> DataFrame:
         """The stored rows of a table. A table not yet written is empty."""
@@ -72,99 +85,147 @@ class Vault:
         """Load `years` from each stage's typed rows.
 
         Without `load_time`, the tables end up as the scheduled yearly runs would leave them. With
-        it, all the years form one load. An open-ended range ends with the last year that has
-        rows, and that year then counts as loaded even if it is not over.
+        it, all the years form one load.
+
+        Only a year that has rows counts as loaded. One that had none is loaded as soon as it is run
+        with some, even behind later years: its satellite rows are then judged by the history before
+        it, and no stored row changes. No rows are passed over in silence. If a finished year has
+        gained some, the other years are loaded and then `UnloadedRowsError` is raised.
         """
         self.model.validate_sources(sources)
-        dated = self._years_to_stage(sources, years)
-        at_once = len(years) if load_time else MAX_LOADS
-        first = years[0]
-        for start in range(0, len(dated), at_once):
-            batch = dated[start : start + at_once]
-            self._run(sources, Load.of(range(first, batch[-1] + 1), load_time), batch)
-            first = batch[-1] + 1
+        counts = self.count_rows(sources, years)
+        load = Load.of(years, load_time, sum(counts.values(), Counter()))
+        finished, runs = self.finished_loads(), self._scheduled_runs()
+        pending = self._pending(load, finished, runs)
+        if not Load.of(years, load_time).time and [years[0], years[-1]] not in runs:
+            write_note(self.spark, self._runs_path, [*runs, [years[0], years[-1]]])
+
+        with published(self._staged(sources, load), years) as views:
+
+            def delta(table: VaultTable) -> DataFrame:
+                rest = pending[table.table]
+                own = sum((counts[name] for name in table.stages), Counter())
+                rows = {year: own[year] for year in rest.taken if own[year]}
+                staged = views if rest.taken == load.taken else self._narrow(views, rest.taken)
+                part = Load(years, load.time, rows)
+                return self._delta(table, staged, part, finished[table.table])
+
+            labels = {name: (rest.label, rest.note) for name, rest in pending.items()}
+            self._append_by_layer(labels, delta)
+        for name in self.tables.keys() - pending.keys():
+            self.tables[name].publish()
+        require_all_taken(load.rows, chain(pending.values(), *finished.values()))
 
     def load_batch(self, sources: Sources, label: str, load_time: datetime, row_count: int) -> None:
-        """Load `row_count` rows of any years as one load, in the tables that lack `label`."""
+        """Load `row_count` rows of any years as one load, in the tables that lack `label`.
+
+        The folders of many such batches are merged from time to time, and indexed by their keys.
+        """
         self.model.validate_sources(sources)
         staged = {s.name: stage(sources[s.name], s, load_time) for s in self.model.stages}
         small = row_count <= MAX_BROADCAST_ROWS.of(self.spark)
 
         def delta(table: VaultTable) -> DataFrame:
-            stored = self.read(table.table)
-            if small:
+            self.tables[table.table].limit_folders()
+            stored = self.tables[table.table].read_index()
+            if small and not isinstance(table, Satellite):
                 stored = touched_rows(table, staged, stored, broadcast=True)
-            return table_delta(self.model, table, staged, stored, [instant(load_time)])
+            return table_delta(self.model, table, staged, stored)
 
         pending = [name for name, table in self.tables.items() if not table.has(label)]
-        self._append_by_layer(dict.fromkeys(pending, label), delta)
+        self._append_by_layer(dict.fromkeys(pending, (label, None)), delta)
 
     def preview(
         self, sources: Sources, year: int, load_time: datetime | None = None
     ) -> dict[str, DataFrame]:
         """A dry run of `load_year`: the rows it would add to each table that has yet to take it."""
         self.model.validate_sources(sources)
-        load = Load.of(range(year, year + 1), load_time)
-        staged, names = self._staged(sources, load), list(self.pending(load))
+        load, finished = Load.of(range(year, year + 1), load_time, {year: 0}), self.finished_loads()
+        staged = self._staged(sources, load)
+        names = list(self._pending(load, finished, self._scheduled_runs()))
 
         def delta(name: str) -> DataFrame:
-            return self._delta(self.model.tables[name], staged, load, [year])
+            return self._delta(self.model.tables[name], staged, load, finished[name])
 
         return dict(zip(names, map_concurrently(self.spark, delta, names)))
 
-    def pending(self, load: Load) -> dict[str, Load]:
-        """What is left of `load` for each table that has not finished it, judged by storage."""
-        remainders = {
-            name: load.remainder(Load.from_labels(table.labels()))
-            for name, table in self.tables.items()
-        }
-        if not any(remainders.values()):
-            log.info("every table has load %s; a later load time would make a new one", load.label)
-        return {name: rest for name, rest in remainders.items() if rest}
+    def compact(self, file_bytes: int = FILE_BYTES) -> list[str]:
+        """Merge each table's small files into files of about `file_bytes`. No row changes.
 
-    def _years_to_stage(self, sources: Sources, years: range) -> Sequence[int]:
-        """A short range as it is; of a long or open-ended one, the years that have rows."""
-        if len(years) <= MAX_LOADS:
-            return years
-        dated = stack(
-            sources[spec.name].select(row_year(sources[spec.name], spec).alias("year"))
-            for spec in self.model.stages
-        )
-        return sorted(row.year for row in dated.dropna().distinct().collect() if row.year in years)
-
-    def _run(self, sources: Sources, load: Load, dated: Sequence[int]) -> None:
-        pending = self.pending(load)
-        if not pending:
-            return
-        with published(self._staged(sources, load), load.years) as views:
+        Each table switches over at once, so a stop loses nothing, and finished loads stay finished.
+        Replaced folders are removed if this run wrote them. The others are no longer read, and are
+        returned so that their owner can expire them.
+        """
 
-            def delta(table: VaultTable) -> DataFrame:
-                rest = pending[table.table]
-                rows = views if rest.years == load.years else self._narrow(views, rest.years)
-                return self._delta(table, rows, rest, dated)
+        def compacted(table: AppendTable) -> list[str]:
+            table.compact(file_bytes)
+            table.publish()
+            return table.release_superseded()
 
-            self._append_by_layer({name: rest.label for name, rest in pending.items()}, delta)
+        return list(chain(*map_concurrently(self.spark, compacted, self.tables.values())))
 
-    def _staged(self, sources: Sources, load: Load) -> Sources:
-        return {
-            spec.name: stage(rows_of_years(sources[spec.name], spec, load.years), spec, load.time)
-            for spec in self.model.stages
+    def finished_loads(self) -> dict[str, list[Load]]:
+        """The yearly and timed loads that each table has taken, judged by storage."""
+        return {name: Load.from_labels(t.history(), t.note) for name, t in self.tables.items()}
+
+    def count_rows(self, sources: Sources, years: Years) -> dict[str, Counter[int]]:
+        """How many rows each stage's source has in each of `years`."""
+        narrowed = self._narrow(sources, years)
+        dated = {
+            name: rows.select(row_year(rows, self.model.stage(name)).alias("year"))
+            for name, rows in narrowed.items()
         }
+        counts = {name: Counter() for name in dated}
+        for row in stack_labelled("stage", dated).groupBy("stage", "year").count().collect():
+            counts[row.stage][row.year] = row["count"]
+        return counts
+
+    def _scheduled_runs(self) -> list[list[int]]:
+        """The first and last year of every range that was run without a load time."""
+        return read_note(self.spark, self._runs_path) or []
+
+    def _pending(
+        self, load: Load, finished: Mapping[str, Sequence[Load]], runs: Sequence[Sequence[int]]
+    ) -> dict[str, Load]:
+        run_before = {year for first, last in runs for year in range(first, last + 1)}
+        remainders = {name: load.remainder(loads, run_before) for name, loads in finished.items()}
+        if not any(remainders.values()):
+            log.info("no year from %d to %d has rows left to load", load.years[0], load.years[-1])
+        return {name: rest for name, rest in remainders.items() if rest}
+
+    def _staged(self, sources: Sources, load: Load) -> Sources:
+        narrowed = self._narrow(sources, load.years)
+        return {s.name: stage(narrowed[s.name], s, load.time) for s in self.model.stages}
+
+    def _narrow(self, sources: Sources, years: Years) -> Sources:
+        return {s.name: rows_of_years(sources[s.name], s, years) for s in self.model.stages}
 
     def _delta(
-        self, table: VaultTable, staged: Sources, load: Load, dated: Sequence[int]
+        self, table: VaultTable, staged: Sources, load: Load, finished: Sequence[Load]
     ) -> DataFrame:
-        scheduled = [scheduled_load_date(year) for year in dated if year in load.years]
-        load_dates = [instant(load.time)] if load.time else scheduled
-        return table_delta(self.model, table, staged, self.read(table.table), load_dates)
-
-    def _narrow(self, staged: Sources, years: range) -> Sources:
-        return {s.name: rows_of_years(staged[s.name], s, years) for s in self.model.stages}
+        target = self.tables[table.table]
+        if not load.taken:
+            return empty_frame(self.spark, target.schema)
+        if load.time or not isinstance(table, Satellite):
+            return table_delta(self.model, table, staged, target.read_index())
+        sweeps = [
+            [scheduled_load_date(year) for year in years]
+            for _, between_stored in groupby(load.taken, lambda year: loads_after(year, finished))
+            for years in replay_sweeps({year: load.rows[year] for year in between_stored})
+        ]
+        if loads_after(load.taken[0], finished):
+            stored = target.read().where(F.col("load_date") < sweeps[-1][-1])
+        else:
+            stored = target.read_index()
+        return table_delta(self.model, table, staged, stored, sweeps)
 
     def _append_by_layer(
-        self, labels: Mapping[str, str], delta: Callable[[VaultTable], DataFrame]
+        self, labels: Mapping[str, tuple[str, object]], delta: Callable[[VaultTable], DataFrame]
     ) -> None:
-        """Work out all deltas side by side, but write hubs, then links, then satellites."""
+        """Work out all deltas side by side, but write hubs, then links, then satellites.
+
+        `labels` has the label and the note of the append for each table that is to get one.
+        """
 
         def append(table: VaultTable, earlier_layers: Sequence[Future]) -> None:
             rows = delta(table)
@@ -172,7 +233,7 @@ class Vault:
                 earlier.result()
             if self.should_stop and self.should_stop(table.table):
                 raise LoadStopped(f"stopped before {table.table}")
-            self.tables[table.table].append(rows, labels[table.table])
+            self.tables[table.table].append(rows, *labels[table.table])
 
         appends: list[Future] = []
         with ThreadPoolExecutor(max(len(labels), 1)) as pool:

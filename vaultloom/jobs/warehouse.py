@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
+from itertools import chain
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from vaultloom.jobs.loads import Load
-from vaultloom.jobs.ods import Ods
+from vaultloom.functions.years import Years
+from vaultloom.jobs.loads import Load, require_all_taken
+from vaultloom.jobs.ods import Ods, ods_inputs, ods_rows
 from vaultloom.jobs.vault import StopCheck, Vault
+from vaultloom.operators.frames import empty_frame, session_of, stack
 from vaultloom.plans.layouts import WAREHOUSE_YEARS
-from vaultloom.plans.model import VaultModel
+from vaultloom.plans.model import Stage, VaultModel
 from vaultloom.plans.telecom import PAYMENT_MODEL, WAREHOUSE_MODEL
-from vaultloom.session import map_concurrently
+from vaultloom.session import map_concurrently, materialize
 from vaultloom.sources.feeds import Inputs
+from vaultloom.storage.catalog import schema_folder
 
 
 class Warehouse:
-    """The ODS and the vault in the folder `root`."""
+    """The ODS and the vault in the folder `root`, and under their names in `schema` if given."""
 
     def __init__(
         self,
@@ -25,9 +30,17 @@ class Warehouse:
         root: str,
         model: VaultModel = WAREHOUSE_MODEL,
         should_stop: StopCheck | None = None,
+        schema: str | None = None,
     ) -> None:
-        self.ods = Ods(spark, root)
-        self.vault = Vault(spark, root, model, should_stop)
+        self.ods = Ods(spark, root, schema)
+        self.vault = Vault(spark, root, model, should_stop, schema)
+
+    @classmethod
+    def in_schema(
+        cls, spark: SparkSession, schema: str, model: VaultModel = WAREHOUSE_MODEL
+    ) -> Warehouse:
+        """The warehouse whose tables are those of a catalog schema, in that schema's folder."""
+        return cls(spark, schema_folder(spark, schema), model, schema=schema)
 
     def load_year(self, inputs: Inputs, year: int, load_time: datetime | None = None) -> None:
         """The yearly run: reload the ODS year, stage it, and add to hubs, links and satellites."""
@@ -41,19 +54,33 @@ class Warehouse:
         An ODS year is left as it is once a vault table has taken this load from it. So a restart
         sees the same rows as the stopped run, and no link gets a key that its hub has missed.
         """
-        pending = self.vault.pending(Load.of(years, load_time))
-        if not pending:
-            return
-        model = self.vault.model
+        model, load = self.vault.model, Load.of(years, load_time)
+        finished = self.vault.finished_loads()
+        done = {name: load.done_by(loads) for name, loads in finished.items()}
 
         def reload_unread_years(feed: str) -> None:
-            rests = (pending.get(table.table) for table in model.fed_by(feed))
-            first = max((rest.years[0] if rest else years.stop for rest in rests), default=years[0])
-            if first < years.stop:
-                self.ods.reload({feed: inputs[feed]}, range(first, years.stop))
+            read = set().union(*(done[table.table] for table in model.fed_by(feed)))
+            if unread := set(years) - read:
+                self.ods.reload({feed: inputs[feed]}, unread)
 
         map_concurrently(self.ods.spark, reload_unread_years, model.stage_names)
         self.vault.load(self.ods_tables(), years, load_time)
+        if closed := set(years).intersection(*done.values()):
+            delivered = self.vault.count_rows(ods_inputs(inputs, closed), closed)
+            require_all_taken(sum(delivered.values(), Counter()), chain(*finished.values()))
+
+    def refill(self, inputs: Inputs, years: range, load_time: datetime | None = None) -> None:
+        """Replace `years` in the ODS from the inputs as they stand, finished or not.
+
+        With a `load_time`, the refilled years then go into the vault as a new load. A stopped
+        refill is simply started again: once the vault has begun that load, it resumes as `load`.
+        """
+        if load_time and Load.of(years, load_time).time:
+            self.load(inputs, years, load_time)
+            return
+        self.ods.reload({feed: inputs[feed] for feed in self.vault.model.stage_names}, years)
+        if load_time:
+            self.vault.load(self.ods_tables(), years, load_time)
 
     def ods_tables(self) -> Inputs:
         """The stored ODS rows of each feed that the vault is loaded from."""
@@ -70,3 +97,18 @@ class Warehouse:
 def payment_vault(spark: SparkSession, root: str, should_stop: StopCheck | None = None) -> Vault:
     """The payment-only vault. It reuses the warehouse's table names, so it has its own folder."""
     return Vault(spark, f"{root}/payment_vault", PAYMENT_MODEL, should_stop)
+
+
+def typed_once(model: VaultModel, inputs: Inputs, years: Years) -> Inputs:
+    """Sources for a vault without an ODS, typed and stored once for all the passes of a load.
+
+    Only the columns that `model` uses are stored, and the others are null.
+    """
+    spark = session_of(inputs)
+
+    def stored(spec: Stage) -> DataFrame:
+        typed = ods_rows(spec.name, inputs[spec.name], years)
+        used = materialize(typed.select(*model.used_columns(spec.name), "year"))
+        return stack([used, empty_frame(spark, spec.schema)])
+
+    return dict(zip(model.stage_names, map_concurrently(spark, stored, model.stages)))

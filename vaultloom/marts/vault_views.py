@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.functions.years import year_start
-from vaultloom.jobs.vault import Vault
 from vaultloom.operators.keys import first_per_key
 from vaultloom.plans.telecom import (
     HUB_USER,
@@ -23,6 +23,13 @@ from vaultloom.plans.telecom import (
 SEGMENT_COLUMNS = ("legal_type", "district", "billing_mode", "is_vip")
 
 
+class VaultTables(Protocol):
+    """A vault, or a view of one as it stood at some time."""
+
+    def read(self, table: str) -> DataFrame:
+        """The rows of a table."""
+
+
 def yes_or_no(condition: Column) -> Column:
     """'Y' where the condition holds, and 'N' where it does not or is unknown."""
     return F.when(condition, "Y").otherwise("N")
@@ -60,7 +67,7 @@ def point_in_time(
     )
 
 
-def user_point_in_time(vault: Vault, years: Sequence[int]) -> DataFrame:
+def user_point_in_time(vault: VaultTables, years: Sequence[int]) -> DataFrame:
     """`point_in_time` for users and their three satellites, on 1 January of each of `years`."""
     satellites = {
         "user_load_date": vault.read(SAT_USER.table),
@@ -71,7 +78,7 @@ def user_point_in_time(vault: Vault, years: Sequence[int]) -> DataFrame:
     return point_in_time(vault.read(HUB_USER.table), "user_pk", satellites, snapshots)
 
 
-def account_service_bridge(vault: Vault) -> DataFrame:
+def account_service_bridge(vault: VaultTables) -> DataFrame:
     """Each account with its users and the services that those were billed for."""
     path = ["account_pk", "user_pk", "service_pk"]
     accounts = vault.read(LINK_USER_ACCOUNT.table).select(path[:2]).dropna().distinct()
@@ -89,7 +96,7 @@ def account_service_bridge(vault: Vault) -> DataFrame:
     return accounts.join(services, "user_pk").select("account_pk", *services.columns)
 
 
-def current_users(vault: Vault) -> DataFrame:
+def current_users(vault: VaultTables) -> DataFrame:
     """One readable row per user: segment, newest phone, and counts of accounts and devices."""
 
     def newest(table: str, *order: str) -> DataFrame:

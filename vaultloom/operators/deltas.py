@@ -10,11 +10,12 @@ grouped and shuffled by the values behind a hash wherever those will do.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.hashing import looks_missing
+from vaultloom.functions.hashing import PLACEHOLDER, looks_missing
 from vaultloom.operators.frames import evaluate_once, stack
 from vaultloom.operators.keys import (
     first_per_key,
@@ -26,6 +27,8 @@ from vaultloom.operators.keys import (
 from vaultloom.operators.satellite_replay import accepted_rows
 from vaultloom.operators.staging import digested, staged_columns, undigested
 from vaultloom.plans.model import Hub, Link, Satellite, Stage, VaultModel, VaultTable
+from vaultloom.session import materialize
+from vaultloom.storage.append_table import Index
 
 Staged = Mapping[str, DataFrame]
 
@@ -35,19 +38,38 @@ def table_delta(
     table: VaultTable,
     staged: Staged,
     stored: DataFrame,
-    load_dates: Sequence[Column],
+    sweeps: Sequence[Sequence[Column]] = (),
 ) -> DataFrame:
-    """The rows to append to any table of `model`, given the rising `load_dates` in `staged`."""
+    """The rows to append to any table of `model`.
+
+    If `staged` holds several loads, a satellite needs their rising dates, grouped into `sweeps`.
+    """
     if isinstance(table, Hub):
         return hub_delta(table, model, staged, stored)
     spec, rows = model.stage(table.stage), staged[table.stage]
     if isinstance(table, Link):
         return link_delta(table, spec, rows, stored)
-    if len(load_dates) > 1:
-        return satellite_backfill(table, spec, rows, stored, load_dates)
+    if sum(map(len, sweeps)) > 1:
+        return satellite_backfill(table, spec, rows, stored, sweeps)
     return satellite_delta(table, spec, rows, stored)
 
 
+def delta_index(table: VaultTable) -> Index | None:
+    """What a later load needs to know of stored rows. A hub is no larger than that already."""
+    if isinstance(table, Satellite):
+        columns = [table.parent, table.hashdiff, "load_date"]
+        return Index(
+            columns,
+            lambda rows: latest_per_key(rows.select(columns), table.parent, "load_date").distinct(),
+        )
+    if isinstance(table, Link) and table.facts:
+        return Index(
+            [table.key, "load_date"],
+            lambda rows: rows.groupBy(table.key).agg(F.min("load_date").alias("load_date")),
+        )
+    return None
+
+
 def touched_rows(
     table: VaultTable, staged: Staged, stored: DataFrame, broadcast: bool = False
 ) -> DataFrame:
@@ -80,7 +102,12 @@ def link_delta(link: Link, spec: Stage, staged: DataFrame, stored: DataFrame) ->
         return _distinct_rows(link, spec, rows.where("earlier_load IS NULL"))
     unseen = _unseen(link, _first_sightings(link, spec, staged), stored)
     if link.unique_keys:
-        return first_per_key(unseen, [link.key], ["load_date", *link.columns])
+        # A link key does not tell a missing value from the placeholder. Reading both as missing
+        # gives the key the same row, whichever of them arrives first.
+        hub_keys = (f"{entity}_pk" for entity in link.entities)
+        canonical = {name: F.nullif(name, F.md5(F.lit(PLACEHOLDER))) for name in hub_keys}
+        order = ["load_date", *link.columns]
+        return first_per_key(unseen.withColumns(canonical), [link.key], order)
     # Without facts a key has only a row per spelling, so a window can hold them all.
     loads = Window.partitionBy(link.key).orderBy("load_date")
     ranked = unseen.withColumn("load_no", F.rank().over(loads))
@@ -132,12 +159,27 @@ def satellite_backfill(
     spec: Stage,
     staged: DataFrame,
     stored: DataFrame,
-    load_dates: Sequence[Column],
+    sweeps: Sequence[Sequence[Column]],
 ) -> DataFrame:
-    """What `satellite_delta` would add in several loads that are all later than the stored ones."""
-    current = latest_per_key(stored, satellite.parent, "load_date")
-    accepted = accepted_rows(satellite, spec, staged, current, load_dates)
-    return _distinct_rows(satellite, spec, accepted)
+    """What `satellite_delta` would add in several loads, each given the rows dated before it.
+
+    No stored load may fall within a sweep. Only the current hashdiffs are carried from one sweep
+    to the next, so the history is read once however many sweeps there are.
+    """
+    load_date, state = F.col("load_date"), [satellite.parent, satellite.hashdiff, "load_date"]
+
+    def added_by(dates: Sequence[Column], current: DataFrame) -> DataFrame:
+        rows = staged.where(load_date.between(dates[0], dates[-1])) if sweeps[1:] else staged
+        return _distinct_rows(satellite, spec, accepted_rows(satellite, spec, rows, current, dates))
+
+    current = current_rows(satellite, stored.where(load_date < sweeps[0][0]).select(state), staged)
+    added = []
+    for dates, next_dates in pairwise(sweeps):
+        added.append(materialize(added_by(dates, current)))
+        meanwhile = stored.where((load_date >= dates[0]) & (load_date < next_dates[0]))
+        known = stack([current, added[-1], meanwhile]).select(state)
+        current = materialize(latest_per_key(known, satellite.parent, "load_date").distinct())
+    return stack([*added, added_by(sweeps[-1], current)])
 
 
 def _unseen(table: Hub | Link, rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -67,10 +67,21 @@ def latest_per_key(
 ) -> DataFrame:
     """All rows tied for the greatest `time` of each non-null key, or of each key of `among`.
 
-    Any number of rows can tie, so this joins back to the maximum instead of ranking a window.
+    Any number of rows can tie, so this joins back to the maximum instead of ranking a window. Only
+    the rows from the earliest of those maxima on are read again, and they are not shuffled unless
+    the keys are too many to broadcast.
     """
+    if rows.isEmpty():
+        return rows.where("false")
     times = rows.select(key, time, F.lit(among is None).alias("_wanted"))
     if among is not None:
         times = times.union(among.select(key, F.lit(None), F.lit(True)))
-    latest = times.groupBy(key).agg(F.max(time).alias(time), F.max("_wanted").alias("_wanted"))
-    return rows.join(latest.where("_wanted"), [key, time], "left_semi").select(*rows.columns)
+    maxima = times.groupBy(key).agg(F.max(time).alias(time), F.max("_wanted").alias("_wanted"))
+    latest, found = measured_checkpoint(
+        maxima.where("_wanted").select(key, time).dropna(),
+        keys=F.count("*"),
+        earliest=F.min(time).cast("string"),
+    )
+    recent = rows.where(F.col(time) >= F.lit(found["earliest"]).cast(rows.schema[time].dataType))
+    wanted = sized_for_join(latest, found["keys"])
+    return recent.join(wanted, [key, time], "left_semi").select(*rows.columns)

@@ -22,7 +22,7 @@ For example, a user pays with phone A in loads 1, 2 and 3, and with phone B in l
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,25 @@ from vaultloom.operators.staging import digested, undigested
 from vaultloom.plans.model import Satellite, Stage
 from vaultloom.session import checkpoint, measured_checkpoint
 
-# Bounds the distinct masks that one parent can have at 2 ** 16, however many rows it holds.
-MAX_LOADS = 15
+# A mask is a 64-bit number that must stay positive.
+MAX_LOADS = 62
+
+# However many rows a parent has, the largest loads of a sweep can give it only 2 ** 16 distinct
+# masks, and each row of the other loads one more.
+MAX_LARGE_LOADS = 15
+MAX_OTHER_ROWS = 1 << 16
+
+
+def replay_sweeps(rows_by_year: Mapping[int, int]) -> list[list[int]]:
+    """Group yearly loads into the fewest sweeps, each of which can be worked out at once."""
+    sweeps: list[list[int]] = []
+    for year in sorted(rows_by_year):
+        sizes = sorted(rows_by_year[each] for each in [*sweeps[-1], year]) if sweeps else []
+        if 0 < len(sizes) <= MAX_LOADS and sum(sizes[:-MAX_LARGE_LOADS]) <= MAX_OTHER_ROWS:
+            sweeps[-1].append(year)
+        else:
+            sweeps.append([year])
+    return sweeps
 
 
 def accepted_rows(
@@ -55,7 +72,7 @@ def accepted_rows(
     load = F.array_position(F.array(*load_dates), F.col("load_date")).cast("int")
     keys, names = [satellite.parent, satellite.hashdiff], ["parent", "hashdiff", "offered"]
     offers = undigested(staged, spec, keys).select(*keys, _mask_of(load)).toDF(*names)
-    stored = current.select(*keys, F.lit(1)).distinct()
+    stored = current.select(*keys, _mask_of(F.lit(0))).distinct()
     pairs = checkpoint(digested(_merged(offers), names[:2]).union(stored))
     refusals = _settled_refusals(checkpoint(_contested_only(pairs)), len(load_dates))
     masks = refusals.select("hashdiff", "refused").toDF(satellite.hashdiff, "_refused")
@@ -96,7 +113,7 @@ def _flagged_lookup(rows: DataFrame, flag: str) -> tuple[DataFrame, bool]:
 
 
 def _mask_of(load: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), load)
+    return F.call_function("shiftleft", F.expr("1L"), load)
 
 
 def _has(mask: Column, load: Column) -> Column:
@@ -127,7 +144,7 @@ def _gains_in_isolation(pairs: DataFrame, last_load: int) -> DataFrame:
         after = state(added, before["gains"].bitwiseOR(_mask_of(load)))
         return F.when((F.size(added) > 0) | _has(F.col("unhashed"), load), after).otherwise(before)
 
-    empty = state(F.array().cast("array<int>"), F.lit(0))
+    empty = state(F.array().cast("array<bigint>"), F.expr("0L"))
     gains = F.aggregate(_all_loads(last_load), empty, run_load)["gains"]
     return parents.select("parent", "present", gains.alias("gains"))
 
@@ -174,6 +191,7 @@ def _refusals(pairs: DataFrame, parents: DataFrame, last_load: int) -> DataFrame
         guards = F.coalesce(F.get("guarded", load), F.lit(0))
         return F.when(_has(refused, load), refused).otherwise(refused.bitwiseOR(guards))
 
-    refused = F.aggregate(_all_loads(last_load), F.lit(0), run_load).bitwiseAND(F.col("offered"))
+    refused = F.aggregate(_all_loads(last_load), F.expr("0L"), run_load)
+    refused = refused.bitwiseAND(F.col("offered"))
     verdicts = hashdiffs.select("hashdiff", refused.alias("refused"), "shared")
     return evaluate_once(verdicts, ["refused"]).where("refused != 0")

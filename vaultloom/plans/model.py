@@ -118,8 +118,9 @@ class Link:
     """The distinct rows of the first load in which each `key` occurs.
 
     With `facts`, a key can therefore have many rows, and its facts from later loads are not
-    kept. With `unique_keys`, every key has exactly one row and null keys are skipped. The audit
-    columns come last unless `facts` places them.
+    kept. With `unique_keys`, every key has exactly one row, null keys are skipped, and a value
+    spelled like the placeholder counts as missing. The audit columns come last unless `facts`
+    places them.
     """
 
     table: str

@@ -25,7 +25,8 @@ class Check:
     """A named observation with its bounds.
 
     `observe` gives an aggregate expression, which shares one pass over the table with all the
-    others, or else a one-value frame that it computes by itself.
+    others, or else a one-value frame that it computes by itself. With `equal_to`, the bounds are
+    another aggregate of the same table.
     """
 
     name: str
@@ -34,6 +35,7 @@ class Check:
     low: object = None
     high: object = None
     column_type: type[DataType] = DataType
+    equal_to: Callable[[], Column] | None = None
 
     def named(self, name: str) -> Check:
         """The same check under another name in the report."""
@@ -99,6 +101,11 @@ def distinct_count(column: str, low: int | None = None, high: int | None = None)
     )
 
 
+def all_distinct(column: str) -> Check:
+    """No value occurs twice. Observes the distinct values."""
+    return replace(distinct_count(column), equal_to=lambda: F.count(column))
+
+
 def value_set(column: str, expected: Collection[object]) -> Check:
     """Exactly these values occur. Observes the unexpected values plus the missing ones."""
 
@@ -173,17 +180,22 @@ def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
             separate.append(observed.toDF(f"check_{number}"))
         else:
             shared.append(observed.alias(f"check_{number}"))
+        if check.equal_to and check.applies_to(table):
+            shared.append(check.equal_to().alias(f"bound_{number}"))
     observations = side_by_side([table.agg(*shared), *separate])
 
     def result(number: int, check: Check) -> dict[str, Column | str]:
         observed = F.col(f"check_{number}")
         if isinstance(observations.schema[f"check_{number}"].dataType, DateType):
             observed = observed.cast("timestamp")
+        bounds = check.low, check.high
+        if f"bound_{number}" in observations.columns:
+            bounds = (F.col(f"bound_{number}"),) * 2
         return {
             "check_name": check.name,
             "column_name": F.lit(check.column).cast("string"),
             "observed": observed.try_cast("double"),
-            "success": within(observed, check.low, check.high),
+            "success": within(observed, *bounds),
         }
 
     return observations.select(one_row_each(result(*numbered) for numbered in enumerate(checks)))

@@ -32,13 +32,14 @@ TABLE_COLUMNS = {
 PAY_DATE_BOUNDS = ("2013-01-01 00:00:00", "2020-12-31 00:00:00")
 EVENT_TIME_BOUNDS = ("2013-01-01 00:00:00", "2020-12-31 23:59:59.999999")
 REGISTRATION_BOUNDS = ("2010-01-01 00:00:00", "2020-12-31 23:59:59.999999")
-USER_ID_BOUNDS = (1, 2_147_483_647)
+USER_ID_BOUNDS = (1, 999_999_999_999_999_999)
+SHORT_USER_ID_BOUNDS = (1, 2_147_483_647)
 BILLING_PERIOD_COUNT_BOUNDS = (1, 500)
 SHORT_LIST_BOUNDS = (1, 20)
 TYPICAL_AMOUNT_BOUNDS = (100, 1000)
 YEARLY_AMOUNT_BOUNDS = (300, 700)
 
-_AMOUNT_CHECKS = (
+AMOUNT_CHECKS = (
     checks.mean_between("sum", *TYPICAL_AMOUNT_BOUNDS),
     checks.median_between("sum", *TYPICAL_AMOUNT_BOUNDS),
 )
@@ -48,13 +49,13 @@ _COLUMN_CHECKS = {
         checks.distinct_count("billing_period", *BILLING_PERIOD_COUNT_BOUNDS),
         checks.value_set("pay_doc_type", PAY_DOC_TYPES),
         checks.values_between("pay_date", *PAY_DATE_BOUNDS, as_times=True),
-        *_AMOUNT_CHECKS,
+        *AMOUNT_CHECKS,
     ),
     "billing": (
         checks.distinct_count("billing_period", *BILLING_PERIOD_COUNT_BOUNDS),
         checks.value_set("tariff", TARIFFS),
         checks.values_between("created_at", *EVENT_TIME_BOUNDS, as_times=True),
-        *_AMOUNT_CHECKS,
+        *AMOUNT_CHECKS,
     ),
     "issue": (
         checks.distinct_count("service", *SHORT_LIST_BOUNDS),
@@ -73,7 +74,9 @@ _COLUMN_CHECKS = {
 }
 
 
-def ods_suite(feed: str, expected_rows: int) -> list[Check]:
+def ods_suite(
+    feed: str, expected_rows: int, user_ids: tuple[int, int] = USER_ID_BOUNDS
+) -> list[Check]:
     """The checks of a feed's ODS table, taken without its `year` column."""
     columns = TABLE_COLUMNS[feed]
     return [
@@ -81,7 +84,7 @@ def ods_suite(feed: str, expected_rows: int) -> list[Check]:
         checks.column_count(len(columns)),
         checks.column_order(columns),
         checks.not_null(columns[0]),
-        checks.min_between(columns[0], *USER_ID_BOUNDS),
-        checks.max_between(columns[0], *USER_ID_BOUNDS),
+        checks.min_between(columns[0], *user_ids),
+        checks.max_between(columns[0], *user_ids),
         *_COLUMN_CHECKS[feed],
     ]

@@ -32,12 +32,13 @@ LAG_DAYS = (3, 30, 365)
 def ods_checks(tables: Inputs, inputs: Inputs, only: str | None = None) -> DataFrame:
     """Run the suite of each ODS table, or `only` its checks of one kind.
 
-    A table is expected to have as many rows as its raw input.
+    A table is expected to have all rows of its raw input that are sound and not too early.
     """
 
     def report(feed: str) -> DataFrame:
-        delivered = inputs[feed].count() if only in (None, "row_count") else 0
-        suite = [check for check in ods_suite(feed, delivered) if only in (None, check.name)]
+        loadable = FEEDS[feed].sound(inputs[feed], WAREHOUSE_YEARS)
+        expected = loadable.count() if only in (None, "row_count") else 0
+        suite = [check for check in ods_suite(feed, expected) if only in (None, check.name)]
         return run_checks(tables[feed].drop("year"), suite)
 
     reports = zip(tables, map_concurrently(session_of(tables), report, tables))

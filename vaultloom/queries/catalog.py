@@ -20,6 +20,7 @@ from vaultloom.queries import (
     quality,
     stages,
     streams,
+    upkeep,
     vault_jobs,
     vault_tables,
     yearly_steps,
@@ -31,6 +32,7 @@ _MODULES = (
     stages,
     vault_tables,
     vault_jobs,
+    upkeep,
     yearly_steps,
     orders,
     launches,

@@ -6,42 +6,42 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultloom.jobs.ods import ods_inputs
+from vaultloom.jobs.ods import Ods
 from vaultloom.quality.expectations import CODE_COLUMNS, TABLE_COLUMNS
 from vaultloom.quality.feed_audits import ods_checks
-from vaultloom.queries.sql_parts import over_tables, union_all
-from vaultloom.sources.feeds import FEEDS, read_inputs
+from vaultloom.queries.sql_parts import over_tables, set_differences, union_all
+from vaultloom.session import map_concurrently, scratch_folder
+from vaultloom.sources.feeds import EVENT_FEEDS, FEEDS, read_inputs
 
 _MONEY_FEEDS = ("payment", "billing")
+_LOADABLE = "NOT unreadable AND year >= 2010"
+_REGISTERED = "year(registered_at) >= 2010"
+_ID_RANGE = "BETWEEN 1 AND 999999999999999999"
 _USER_COLUMNS = {feed: columns[0] for feed, columns in TABLE_COLUMNS.items()}
 
 
 def _checked(
     spark: SparkSession, data_dir: str, kind: str | None, feeds: Iterable[str] = FEEDS
 ) -> DataFrame:
-    inputs = read_inputs(spark, data_dir, feeds)
-    return ods_checks(ods_inputs(inputs), inputs, kind)
-
-
-def _set_differences(column: str, codes: tuple[str, ...]) -> str:
-    unexpected = f"count(DISTINCT {column}) FILTER ({column} NOT IN {codes})"
-    return f"{unexpected} + {len(codes)} - count(DISTINCT {column}) FILTER ({column} IN {codes})"
+    ods, inputs = Ods(spark, scratch_folder(spark, "ods")), read_inputs(spark, data_dir, feeds)
+    map_concurrently(spark, lambda feed: ods.reload_table(feed, inputs[feed]), inputs)
+    return ods_checks({feed: ods.read(feed) for feed in inputs}, inputs, kind)
 
 
 # The checks of each kind in SQL: feed, column, observation, and the test that it must pass.
 _OBSERVATIONS = {
     "row_count": [
-        (feed, "", "count(*)", f"= (SELECT count(*) FROM {FEEDS[feed].table})") for feed in FEEDS
+        *(
+            (feed, "", "count(*)", f"= (SELECT count(*) FROM parsed_{feed} WHERE {_LOADABLE})")
+            for feed in EVENT_FEEDS
+        ),
+        ("mdm", "", "count(*)", f"= (SELECT count(*) FROM mdm_user WHERE {_REGISTERED})"),
     ],
     "column_count": [(feed, "", "8" if feed == "payment" else "6", "> 0") for feed in FEEDS],
     "column_order": [(feed, "", "0", "= 0") for feed in FEEDS],
     "not_null": [(feed, c, f"count(*) - count({c})", "= 0") for feed, c in _USER_COLUMNS.items()],
-    "min_between": [
-        (feed, c, f"min({c})", "BETWEEN 1 AND 2147483647") for feed, c in _USER_COLUMNS.items()
-    ],
-    "max_between": [
-        (feed, c, f"max({c})", "BETWEEN 1 AND 2147483647") for feed, c in _USER_COLUMNS.items()
-    ],
+    "min_between": [(feed, c, f"min({c})", _ID_RANGE) for feed, c in _USER_COLUMNS.items()],
+    "max_between": [(feed, c, f"max({c})", _ID_RANGE) for feed, c in _USER_COLUMNS.items()],
     "distinct_count": [
         (feed, column, f"count(DISTINCT {column})", f"BETWEEN 1 AND {limit}")
         for feed, column, limit in (
@@ -53,7 +53,7 @@ _OBSERVATIONS = {
         )
     ],
     "value_set": [
-        (feed, column, _set_differences(column, codes), "= 0")
+        (feed, column, set_differences(column, codes), "= 0")
         for column, (feed, codes) in CODE_COLUMNS.items()
     ],
     "values_between": [
@@ -98,7 +98,7 @@ DQ_ODS_SUITES_SQL = _report_sql(*_OBSERVATIONS)
 
 
 def dq_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each ODS table has as many rows as were delivered."""
+    """Whether each ODS table has all the delivered rows that it should have taken."""
     return _checked(spark, data_dir, "row_count")
 
 
@@ -122,7 +122,7 @@ DQ_DISTINCT_COUNT_SQL = _report_sql("distinct_count")
 
 
 def dq_min_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each ODS table's least user id is a positive 32-bit number."""
+    """Whether each ODS table's least user id is positive and has at most 18 digits."""
     return _checked(spark, data_dir, "min_between")
 
 
@@ -130,7 +130,7 @@ DQ_MIN_BETWEEN_SQL = _report_sql("min_between")
 
 
 def dq_max_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each ODS table's greatest user id is a positive 32-bit number."""
+    """Whether each ODS table's greatest user id is positive and has at most 18 digits."""
     return _checked(spark, data_dir, "max_between")
 
 

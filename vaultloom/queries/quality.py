@@ -19,7 +19,13 @@ from vaultloom.quality import expectations, feed_audits, vault_audits
 from vaultloom.quality.checks import run_checks
 from vaultloom.queries.sql_parts import digest, norm, over_tables, union_all
 from vaultloom.queries.vault_tables import WAREHOUSE_TABLES
-from vaultloom.queries.workspace import loaded_vault, ods_feed, ods_feeds, sound_feed
+from vaultloom.queries.workspace import (
+    loaded_vault,
+    ods_feed,
+    ods_feeds,
+    sound_feed,
+    vault_with_sources,
+)
 from vaultloom.session import map_concurrently, scratch_folder
 from vaultloom.sources.feeds import EVENT_FEEDS, MASTER, PAYMENT, read_inputs, sound_rows
 from vaultloom.storage.folders import store
@@ -28,7 +34,7 @@ from vaultloom.storage.folders import store
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of all eleven kinds of check on the payment ODS table."""
     raw = PAYMENT.read(spark, data_dir)
-    suite = expectations.ods_suite("payment", expected_rows=raw.count())
+    suite = expectations.ods_suite("payment", raw.count(), expectations.SHORT_USER_ID_BOUNDS)
     report = run_checks(ods_rows("payment", raw).drop("year"), suite)
     return store(report, scratch_folder(spark, "check-report")).drop("column_name")
 
@@ -225,9 +231,9 @@ DQ_UNKNOWN_USERS_SQL = over_tables("""
 
 def dq_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored comparison of each ODS year with the vault table that carries its facts."""
-    tables = (WAREHOUSE_MODEL.tables[pair.table] for pair in vault_audits.TELECOM_COUNTERPARTS)
-    vault = loaded_vault(spark, data_dir, *tables)
-    report = vault_audits.reconcile(ods_feeds(spark, data_dir), vault)
+    model = WAREHOUSE_MODEL.only(*(pair.table for pair in vault_audits.TELECOM_COUNTERPARTS))
+    vault, typed = vault_with_sources(spark, data_dir, model)
+    report = vault_audits.reconcile(typed, vault)
     return store(report, scratch_folder(spark, "reconciliation"))
 
 

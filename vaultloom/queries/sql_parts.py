@@ -28,6 +28,12 @@ def digest(*values: str) -> str:
     return f"CASE WHEN {any_present} THEN md5(concat_ws('||', {', '.join(parts)})) END"
 
 
+def set_differences(value: str, codes: tuple[str, ...]) -> str:
+    """An aggregate: the distinct values outside `codes`, plus the codes that are absent."""
+    unexpected = f"count(DISTINCT {value}) FILTER ({value} NOT IN {codes})"
+    return f"{unexpected} + {len(codes)} - count(DISTINCT {value}) FILTER ({value} IN {codes})"
+
+
 def union_all(selects: Iterable[str]) -> str:
     """The statements as one."""
     return "\nUNION ALL\n".join(f"({select})" for select in selects)

@@ -1,4 +1,4 @@
-"""The staged rows of each feed, read through the yearly stage views."""
+"""The staged rows of each feed, from its stored ODS table."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.jobs.ods import Ods
 from vaultloom.operators.frames import stack
-from vaultloom.operators.staging import published, rows_of_years, stage
+from vaultloom.operators.staging import published, stage
 from vaultloom.plans.layouts import WAREHOUSE_YEARS
 from vaultloom.plans.telecom import WAREHOUSE_MODEL
 from vaultloom.queries.sql_parts import over_tables
@@ -14,22 +14,19 @@ from vaultloom.session import scratch_folder
 from vaultloom.sources.feeds import FEEDS
 
 
-def _all_year_views(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Each view reads one partition of the stored ODS table, so together they scan it once."""
+def _all_years(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The latest year through its view, and all earlier years, however many, in one projection."""
     ods, spec = Ods(spark, scratch_folder(spark, "ods")), WAREHOUSE_MODEL.stage(feed)
     ods.reload_table(feed, FEEDS[feed].read(spark, data_dir))
-    stored = ods.read(feed)
-
-    def through_view(year: int) -> DataFrame:
-        with published({feed: stage(rows_of_years(stored, spec, [year]), spec)}, [year]) as views:
-            return views[feed]
-
-    return stack(map(through_view, ods.table(feed).years() or WAREHOUSE_YEARS[:1]))
+    latest = max(ods.table(feed).years(), default=WAREHOUSE_YEARS[0])
+    earlier = stage(ods.read(feed, range(WAREHOUSE_YEARS[0], latest)), spec)
+    with published({feed: stage(ods.read(feed, [latest]), spec)}, [latest]) as views:
+        return stack([earlier, views[feed]])
 
 
 def stage_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with their business keys, hash keys, hashdiffs and audit columns."""
-    return _all_year_views(spark, data_dir, "payment")
+    return _all_years(spark, data_dir, "payment")
 
 
 STAGE_PAYMENT_SQL = over_tables("SELECT * EXCLUDE (year, landed_at) FROM staged_payment")
@@ -37,7 +34,7 @@ STAGE_PAYMENT_SQL = over_tables("SELECT * EXCLUDE (year, landed_at) FROM staged_
 
 def stage_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges with their business keys, hash keys and audit columns."""
-    return _all_year_views(spark, data_dir, "billing")
+    return _all_years(spark, data_dir, "billing")
 
 
 STAGE_BILLING_SQL = over_tables("SELECT * EXCLUDE (year, landed_at) FROM staged_billing")
@@ -45,7 +42,7 @@ STAGE_BILLING_SQL = over_tables("SELECT * EXCLUDE (year, landed_at) FROM staged_
 
 def stage_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets with their business keys, hash keys, hashdiff and audit columns."""
-    return _all_year_views(spark, data_dir, "issue")
+    return _all_years(spark, data_dir, "issue")
 
 
 STAGE_ISSUE_SQL = over_tables("SELECT * EXCLUDE (year, landed_at) FROM staged_issue")
@@ -53,7 +50,7 @@ STAGE_ISSUE_SQL = over_tables("SELECT * EXCLUDE (year, landed_at) FROM staged_is
 
 def stage_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage records with their business keys, hash keys, hashdiff and audit columns."""
-    return _all_year_views(spark, data_dir, "traffic")
+    return _all_years(spark, data_dir, "traffic")
 
 
 STAGE_TRAFFIC_SQL = over_tables("SELECT * EXCLUDE (year, landed_at) FROM staged_traffic")
@@ -61,7 +58,7 @@ STAGE_TRAFFIC_SQL = over_tables("SELECT * EXCLUDE (year, landed_at) FROM staged_
 
 def stage_mdm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master records with their hash key, hashdiff and audit columns."""
-    return _all_year_views(spark, data_dir, "mdm")
+    return _all_years(spark, data_dir, "mdm")
 
 
 STAGE_MDM_SQL = over_tables("SELECT * EXCLUDE (year) FROM staged_mdm")

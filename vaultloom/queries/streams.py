@@ -158,11 +158,10 @@ def stream_link_user_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.vault.read(LINK_USER_ACCOUNT.table).drop("load_date")
 
 
-STREAM_LINK_USER_ACCOUNT_SQL = over_tables(f"""
-    SELECT user_account_pk, user_pk, account_pk, record_source
+STREAM_LINK_USER_ACCOUNT_SQL = over_tables("""
+    SELECT DISTINCT user_account_pk, user_pk, nullif(account_pk, md5('^^')) AS account_pk,
+        record_source
     FROM staged_payment WHERE user_account_pk IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY user_account_pk ORDER BY {_BATCH_NO}, account_pk NULLS FIRST) = 1
 """)
 
 

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.measures import MONEY_TOTAL_TYPE
 from vaultloom.functions.years import ALL_YEARS, year_range
-from vaultloom.jobs.ods import ods_inputs
 from vaultloom.jobs.vault import LoadStopped, StopCheck, Vault
-from vaultloom.jobs.warehouse import Warehouse, payment_vault
+from vaultloom.jobs.warehouse import Warehouse, payment_vault, typed_once
 from vaultloom.operators.frames import side_by_side
 from vaultloom.plans.layouts import PAYMENT_VAULT_YEARS, WAREHOUSE_YEARS
 from vaultloom.plans.orders import ORDER_MODEL, ORDERS
-from vaultloom.plans.telecom import SAT_PAY
+from vaultloom.plans.telecom import PAYMENT_MODEL, SAT_PAY
 from vaultloom.quality.inventory import (
     count_now,
     table_totals,
@@ -27,7 +26,7 @@ from vaultloom.quality.inventory import (
 from vaultloom.queries.orders import ORDER_TABLES, STAGE_ORDERS_SQL
 from vaultloom.queries.sql_parts import over_tables, union_all
 from vaultloom.queries.vault_tables import PAYMENT_TABLES, WAREHOUSE_TABLES
-from vaultloom.queries.workspace import RUN_TIME, RUN_YEAR, ods_feeds
+from vaultloom.queries.workspace import RUN_TIME, RUN_YEAR
 from vaultloom.session import scratch_folder
 from vaultloom.sources.feeds import EVENT_FEEDS, read_inputs
 
@@ -108,7 +107,8 @@ JOB_VAULT_CATCH_UP_SQL = JOB_VAULT_BACKFILL_SQL
 def job_vault_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each year adds to the eight tables of the payment-only vault."""
     vault = payment_vault(spark, scratch_folder(spark, "warehouse"))
-    vault.load(ods_feeds(spark, data_dir, ["payment"]), PAYMENT_VAULT_YEARS)
+    inputs = read_inputs(spark, data_dir, ["payment"])
+    vault.load(typed_once(vault.model, inputs, PAYMENT_VAULT_YEARS), PAYMENT_VAULT_YEARS)
     additions = yearly_additions(vault_tables(vault), totals=["sum"])
     return additions.withColumn("amount", F.col("sum").cast(MONEY_TOTAL_TYPE)).drop("sum")
 
@@ -132,15 +132,15 @@ def job_vault_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Each run is a new `Vault`, which knows nothing but what it finds in storage.
     """
     root, inputs = scratch_folder(spark, "warehouse"), read_inputs(spark, data_dir, ["payment"])
+    sources = typed_once(PAYMENT_MODEL, inputs, year_range(PAYMENT_VAULT_YEARS[0], RUN_YEAR))
 
     def sizes(column: str) -> DataFrame:
         return count_now(vault_tables(payment_vault(spark, root)), column)
 
     def run(should_stop: StopCheck | None = None) -> None:
-        vault = payment_vault(spark, root, should_stop)
-        vault.load_year(ods_inputs(inputs, [RUN_YEAR]), RUN_YEAR, RUN_TIME)
+        payment_vault(spark, root, should_stop).load_year(sources, RUN_YEAR, RUN_TIME)
 
-    payment_vault(spark, root).load(ods_inputs(inputs), range(PAYMENT_VAULT_YEARS[0], RUN_YEAR))
+    payment_vault(spark, root).load(sources, range(PAYMENT_VAULT_YEARS[0], RUN_YEAR))
     moments = [sizes("rows_before")]
     with suppress(LoadStopped):
         run(should_stop=lambda table: table == SAT_PAY.table)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.jobs.ods import ods_inputs, ods_rows
 from vaultloom.jobs.vault import Vault
+from vaultloom.jobs.warehouse import typed_once
 from vaultloom.plans.layouts import WAREHOUSE_YEARS
 from vaultloom.plans.model import VaultModel, VaultTable
 from vaultloom.plans.telecom import WAREHOUSE_MODEL
 from vaultloom.session import scratch_folder
-from vaultloom.sources.feeds import FEEDS, Inputs, read_inputs, up_to_last_row, without_repeats
+from vaultloom.sources.feeds import FEEDS, Inputs, read_inputs, without_repeats
 
 # The queries that show a single yearly run all use the last full year, loaded on schedule.
 RUN_YEAR = 2020
@@ -49,7 +50,14 @@ def loaded_vault(
 ) -> Vault:
     """A new vault with just these tables of `model`, loaded with all `years`."""
     model = model.only(*(table.table for table in tables))
+    return vault_with_sources(spark, data_dir, model, years)[0]
+
+
+def vault_with_sources(
+    spark: SparkSession, data_dir: str, model: VaultModel, years: range = WAREHOUSE_YEARS
+) -> tuple[Vault, Inputs]:
+    """A new vault of `model`, and the stored typed rows of `years` that it was loaded from."""
     vault = Vault(spark, scratch_folder(spark, "vault"), model)
-    inputs = read_inputs(spark, data_dir, model.stage_names)
-    vault.load(ods_inputs(inputs), up_to_last_row(inputs, years))
-    return vault
+    sources = typed_once(model, read_inputs(spark, data_dir, model.stage_names), years)
+    vault.load(sources, years)
+    return vault, sources

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.jobs.lake import Lake, lake_rows
-from vaultloom.jobs.ods import Ods, ods_inputs, ods_rows
+from vaultloom.jobs.ods import Ods, ods_rows
 from vaultloom.jobs.vault import Vault
+from vaultloom.jobs.warehouse import typed_once
 from vaultloom.operators.deltas import current_rows, touched_rows
 from vaultloom.operators.keys import first_per_key
 from vaultloom.operators.staging import published, stage, view_name
@@ -32,8 +33,9 @@ def _before_the_run(spark: SparkSession, data_dir: str, table: VaultTable) -> tu
     model = telecom.WAREHOUSE_MODEL.only(table.table)
     vault = Vault(spark, scratch_folder(spark, "vault"), model)
     inputs = read_inputs(spark, data_dir, model.stage_names)
-    vault.load(ods_inputs(inputs), range(WAREHOUSE_YEARS[0], RUN_YEAR))
-    return vault, ods_inputs(inputs, [RUN_YEAR])
+    sources = typed_once(model, inputs, range(WAREHOUSE_YEARS[0], RUN_YEAR + 1))
+    vault.load(sources, range(WAREHOUSE_YEARS[0], RUN_YEAR))
+    return vault, {name: rows.where(F.col("year") == RUN_YEAR) for name, rows in sources.items()}
 
 
 def payments_of_year(spark: SparkSession, data_dir: str) -> DataFrame:

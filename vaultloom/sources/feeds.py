@@ -24,8 +24,8 @@ from vaultloom.functions.parsing import (
     TIME,
     Format,
 )
-from vaultloom.functions.years import Years, instant, year_in
-from vaultloom.operators.frames import conform, stack, struct_type
+from vaultloom.functions.years import Years, instant
+from vaultloom.operators.frames import conform, struct_type
 from vaultloom.session import prepare
 
 Inputs = Mapping[str, DataFrame]
@@ -56,6 +56,7 @@ class Source:
         """Read a Parquet path or, if there is no slash in it, a catalog name such as `mdm.user`."""
         if "/" in location:
             return prepare(spark).read.schema(self.schema).parquet(location)
+        spark.catalog.refreshTable(location)
         return conform(prepare(spark).table(location), self.schema)
 
     def read_stream(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -96,6 +97,11 @@ class Feed(Source):
         """`year` without the cost of testing the date, so an unreadable one may show a year too."""
         return F.expr(self._format(self.row_date).year_of(self.row_date))
 
+    def may_be_in_years(self, years: Years) -> Column:
+        """A test that all rows of `years` pass, and that reaches the scan even inside an OR."""
+        dates = self._format(self.row_date)
+        return (dates.may_be_in_years or dates.in_years)(self.row_date, years)
+
     def is_readable(self) -> Column:
         """Whether a raw row has no unreadable value."""
         tests = (f"({quoted(c)} IS NULL OR {form.accepts(c)})" for c, form in self.formats.items())
@@ -211,20 +217,16 @@ def read_inputs(
     }
 
 
+def read_named_inputs(spark: SparkSession, locations: Mapping[str, str]) -> Inputs:
+    """The raw rows of each feed as they stand now, from its catalog table or its path."""
+    return {name: FEEDS[name].read_from(spark, location) for name, location in locations.items()}
+
+
 def sound_rows(inputs: Inputs, years: Years | None = None) -> Inputs:
     """`Feed.sound` for each input."""
     return {name: FEEDS[name].sound(raw, years) for name, raw in inputs.items()}
 
 
-def up_to_last_row(inputs: Inputs, years: range) -> range:
-    """`years` without those after the last one in which any input can have rows."""
-    seen = stack(
-        raw.select(FEEDS[name].apparent_year().alias("year")) for name, raw in inputs.items()
-    )
-    last = seen.agg(F.max(F.when(year_in("year", years), F.col("year")))).first()[0]
-    return range(years.start, (last or years.start) + 1)
-
-
 def landed_before(inputs: Inputs, moment: datetime) -> Inputs:
     """The inputs as they stood at `moment`."""
     return {name: raw.where(F.col(LANDED_AT) < instant(moment)) for name, raw in inputs.items()}

@@ -15,15 +15,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vaultloom.session import prepare
 from vaultloom.sources.feeds import FEEDS, Inputs
+from vaultloom.storage.append_table import numbered_label
 from vaultloom.storage.keyed_table import KeyedTable
 
-# How many batches write only their changed rows before one rewrites the whole table.
-BATCHES_PER_COMPACTION = 32
-
 
 def batch_label(batch_id: int) -> str:
     """The label of a batch's appends. A replayed batch has the same one and is skipped."""
-    return f"batch-{batch_id:010d}"
+    return numbered_label("batch", batch_id)
+
+
+def file_writer(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Spark's file sink logs the files of finished batches, and readers see only those."""
+    return rows.writeStream.format("parquet").option("path", path)
 
 
 class StreamJob(ABC):
@@ -85,9 +88,7 @@ class UpsertSink:
     """A stored table in which the rows of each batch replace earlier ones with their keys."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        self.table = KeyedTable(
-            spark, path, f"{schema}, batch_id bigint", keys, ["batch_id"], BATCHES_PER_COMPACTION
-        )
+        self.table = KeyedTable(spark, path, f"{schema}, batch_id bigint", keys, ["batch_id"])
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert a batch. Replaying it stores the same rows under the same version."""

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vaultloom.functions.hashing import normalize
-from vaultloom.marts.finance import ledger_entries
+from vaultloom.marts.finance import MONTH_PATTERN, ledger_entries
 from vaultloom.operators.frames import evaluate_once
+from vaultloom.operators.keys import sized_for_join
 from vaultloom.plans.layouts import ODS_COLUMNS
 from vaultloom.quality.checks import violation
 from vaultloom.quality.expectations import PAY_DATE_BOUNDS, PAY_DOC_TYPES
+from vaultloom.session import measured_checkpoint
 from vaultloom.sources.feeds import BILLING, LANDED_AT, PAYMENT, Inputs, without_repeats
 from vaultloom.storage.append_table import AppendTable
 from vaultloom.streaming.base import StreamJob, UpsertSink, batch_label
@@ -30,15 +32,16 @@ class PaymentDedupStream(StreamJob):
     """Stores each sound payment once, however far apart its deliveries are.
 
     A payment is recognised by the SHA-256 of its raw values, which is stored with it. So the
-    table itself is the memory, and only that one column of it is read for each batch.
+    table itself is the memory. A repeat has the same date, so a batch reads only that one column,
+    and only in the months of its own payments.
     """
 
     feeds = ("payment",)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        schema = f"{ODS_COLUMNS['payment']}, fingerprint binary"
-        self.payments = AppendTable(spark, f"{root}/payments", schema)
+        schema = f"{ODS_COLUMNS['payment']}, fingerprint binary, month int"
+        self.payments = AppendTable(spark, f"{root}/payments", schema, partition_by=["month"])
         self.quarantine = AppendTable(spark, f"{root}/quarantine/payments", PAYMENT.schema)
 
     def writers(self, streams: Inputs) -> Mapping[str, DataStreamWriter]:
@@ -51,13 +54,24 @@ class PaymentDedupStream(StreamJob):
         distinct = without_repeats(raw)
         fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*distinct.columns), _EVERY_FIELD), 256))
         marked = evaluate_once(distinct.withColumn("fingerprint", fingerprint), ["fingerprint"])
-        batch = PAYMENT.sound(marked, keep=["fingerprint"])
-        stored = self.payments.read().select("fingerprint")
-        known = stored.join(batch, "fingerprint", "left_semi")
+        month = F.col("year") * 100 + F.month("pay_date")
+        batch, found = measured_checkpoint(
+            PAYMENT.sound(marked, keep=["fingerprint"]).withColumn("month", month),
+            rows=F.count("*"),
+            months=F.collect_set("month"),
+        )
+        wanted = sized_for_join(batch.select("fingerprint"), found["rows"])
+        known = self.fingerprints(found["months"]).join(wanted, "fingerprint", "left_semi")
         self.payments.append(batch.join(known, "fingerprint", "left_anti"), label)
+        self.payments.limit_folders()
+        self.quarantine.limit_folders()
+
+    def fingerprints(self, months: Collection[int]) -> DataFrame:
+        """Those of the stored payments of some months, each written as YYYYMM."""
+        return self.payments.read().where(F.col("month").isin(*months)).select("fingerprint")
 
     def read(self) -> DataFrame:
-        return self.payments.read().drop("fingerprint")
+        return self.payments.read().drop("fingerprint", "month")
 
 
 class PaymentQualityStream(StreamJob):
@@ -126,7 +140,7 @@ class BillMatchStream(StreamJob):
 
     A stream-stream join would hold every row for ever and pair them all within a period. This
     holds no state. Each batch appends its daily totals to a ledger, from which the bills of the
-    periods that it touches are redone.
+    periods that it touches are redone. The ledger is partitioned by period, so no others are read.
     """
 
     feeds = ("billing", "payment")
@@ -135,7 +149,8 @@ class BillMatchStream(StreamJob):
         super().__init__(spark, root)
         period = "user_id bigint, billing_period string"
         totals = "billed decimal(38,2), payment_count bigint, paid decimal(38,2)"
-        self.ledger = AppendTable(spark, f"{root}/daily_ledger", f"{period}, day date, {totals}")
+        entry = f"{period}, day date, {totals}, month string"
+        self.ledger = AppendTable(spark, f"{root}/daily_ledger", entry, partition_by=["month"])
         bill = f"{period}, billed_on date, {totals}, settled boolean"
         self.bills = UpsertSink(spark, f"{root}/bills", bill, [*_PERIOD, "billed_on"])
 
@@ -151,12 +166,21 @@ class BillMatchStream(StreamJob):
 
     def rematch(self, entries: DataFrame, batch_id: int) -> None:
         """Add a batch to the ledger, then store the bills of its periods."""
-        label = batch_label(batch_id)
-        self.ledger.append(daily_totals(entries), label)
-        periods = self.ledger.read([label]).select(*_PERIOD)
-        touched = self.ledger.read().join(periods, _PERIOD, "left_semi")
+        # Periods are free text, so all that name no month share one partition.
+        period = F.col("billing_period")
+        month = F.when(period.rlike(MONTH_PATTERN), period).otherwise("other")
+        totals, found = measured_checkpoint(
+            daily_totals(entries).withColumn("month", month), months=F.collect_set("month")
+        )
+        self.ledger.append(totals, batch_label(batch_id))
+        touched = self.entries(found["months"]).join(totals.select(*_PERIOD), _PERIOD, "left_semi")
         # A period has at most a row per day and batch, and one shuffle then serves both steps.
         self.bills.merge(match_bills(daily_totals(touched.repartition(*_PERIOD))), batch_id)
+        self.ledger.limit_folders()
+
+    def entries(self, months: Collection[str]) -> DataFrame:
+        """The ledger's rows in some of its partitions."""
+        return self.ledger.read().where(F.col("month").isin(*months))
 
     def read(self) -> DataFrame:
         return self.bills.read()

@@ -15,16 +15,11 @@ from vaultloom.jobs.lake import USER_TRAFFIC_MART, Lake, lake_rows, received_sta
 from vaultloom.marts.histories import device_addresses
 from vaultloom.plans.layouts import LAKE_YEARS
 from vaultloom.sources.feeds import LANDED_AT, TRAFFIC, Inputs
-from vaultloom.streaming.base import StreamJob, UpsertSink
+from vaultloom.streaming.base import StreamJob, UpsertSink, file_writer
 
 LATE_AFTER = timedelta(hours=72)
 
 
-def _file_writer(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Spark's file sink logs the files of finished batches, and readers see only those."""
-    return rows.writeStream.format("parquet").option("path", path)
-
-
 class LakeTrafficStream(StreamJob):
     """Appends each record to its year of the lake's traffic table, exactly once.
 
@@ -43,8 +38,8 @@ class LakeTrafficStream(StreamJob):
         typed = lake_rows("traffic", raw, LAKE_YEARS)
         without_time = raw.where(~TRAFFIC.is_sound())
         return {
-            "lake_traffic": _file_writer(typed, self.table.path).partitionBy("year"),
-            "traffic_quarantine": _file_writer(without_time, self.quarantine_path),
+            "lake_traffic": file_writer(typed, self.table.path).partitionBy("year"),
+            "traffic_quarantine": file_writer(without_time, self.quarantine_path),
         }
 
     def read(self) -> DataFrame:
@@ -130,7 +125,7 @@ class DeviceDailyStream(StreamJob):
         )
         return {
             "device_daily": self.totals.writer(per_day),
-            "late_traffic": _file_writer(records.where(late), self.late_path),
+            "late_traffic": file_writer(records.where(late), self.late_path),
         }
 
     def read(self) -> DataFrame:

@@ -16,8 +16,8 @@ from vaultloom.operators.frames import empty_frame, stack, stack_labelled
 from vaultloom.plans import telecom
 from vaultloom.plans.model import VaultModel
 from vaultloom.quality.inventory import table_totals, vault_tables
-from vaultloom.sources.feeds import EVENT_FEEDS, Inputs
-from vaultloom.streaming.base import StreamJob, batch_label
+from vaultloom.sources.feeds import EVENT_FEEDS, FEEDS, Inputs
+from vaultloom.streaming.base import StreamJob, batch_label, file_writer
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -41,7 +41,7 @@ class VaultStream(StreamJob):
 
     All feeds go through one query, so a batch is one load across them. Its load time is the
     batch's own timestamp, which Spark keeps when it replays the batch after a stop; the tables
-    that already have the batch are then skipped.
+    that already have the batch are then skipped. Unreadable rows are set aside as they came.
     """
 
     def __init__(
@@ -61,7 +61,18 @@ class VaultStream(StreamJob):
             for feed in self.feeds
         }
         rows = stack_labelled("feed", typed).withColumn("batch_time", F.current_timestamp())
-        return {"vault": rows.writeStream.foreachBatch(self.load)}
+        quarantines = {
+            f"{feed}_quarantine": file_writer(
+                streams[feed].where(~FEEDS[feed].is_readable()), self.quarantine_path(feed)
+            )
+            for feed in self.feeds
+            if FEEDS[feed].formats
+        }
+        return {"vault": rows.writeStream.foreachBatch(self.load), **quarantines}
+
+    def quarantine_path(self, feed: str) -> str:
+        """The Parquet folder of a feed's unreadable rows."""
+        return f"{self.root}/stream_quarantine/{feed}"
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch to every table."""

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from vaultloom.llm import golomb
 from vaultloom.llm.batches import rows_of, run_starts, utf8
+from vaultloom.llm.id_joins import join_by_id
 from vaultloom.llm.representatives import keep_representatives
-from vaultloom.operators.keys import lookup, splittable
-from vaultloom.session import materialize
+from vaultloom.operators.keys import splittable
+from vaultloom.session import materialize, measured_checkpoint
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -161,10 +162,10 @@ def _marked(block: pa.Table, replies: pa.Table) -> pa.Table:
 
 def _verified(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """Each suspect's `keep_id` and `group_size`, from grouping on the bytes themselves."""
+    suspects, counted = measured_checkpoint(suspects, ids=F.count("*"))
+    originals = docs.select(F.col("doc_id").cast("bigint"), "text")
     texts = materialize(
-        docs.select(F.col("doc_id").cast("bigint"), "text")
-        .join(lookup(suspects), "doc_id", "left_semi")
-        .select(
+        join_by_id(originals, suspects, counted["ids"], "left_semi").select(
             "doc_id",
             F.coalesce(F.length("text"), F.lit(0)).alias("length"),
             _content().alias("content"),

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.llm.batches import flat_map, places, run_starts, slices
-from vaultloom.operators.keys import sized_for_join
+from vaultloom.llm.id_joins import join_by_id
 from vaultloom.session import materialize, measured_checkpoint
 
 # Longer passages are cut into overlapping ones, so that no document can fill a shard by itself.
@@ -45,7 +45,7 @@ class _Words(NamedTuple):
 
 
 def suspect_passages(texts: DataFrame, window: int) -> DataFrame:
-    """Store passages (`doc_id`, `start`, `passage`) that hold every window which occurs twice."""
+    """Store passages (`doc_id`, `start`, `passage`, `size`) with every window that recurs."""
     # These rows depend on the order of the texts, which a retried task may not see again. Storing
     # them keeps the shuffle from mixing two attempts.
     schema = "anchor bigint, doc_id bigint, start int, windows int, recurs boolean"
@@ -70,8 +70,9 @@ def suspect_passages(texts: DataFrame, window: int) -> DataFrame:
                 stop = min(start + MAX_PASSAGE_WINDOWS, end) + window - 1
                 yield doc_id, start, b" ".join(words[start:stop])
 
-    suspects = texts.join(sized_for_join(ranges, counts["ranges"] or 0), "doc_id")
-    return materialize(flat_map(suspects, cut, "doc_id bigint, start int, passage binary"))
+    suspects = join_by_id(texts, ranges, counts["ranges"] or 0, "inner")
+    passages = flat_map(suspects, cut, "doc_id bigint, start int, passage binary")
+    return materialize(passages.withColumn("size", F.octet_length("passage")))
 
 
 def referrals(passages: DataFrame, window: int) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.keys import first_per_key, sized_for_join
+from vaultloom.llm.id_joins import join_by_id
+from vaultloom.operators.keys import first_per_key
 from vaultloom.session import measured_checkpoint
 
 
@@ -14,10 +15,7 @@ def keep_representatives(docs: DataFrame, classes: DataFrame, representative: st
 
     `classes` has a row with `doc_id` and the column `representative` for each row of `docs` that
     may have to go. Of rows that repeat an id, the one with the longest text stays. Rows without an
-    id cannot be named, and all stay.
-
-    Only the ids that lose a row are joined to the texts. They are broadcast if their count allows,
-    and else the texts are shuffled once by id.
+    id cannot be named, and all stay. Only the ids that lose a row are joined to the texts.
     """
     losses, counts = measured_checkpoint(
         classes.where("doc_id IS NOT NULL")
@@ -30,9 +28,8 @@ def keep_representatives(docs: DataFrame, classes: DataFrame, representative: st
         affected=F.count("*"),
         repeated=F.count_if("stays"),
     )
-    affected = sized_for_join(losses.select("doc_id"), counts["affected"])
-    repeated = sized_for_join(losses.where("stays").select("doc_id"), counts["repeated"])
+    untouched = join_by_id(docs, losses.select("doc_id"), counts["affected"], "left_anti")
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    longest = [F.length("text").desc(), F.col("text")]
-    once = first_per_key(packed.join(repeated, "doc_id", "left_semi"), ["doc_id"], longest)
-    return once.select("row.*").unionByName(docs.join(affected, "doc_id", "left_anti"))
+    repeated = join_by_id(packed, losses.where("stays"), counts["repeated"], "left_semi")
+    once = first_per_key(repeated, ["doc_id"], [F.length("text").desc(), F.col("text")])
+    return once.select("row.*").unionByName(untouched)

@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 
 from vaultloom.llm import suffix_automaton
 from vaultloom.llm.batches import flat_map, rows_of, utf8
+from vaultloom.llm.id_joins import join_by_id
 from vaultloom.llm.passages import referrals, suspect_passages
 from vaultloom.llm.spans import merged
-from vaultloom.operators.keys import lookup, sized_for_join
-from vaultloom.session import materialize, measured_checkpoint
+from vaultloom.operators.keys import lookup
+from vaultloom.session import checkpoint, materialize, measured_checkpoint
 
 WINDOW_WORDS = 50
 
+_PLACE = ["doc_id", "start"]
 _SPAN = "doc_id bigint, start int, end int"
 _SPAN_TYPE = pa.struct({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
 _RESULT = """doc_id bigint, text string, n_words bigint, n_removed bigint,
@@ -68,7 +70,7 @@ def remove_repeats(
         found.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans")),
         spans=F.sum(F.size("spans")),
     )
-    marked = texts.join(sized_for_join(spans, counts["spans"] or 0), "doc_id", "left")
+    marked = join_by_id(texts, spans, counts["spans"] or 0, "left")
     return flat_map(marked, _without_spans, _RESULT)
 
 
@@ -86,32 +88,32 @@ def _without_spans(doc_id: int, text: bytes, spans: list[list[int]] | None) -> I
 
 
 def _repeated_spans(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
+    """Shards are planned on the passages' sizes alone, and their texts are fetched last."""
     passages = suspect_passages(texts, window)
     referred = referrals(passages, window)
-    place = ["doc_id", "start"]
-    sources = referred.select("source_id", "source_start").distinct().toDF(*place)
-    reference = passages.join(lookup(sources), place)
-    shards = math.ceil((reference.agg(_bytes()).first()[0] or 1) / sharding.shard_bytes)
+    sizes = passages.select(*_PLACE, "size")
+    sources = referred.select("source_id", "source_start").toDF(*_PLACE).distinct()
+    sources, counted = measured_checkpoint(sources.join(sizes, _PLACE), size=F.sum("size"))
+    shards = math.ceil((counted["size"] or 1) / sharding.shard_bytes)
 
     def shard_of(*columns: str) -> Column:
         return F.pmod(F.xxhash64(*columns), F.lit(shards)).alias("shard")
 
-    reference = reference.select("*", shard_of(*place))
-    routes = referred.select(*place, shard_of("source_id", "source_start")).distinct()
-    streams = passages.join(lookup(routes), place)
-    loads = materialize(
-        streams.groupBy("shard")
-        .agg(_bytes().alias("demand"))
-        .join(reference.groupBy("shard").agg(_bytes().alias("size")), "shard")
-    )
+    reference = sources.select("*", shard_of(*_PLACE))
+    routes = checkpoint(referred.select(*_PLACE, shard_of("source_id", "source_start")).distinct())
+    demands = routes.join(sizes, _PLACE).groupBy("shard").agg(F.sum("size").alias("demand"))
+    supplies = reference.groupBy("shard").agg(F.sum("size").alias("size"))
+    loads = materialize(demands.join(supplies, "shard"))
     shared = F.col("shard").isin(_shards_to_broadcast(loads, sharding))
-    return _match_broadcast(reference.where(shared), streams.where(shared), window).union(
-        _match_shuffled(reference, streams, loads.where(~shared), window, sharding.stream_bytes)
-    )
 
+    def with_texts(wanted: Column) -> Iterator[DataFrame]:
+        for places in reference, routes:
+            listed = lookup(places.where(wanted).select(*_PLACE, "shard"))
+            yield passages.drop("size").join(listed, _PLACE)
 
-def _bytes() -> Column:
-    return F.sum(F.octet_length("passage"))
+    return _match_broadcast(*with_texts(shared), window).union(
+        _match_shuffled(*with_texts(~shared), loads.where(~shared), window, sharding.stream_bytes)
+    )
 
 
 def _shards_to_broadcast(loads: DataFrame, sharding: Sharding) -> list[int]:

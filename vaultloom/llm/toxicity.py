@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.llm.batches import each_text_with
 from vaultloom.llm.dictionaries import MATCH_BYTES, length_with, normalised, train_pair
+from vaultloom.llm.id_joins import join_by_id
 from vaultloom.llm.sampling import sample_per_class
 from vaultloom.operators.keys import lookup
 from vaultloom.session import materialize
@@ -69,7 +70,7 @@ def train(
     counts = each_text_with(partial(_window_counter, toxic, ordinary), "array<int>", "text")
     logs = F.transform("counts", lambda count: F.round(F.log1p(count), 1))
     cells = (
-        texts.join(lookup(labelled), "doc_id")
+        join_by_id(texts, labelled, labelled.count(), "inner")
         .select("label", counts.alias("counts"))
         .select("label", logs[0].alias("windows"), F.posexplode(F.slice(logs, 2, len(THRESHOLDS))))
         .groupBy("pos", "windows", F.col("col").alias("flagged"))

@@ -17,7 +17,7 @@ from vaultloom.plans.layouts import WAREHOUSE_YEARS
 from vaultloom.plans.model import Stage, VaultModel
 from vaultloom.plans.telecom import PAYMENT_MODEL, WAREHOUSE_MODEL
 from vaultloom.session import map_concurrently, materialize
-from vaultloom.sources.feeds import Inputs
+from vaultloom.sources.feeds import FEEDS, Inputs
 from vaultloom.storage.catalog import schema_folder
 
 
@@ -102,12 +102,15 @@ def payment_vault(spark: SparkSession, root: str, should_stop: StopCheck | None
 def typed_once(model: VaultModel, inputs: Inputs, years: Years) -> Inputs:
     """Sources for a vault without an ODS, typed and stored once for all the passes of a load.
 
-    Only the columns that `model` uses are stored, and the others are null.
+    Only the columns that `model` uses are stored, and the others are null. A feed without text to
+    parse is cheaper to read again than to store.
     """
     spark = session_of(inputs)
 
     def stored(spec: Stage) -> DataFrame:
         typed = ods_rows(spec.name, inputs[spec.name], years)
+        if not FEEDS[spec.name].parses_text:
+            return typed
         used = materialize(typed.select(*model.used_columns(spec.name), "year"))
         return stack([used, empty_frame(spark, spec.schema)])
 

@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vaultloom.functions.names import quoted
 from vaultloom.functions.parsing import (
@@ -85,6 +86,12 @@ class Feed(Source):
     def typed_row_date(self) -> str:
         return self.renamed.get(self.row_date, self.row_date)
 
+    @property
+    def parses_text(self) -> bool:
+        """Whether typing a row takes regular expressions, and not just comparisons."""
+        columns = struct_type(self.schema)
+        return any(isinstance(columns[name].dataType, StringType) for name in self.formats)
+
     def value(self, column: str) -> Column:
         """The typed value of a raw column, or null if it is unreadable."""
         return F.expr(self._format(column).read(column))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from vaultloom.functions.names import quoted
 from vaultloom.operators.frames import Schema, conform, empty_frame, struct_type
 from vaultloom.storage import catalog
 from vaultloom.storage.folders import (
@@ -107,7 +108,7 @@ class AppendTable:
 
     def read(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows of the appends finished by now. Later appends do not change the result."""
-        return self._labelled(self.labels() if labels is None else labels).select(self.schema.names)
+        return conform(self._labelled(self.labels() if labels is None else labels), self.schema)
 
     def read_as_stored(self) -> DataFrame:
         """`read`, but with the columns that the files have instead of the declared ones."""
@@ -119,7 +120,8 @@ class AppendTable:
         if not self.index:
             return self.read()
         labels = self.labels()
-        recent = self.read([x for x in labels if not _is_compacted(x)]).select(*self.index.columns)
+        appended = self._labelled([label for label in labels if not _is_compacted(label)])
+        recent = appended.selectExpr(*map(quoted, self.index.columns))
         indexes = [self._index_folder(label) for label in labels if _is_compacted(label)]
         if not indexes:
             return recent

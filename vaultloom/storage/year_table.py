@@ -38,7 +38,7 @@ class YearTable:
         """The stored rows of `years`, or of all years. A table not yet written is empty."""
         if not self.years():
             return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        rows = conform(self.spark.read.schema(self.schema).parquet(self.path), self.schema)
         return rows if years is None else rows.where(year_in("year", years))
 
     def replace(self, rows: DataFrame, years: Years) -> None:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Spark applies a limit on ranks in the map tasks only up to this size.
-_MAP_SIDE_LIMIT = 1000
+from vaultloom.operators.keys import lookup
 
 
 def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """At most `size` of the narrow `rows` for each value of `label`, by a hash of `doc_id`."""
-    strata = math.ceil(size / _MAP_SIDE_LIMIT)
-    lot = F.xxhash64("doc_id")
-    drawn = Window.partitionBy(label, F.pmod(lot, F.lit(strata))).orderBy(lot)
-    ranked = rows.withColumn("_place", F.row_number().over(drawn))
-    return ranked.where(F.col("_place") <= size // strata).drop("_place")
+    """The `size` narrow `rows` of each value of `label` that have the least hashes of `doc_id`.
+
+    A class's count tells how small those hashes will be. Only about twice as many rows as are
+    wanted go on to be ranked, however large the class is.
+    """
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    cutoffs = rows.groupBy(label).agg(((2 * size + 100) / F.count("*")).alias("_cutoff"))
+    likely = rows.join(lookup(cutoffs), label).where(lot <= F.col("_cutoff"))
+    place = F.row_number().over(Window.partitionBy(label).orderBy(lot, "doc_id"))
+    return likely.withColumn("_place", place).where(F.col("_place") <= size).select(*rows.columns)

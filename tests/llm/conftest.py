@@ -2,25 +2,11 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.texts import DOCUMENTS, prose
-from tests.rows import arrow_table
+from tests.llm.texts import prose, write_corpus
 from tests.sessions import strained_session
 
-# Columns that the operators also use for their own results or steps.
-CLASHING = "score size count spans kind host epoch label quality fingerprint start _place".split()
-
-SCHEMAS = {
-    "documents": DOCUMENTS,
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
-
 
 def awkward_rows() -> dict[str, list[tuple]]:
     """Nulls, blanks, copies and very long values. The credential is made up for the test."""
@@ -43,15 +29,6 @@ def awkward_rows() -> dict[str, list[tuple]]:
     }
 
 
-def write_corpus(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    for name, schema in SCHEMAS.items():
-        table = arrow_table(schema, tables.get(name, []))
-        for column in sorted(set(CLASHING) - set(table.column_names)):
-            table = table.append_column(column, table.column(0).cast("string"))
-        pq.write_table(table, folder / f"{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="session")
 def corpora(tmp_path_factory, sample_dir) -> dict[str, str]:
     """`unkeyed` is `awkward` with every row repeated, and once more without its id."""

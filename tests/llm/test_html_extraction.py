@@ -49,8 +49,9 @@ LAYOUTS = [
         ("<![odd]>a<svg><g>drawn</g></svg>b", ["ab"]),
         ("<div>" * 3000 + "deep", ["deep"]),
         (" <p> </p>", []),
+        (f"&#{'9' * 5000};<select><option>choice</select>", ["\ufffd"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_pages_are_cut_into_their_visible_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from tests.llm.conftest import write_corpus
-from tests.llm.texts import prose
+from tests.llm.texts import prose, write_corpus
 from tests.rows import bag
 from vaultloom.session import materialize
 

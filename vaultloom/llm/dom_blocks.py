@@ -15,7 +15,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
-    "audio canvas iframe noscript object script style svg template title video".split()
+    "audio canvas datalist iframe noscript object script select style svg template textarea title"
+    " video".split()
 )
 
 # Elements whose end tag may be left out, under the start tags that imply it. Any block ends a `p`.
@@ -52,6 +53,7 @@ _FURNITURE_MARKS = frozenset(
 MAX_DEPTH = 256
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -80,8 +82,8 @@ class _Element(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space made one space."""
     reader = _BlockReader()
-    # Outside of XML, browsers read "<![" as the start of a comment, where the parser would fail.
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser can fail on these two, which browsers read as a comment and an unknown character.
+    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     wrappers = _wrapper_marks(reader.blocks)

@@ -10,6 +10,7 @@ its words', and a task works out each distinct word once.
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -21,10 +22,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.llm.batches import slices
+from vaultloom.llm.batches import BATCH_BYTES, slices
 from vaultloom.llm.lattice import Lattice, Trie
 from vaultloom.llm.sampling import sample_per_class
 from vaultloom.operators.keys import lookup
@@ -80,7 +81,7 @@ def train(
     chosen = sample_per_class(docs.select("doc_id", "lang").dropna(), "lang", sample_size)
     words = materialize(
         docs.join(lookup(chosen), ["doc_id", "lang"], "left_semi")
-        .select("lang", F.coalesce("text", F.lit("")).alias("text"))
+        .select("lang", _valid_text())
         .mapInArrow(_word_counts, "lang string, word binary, count bigint")
         .groupBy("lang", "word")
         .agg(F.sum("count").alias("count"))
@@ -104,12 +105,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return docs.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
     table = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+    return docs.select("doc_id", _valid_text()).mapInArrow(
         partial(_predictions, trie=model.trie, languages=model.languages, table=table),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double",
     )
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+
+
 def _words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct words of some texts, and for each occurrence its text and its word.
 
@@ -206,7 +211,9 @@ def _predictions(
 ) -> Iterator[pa.RecordBatch]:
     word_scores = _WordScores(trie, table.value)
     names = pa.array([*languages, UNDETERMINED])
-    for chunk in (batch[part] for batch in batches for part in slices(batch["text"])):
+    # A chunk needs a score for each of its words in each language, so more languages get less text.
+    size = BATCH_BYTES // math.ceil(len(languages) / 16)
+    for chunk in (batch[part] for batch in batches for part in slices(batch["text"], size)):
         words, rows, numbers = _words(chunk["text"])
         totals = np.array(
             [np.bincount(rows, scores[numbers], len(chunk)) for scores in word_scores.of(words).T]

@@ -35,6 +35,8 @@ RADIUS = 3
 MAX_RADIUS = 6
 CROWDED_BUCKET = 512
 
+_HASHES_AT_ONCE = 1 << 16
+
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The bits that are set in over half of the XXH64 hashes of a text's word shingles.
@@ -106,7 +108,10 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.uint32)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 

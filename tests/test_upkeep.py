@@ -1,8 +1,9 @@
-"""Named tables, compaction, erasure and the vault's own checks."""
+"""Named tables, refills, compaction, erasure and the vault's own checks."""
 
 from __future__ import annotations
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from tests.comparison import assert_same_table, sql_result
 from tests.rows import bag, data_files, md5, raw_rows
 from vaultloom.jobs.erasure import erase_users
+from vaultloom.jobs.vault import LoadStopped
 from vaultloom.jobs.warehouse import Warehouse
 from vaultloom.plans.telecom import PAYMENT_MODEL
 from vaultloom.quality.vault_suites import check_vault, model_suites
@@ -84,6 +86,19 @@ def test_an_erasure_that_dies_with_a_folder_emptied_ends_the_same(spark, warehou
     assert warehouse.vault.read("dds_link_user_account").count() == 2
 
 
+def test_a_stopped_refill_ends_the_same_and_a_repeated_one_restores_the_ods(spark, root, inputs):
+    years, july = range(2020, 2021), datetime(2021, 7, 1)
+    with pytest.raises(LoadStopped):
+        Warehouse(spark, root, MODEL, lambda table: table == PHONES).refill(inputs, years, july)
+    warehouse = Warehouse(spark, root, MODEL)
+    for _ in range(2):
+        warehouse.refill(inputs, years, july)
+        assert bag(warehouse.ods.read("payment"), "year") == {2020: 2}
+        for table in HUB, PHONES:
+            assert bag(warehouse.vault.read(table), "load_date") == {july: 2}
+        warehouse.ods.delete_year("payment", 2020)
+
+
 def test_the_checks_notice_a_doubled_file(warehouse):
     def failures():
         report = check_vault(warehouse.vault, model_suites(MODEL.only(ACCOUNTS), {}))

@@ -73,12 +73,14 @@ class Warehouse:
         """Replace `years` in the ODS from the inputs as they stand, finished or not.
 
         With a `load_time`, the refilled years then go into the vault as a new load. A stopped
-        refill is simply started again: once the vault has begun that load, it resumes as `load`.
+        refill is simply started again. If only some vault tables have taken its load by then, the
+        ODS year stays as they saw it.
         """
-        if load_time and Load.of(years, load_time).time:
-            self.load(inputs, years, load_time)
-            return
-        self.ods.reload({feed: inputs[feed] for feed in self.vault.model.stage_names}, years)
+        load, finished = Load.of(years, load_time), self.vault.finished_loads()
+        done = [load.done_by(loads) for loads in finished.values()] if load_time else []
+        under_way = set().union(*done) - set(years).intersection(*done)
+        if settled := set(years) - under_way:
+            self.ods.reload({feed: inputs[feed] for feed in self.vault.model.stage_names}, settled)
         if load_time:
             self.vault.load(self.ods_tables(), years, load_time)
 

@@ -138,7 +138,8 @@ def score_days(days: DataFrame, baselines: DataFrame) -> DataFrame:
         deviance = 2 * (count * F.log(count / (rate * records)) - count + rate * records)
         return F.when(count > rate * records, F.greatest(deviance, F.lit(0.0))).otherwise(0.0)
 
-    novelty = F.sqrt(surprise("new_devices") + surprise("new_addresses"))
+    # A new device mostly brings a new address along, so the two are not added up.
+    novelty = F.sqrt(F.greatest(surprise("new_devices"), surprise("new_addresses")))
     volumes = (
         F.expr(f"(log1p({column}) - {name}_level) / {name}_spread AS {name}_score")
         for name, column in _VOLUMES.items()

@@ -124,3 +124,13 @@ def test_a_sliced_timeline_matches_a_plain_window(strained):
     )
     assert sliced.sliced
     assert bag(sliced.rows, *plain.columns) == bag(plain)
+
+
+def test_rows_at_one_placeholder_time_are_spread_over_slices(strained):
+    rows = strained.range(400).selectExpr("'heavy' AS key", "timestamp_seconds(0) AS at", "id AS x")
+    sliced = timeline.Timeline.of(rows, ["key"], ["at", "x"]).with_measures(
+        before=timeline.previous("x"), so_far=timeline.running_total("x")
+    )
+    assert max(bag(sliced.rows, "_slice").values()) <= 100
+    expected = {(x, x - 1 if x else None, x * (x + 1) // 2): 1 for x in range(400)}
+    assert bag(sliced.rows, "x", "before", "so_far") == expected

@@ -3,19 +3,20 @@
 A window by key sends each key to one task, which fails for a wholesale customer with a third of
 all rows. A `Timeline` cuts such keys into ten-minute slices and runs the window per slice. What
 one slice hands on to the next is worked out on one summary row per slice and joined back. Other
-keys stay whole and cost one shuffle, as in a plain window. Results are exact either way.
+keys stay whole and cost one shuffle, as in a plain window. A slice that is heavy itself, such as
+that of a placeholder time, is cut again into even ranges. Results are exact in every case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vaultloom.functions.names import quoted
-from vaultloom.session import MAX_GROUP_ROWS
+from vaultloom.session import MAX_GROUP_ROWS, materialize
 
 # A slice has at most 600,000 distinct milliseconds, and a key at most 52,704 slices a year.
 SLICE_SECONDS = 600
@@ -24,6 +25,9 @@ SLICE_SECONDS = 600
 _MAX_HEAVY_KEYS = 10_000
 _SIGHTINGS_AT_LIMIT = 100
 
+# Slices are numbered this far apart, which leaves a number for each range of a heavy one.
+_SLICE_STEP = 1 << 24
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -94,6 +98,13 @@ def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.key for row in heavy.orderBy(F.desc("count")).take(_MAX_HEAVY_KEYS)]
 
 
+def _in_ranges(rows: DataFrame, order: Iterable[str]) -> DataFrame:
+    """Give each even range of `rows` its own `_slice`. The cuts are random, so they are stored."""
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(count, *order)
+    return materialize(ranged.withColumn("_slice", F.col("_slice") + F.spark_partition_id()))
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows in `order` for each value of the non-null `keys`. Create one with `Timeline.of`."""
@@ -122,15 +133,15 @@ class Timeline:
             return cls(rows, keys, order, sliced=False)
         is_heavy = F.xxhash64(*keys).isin(heavy)
         identity = [name for name in rows.columns if name not in additive]
-        slice_no = F.floor(F.unix_seconds(order[0]) / SLICE_SECONDS)
-        merged = (
-            rows.where(is_heavy)
-            .groupBy(*identity)
-            .agg(
-                F.coalesce(slice_no, F.lit(-(1 << 62))).alias("_slice"),
-                *(F.sum(name).alias(name) for name in additive),
-            )
-        )
+        slice_no = F.floor(F.unix_seconds(order[0]) / SLICE_SECONDS) * _SLICE_STEP
+        slice_no = F.coalesce(slice_no, F.lit(-(1 << 62))).alias("_slice")
+        sums = (F.sum(name).alias(name) for name in additive)
+        merged = rows.where(is_heavy).groupBy(*identity).agg(slice_no, *sums)
+        slices = rows.where(is_heavy).select(*keys, slice_no)
+        if crowded := heavy_key_hashes(slices, slices.columns):
+            is_crowded = F.xxhash64(*slices.columns).isin(crowded)
+            in_order = dict.fromkeys([*keys, *order, *identity])
+            merged = merged.where(~is_crowded).union(_in_ranges(merged.where(is_crowded), in_order))
         arranged = rows.where(~is_heavy).unionByName(merged, allowMissingColumns=True)
         return cls(arranged, keys, order, sliced=True)
 

@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,15 +119,15 @@ def _votes(text: bytes) -> np.ndarray:
 
 def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The votes of each batch for each sequence that stays within one word."""
-    for batch in batches:
-        each = [_votes(text.as_py()) for text in batch["text"]]
-        labels = np.repeat(batch["label"].to_pylist(), [len(grams) for grams in each])
-        votes = np.concatenate(each)
-        grams, index, total = np.unique(votes, return_inverse=True, return_counts=True)
-        positive = np.bincount(index[labels], minlength=len(grams))
+    for batch, label in ((batch, label) for batch in batches for label in (True, False)):
+        texts = batch["text"].filter(pc.equal(batch["label"], label))
+        votes = np.concatenate([_votes(b""), *(_votes(text.as_py()) for text in texts)])
+        votes.sort()
+        starts = run_starts(votes)
+        grams, total = votes[starts], np.diff(starts, append=len(votes))
         letters = grams.view(np.uint8).reshape(-1, 8)[:, :MATCH_BYTES] != ord(" ")
         words = letters[:, 0] + (letters[:, 1:] > letters[:, :-1]).sum(axis=1)
-        counts = pa.record_batch({"gram": grams, "positive": positive, "total": total})
+        counts = pa.record_batch({"gram": grams, "positive": total * label, "total": total})
         yield counts.filter(words == 1)
 
 

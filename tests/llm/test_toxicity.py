@@ -39,6 +39,16 @@ def test_each_dictionary_learns_its_own_class_and_every_window_counts(spark):
     assert [scores[n]["predicted"] for n in sorted(scores)] == [0] * 5 + [1] * len(insults)
 
 
+def test_insults_in_one_window_add_up(spark):
+    # The insults are made up for the test.
+    insults = b"  grubsnout  \xff  mudwhelp  \xff  bilgewart  "
+    model = toxicity.ToxicityModel(insults, b"", threshold=1, coefficients=(-4.0, 0.0, 2.0))
+    burst = "grubsnout ba mudwhelp de bilgewart".split()
+    docs = documents(spark, [(n, " ".join([prose(1, 8), *burst[:n]])) for n in (0, 1, 3, 5)])
+    scores = [row["score"] for row in records(toxicity.classify(docs, model).orderBy("doc_id"))]
+    assert scores == sorted(set(scores)) and scores[0] < 0.5 < scores[-1]
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(n, prose(n, 20)) for n in range(10)])
     model = toxicity.train(docs, docs.select("doc_id", F.lit(0).alias("toxic")))

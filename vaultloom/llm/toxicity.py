@@ -2,8 +2,9 @@
 
 Every window of a text is compressed with a Zstandard dictionary of toxic text and with one of
 ordinary text. A window is flagged if the toxic dictionary makes it shorter by a threshold, and a
-logistic curve turns the numbers of flagged and of all windows into a probability. The dictionaries
-come from a bounded sample; the threshold and the curve are calibrated on every labelled document.
+logistic curve turns the bytes saved in flagged windows and the number of all windows into a
+probability, so a burst of insults weighs as much as the same ones spread out. The dictionaries come
+from a bounded sample; the threshold and the curve are calibrated on every labelled document.
 """
 
 from __future__ import annotations
@@ -67,13 +68,13 @@ def train(
     toxic, ordinary = train_pair(sample, dictionary_bytes)
 
     # Rounded logarithms leave a few thousand cells for each threshold, however many rows there are.
-    counts = each_text_with(partial(_window_counter, toxic, ordinary), "array<int>", "text")
-    logs = F.transform("counts", lambda count: F.round(F.log1p(count), 1))
+    totals = each_text_with(partial(_window_totals, toxic, ordinary), "array<bigint>", "text")
+    logs = F.transform("totals", lambda total: F.round(F.log1p(total), 1))
     cells = (
         join_by_id(texts, labelled, labelled.count(), "inner")
-        .select("label", counts.alias("counts"))
+        .select("label", totals.alias("totals"))
         .select("label", logs[0].alias("windows"), F.posexplode(F.slice(logs, 2, len(THRESHOLDS))))
-        .groupBy("pos", "windows", F.col("col").alias("flagged"))
+        .groupBy("pos", "windows", F.col("col").alias("saved"))
         .agg(F.count_if("label"), F.count("*"))
     )
     table = np.array(sorted(cells.collect()), float).reshape(-1, 5)
@@ -96,26 +97,26 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score("text") < 0.5)
 
 
-def _window_counter(toxic: bytes, ordinary: bytes) -> Callable[[bytes], list[int]]:
-    """A function that counts a text's windows, and then those that reach each of `THRESHOLDS`."""
+def _window_totals(toxic: bytes, ordinary: bytes) -> Callable[[bytes], list[int]]:
+    """A function that counts a text's windows, then sums the savings that reach each threshold."""
     toxic_length, ordinary_length = length_with(toxic), length_with(ordinary)
 
-    def count(text: bytes) -> list[int]:
+    def totals(text: bytes) -> list[int]:
         words = normalised(text)
         starts = range(0, len(words), WINDOW_BYTES - MATCH_BYTES + 1)
         windows = (words[start : start + WINDOW_BYTES] for start in starts)
         savings = list(filter(None, (ordinary_length(w) - toxic_length(w) for w in windows)))
-        return [len(starts), *(sum(saved >= least for saved in savings) for least in THRESHOLDS)]
+        return [len(starts), *(sum(s for s in savings if s >= least) for least in THRESHOLDS)]
 
-    return count
+    return totals
 
 
 def _scorer(model: ToxicityModel) -> Callable[[bytes], float]:
-    count = _window_counter(model.toxic, model.ordinary)
+    totals = _window_totals(model.toxic, model.ordinary)
 
     def score(text: bytes) -> float:
-        windows, *flagged = count(text)
-        features = 1, np.log1p(windows), np.log1p(flagged[THRESHOLDS.index(model.threshold)])
+        windows, *saved = totals(text)
+        features = 1, np.log1p(windows), np.log1p(saved[THRESHOLDS.index(model.threshold)])
         return float(_logistic(np.dot(features, model.coefficients))) if windows else 0.0
 
     return score
@@ -126,10 +127,10 @@ def _logistic(odds: np.ndarray) -> np.ndarray:
 
 
 def _logistic_fit(
-    windows: np.ndarray, flagged: np.ndarray, toxic: np.ndarray, total: np.ndarray
+    windows: np.ndarray, saved: np.ndarray, toxic: np.ndarray, total: np.ndarray
 ) -> tuple[float, tuple[float, ...]]:
     """The log loss and coefficients for counted cells, plus one empty text that is not toxic."""
-    features = np.vstack([np.column_stack([np.ones(len(total)), windows, flagged]), [1, 0, 0]])
+    features = np.vstack([np.column_stack([np.ones(len(total)), windows, saved]), [1, 0, 0]])
     toxic, total = np.append(toxic, 0), np.append(total, 1)
     weights = np.zeros(3)
     for _ in range(_NEWTON_STEPS):

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, prose, sha256
 from tests.rows import bag
-from vaultloom.llm import golomb
+from vaultloom.llm import exact_dedup, golomb
 from vaultloom.llm.exact_dedup import Exchange, drop_duplicates, find_duplicates
 
 
@@ -41,6 +42,17 @@ def test_groups_are_exact_whatever_the_hashes_do(cramped, exchange):
     assert bag(found) == dict.fromkeys(map(by_hand, texts), 1)
 
 
+def test_different_texts_with_one_digest_stay_apart(spark, monkeypatch):
+    def first_byte(content):
+        return F.substring(content, 1, 1).alias("digest")
+
+    monkeypatch.setattr(exact_dedup, "_digest", first_byte)
+    docs = documents(spark, enumerate(["ab", "a b", "ac", "ad", "ad", "b"]))
+    found = bag(find_duplicates(docs), "doc_id", "keep_id", "group_size")
+    expected = [(0, 1, 2), (1, 1, 2), (2, 2, 1), (3, 3, 2), (4, 3, 2), (5, 5, 1)]
+    assert found == dict.fromkeys(expected, 1)
+
+
 def test_repeated_rows_count_and_one_stays_while_rows_without_an_id_all_stay(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (None, "a"), (None, "a"), (3, "b")])
     assert bag(find_duplicates(docs).drop("text_sha256")) == {

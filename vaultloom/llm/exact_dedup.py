@@ -22,7 +22,7 @@ from vaultloom.llm import golomb
 from vaultloom.llm.batches import rows_of, run_starts, utf8
 from vaultloom.llm.id_joins import join_by_id
 from vaultloom.llm.representatives import keep_representatives
-from vaultloom.operators.keys import splittable
+from vaultloom.operators.keys import sized_for_join, splittable
 from vaultloom.session import materialize, measured_checkpoint
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -54,12 +54,13 @@ def find_duplicates(docs: DataFrame, exchange: Exchange = Exchange()) -> DataFra
     `group_size` and share a result. A row without an id is kept as a group of its own.
     """
     digests = _digests(docs)
-    groups = _verified(docs, _suspects(digests, exchange))
-    keep_id = F.coalesce("keep_id", "doc_id")
-    return digests.join(groups.distinct(), ["doc_id", "digest"], "left").select(
+    members = _with_groups(digests, _texts_of(docs, _suspects(digests, exchange)))
+    grouped = F.isnotnull("doc_id") & F.isnotnull("keep_id")
+    keep_id = F.when(grouped, F.col("keep_id")).otherwise(F.col("doc_id"))
+    return members.select(
         "doc_id",
         keep_id.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.when(grouped, F.col("group_size")).otherwise(1).alias("group_size"),
         keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
@@ -67,8 +68,8 @@ def find_duplicates(docs: DataFrame, exchange: Exchange = Exchange()) -> DataFra
 
 def drop_duplicates(docs: DataFrame, exchange: Exchange = Exchange()) -> DataFrame:
     """One row of `docs`, with all its columns, for each group of `find_duplicates`."""
-    groups = _verified(docs, _suspects(_digests(docs), exchange))
-    return keep_representatives(docs, groups, "keep_id")
+    copies = find_duplicates(docs, exchange).where("group_size > 1")
+    return keep_representatives(docs, copies, "keep_id")
 
 
 def _content() -> Column:
@@ -160,20 +161,31 @@ def _marked(block: pa.Table, replies: pa.Table) -> pa.Table:
     return pa.table({"doc_id": block["doc_ids"][0].values.filter(np.repeat(recurs, copies))})
 
 
-def _verified(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Each suspect's `keep_id` and `group_size`, from grouping on the bytes themselves."""
+def _texts_of(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each suspect's original `length` and the `content` that is compared."""
     suspects, counted = measured_checkpoint(suspects, ids=F.count("*"))
     originals = docs.select(F.col("doc_id").cast("bigint"), "text")
-    texts = materialize(
-        join_by_id(originals, suspects, counted["ids"], "left_semi").select(
-            "doc_id",
-            F.coalesce(F.length("text"), F.lit(0)).alias("length"),
-            _content().alias("content"),
-        )
+    return join_by_id(originals, suspects, counted["ids"], "left_semi").select(
+        "doc_id",
+        F.coalesce(F.length("text"), F.lit(0)).alias("length"),
+        _content().alias("content"),
     )
-    groups = texts.groupBy("content").agg(
+
+
+def _with_groups(digests: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add `keep_id` and `group_size` for the suspects, from grouping `texts` on their very bytes.
+
+    A task merges its copies before the shuffle, so each of its texts travels once. The groups then
+    show whether a digest names just one of them. Only if not must members find theirs by bytes.
+    """
+    by_content = texts.groupBy("content").agg(
         F.min_by("doc_id", F.struct(-F.col("length"), "doc_id")).alias("keep_id"),
         F.count("*").alias("group_size"),
     )
-    members = texts.join(splittable(groups), "content")
-    return members.select("doc_id", _digest("content"), "keep_id", "group_size")
+    facts = _digest("content"), "keep_id", "group_size"
+    groups = materialize(by_content.select(*facts))
+    count, names = groups.agg(F.count("*"), F.count_distinct("digest")).first()
+    if names == count:
+        return digests.join(sized_for_join(groups, count), "digest", "left")
+    members = texts.join(splittable(by_content), "content").select("doc_id", *facts)
+    return digests.join(members.distinct(), ["doc_id", "digest"], "left")

@@ -36,6 +36,18 @@ LAYOUTS = [
     f'<form><div class="has-sidebar"><article>{BODY}</article><aside>{COMMENT}</aside></div>',
     f"<table><tr><td>{LINKS}<td>{BODY}</table>",
     f"<html><head><title>Flood</title></head><body>{BODY}",
+    f'<article class="post category-social tag-legal">{BODY}</article>'
+    f'<div id="comments">{f"<p>{COMMENT}" * 8}</div>',
+    f'<div class="layout-with-sidebar"><article>{BODY.replace("h1", "h2")}</article>'
+    f"<aside>{COMMENT}</aside></div>",
+    f'<form class="sidebar-left"><main>{BODY.replace("h1", "h2")}</main><nav>{LINKS}</nav></form>',
+    f'<article class="hasComments">{BODY}<div class="comments"><p>{COMMENT}</div></article>',
+    f'<article>{BODY.replace("<h2>", ADVERT.replace("div", "span") + "<h2>")}</article>',
+    f"<article>{BODY}<button>Load more</button></article>",
+    f"<main><article>{BODY}</article><section><h3>Comments</h3><p>{COMMENT}</section></main>",
+    f'<div class="entry">{BODY}</div><div class="comments"><article><p>{COMMENT}</article></div>',
+    f"<article>{BODY}</article><div>{f'<article><h3>Also</h3><p>{COMMENT}</article>' * 2}</div>",
+    f'<div id="mainnav">{LINKS}</div><div>{BODY}</div><ol class="commentlist"><li>{COMMENT}</ol>',
 ]
 
 

@@ -47,11 +47,23 @@ FURNITURE = {
 _FURNITURE_MARKS = frozenset(
     {f"in:{tag}" for tag, _ in FURNITURE.values() if tag != "header"}
     | {f"name:{name}" for _, names in FURNITURE.values() for name in names.split()}
+    | {"in:button"}
 )
+_ADVERT_MARKS = frozenset(f"name:{name}" for name in FURNITURE["advert"][1].split())
 
 # As in browsers, elements that would nest deeper become siblings. Their text is still read.
 MAX_DEPTH = 256
 
+# The rest of a name after these words tells what an element holds or is about, not what it is.
+_REMARK = re.compile(r"(?<![^\s_-])(?:has|with|without|no|category|tag)(?=[A-Z_-])\S*")
+
+# Words that are customarily run together with a name, as in "mainnav" and "commentlist".
+_QUALIFIED = re.compile(
+    "(?:main|site|page|sub|top|bottom|left|right|user|reader)?"
+    f"({'|'.join(name for _, names in FURNITURE.values() for name in names.split())})"
+    "(?:area|bar|block|box|list|section|slot|wrap|wrapper)?"
+)
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -61,13 +73,15 @@ class Block(NamedTuple):
     """Text between two block boundaries.
 
     `context` has `in:<tag>` for each element around all of it, and `name:<word>` for the words of
-    their classes, ids and roles. `path` numbers the block elements around it, outermost first.
+    their classes, ids and roles. `path` numbers the block elements around it, outermost first,
+    and `article` is the number of the innermost `<article>` among them, or 0.
     """
 
     text: str
     tag: str
     context: frozenset[str]
     path: tuple[int, ...]
+    article: int
     link_share: float
 
 
@@ -76,6 +90,7 @@ class _Element(NamedTuple):
     block_tag: str
     context: frozenset[str]
     path: tuple[int, ...]
+    article: int
     unseen: bool
 
 
@@ -86,7 +101,7 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.feed(_ENDLESS_NUMBER.sub("\ufffd", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
-    wrappers = _wrapper_marks(reader.blocks)
+    wrappers = _wrapper_marks(reader.blocks, reader.around_main)
     return [block._replace(context=block.context - wrappers) for block in reader.blocks]
 
 
@@ -98,13 +113,15 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     densest = max(prose, key=prose.get, default=())
     titles = [number for number, block in enumerate(blocks) if block.tag == "h1"]
     title = max(titles, key=lambda number: prose[blocks[number].path[:-1]], default=None)
-    has_landmark = any(map(in_landmark, blocks))
+    furniture = list(map(in_furniture, blocks))
+    marked = [inside and not aside for inside, aside in zip(in_landmark(blocks), furniture)]
+    has_landmark = any(marked)
 
     def describe(number: int, block: Block) -> list[str]:
         features = [
             "bias",
             *sorted(block.context),
-            f"furniture:{in_furniture(block)}",
+            f"furniture:{furniture[number]}",
             f"tag:{block.tag}",
             f"words:{min((block.text.count(' ') + 1).bit_length(), 7)}",
             f"links:{round(3 * block.link_share)}",
@@ -113,7 +130,7 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
             f"densest:{block.path[: len(densest)] == densest}",
         ]
         if has_landmark:
-            features.append(f"landmark:{in_landmark(block)}")
+            features.append(f"landmark:{marked[number]}")
         if title is not None:
             beside = blocks[title].path[:-1]
             features.append(f"title:{number >= title},{block.path[: len(beside)] == beside}")
@@ -122,9 +139,15 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     return [describe(number, block) for number, block in enumerate(blocks)]
 
 
-def in_landmark(block: Block) -> bool:
-    """Whether the page's own markup calls the block part of an article or of the main content."""
-    return "in:article" in block.context or "in:main" in block.context
+def in_landmark(blocks: Sequence[Block]) -> list[bool]:
+    """Which blocks the page's own markup calls part of an article or of the main content.
+
+    The `<article>` with the headline is the most precise mark, as comments and teasers may stand
+    beside it in `<main>` or in articles of their own.
+    """
+    if headed := {block.article for block in blocks if block.tag == "h1" and block.article}:
+        return [block.article in headed for block in blocks]
+    return [bool(block.article) or "in:main" in block.context for block in blocks]
 
 
 def in_furniture(block: Block) -> bool:
@@ -132,54 +155,69 @@ def in_furniture(block: Block) -> bool:
     return not block.context.isdisjoint(_FURNITURE_MARKS)
 
 
-def _wrapper_marks(blocks: Sequence[Block]) -> set[str]:
-    """Marks around a headline and most of the text, as in `class="has-sidebar"`, mean nothing."""
+def _wrapper_marks(blocks: Sequence[Block], around_main: frozenset[str]) -> set[str]:
+    """Marks around a headline and most of the text, as in `class="sidebar-left"`, mean nothing.
+
+    A `<main>` element serves as well as a headline.
+    """
     half = sum(len(block.text) for block in blocks) / 2
-    marks = {m for block in blocks if block.tag == "h1" for m in block.context & _FURNITURE_MARKS}
+    central = (block for block in blocks if block.tag == "h1")
+    marks = around_main.union(*(block.context for block in central)) & _FURNITURE_MARKS
     sizes = {m: sum(len(block.text) for block in blocks if m in block.context) for m in marks}
     return {mark for mark, size in sizes.items() if size > half}
 
 
+def _name_marks(names: str) -> list[str]:
+    words = map(str.lower, _NAME_WORD.findall(_REMARK.sub("", names)))
+    return [f"name:{known[1] if (known := _QUALIFIED.fullmatch(word)) else word}" for word in words]
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.open = [_Element("", "body", frozenset(), (), False)]
+        self.open = [_Element("", "body", frozenset(), (), 0, False)]
         self.pieces: list[tuple[str, _Element]] = []
+        self.around_main: frozenset[str] = frozenset()
         self.count = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
             return
-        is_block = tag not in INLINE and tag not in UNSEEN
+        values = dict(attrs)
+        names = _name_marks(" ".join(filter(None, map(values.get, ("class", "id", "role")))))
+        # An advert is no part of the sentence in which it stands.
+        is_block = tag not in UNSEEN and (tag not in INLINE or not _ADVERT_MARKS.isdisjoint(names))
         if is_block:
-            self._end_implied(tag)
+            if tag not in INLINE:
+                self._end_implied(tag)
             if not self.open[-1].unseen:
                 self.end_block()
         if tag in VOID or tag in ("html", "head", "body"):
             return
         del self.open[MAX_DEPTH:]
-        parent, values = self.open[-1], dict(attrs)
-        names = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
-        own = [f"in:{tag}", *(f"name:{word.lower()}" for word in _NAME_WORD.findall(names))]
+        parent = self.open[-1]
         hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style") or ""))
         self.count += 1
         self.open.append(
             _Element(
                 tag,
                 tag if is_block else parent.block_tag,
-                parent.context.union(own),
+                parent.context.union([f"in:{tag}"], names),
                 (*parent.path, self.count) if is_block else parent.path,
+                self.count if tag == "article" else parent.article,
                 parent.unseen or hidden or tag in UNSEEN,
             )
         )
+        if tag == "main":
+            self.around_main = self.open[-1].context
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             element = self.open[depth]
             if element.tag == tag:
-                if tag not in INLINE and not element.unseen:
+                if tag == element.block_tag and not element.unseen:
                     self.end_block()
                 del self.open[depth:]
                 return
@@ -202,7 +240,8 @@ class _BlockReader(HTMLParser):
             linked = sum(size for size, element in solid if "in:a" in element.context)
             share = linked / sum(size for size, _ in solid)
             first = solid[0][1]
-            self.blocks.append(Block(text, first.block_tag, context, first.path, share))
+            block = Block(text, first.block_tag, context, first.path, first.article, share)
+            self.blocks.append(block)
 
     def _end_implied(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):

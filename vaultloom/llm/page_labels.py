@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator, Sequence
 from html import escape
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def label_by_markup(
 
     def labelled(page_id: object, html: str) -> Iterator[tuple[str, str]]:
         blocks = [block for block in leaf_blocks(html) if not in_furniture(block)]
-        marked = [block.text for block in blocks if in_landmark(block)]
+        marked = [block.text for block in compress(blocks, in_landmark(blocks))]
         if marked:
             yield html, "\n".join(marked)
         prose = marked or [block.text for block in blocks]

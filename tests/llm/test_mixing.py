@@ -9,6 +9,7 @@ import pytest
 from tests.llm.texts import documents
 from tests.rows import bag, frame, records
 from vaultloom.llm import mixing
+from vaultloom.llm.id_joins import join_by_id
 
 WEIGHTS = "source string, weight double"
 
@@ -67,5 +68,27 @@ def test_better_documents_are_drawn_more_often_and_unweighted_sources_never(spar
 
 def test_a_plan_is_applied_as_numbered_copies(spark):
     plan = frame(spark, "doc_id bigint, copies bigint", [(1, 0), (2, 2), (None, 1)])
+    plan = plan.selectExpr("*", "string(NULL) AS source", "1D AS quality")
     mix = mixing.apply_mix(documents(spark, [(1, "a"), (2, "b"), (None, "c")]), plan)
     assert bag(mix, "text", "epoch") == {("b", 1): 1, ("b", 2): 1, ("c", 1): 1}
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_the_mix_equals_its_plan_with_only_unusual_documents_joined(request, monkeypatch, session):
+    spark = request.getfixturevalue(session)
+    sources = ["hot", "hot", "a", "b", None]
+    docs = documents(spark, [(n, "w " * (n % 49), None, sources[n % 5]) for n in range(1000)])
+    rated = [(n, float(n % 4)) for n in range(100)]
+    sizes = mixing.measure(docs, frame(spark, "doc_id bigint, quality double", rated))
+    plan = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, [3, 1, 2]))
+    joined = set()
+
+    def watched(rows, facts, size, how):
+        joined.update(bag(facts, "doc_id"))
+        return join_by_id(rows, facts, size, how)
+
+    monkeypatch.setattr(mixing, "join_by_id", watched)
+    planned = bag(plan, "doc_id", "copies")
+    expected = {(n, epoch + 1): 1 for n, copies in planned for epoch in range(copies)}
+    assert bag(mixing.apply_mix(docs, plan), "doc_id", "epoch") == expected
+    assert joined and all(n < len(rated) or n % 49 == 0 for n in joined)

@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultloom.llm.id_joins import join_by_id
 from vaultloom.operators.keys import lookup, splittable
-from vaultloom.session import materialize
+from vaultloom.session import materialize, measured_checkpoint
 
 _UNIFORM_BITS = 52
 
@@ -87,9 +88,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget: Budget = Budget()) ->
     come last, equal keys go by id, and a document without words gets no copy. Repeated rows and
     rows without an id each count as a document.
     """
-    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(budget.seed)), 64 - _UNIFORM_BITS)
-    exponential = -F.log((hashed + 0.5) / 2.0**_UNIFORM_BITS)
-    key = F.when(F.col("quality") > 0, exponential / F.col("quality")).otherwise(float("inf"))
+    scaled = _exponential(budget.seed) / F.col("quality")
+    key = F.when(F.col("quality") > 0, scaled).otherwise(float("inf"))
     order = [F.col("key"), F.col("doc_id"), F.col("size")]
     ordered = _with_totals_before(sizes.withColumn("key", key), ["source"], order, ["size"])
     rows = _joined(ordered, source_targets(sizes, weights, budget), ["source"])
@@ -102,18 +102,40 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget: Budget = Budget()) ->
     return planned.withColumn("taken", F.col("copies") * F.col("size"))
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of `docs` as often as `plan` says, with the copies numbered from 1 in `epoch`.
+def apply_mix(docs: DataFrame, plan: DataFrame, budget: Budget = Budget()) -> DataFrame:
+    """Each row of `docs` as often as its `plan_mix` says, with copies numbered from 1 in `epoch`.
 
     An existing `epoch` column is replaced. Rows that share an id, or have none, all get the
     greatest number of copies planned for any of them.
+
+    A document of weight 1 needs only the last key that its source drew to know its copies, so it
+    stays where it is read. Just the documents for which the plan says otherwise are joined by id.
     """
-    planned = plan.groupBy("doc_id").agg(F.max("copies").alias("epoch")).where("epoch > 0")
-    copies = lookup(planned).alias("planned")
-    same = F.col("docs.doc_id").eqNullSafe(F.col("planned.doc_id"))
-    epochs = F.explode(F.sequence(F.lit(1), "planned.epoch"))
-    mixed = docs.drop("epoch").alias("docs").join(copies, same)
-    return mixed.select("docs.*", epochs.alias("epoch"))
+    key, group = _exponential(budget.seed), F.xxhash64("source").alias("group")
+    planned = materialize(plan.select("doc_id", group, "quality", "copies"))
+    unweighted = F.when(F.col("quality") == 1, F.struct("copies", key.alias("key")))
+    cutoffs = lookup(planned.groupBy("group").agg(F.max(unweighted).alias("last")))
+    usual = F.greatest(F.col("last.copies") - (key > F.col("last.key")).cast("int"), F.lit(0))
+    exceptions, found = measured_checkpoint(
+        planned.join(cutoffs, "group")
+        .groupBy("doc_id")
+        .agg(F.max("copies").alias("copies"), F.min(usual).alias("low"), F.max(usual).alias("high"))
+        .where("low != copies OR high != copies")
+        .select("doc_id", "copies"),
+        ids=F.count("*"),
+        without_id=F.max(F.when(F.isnull("doc_id"), F.col("copies"))),
+    )
+    packed = docs.drop("epoch").select("doc_id", group, F.struct("*").alias("row"))
+    rows = join_by_id(packed.join(cutoffs, "group"), exceptions, found["ids"], "left")
+    copies = F.coalesce("copies", F.when(F.isnull("doc_id"), F.lit(found["without_id"])), usual)
+    epochs = F.when(copies > 0, F.sequence(F.lit(1), copies))
+    return rows.select("row.*", F.explode(epochs).alias("epoch"))
+
+
+def _exponential(seed: int) -> Column:
+    """A standard exponential variate that depends on `doc_id` and the seed alone."""
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _UNIFORM_BITS)
+    return -F.log((hashed + 0.5) / 2.0**_UNIFORM_BITS)
 
 
 def _joined(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

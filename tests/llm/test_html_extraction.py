@@ -18,7 +18,9 @@ PAGES = "page_id bigint, url string, html string"
 LEAD = "The river rose through the night, and by morning the lower fields lay under deep water."
 CLOSE = "Farmers said that the harvest was safe, as most of it had been brought in the week before."
 COMMENT = "I have lived here for forty years and never seen the like, and nobody will pay for it."
-BODY = f"<h1>Flood &amp; field</h1><p>{LEAD}<h2>Later</h2><ul><li>Rain<li>Wind</ul><p>{CLOSE}</p>"
+HEADLINE = "<h1>Flood &amp; field</h1>"
+STORY = f"<p>{LEAD}<h2>Later</h2><ul><li>Rain<li>Wind</ul><p>{CLOSE}</p>"
+BODY = HEADLINE + STORY
 MAIN_TEXT = f"Flood & field\n{LEAD}\nLater\nRain\nWind\n{CLOSE}"
 LINKS = '<ul><li><a href="/">Home</a></li><li><a href="/news">All news</a></li></ul>'
 ADVERT = '<div class="ad-slot">Buy two pumps today and get the third one free.</div>'
@@ -48,6 +50,18 @@ LAYOUTS = [
     f'<div class="entry">{BODY}</div><div class="comments"><article><p>{COMMENT}</article></div>',
     f"<article>{BODY}</article><div>{f'<article><h3>Also</h3><p>{COMMENT}</article>' * 2}</div>",
     f'<div id="mainnav">{LINKS}</div><div>{BODY}</div><ol class="commentlist"><li>{COMMENT}</ol>',
+    f"<nav>{LINKS}</nav>{HEADLINE}<article>{STORY}</article><footer>Imprint</footer>",
+    f'<div class="hero">{HEADLINE}</div><div class="share">{LINKS}</div><main>{STORY}</main>',
+    f'<header class="entry-header">{HEADLINE}</header><article>{STORY}</article>',
+    f"<header><h1>Daily</h1></header><article>{BODY.replace('h1', 'h2')}</article>",
+    f"<div><h1>Daily</h1></div><article>{BODY.replace('h1', 'h2')}</article>",
+    f'<div role="banner">Daily</div><div role="main">{BODY}</div><div>{f"<p>{COMMENT}" * 3}</div>',
+    f'<div itemprop="articleBody">{BODY}</div><div itemprop="comment">{f"<p>{COMMENT}" * 3}</div>',
+    f'<article role="main">{HEADLINE}<div itemprop="articleBody">{STORY}</div></article>',
+    f'<article>{BODY}<div id="disqus_thread"><p>{COMMENT}</div></article>',
+    f"<article>{BODY.replace('<h2>', '<h2 id=related-work>')}</article>",
+    f"<article>{BODY}<menu><li>Print this page</menu><noframes>No frames.</noframes></article>",
+    f"<article>{BODY}<section><h3>3 Comments</h3><p>{COMMENT}</section></article>",
 ]
 
 
@@ -69,6 +83,20 @@ def test_pages_are_cut_into_their_visible_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
+@pytest.mark.parametrize(
+    "html, comments",
+    [
+        ("<p>a<div><h3>Comments (2)</h3><p>b<div><h4>Replies</h4></div><p>c</div><p>d", 4),
+        ("<div><p>a<h2>Comments</h2><p>They begin with a hash sign.</div>", 0),
+        ("<p>a<div><h2>Comments on the flood</h2><p>b</div>", 0),
+        ("<p>a<div><h1>Comments</h1><p>b</div>", 0),
+    ],
+    ids=["thread", "chapter", "longer heading", "headline"],
+)
+def test_only_a_heading_that_opens_a_thread_names_it(html, comments):
+    assert sum("name:comments" in block.context for block in leaf_blocks(html)) == comments
+
+
 @pytest.mark.parametrize("length", range(7))
 def test_viterbi_finds_the_best_of_all_labellings(length):
     dice = Random(length)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 # Elements of the HTML standard, by how they bear on the text.
@@ -15,9 +16,10 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
-    "audio canvas datalist iframe noscript object script select style svg template textarea title"
-    " video".split()
+    "audio canvas datalist iframe noembed noframes noscript object script select style svg template"
+    " textarea title video".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements whose end tag may be left out, under the start tags that imply it. Any block ends a `p`.
 IMPLIED_ENDS = {
@@ -39,7 +41,7 @@ FURNITURE = {
     "advert": ("aside", "ad ads advert adverts advertisement sponsor sponsored promo"),
     "notice": ("dialog", "cookie cookies consent gdpr notice alert popup modal disclaimer"),
     "form": ("form", "newsletter subscribe signup login search"),
-    "comments": ("aside", "comment comments reply replies responses discussion"),
+    "comments": ("aside", "comment comments reply replies responses discussion disqus"),
     "footer": ("footer", "footer foot contentinfo copyright legal"),
 }
 
@@ -47,8 +49,10 @@ FURNITURE = {
 _FURNITURE_MARKS = frozenset(
     {f"in:{tag}" for tag, _ in FURNITURE.values() if tag != "header"}
     | {f"name:{name}" for _, names in FURNITURE.values() for name in names.split()}
-    | {"in:button"}
+    | {"in:button", "in:menu", "in:search"}
 )
+_HEADER_MARKS = frozenset({"in:header", "name:header"})
+_STORY_MARKS = frozenset(f"name:{name}" for name in "article entry headline post story".split())
 _ADVERT_MARKS = frozenset(f"name:{name}" for name in FURNITURE["advert"][1].split())
 
 # As in browsers, elements that would nest deeper become siblings. Their text is still read.
@@ -64,6 +68,7 @@ _QUALIFIED = re.compile(
     "(?:area|bar|block|box|list|section|slot|wrap|wrapper)?"
 )
 
+_COMMENTS_HEADING = re.compile(r"(\d+ )?(comments?|replies)( \(\d+\))?:?", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -73,8 +78,8 @@ class Block(NamedTuple):
     """Text between two block boundaries.
 
     `context` has `in:<tag>` for each element around all of it, and `name:<word>` for the words of
-    their classes, ids and roles. `path` numbers the block elements around it, outermost first,
-    and `article` is the number of the innermost `<article>` among them, or 0.
+    their classes, ids, roles and microdata properties. `path` numbers the block elements around it,
+    outermost first, and `article` is the number of the innermost article among them, or 0.
     """
 
     text: str
@@ -102,7 +107,8 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.close()
     reader.end_block()
     wrappers = _wrapper_marks(reader.blocks, reader.around_main)
-    return [block._replace(context=block.context - wrappers) for block in reader.blocks]
+    blocks = (block._replace(context=block.context - wrappers) for block in reader.blocks)
+    return list(_with_comments_named(blocks))
 
 
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
@@ -143,11 +149,13 @@ def in_landmark(blocks: Sequence[Block]) -> list[bool]:
     """Which blocks the page's own markup calls part of an article or of the main content.
 
     The `<article>` with the headline is the most precise mark, as comments and teasers may stand
-    beside it in `<main>` or in articles of their own.
+    beside it in `<main>` or in articles of their own. A headline may also stand above the mark.
     """
     if headed := {block.article for block in blocks if block.tag == "h1" and block.article}:
         return [block.article in headed for block in blocks]
-    return [bool(block.article) or "in:main" in block.context for block in blocks]
+    marked = [bool(block.article) or "in:main" in block.context for block in blocks]
+    headline = _headline_above(blocks, marked)
+    return [inside or block is headline for block, inside in zip(blocks, marked)]
 
 
 def in_furniture(block: Block) -> bool:
@@ -155,6 +163,36 @@ def in_furniture(block: Block) -> bool:
     return not block.context.isdisjoint(_FURNITURE_MARKS)
 
 
+def _headline_above(blocks: Sequence[Block], marked: Sequence[bool]) -> Block | None:
+    """The last `<h1>` before marked text that has none, unless it seems to name the site."""
+    prose = [(block, inside) for block, inside in zip(blocks, marked) if not in_furniture(block)]
+    body = [block for block, inside in prose if inside]
+    if not body or any(block.tag == "h1" for block in body):
+        return None
+    above = takewhile(lambda block: block is not body[0], (block for block, _ in prose))
+    titles = [block for block in above if block.tag == "h1" and "name:site" not in block.context]
+    if not titles:
+        return None
+    title = titles[-1]
+    plain = title.context.isdisjoint(_HEADER_MARKS) and not title.link_share
+    named = not title.context.isdisjoint(_STORY_MARKS)
+    return title if named or (plain and body[0].tag not in HEADINGS) else None
+
+
+def _with_comments_named(blocks: Iterable[Block]) -> Iterator[Block]:
+    """An element that opens with a subheading such as "3 comments" is named by it."""
+    thread = previous = ()
+    for block in blocks:
+        parent = block.path[:-1]
+        opens = block.tag in HEADINGS - {"h1"} and previous and previous[: len(parent)] != parent
+        if block.path[: len(thread)] != thread:
+            thread = ()
+        if opens and not thread and _COMMENTS_HEADING.fullmatch(block.text):
+            thread = parent
+        previous = block.path
+        yield block._replace(context=block.context | {"name:comments"}) if thread else block
+
+
 def _wrapper_marks(blocks: Sequence[Block], around_main: frozenset[str]) -> set[str]:
     """Marks around a headline and most of the text, as in `class="sidebar-left"`, mean nothing.
 
@@ -167,7 +205,17 @@ def _wrapper_marks(blocks: Sequence[Block], around_main: frozenset[str]) -> set[
     return {mark for mark, size in sizes.items() if size > half}
 
 
-def _name_marks(names: str) -> list[str]:
+def _meant_tag(tag: str, attributes: Mapping[str, str | None]) -> str:
+    """The landmark element that a role or a microdata property stands for, or else `tag`."""
+    if attributes.get("role") in ("article", "main") and tag != "article":
+        return attributes["role"]
+    return "main" if attributes.get("itemprop") == "articleBody" and tag != "article" else tag
+
+
+def _name_marks(tag: str, attributes: Mapping[str, str | None]) -> list[str]:
+    """The id of a heading is left out, being an anchor that is made of the heading's own words."""
+    naming = ("class", "role", "itemprop", *(() if tag in HEADINGS else ("id",)))
+    names = " ".join(filter(None, map(attributes.get, naming)))
     words = map(str.lower, _NAME_WORD.findall(_REMARK.sub("", names)))
     return [f"name:{known[1] if (known := _QUALIFIED.fullmatch(word)) else word}" for word in words]
 
@@ -186,7 +234,7 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
             return
         values = dict(attrs)
-        names = _name_marks(" ".join(filter(None, map(values.get, ("class", "id", "role")))))
+        names, meant = _name_marks(tag, values), _meant_tag(tag, values)
         # An advert is no part of the sentence in which it stands.
         is_block = tag not in UNSEEN and (tag not in INLINE or not _ADVERT_MARKS.isdisjoint(names))
         if is_block:
@@ -204,13 +252,13 @@ class _BlockReader(HTMLParser):
             _Element(
                 tag,
                 tag if is_block else parent.block_tag,
-                parent.context.union([f"in:{tag}"], names),
+                parent.context.union([f"in:{meant}"], names),
                 (*parent.path, self.count) if is_block else parent.path,
-                self.count if tag == "article" else parent.article,
+                self.count if meant == "article" else parent.article,
                 parent.unseen or hidden or tag in UNSEEN,
             )
         )
-        if tag == "main":
+        if meant == "main":
             self.around_main = self.open[-1].context
 
     def handle_endtag(self, tag: str) -> None:

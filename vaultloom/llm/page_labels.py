@@ -67,8 +67,11 @@ class _Layout:
         column = self._article() + self._some("sharing", "comments", "sidebar")
         if self.chance.random() < 0.5:
             column = self._element("main", CONTENT_NAMES, column)
-        above = self._some("notice", "header", "menu", "advert", "sidebar")
-        body = above + column + self._some("advert", "form", "footer", "notice")
+        # Beside a marked article, the rest of a page needs no name to be told from it.
+        unnamed = 0.4 if self.style == "tags" else 0.0
+        above = self._some("notice", "header", "menu", "advert", "sidebar", unnamed=unnamed)
+        below = self._some("comments", "advert", "form", "footer", "notice", unnamed=unnamed)
+        body = above + column + below
         if self.chance.random() < 0.3:
             body = self._element("div", "page wrapper container site", body)
         return f"<html><body>{body}</body></html>", "\n".join(self.main)
@@ -77,6 +80,8 @@ class _Layout:
         parts = [self._kept(self.chance.choice(["h1", "h1", "h1", "h2"]), self._phrase(2, 10))]
         if self.chance.random() < 0.2:
             parts = [self._element("header", "header title", parts[0])]
+        detached = parts[0].startswith("<h1>") and self.chance.random() < 0.15
+        above = parts.pop() if detached else ""
         plain = self.chance.choice(["p", "p", "p", "div"])
         for paragraph in self.paragraphs:
             tag = self.chance.choice([plain] * 8 + ["blockquote", "pre"])
@@ -94,7 +99,9 @@ class _Layout:
             elif lot < 0.5 and self.style != "bare":
                 kind = self.chance.choice(sorted(FURNITURE.keys() - {"header"}))
                 parts.append(self._furniture(kind))
-        return self._element("article", CONTENT_NAMES, "".join(parts))
+        if self.style != "bare" and self.chance.random() < 0.2:
+            parts = [f"<div>{part}</div>" for part in parts]
+        return above + self._element("article", CONTENT_NAMES, "".join(parts))
 
     def _kept(self, tag: str, text: str) -> str:
         self.main.append(text)
@@ -104,10 +111,11 @@ class _Layout:
             words[1] = f"<{inline}>{words[1]}</{inline}>"
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
-    def _some(self, *kinds: str) -> str:
-        return "".join(self._furniture(kind) for kind in kinds if self.chance.random() < 0.45)
+    def _some(self, *kinds: str, unnamed: float = 0.0) -> str:
+        chosen = (kind for kind in kinds if self.chance.random() < 0.45)
+        return "".join(self._furniture(kind, self.chance.random() >= unnamed) for kind in chosen)
 
-    def _furniture(self, kind: str) -> str:
+    def _furniture(self, kind: str, named: bool = True) -> str:
         def line(tags: str, least: int, most: int) -> str:
             tag = self.chance.choice(tags.split())
             return f"<{tag}>{escape(self._phrase(least, most))}</{tag}>"
@@ -131,7 +139,7 @@ class _Layout:
             inner = self.chance.choice(["", links, "&copy; "]) + line("p span", 3, 30)
         else:
             inner = line("p span a", 3, 40) + self.chance.choice(["", line("button", 1, 2)])
-        return self._element(*FURNITURE[kind], inner)
+        return self._element(*FURNITURE[kind], inner) if named else f"<div>{inner}</div>"
 
     def _element(self, telling_tag: str, names: str, inner: str) -> str:
         tag = self.chance.choice(["div", "div", "div", "section"])

@@ -53,8 +53,6 @@ def results(request, spark, corpora):
 def test_every_row_gets_a_defined_result(results, corpora, query, corpus):
     table, key = ("pages", "page_id") if query in PER_PAGE else ("documents", "doc_id")
     ids = pq.read_table(f"{corpora[corpus]}/{table}.parquet", columns=[key])
-    if query is queries.secret_findings:
-        ids = ids.group_by(key).aggregate([])
     result = results[query, corpus].result()
     assert_same_table(result.select([key]), ids)
     with_nulls = {name for name in result.column_names if result[name].null_count}

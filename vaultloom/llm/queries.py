@@ -21,6 +21,7 @@ from vaultloom.llm import (
     toxicity,
     url_filter,
 )
+from vaultloom.operators.keys import splittable
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -171,8 +172,12 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of known formats."""
-    docs = corpus.read(spark, sf_dir, "documents")
+    """Each document's secrets as `kind:start:end`, with counts and a digest of known formats.
+
+    Every row gets the secrets of its own text, even if its id is null or another row's too.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id")
+    docs = corpus.read(spark, sf_dir, "documents").select(key, "text")
     formats = [known.kind for known in secret_scan.FORMATS]
     kinds = [*formats, *(each.kind for each in secret_scan.CHARACTER_CLASSES)]
     kind = F.col("kind")
@@ -183,13 +188,11 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         spans = F.sort_array(F.collect_list(F.when(kind.isin(wanted), span)))
         return F.array_join(spans["label"], ",")
 
-    return (
-        secret_scan.find_secrets(docs)
-        .unionByName(docs.select("doc_id"), allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(
-            *(F.count_if(kind == name).alias(f"n_{name}") for name in formats),
-            F.sha2(listed(formats), 256).alias("base_sha256"),
-            listed(kinds).alias("spans"),
-        )
+    counts = {f"n_{name}": F.count_if(kind == name) for name in formats}
+    findings = secret_scan.find_secrets(docs).groupBy("doc_id").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        listed(formats).alias("base"),
+        listed(kinds).alias("spans"),
     )
+    rows = docs.select("doc_id").join(splittable(findings), "doc_id", "left").fillna(0).fillna("")
+    return rows.select("doc_id.doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")

@@ -26,7 +26,7 @@ from vaultloom.operators.staging import (
     stage,
 )
 from vaultloom.plans.model import Satellite, VaultModel, VaultTable
-from vaultloom.session import MAX_BROADCAST_ROWS, map_concurrently, prepare
+from vaultloom.session import MAX_BROADCAST_ROWS, map_concurrently, prepare, small_tasks
 from vaultloom.storage.append_table import FILE_BYTES, AppendTable
 from vaultloom.storage.folders import read_note, write_note
 
@@ -111,7 +111,8 @@ class Vault:
                 return self._delta(table, staged, part, finished[table.table])
 
             labels = {name: (rest.label, rest.note) for name, rest in pending.items()}
-            self._append_by_layer(labels, delta)
+            with small_tasks(self.spark, max(rows.total() for rows in counts.values())):
+                self._append_by_layer(labels, delta)
         for name in self.tables.keys() - pending.keys():
             self.tables[name].publish()
         require_all_taken(load.rows, chain(pending.values(), *finished.values()))

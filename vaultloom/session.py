@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import functools
+import math
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -57,6 +60,15 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Ceilings under `small_tasks`. A narrow row is some ten times larger in memory than compressed.
+SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.files.openCostInBytes": 1 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 _setup_lock = threading.RLock()
 
 
@@ -78,6 +90,9 @@ MAX_BROADCAST_ROWS = Limit("spark.vaultloom.maxBroadcastRows", 500_000)
 # The most rows of one key or group that a single task is given to sort.
 MAX_GROUP_ROWS = Limit("spark.vaultloom.maxGroupRows", 250_000)
 
+# The rows that `small_tasks` allows for each shuffle partition.
+TASK_ROWS = Limit("spark.vaultloom.taskRows", 500_000)
+
 
 def build_session(
     app_name: str = "vaultloom",
@@ -102,6 +117,43 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """For a `with` block, let jobs over `row_count` rows take more tasks instead of larger ones.
+
+    A task holds its rows in memory to sort or group them. So scans are cut finely, and shuffles get
+    partitions in proportion to the rows, which adaptive execution merges where they stay small.
+    A session's own settings are kept if they are finer, and are all back in place afterwards.
+    """
+    conf = spark.conf
+    with _setup_lock:
+        finer = {
+            name: most for name, most in SMALL_TASK_BYTES.items() if _bytes(conf.get(name)) > most
+        }
+        partitions = math.ceil(row_count / TASK_ROWS.of(spark))
+        configured = conf.get(_INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")
+        if partitions > int(configured):
+            finer[_INITIAL_PARTITIONS] = partitions
+        before = {name: conf.get(name, None) for name in finer}
+        for name, value in finer.items():
+            conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        with _setup_lock:
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
+
+
+def _bytes(size: str | None) -> float:
+    """A size such as `64m` or `64MB` in bytes. Anything else counts as unlimited."""
+    match = re.fullmatch(r"(\d+)([kmgtp]?)b?", (size or "").strip().lower())
+    return int(match[1]) << 10 * "bkmgtp".index(match[2] or "b") if match else math.inf
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

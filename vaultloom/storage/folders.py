@@ -16,6 +16,11 @@ log = logging.getLogger(__name__)
 
 Partition = tuple[str, ...]
 
+PARQUET_OPTIONS = {
+    # A task reads whole row groups, and 128 MB of narrow rows would be many millions.
+    "parquet.block.row.count.limit": "250000",
+}
+
 # The folders that this run has created. Nothing else is ever removed.
 _made_here: set[str] = set()
 
@@ -79,7 +84,8 @@ def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     file_system, resolved = _resolved(rows.sparkSession, path)
     if not file_system.exists(resolved):
         _made_here.add(path)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = rows.write.options(**PARQUET_OPTIONS)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
 
 
@@ -119,6 +125,8 @@ def replace_partitions(
     A dynamic overwrite replaces only partitions that get rows. So the write also notes which
     those are, and the rest of the scope is then overwritten with no rows.
     """
+    if file_format == "parquet":
+        options = PARQUET_OPTIONS | options
     stored = stored_partitions(rows.sparkSession, root, columns)
     stale = set(filter(in_scope, stored))
     observation = Observation()
@@ -137,5 +145,5 @@ def replace_partitions(
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table at `path`, and return the stored rows."""
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.rows import data_files
+from tests.rows import bag, data_files
 from tests.sessions import plain_session, strained_session
 from vaultloom.jobs.ods import ods_inputs
 from vaultloom.jobs.vault import Vault
+from vaultloom.jobs.warehouse import typed_once
+from vaultloom.operators.staging import rows_of_years
 from vaultloom.plans import telecom
+from vaultloom.storage import append_table
+from vaultloom.storage.append_table import AppendTable, Index
 from vaultloom.storage.year_table import YearTable
 
 YEARS = range(2019, 2021)
@@ -64,3 +70,31 @@ def test_a_large_file_can_be_shared_among_tasks(spark, root):
     rows = spark.range(600_000, numPartitions=1).selectExpr("id", "2020 AS year")
     YearTable(spark, root, "id bigint, year int").replace(rows, [2020])
     assert [pq.read_metadata(path).num_row_groups for path in data_files(root)] == [3]
+
+
+def test_sources_stored_by_year_let_a_load_skip_the_other_years(spark, capsys):
+    sources = typed_once(ADDRESSES, {"traffic": usage(spark, 10)}, YEARS, by_year=True)
+    rows = rows_of_years(sources["traffic"], telecom.TRAFFIC_STAGE, [2020])
+    rows.explain("formatted")
+    assert re.search(r"PartitionFilters: .*year#\d+ = 2020", capsys.readouterr().out)
+    assert bag(rows, "user_id") == dict.fromkeys([1, 3, 5, 7, 9], 1)
+
+
+def test_a_compaction_builds_its_index_in_several_tasks_even_for_one_file(spark, root):
+    tasks = Index(["id"], lambda rows: rows.select(F.spark_partition_id().alias("id")))
+    table = AppendTable(spark, root, "id int", index=tasks)
+    table.append(spark.range(40, numPartitions=4), "first")
+    table.compact()
+    assert rows_per_file(table.folder(*table.labels())) == [40]
+    assert len(bag(table.read_index())) > 1
+
+
+def test_a_compaction_does_not_pass_many_narrow_rows_through_one_task(spark, root, monkeypatch):
+    monkeypatch.setattr(append_table, "FILE_ROWS", 40)
+    table = AppendTable(spark, root, "id int")
+    table.append(spark.range(80, numPartitions=8), "first")
+    for _ in range(2):
+        table.compact()
+        assert table.labels() == ["compacted-0000000000"]
+        assert len(rows_per_file(table.folder(*table.labels()))) == 2
+    assert bag(table.read()) == dict.fromkeys(range(80), 1)

@@ -163,7 +163,9 @@ class Vault:
             table.publish()
             return table.release_superseded()
 
-        return list(chain(*map_concurrently(self.spark, compacted, self.tables.values())))
+        largest = max((table.rows_added() for table in self.tables.values()), default=0)
+        with small_tasks(self.spark, largest):
+            return list(chain(*map_concurrently(self.spark, compacted, self.tables.values())))
 
     def finished_loads(self) -> dict[str, list[Load]]:
         """The yearly and timed loads that each table has taken, judged by storage."""

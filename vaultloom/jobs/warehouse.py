@@ -101,19 +101,21 @@ def payment_vault(spark: SparkSession, root: str, should_stop: StopCheck | None
     return Vault(spark, f"{root}/payment_vault", PAYMENT_MODEL, should_stop)
 
 
-def typed_once(model: VaultModel, inputs: Inputs, years: Years) -> Inputs:
+def typed_once(model: VaultModel, inputs: Inputs, years: Years, by_year: bool = False) -> Inputs:
     """Sources for a vault without an ODS, typed and stored once for all the passes of a load.
 
     Only the columns that `model` uses are stored, and the others are null. A feed without text to
-    parse is cheaper to read again than to store.
+    parse is cheaper to read again than to store, unless its years are loaded one by one. For that,
+    `by_year` stores every feed in yearly partitions, so that each load reads only its own rows.
     """
     spark = session_of(inputs)
 
     def stored(spec: Stage) -> DataFrame:
         typed = ods_rows(spec.name, inputs[spec.name], years)
-        if not FEEDS[spec.name].parses_text:
+        if not (by_year or FEEDS[spec.name].parses_text):
             return typed
-        used = materialize(typed.select(*model.used_columns(spec.name), "year"))
+        columns = [*model.used_columns(spec.name), "year"]
+        used = materialize(typed.select(columns), ["year"] if by_year else [])
         return stack([used, empty_frame(spark, spec.schema)])
 
     return dict(zip(model.stage_names, map_concurrently(spark, stored, model.stages)))

@@ -160,7 +160,7 @@ JOB_YEAR_REFILL_SQL = over_tables(
 def job_vault_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vault's rows and files as ten yearly loads are compacted and the later years follow."""
     vault = Vault(spark, scratch_folder(spark, "vault"), WAREHOUSE_MODEL)
-    sources = typed_once(vault.model, read_inputs(spark, data_dir), WAREHOUSE_YEARS)
+    sources = typed_once(vault.model, read_inputs(spark, data_dir), WAREHOUSE_YEARS, by_year=True)
 
     def measured(moment: str, *more: Column) -> list[DataFrame]:
         rows = F.count("*").alias(f"rows_{moment}")

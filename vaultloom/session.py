@@ -200,12 +200,12 @@ def measured_checkpoint(rows: DataFrame, /, **figures: Column) -> tuple[DataFram
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size the optimizer knows.
 
     A checkpoint inherits the estimate of its plan, and in a loop of joins those grow out of bounds.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "step"))
+    return store(rows, scratch_folder(rows.sparkSession, "step"), partition_by)
 
 
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

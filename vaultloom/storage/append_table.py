@@ -29,6 +29,8 @@ from vaultloom.storage.rewriting import Rewriter
 log = logging.getLogger(__name__)
 
 FILE_BYTES = 256 << 20
+# One task writes a whole file, and rows that compress well would keep it busy for minutes.
+FILE_ROWS = 4_000_000
 MAX_LIVE_FOLDERS = 32
 
 _LABEL = re.compile(r"[\w.@-]+")
@@ -142,7 +144,9 @@ class AppendTable:
         folders = {label: self.folder(label) for label in self.labels()}
         return {label: file_sizes(self.spark, path, pattern) for label, path in folders.items()}
 
-    def append(self, rows: DataFrame, label: str, note: object = None) -> None:
+    def append(
+        self, rows: DataFrame, label: str, note: object = None, max_files: int | None = None
+    ) -> None:
         """Add `rows`, unless an append with this label is already finished."""
         folder = self.folder(label)
         if self.has(label):
@@ -150,14 +154,18 @@ class AppendTable:
             return
         if note is not None:
             write_note(self.spark, self._note_path(label), note)
-        self._write(rows, label)
+        self._write(rows, label, max_files)
         self.publish()
         log.info("appended %s", folder)
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
-        """Merge the folders whose files are under half of `file_bytes` on average into one."""
-        sizes = self.file_sizes().items()
-        small = {label: each for label, each in sizes if 2 * sum(each) <= len(each) * file_bytes}
+        """Merge the folders whose files average under half of `file_bytes` and of `FILE_ROWS`."""
+        small = {
+            label: sizes
+            for label, sizes in self.file_sizes().items()
+            if 2 * sum(sizes) <= len(sizes) * file_bytes
+            and 2 * self.rows_added([label]) <= len(sizes) * FILE_ROWS
+        }
         self._merge(small, file_bytes)
 
     def limit_folders(self, most: int = MAX_LIVE_FOLDERS) -> None:
@@ -220,12 +228,14 @@ class AppendTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self.folder, labels))
 
-    def _write(self, rows: DataFrame, label: str) -> None:
+    def _write(self, rows: DataFrame, label: str, max_files: int | None = None) -> None:
         rows, written = conform(rows, self.schema), Observation()
         if self.index and _is_compacted(label):
             write_folder(self.index.build(rows), self._index_folder(label))
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
+        elif max_files:
+            rows = rows.coalesce(max_files)
         counted = rows.observe(written, F.count("*").alias("rows"))
         write_folder(counted, self.folder(label), self.partition_by)
         write_note(self.spark, self._count_path(label), written.get.get("rows", 0))
@@ -237,15 +247,16 @@ class AppendTable:
 
     def _merge(self, sizes: dict[str, list[int]], file_bytes: int) -> None:
         files = [size for each in sizes.values() for size in each]
-        wanted = max(math.ceil(sum(files) / file_bytes), 1)
+        added = self.rows_added(list(sizes))
+        for_rows = min(math.ceil(added / FILE_ROWS), len(files))
+        wanted = max(math.ceil(sum(files) / file_bytes), for_rows, 1)
         if len(sizes) <= 1 and wanted >= len(files):
             return
         finished, replaced = self._listing()
         numbers = (int(_NUMBERED.fullmatch(label)[2]) for label in finished if _is_compacted(label))
         label = numbered_label(_COMPACTED, max(numbers, default=-1) + 1)
-        rows, added = self.read(list(sizes)), self.rows_added(list(sizes))
         runs = _runs([*replaced, *([merged, merged] for merged in sizes)])
-        self.append(rows if self.partition_by else rows.coalesce(wanted), label, runs)
+        self.append(self.read(list(sizes)), label, runs, wanted)
         write_note(self.spark, self._count_path(label), added)
 
 

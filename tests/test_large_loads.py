@@ -16,9 +16,12 @@ from vaultloom.jobs.vault import Vault
 from vaultloom.jobs.warehouse import typed_once
 from vaultloom.operators.staging import rows_of_years
 from vaultloom.plans import telecom
-from vaultloom.storage import append_table
+from vaultloom.session import shared_folder
+from vaultloom.storage import append_table, folders
 from vaultloom.storage.append_table import AppendTable, Index
 from vaultloom.storage.year_table import YearTable
+from vaultloom.streaming.replay import replay
+from vaultloom.streaming.vault import VaultStream
 
 YEARS = range(2019, 2021)
 ADDRESSES = telecom.WAREHOUSE_MODEL.only(telecom.SAT_DEVICE.table)
@@ -98,3 +101,15 @@ def test_a_compaction_does_not_pass_many_narrow_rows_through_one_task(spark, roo
         assert table.labels() == ["compacted-0000000000"]
         assert len(rows_per_file(table.folder(*table.labels()))) == 2
     assert bag(table.read()) == dict.fromkeys(range(80), 1)
+
+
+def test_a_large_batch_is_kept_by_feed_while_many_tasks_load_it(coarse, root):
+    def kept():
+        return folders.glob(coarse, shared_folder(coarse), "batch-*/feed=traffic")
+
+    meanwhile = []
+    job = VaultStream(coarse, root, ADDRESSES, should_stop=lambda _: meanwhile.extend(kept()))
+    replay(job, {"traffic": usage(coarse, 4000)}, f"{root}-landing", [])
+    written = rows_per_file(f"{root}/{telecom.SAT_DEVICE.table}")
+    assert sum(written) == 4000 and max(written) < 700
+    assert len(meanwhile) == 1 and kept() == []

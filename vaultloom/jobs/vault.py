@@ -134,7 +134,8 @@ class Vault:
             return table_delta(self.model, table, staged, stored)
 
         pending = [name for name, table in self.tables.items() if not table.has(label)]
-        self._append_by_layer(dict.fromkeys(pending, (label, None)), delta)
+        with small_tasks(self.spark, row_count):
+            self._append_by_layer(dict.fromkeys(pending, (label, None)), delta)
 
     def preview(
         self, sources: Sources, year: int, load_time: datetime | None = None

@@ -150,7 +150,9 @@ def satellite_delta(
     Hashdiffs are compared across parents, and the rows of one load are not compared with each
     other.
     """
-    current = current_rows(satellite, stored, staged)
+    parent = [satellite.parent]
+    parents = digested(undigested(staged, spec, parent).select(parent).distinct(), parent)
+    current = current_rows(satellite, stored, parents)
     return _distinct_rows(satellite, spec, without_keys_in(staged, current, [satellite.hashdiff]))
 
 

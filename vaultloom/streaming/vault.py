@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,7 +16,9 @@ from vaultloom.operators.frames import empty_frame, stack, stack_labelled
 from vaultloom.plans import telecom
 from vaultloom.plans.model import VaultModel
 from vaultloom.quality.inventory import table_totals, vault_tables
+from vaultloom.session import scratch_folder
 from vaultloom.sources.feeds import EVENT_FEEDS, FEEDS, Inputs
+from vaultloom.storage.folders import remove_if_made_here, write_folder
 from vaultloom.streaming.base import StreamJob, batch_label, file_writer
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -75,17 +77,24 @@ class VaultStream(StreamJob):
         return f"{self.root}/stream_quarantine/{feed}"
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
-        """Add one batch to every table."""
+        """Add one batch to every table.
+
+        The tables pass over the batch dozens of times, each for a few columns of one feed. So it is
+        kept as Parquet by feed: a cache that has outgrown memory would be read whole every time.
+        """
         if self.vault.model.keeps_only_keys:
             batch = batch.distinct()
-        batch.persist()
+        folder, seen = scratch_folder(self.spark, "batch"), Observation()
+        figures = F.count("*").alias("rows"), F.max(F.unix_micros("batch_time")).alias("micros")
+        counted = batch.observe(seen, *figures).drop("batch_time")
         try:
-            rows, micros = batch.agg(F.count("*"), F.max(F.unix_micros("batch_time"))).first()
-            if rows:
-                load_time = _EPOCH + timedelta(microseconds=micros)
-                self.vault.load_batch(self._sources(batch), batch_label(batch_id), load_time, rows)
+            write_folder(counted, folder, ["feed"])
+            if rows := seen.get.get("rows"):
+                stored = self.spark.read.schema(counted.schema).parquet(folder)
+                load_time = _EPOCH + timedelta(microseconds=seen.get["micros"])
+                self.vault.load_batch(self._sources(stored), batch_label(batch_id), load_time, rows)
         finally:
-            batch.unpersist()
+            remove_if_made_here(self.spark, folder)
 
     def read(self) -> DataFrame:
         """The rows and distinct keys of each stored table."""

@@ -17,7 +17,7 @@ from vaultloom.jobs.warehouse import typed_once
 from vaultloom.operators.staging import rows_of_years
 from vaultloom.plans import telecom
 from vaultloom.session import shared_folder
-from vaultloom.storage import append_table, folders
+from vaultloom.storage import append_table, folders, rewriting
 from vaultloom.storage.append_table import AppendTable, Index
 from vaultloom.storage.year_table import YearTable
 from vaultloom.streaming.replay import replay
@@ -113,3 +113,40 @@ def test_a_large_batch_is_kept_by_feed_while_many_tasks_load_it(coarse, root):
     written = rows_per_file(f"{root}/{telecom.SAT_DEVICE.table}")
     assert sum(written) == 4000 and max(written) < 700
     assert len(meanwhile) == 1 and kept() == []
+
+
+def test_a_stored_hash_takes_little_more_than_its_sixteen_bytes(spark, root):
+    table = AppendTable(spark, root, "key string")
+    table.append(spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS key"), "first")
+    assert sum(table.file_sizes()["first"]) < 20 * 20_000
+
+
+@pytest.fixture
+def three_years(spark, root):
+    table = YearTable(spark, root, "id bigint, year int")
+    table.replace(spark.range(6).selectExpr("id", "2018 + id div 2 AS year"), range(2018, 2021))
+    return table
+
+
+def test_a_deletion_writes_the_other_rows_once_even_if_it_stops(spark, three_years, monkeypatch):
+    def move_and_die(spark, source, target):
+        journal.update(path.name for path in data_files(f"{three_years.path}/_notes"))
+        folders.move_data(spark, source, target)
+        raise InterruptedError
+
+    journal, doomed = set(), spark.range(1, 5).toDF("doomed_key")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(rewriting, "move_data", move_and_die)
+        three_years.delete_rows(F.col("id"), doomed)
+    three_years.delete_rows(F.col("id"), doomed)
+    assert bag(three_years.read()) == {(0, 2018): 1, (5, 2020): 1}
+    files = data_files(three_years.path)
+    assert {path.name for path in files if pq.read_metadata(path).num_rows} == journal
+
+
+def test_a_journal_without_partitions_is_finished_too(spark, three_years):
+    journal = f"{three_years.path}/_notes/rewrite"
+    folders.write_folder(three_years.read().where("id = 0"), journal)
+    folders.write_note(spark, f"{journal}.json", [2018, 2019])
+    three_years.rewriter.finish()
+    assert bag(three_years.read(), "id") == {0: 1, 4: 1, 5: 1}

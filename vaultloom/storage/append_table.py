@@ -81,7 +81,10 @@ class AppendTable:
         self.partition_by = partition_by
         self.index = index
         self.name = name
-        self.rewriter = Rewriter(spark, path, _LOAD_COLUMN.name, self._write_back)
+        labelled = StructType([*self.schema, _LOAD_COLUMN])
+        self.rewriter = Rewriter(
+            spark, path, labelled, _LOAD_COLUMN.name, self._replace, self._settle, partition_by
+        )
 
     def folder(self, label: str) -> str:
         """Where the append with this label is stored."""
@@ -230,8 +233,7 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, label: str, max_files: int | None = None) -> None:
         rows, written = conform(rows, self.schema), Observation()
-        if self.index and _is_compacted(label):
-            write_folder(self.index.build(rows), self._index_folder(label))
+        self._write_index(rows, label)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         elif max_files:
@@ -240,9 +242,19 @@ class AppendTable:
         write_folder(counted, self.folder(label), self.partition_by)
         write_note(self.spark, self._count_path(label), written.get.get("rows", 0))
 
-    def _write_back(self, rows: DataFrame, labels: Sequence[str]) -> None:
+    def _write_index(self, rows: DataFrame, label: str) -> None:
+        if self.index and _is_compacted(label):
+            write_folder(self.index.build(rows), self._index_folder(label))
+
+    def _replace(self, rows: DataFrame, labels: Sequence[str]) -> None:
         for label in labels:
             self._write(rows.where(F.col(_LOAD_COLUMN.name) == label), label)
+
+    def _settle(self, labels: Sequence[str]) -> None:
+        for label in labels:
+            rows = self.read([label])
+            self._write_index(rows, label)
+            write_note(self.spark, self._count_path(label), rows.count())
         self.publish()
 
     def _merge(self, sizes: dict[str, list[int]], file_bytes: int) -> None:

@@ -19,6 +19,9 @@ Partition = tuple[str, ...]
 PARQUET_OPTIONS = {
     # A task reads whole row groups, and 128 MB of narrow rows would be many millions.
     "parquet.block.row.count.limit": "250000",
+    # Snappy leaves hexadecimal hashes as large as they are, while Zstandard halves them.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 # The folders that this run has created. Nothing else is ever removed.
@@ -98,6 +101,14 @@ def remove_if_made_here(spark: SparkSession, path: str) -> bool:
     return file_system.delete(resolved, True)
 
 
+def move_data(spark: SparkSession, source: str, target: str) -> None:
+    """Add the data of the folder `source` to the folder `target`, without writing it again."""
+    for status in _matches(spark, source, "[^_.]*"):
+        file_system, destination = _resolved(spark, f"{target}/{status.getPath().getName()}")
+        if not file_system.rename(status.getPath(), destination):
+            raise OSError(f"could not move {status.getPath()} to {target}")
+
+
 def partition_path(root: str, columns: Sequence[str], values: Sequence[object]) -> str:
     """The folder of one partition, such as `root/year=2020/rocket=all`."""
     return "/".join([root, *(f"{column}={value}" for column, value in zip(columns, values))])

@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.storage.folders import read_note, remove_if_made_here, write_folder, write_note
+from vaultloom.operators.frames import Schema, empty_frame
+from vaultloom.storage.folders import (
+    glob,
+    move_data,
+    partition_path,
+    read_note,
+    remove_if_made_here,
+    write_folder,
+    write_note,
+)
 
 
 @dataclass(frozen=True)
 class Rewriter:
     """Rewrites partitions of the table in `path`, which are told apart by `column`.
 
-    Overwriting a partition is not atomic. So the rows that stay go to a journal first, from which
-    `write_back` can fill the listed partitions any number of times.
+    Overwriting a partition is not atomic. So the rows that stay go to a journal first, which is
+    laid out like the table. Then `replace` empties the listed partitions, the journal's files move
+    in, and `settle` is told of them. Each row is written once, and each step can be repeated.
     """
 
     spark: SparkSession
     path: str
+    schema: Schema
     column: str
-    write_back: Callable[[DataFrame, list], None]
+    replace: Callable[[DataFrame, list], None]
+    settle: Callable[[list], None]
+    split_by: Sequence[str] = ()
 
     def delete(self, read: Callable[[], DataFrame], key: Column, doomed: DataFrame) -> None:
         """Take out the rows whose `key` is a `doomed_key`. Other partitions are not written."""
@@ -32,17 +45,29 @@ class Rewriter:
         if partitions := sorted(row[0] for row in touched.collect()):
             rewritten = rows.where(F.col(self.column).isin(partitions))
             remaining = rewritten.join(doomed, matches, "left_anti")
-            write_folder(remaining, self._journal)
+            write_folder(remaining, self._journal, [self.column, *self.split_by])
             write_note(self.spark, f"{self._journal}.json", partitions)
             self.finish()
 
     def finish(self) -> None:
         """Complete a rewrite whose journal is written, if there is one."""
         if partitions := read_note(self.spark, f"{self._journal}.json"):
-            self.write_back(self.spark.read.parquet(self._journal), partitions)
+            if not read_note(self.spark, f"{self._journal}/_emptied"):
+                self.replace(self._unpartitioned_rows(), partitions)
+                write_note(self.spark, f"{self._journal}/_emptied", True)
+            for value in partitions:
+                source = partition_path(self._journal, [self.column], [value])
+                move_data(self.spark, source, partition_path(self.path, [self.column], [value]))
+            self.settle(partitions)
             write_note(self.spark, f"{self._journal}.json", [])
             remove_if_made_here(self.spark, self._journal)
 
+    def _unpartitioned_rows(self) -> DataFrame:
+        """No rows, unless the journal is one that an earlier version left without partitions."""
+        if glob(self.spark, self._journal, "part-*"):
+            return self.spark.read.parquet(self._journal)
+        return empty_frame(self.spark, self.schema)
+
     @property
     def _journal(self) -> str:
         return f"{self.path}/_notes/rewrite"

@@ -28,7 +28,9 @@ class YearTable:
         self.path = path
         self.schema = struct_type(schema)
         self.name = name
-        self.rewriter = Rewriter(spark, path, "year", self.replace)
+        self.rewriter = Rewriter(
+            spark, path, self.schema, "year", self.replace, lambda _: self.publish()
+        )
 
     def years(self) -> list[int]:
         """The years that have a folder, including those that were cleared."""

@@ -16,6 +16,7 @@ from vaultloom.jobs.vault import Vault
 from vaultloom.jobs.warehouse import typed_once
 from vaultloom.operators.staging import rows_of_years
 from vaultloom.plans import telecom
+from vaultloom.quality.vault_audits import satellite_integrity
 from vaultloom.session import shared_folder
 from vaultloom.storage import append_table, folders, rewriting
 from vaultloom.storage.append_table import AppendTable, Index
@@ -150,3 +151,11 @@ def test_a_journal_without_partitions_is_finished_too(spark, three_years):
     folders.write_note(spark, f"{journal}.json", [2018, 2019])
     three_years.rewriter.finish()
     assert bag(three_years.read(), "id") == {0: 1, 4: 1, 5: 1}
+
+
+def test_the_satellite_audit_sees_every_row_of_a_finely_split_load(coarse, root):
+    model = telecom.WAREHOUSE_MODEL.only(telecom.HUB_DEVICE.table, telecom.SAT_DEVICE.table)
+    vault = Vault(coarse, root, model)
+    vault.load(ods_inputs({"traffic": usage(coarse, 4000)}), YEARS)
+    assert max(rows_per_file(root)) < 700
+    assert bag(satellite_integrity(vault), "satellite_rows", "orphan_refs") == {(4000, 0): 1}

@@ -14,7 +14,10 @@ from tests.sessions import plain_session, strained_session
 from vaultloom.jobs.ods import ods_inputs
 from vaultloom.jobs.vault import Vault
 from vaultloom.jobs.warehouse import typed_once
-from vaultloom.operators.staging import rows_of_years
+from vaultloom.operators.deltas import table_delta
+from vaultloom.operators.frames import empty_frame
+from vaultloom.operators.keys import lookup, probably_among
+from vaultloom.operators.staging import rows_of_years, scheduled_load_date, stage
 from vaultloom.plans import telecom
 from vaultloom.quality.vault_audits import satellite_integrity
 from vaultloom.session import shared_folder
@@ -159,3 +162,32 @@ def test_the_satellite_audit_sees_every_row_of_a_finely_split_load(coarse, root)
     vault.load(ods_inputs({"traffic": usage(coarse, 4000)}), YEARS)
     assert max(rows_per_file(root)) < 700
     assert bag(satellite_integrity(vault), "satellite_rows", "orphan_refs") == {(4000, 0): 1}
+
+
+def assert_hashed_after_the_last_shuffle(spark, capsys, table):
+    model = telecom.WAREHOUSE_MODEL
+    staged = stage(ods_inputs({"traffic": usage(spark, 10)})["traffic"], telecom.TRAFFIC_STAGE)
+    stored, dates = empty_frame(spark, model.schema_of(table)), [*map(scheduled_load_date, YEARS)]
+    delta = table_delta(model, table, {"traffic": staged}, stored, [dates])
+    delta.explain()
+    assert "md5" not in capsys.readouterr().out.split("Exchange", 1)[1]
+    assert bag(delta, *table.columns) == bag(staged, *table.columns)
+
+
+def test_a_satellite_backfill_shuffles_its_rows_without_their_hashes(strained, capsys):
+    assert_hashed_after_the_last_shuffle(strained, capsys, telecom.SAT_DEVICE)
+
+
+@pytest.mark.parametrize("length, broadcast", [(30, True), (3000, False)])
+def test_a_few_long_texts_are_too_much_to_broadcast(spark, capsys, length, broadcast):
+    session = strained_session(spark)
+    session.conf.set("spark.vaultloom.maxBroadcastRows", "100")
+    texts = session.range(10).selectExpr(f"lpad(string(id), {length}, 'x') AS text")
+    texts.join(lookup(texts, text="text"), "text").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+
+
+def test_a_bitmap_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS id")
+    kept = bag(probably_among(rows, rows.where("id IS NULL OR id < 5000"), ["id"]))
+    assert all(kept[key] == 1 for key in [None, *range(1, 5000)]) and len(kept) < 5050

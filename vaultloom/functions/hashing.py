@@ -60,6 +60,11 @@ def digest(text: str) -> Column:
     return F.expr(f"md5({quoted(text)})")
 
 
+def packed(hashes: Column | str) -> Column:
+    """A hash as its 16 bytes, which join like its 32 digits but are half as much to shuffle."""
+    return F.unhex(hashes)
+
+
 def hash_key(*columns: str, numbers: Collection[str] = ()) -> Column:
     """Hex MD5 of the values in the given order: a hub key, a link key or a hashdiff.
 

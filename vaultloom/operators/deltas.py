@@ -172,7 +172,8 @@ def satellite_backfill(
 
     def added_by(dates: Sequence[Column], current: DataFrame) -> DataFrame:
         rows = staged.where(load_date.between(dates[0], dates[-1])) if sweeps[1:] else staged
-        return _distinct_rows(satellite, spec, accepted_rows(satellite, spec, rows, current, dates))
+        accepted = accepted_rows(satellite, spec, rows, current, dates)
+        return digested(_distinct_rows(satellite, spec, accepted), [satellite.hashdiff])
 
     current = current_rows(satellite, stored.where(load_date < sweeps[0][0]).select(state), staged)
     added = []
@@ -204,6 +205,6 @@ def _first_sightings(table: Hub | Link, spec: Stage, staged: DataFrame) -> DataF
 
 
 def _distinct_rows(table: Link | Satellite, spec: Stage, staged: DataFrame) -> DataFrame:
-    """The table's own hash was needed to select the rows. The others wait for the survivors."""
+    """The table's own key stays as it selected the rows. Other hashes wait for the survivors."""
     late = [name for name in table.columns if name in spec.hash_inputs and name != table.key]
     return digested(undigested(staged, spec, late).select(*table.columns).distinct(), late)

@@ -11,9 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.session import MAX_BROADCAST_ROWS, measured_checkpoint
+from vaultloom.session import MAX_BROADCAST_ROWS, checkpoint, measured_checkpoint
 
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
+_NARROW_ROW_BYTES = 64
+
+# The bitmap of `probably_among` has up to 2 ** 19 words of 64 bits, however many keys there are.
+_WORD_NUMBER_BITS = 19
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:
@@ -37,10 +41,35 @@ def sized_for_join(stored: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(stored) if small else splittable(stored)
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """`sized_for_join` for rows that have yet to be computed."""
-    stored, figures = measured_checkpoint(rows, row_count=F.count("*"))
-    return sized_for_join(stored, figures["row_count"])
+def lookup(rows: DataFrame, text: str | None = None) -> DataFrame:
+    """`sized_for_join` for rows that have yet to be computed.
+
+    If they have a column `text` of any length, they count as at least the narrow rows it fills.
+    """
+    return sized_lookup(rows, text)[0]
+
+
+def sized_lookup(rows: DataFrame, text: str | None = None) -> tuple[DataFrame, bool]:
+    """A `lookup`, and whether it is small enough to be joined without a shuffle."""
+    width = F.octet_length(text) if text else F.lit(0)
+    stored, found = measured_checkpoint(rows, rows=F.count("*"), size=F.sum(width))
+    size = max(found["rows"], (found["size"] or 0) // _NARROW_ROW_BYTES)
+    return sized_for_join(stored, size), size <= MAX_BROADCAST_ROWS.of(rows.sparkSession)
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose `keys` occur in `wanted`, and some others that an exact join must drop.
+
+    Only a bitmap of hashes is broadcast, so most unwanted rows never reach that join's shuffle.
+    The `keys` must have the same types on both sides, and a null matches a null.
+    """
+    hashed = F.xxhash64(*keys).alias("_hash")
+    word = F.shiftrightunsigned("_hash", 64 - _WORD_NUMBER_BITS)
+    bit = F.expr("shiftleft(1L, int(_hash & 63))")
+    bitmap = wanted.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    stored = F.broadcast(checkpoint(bitmap))
+    return rows.select("*", hashed).join(stored, marked).select(*rows.columns)
 
 
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,9 +27,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.functions.hashing import digest, packed
 from vaultloom.operators.frames import evaluate_once
-from vaultloom.operators.keys import lookup, sized_for_join, splittable
-from vaultloom.operators.staging import digested, undigested
+from vaultloom.operators.keys import lookup, probably_among, sized_for_join, sized_lookup
+from vaultloom.operators.staging import undigested
 from vaultloom.plans.model import Satellite, Stage
 from vaultloom.session import checkpoint, measured_checkpoint
 
@@ -63,6 +64,8 @@ def accepted_rows(
 ) -> DataFrame:
     """The `staged` rows that running their loads in order would not refuse.
 
+    Their hashdiff comes `undigested`, since only the distinct ones among them will need it.
+
     Args:
         current: the rows of each stored parent's latest load.
         load_dates: every load date in `staged`, in rising order.
@@ -72,17 +75,35 @@ def accepted_rows(
     load = F.array_position(F.array(*load_dates), F.col("load_date")).cast("int")
     keys, names = [satellite.parent, satellite.hashdiff], ["parent", "hashdiff", "offered"]
     offers = undigested(staged, spec, keys).select(*keys, _mask_of(load)).toDF(*names)
-    stored = current.select(*keys, _mask_of(F.lit(0))).distinct()
-    pairs = checkpoint(digested(_merged(offers), names[:2]).union(stored))
+    offers = _merged(offers).select(
+        *(packed(digest(name)).alias(name) for name in names[:2]),
+        "offered",
+        F.col("hashdiff").alias("text"),
+    )
+    stored = current.select(*map(packed, keys), _mask_of(F.lit(0)), F.lit(None)).distinct()
+    pairs = checkpoint(offers.union(stored))
     refusals = _settled_refusals(checkpoint(_contested_only(pairs)), len(load_dates))
-    masks = refusals.select("hashdiff", "refused").toDF(satellite.hashdiff, "_refused")
+    refused = pairs.where(F.isnotnull("text")).join(refusals, "hashdiff")
+    masks = refused.select("text", "refused").distinct().toDF(satellite.hashdiff, "_refused")
+    masks, small = sized_lookup(masks, text=satellite.hashdiff)
+    rows = undigested(staged, spec, [satellite.hashdiff])
+    if not small:
+        taken = _taken_texts(pairs, refusals, load_dates).toDF(satellite.hashdiff, "load_date")
+        rows = probably_among(rows, taken, taken.columns)
     return (
-        staged.join(masks, satellite.hashdiff, "left")
+        rows.join(masks, satellite.hashdiff, "left")
         .where(~_has(F.coalesce("_refused", F.lit(0)), load))
         .select(*staged.columns)
     )
 
 
+def _taken_texts(pairs: DataFrame, refusals: DataFrame, load_dates: Sequence[Column]) -> DataFrame:
+    """The text of each hashdiff, with the date of each load that takes it."""
+    taken = F.expr("offered & ~coalesce(refused, 0)")
+    dates = F.filter(F.array(*load_dates), lambda _, index: _has(taken, index + 1))
+    return pairs.join(refusals, "hashdiff", "left").select("text", F.explode(dates))
+
+
 def _merged(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("parent", "hashdiff").agg(F.bit_or("offered").alias("offered"))
 
@@ -90,7 +111,7 @@ def _merged(pairs: DataFrame) -> DataFrame:
 def _contested_only(pairs: DataFrame) -> DataFrame:
     """Like a null hashdiff, one offered by a single load is never refused, so they are merged."""
     loads = pairs.groupBy("hashdiff").agg(F.bit_count(F.bit_or("offered")).alias("loads"))
-    marked = pairs.join(splittable(loads.where("loads > 1")), "hashdiff", "left")
+    marked = pairs.join(lookup(loads.where("loads > 1")), "hashdiff", "left")
     return _merged(marked.withColumn("hashdiff", F.expr("if(loads > 1, hashdiff, NULL)")))
 
 

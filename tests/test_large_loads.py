@@ -191,3 +191,7 @@ def test_a_bitmap_keeps_every_wanted_row_and_few_others(spark):
     rows = spark.range(20_000).selectExpr("nullif(id, 0) AS id")
     kept = bag(probably_among(rows, rows.where("id IS NULL OR id < 5000"), ["id"]))
     assert all(kept[key] == 1 for key in [None, *range(1, 5000)]) and len(kept) < 5050
+
+
+def test_a_link_shuffles_its_facts_without_their_hashes(strained, capsys):
+    assert_hashed_after_the_last_shuffle(strained, capsys, telecom.LINK_USER_DEVICE)

@@ -12,15 +12,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.hashing import PLACEHOLDER, looks_missing
+from vaultloom.functions.hashing import PLACEHOLDER, digest, looks_missing, packed
 from vaultloom.operators.frames import evaluate_once, stack
 from vaultloom.operators.keys import (
     first_per_key,
     latest_per_key,
-    lookup,
+    probably_among,
+    sized_lookup,
     splittable,
     without_keys_in,
 )
@@ -32,6 +33,9 @@ from vaultloom.storage.append_table import Index
 
 Staged = Mapping[str, DataFrame]
 
+# With fewer of a link's keys recurring, sifting its rows costs more than it saves in the shuffle.
+_SIFTING_SHARE = 0.1
+
 
 def table_delta(
     model: VaultModel,
@@ -98,8 +102,8 @@ def hub_delta(hub: Hub, model: VaultModel, staged: Staged, stored: DataFrame) ->
 def link_delta(link: Link, spec: Stage, staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows whose link key is null or was in no earlier load."""
     if link.facts and not link.unique_keys:
-        rows = with_earlier_load(staged, spec, link.key, stored)
-        return _distinct_rows(link, spec, rows.where("earlier_load IS NULL"))
+        rows = _texts_with_earlier_load(staged, spec, link.key, stored, sift=True)
+        return digested(_distinct_rows(link, spec, rows.where("earlier_load IS NULL")), [link.key])
     unseen = _unseen(link, _first_sightings(link, spec, staged), stored)
     if link.unique_keys:
         # A link key does not tell a missing value from the placeholder. Reading both as missing
@@ -122,17 +126,33 @@ def with_earlier_load(
     Any number of rows can share a key, so this is a join and not a window. Only the keys that
     recur are joined back, and those are usually few enough to broadcast.
     """
+    return digested(_texts_with_earlier_load(staged, spec, key, stored), [key])
+
+
+def _texts_with_earlier_load(
+    staged: DataFrame, spec: Stage, key: str, stored: DataFrame | None, sift: bool = False
+) -> DataFrame:
+    """`with_earlier_load` with the key `undigested`. `sift` may leave out rows that have one."""
+    texts = undigested(staged, spec, [key])
     first, last = F.min("load_date").alias("first"), F.max("load_date").alias("last")
-    keys = digested(undigested(staged, spec, [key]).groupBy(key).agg(first, last), [key])
+    keys = texts.groupBy(key).agg(first, last)
     if stored is None:
         keys = keys.withColumn("stored", F.lit(None).cast("timestamp"))
     else:
-        keys = keys.join(stored.groupBy(key).agg(F.min("load_date").alias("stored")), key, "left")
-    recurring = keys.where("first < last OR stored IS NOT NULL").selectExpr(
-        key, "first AS _first_load", "stored AS _stored_load"
+        known = stored.groupBy(packed(key).alias("_hash")).agg(F.min("load_date").alias("stored"))
+        keys = keys.withColumn("_hash", packed(digest(key))).join(known, "_hash", "left")
+    recurs, seen = F.expr("first < last OR stored IS NOT NULL"), Observation()
+    recurring = keys.observe(seen, F.avg(recurs.cast("int")).alias("share")).where(recurs)
+    recurring, small = sized_lookup(
+        recurring.selectExpr(key, "first AS _first_load", "stored AS _stored_load"), text=key
     )
+    if sift and not small and seen.get["share"] > _SIFTING_SHARE:
+        # A null key is taken by every load, so its date is left out on both sides.
+        date = F.when(F.isnotnull(key), F.col("load_date")).alias("_date")
+        new = keys.where("stored IS NULL").withColumnRenamed("first", "load_date").select(key, date)
+        texts = probably_among(texts.select("*", date), new, new.columns)
     earlier = F.expr("coalesce(_stored_load, if(_first_load < load_date, _first_load, NULL))")
-    joined = staged.join(lookup(recurring), key, "left")
+    joined = texts.join(recurring, key, "left")
     return joined.select(*staged.columns, earlier.alias("earlier_load"))
 
 

@@ -19,6 +19,7 @@ from vaultloom.operators.frames import empty_frame
 from vaultloom.operators.keys import lookup, probably_among
 from vaultloom.operators.staging import rows_of_years, scheduled_load_date, stage
 from vaultloom.plans import telecom
+from vaultloom.quality import inventory
 from vaultloom.quality.vault_audits import satellite_integrity
 from vaultloom.session import shared_folder
 from vaultloom.storage import append_table, folders, rewriting
@@ -195,3 +196,24 @@ def test_a_bitmap_keeps_every_wanted_row_and_few_others(spark):
 
 def test_a_link_shuffles_its_facts_without_their_hashes(strained, capsys):
     assert_hashed_after_the_last_shuffle(strained, capsys, telecom.LINK_USER_DEVICE)
+
+
+def most_tasks(spark, group, action):
+    """The tasks of the widest stage that `action` runs."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(number) for job in jobs for number in job.stageIds)
+    return max(each.numTasks for each in stages if each)
+
+
+def test_yearly_distinct_keys_are_counted_in_as_many_tasks_as_they_need(coarse, root):
+    def count():
+        rows = coarse.range(4000, numPartitions=2).selectExpr("2020 AS year", "id div 2 AS key")
+        assert bag(inventory.yearly_additions({"t": rows})) == {("t", 2020, 4000, 2000): 1}
+
+    assert most_tasks(coarse, root, count) > 2

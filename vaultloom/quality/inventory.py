@@ -11,7 +11,7 @@ from vaultloom.jobs.lake import USER_TRAFFIC_MART, Lake
 from vaultloom.jobs.vault import Vault
 from vaultloom.jobs.warehouse import Warehouse
 from vaultloom.operators.frames import literal_rows, stack, stack_labelled
-from vaultloom.session import checkpoint
+from vaultloom.session import checkpoint, small_tasks
 
 Tables = Mapping[str, DataFrame]
 
@@ -73,7 +73,7 @@ def yearly_additions(tables: Tables, totals: Sequence[str] = ()) -> DataFrame:
         name: rows.select("year", "key", *(column for column in totals if column in rows.columns))
         for name, rows in tables.items()
     }
-    return (
+    additions = (
         stack_labelled("table_name", narrowed)
         .groupBy("table_name", "year")
         .agg(
@@ -82,6 +82,14 @@ def yearly_additions(tables: Tables, totals: Sequence[str] = ()) -> DataFrame:
             *(F.sum(column).alias(column) for column in totals),
         )
     )
+    return _in_small_tasks(additions, tables)
+
+
+def _in_small_tasks(figures: DataFrame, tables: Tables) -> DataFrame:
+    """Compute `figures` now, in enough tasks for every row of `tables` to have a key of its own."""
+    row_count = stack(rows.select("key") for rows in tables.values()).count()
+    with small_tasks(figures.sparkSession, row_count):
+        return checkpoint(figures)
 
 
 def table_totals(tables: Tables) -> DataFrame:

@@ -13,7 +13,7 @@ from tests.rows import bag, data_files
 from tests.sessions import plain_session, strained_session
 from vaultloom.jobs.ods import ods_inputs
 from vaultloom.jobs.vault import Vault
-from vaultloom.jobs.warehouse import typed_once
+from vaultloom.jobs.warehouse import Warehouse, typed_once
 from vaultloom.operators.deltas import table_delta
 from vaultloom.operators.frames import empty_frame
 from vaultloom.operators.keys import lookup, probably_among
@@ -217,3 +217,10 @@ def test_yearly_distinct_keys_are_counted_in_as_many_tasks_as_they_need(coarse,
         assert bag(inventory.yearly_additions({"t": rows})) == {("t", 2020, 4000, 2000): 1}
 
     assert most_tasks(coarse, root, count) > 2
+
+
+def test_a_refill_spreads_its_load_over_as_many_tasks_as_it_needs(coarse, root):
+    warehouse = Warehouse(coarse, root, ADDRESSES)
+    warehouse.refill({"traffic": usage(coarse, 4000)}, YEARS, datetime(2021, 7, 1))
+    written = rows_per_file(f"{root}/{telecom.SAT_DEVICE.table}")
+    assert sum(written) == 4000 and max(written) < 700

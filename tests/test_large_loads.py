@@ -224,3 +224,16 @@ def test_a_refill_spreads_its_load_over_as_many_tasks_as_it_needs(coarse, root):
     warehouse.refill({"traffic": usage(coarse, 4000)}, YEARS, datetime(2021, 7, 1))
     written = rows_per_file(f"{root}/{telecom.SAT_DEVICE.table}")
     assert sum(written) == 4000 and max(written) < 700
+
+
+def test_table_totals_count_packed_keys_in_as_many_tasks_as_they_need(coarse, root):
+    def count():
+        assert bag(inventory.table_totals(tables), "row_count", "key_count") == {(4000, 4000): 1}
+
+    vault = Vault(coarse, root, telecom.WAREHOUSE_MODEL.only(telecom.HUB_ACCOUNT.table))
+    hub = vault.tables[telecom.HUB_ACCOUNT.table]
+    keys = coarse.range(4000, numPartitions=2).selectExpr("md5(string(id)) AS account_pk")
+    hub.append(keys.unionByName(hub.read(), allowMissingColumns=True), "first")
+    tables = inventory.vault_tables(vault)
+    assert bag(tables[telecom.HUB_ACCOUNT.table].select(F.octet_length("key"))) == {16: 4000}
+    assert most_tasks(coarse, root, count) > 3

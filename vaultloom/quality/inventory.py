@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.functions.hashing import packed
 from vaultloom.jobs.lake import USER_TRAFFIC_MART, Lake
 from vaultloom.jobs.vault import Vault
 from vaultloom.jobs.warehouse import Warehouse
@@ -51,7 +52,7 @@ def lake_figures(lake: Lake) -> DataFrame:
 def vault_tables(vault: Vault) -> dict[str, DataFrame]:
     """Each stored vault table, with the `year` that added each row and its own hash as `key`."""
     return {
-        name: vault.read(name).withColumns({"year": load_year(), "key": F.col(table.key)})
+        name: vault.read(name).withColumns({"year": load_year(), "key": packed(table.key)})
         for name, table in vault.model.tables.items()
     }
 
@@ -60,7 +61,7 @@ def warehouse_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """`vault_tables`, preceded by the ODS tables with the user id as `key`."""
     ods = {
         f"ods_{stage.name}": warehouse.ods.read(stage.name).withColumn(
-            "key", F.col(stage.entities["user"]).cast("string")
+            "key", F.col(stage.entities["user"]).cast("string").cast("binary")
         )
         for stage in warehouse.vault.model.stages
     }
@@ -94,6 +95,10 @@ def _in_small_tasks(figures: DataFrame, tables: Tables) -> DataFrame:
 
 def table_totals(tables: Tables) -> DataFrame:
     """Rows and distinct keys for each table, including empty ones."""
+    return _in_small_tasks(_totals(tables), tables)
+
+
+def _totals(tables: Tables) -> DataFrame:
     rows = stack_labelled("table_name", {name: rows.select("key") for name, rows in tables.items()})
     names = literal_rows(rows.sparkSession, ({"table_name": name} for name in tables))
     return (
@@ -105,7 +110,7 @@ def table_totals(tables: Tables) -> DataFrame:
 
 def count_now(tables: Tables, column: str) -> DataFrame:
     """Each table's rows as `column`, counted at once so that later writes cannot change them."""
-    return checkpoint(table_totals(tables).select("table_name", F.col("row_count").alias(column)))
+    return checkpoint(_totals(tables).select("table_name", F.col("row_count").alias(column)))
 
 
 def count_years_now(tables: Tables, label: str, column: str) -> DataFrame:

@@ -21,6 +21,7 @@ from vaultloom.operators.staging import rows_of_years, scheduled_load_date, stag
 from vaultloom.plans import telecom
 from vaultloom.quality import inventory
 from vaultloom.quality.vault_audits import satellite_integrity
+from vaultloom.quality.vault_suites import check_vault, model_suites
 from vaultloom.session import shared_folder
 from vaultloom.storage import append_table, folders, rewriting
 from vaultloom.storage.append_table import AppendTable, Index
@@ -237,3 +238,11 @@ def test_table_totals_count_packed_keys_in_as_many_tasks_as_they_need(coarse, ro
     tables = inventory.vault_tables(vault)
     assert bag(tables[telecom.HUB_ACCOUNT.table].select(F.octet_length("key"))) == {16: 4000}
     assert most_tasks(coarse, root, count) > 3
+
+
+def test_the_suites_pass_on_a_finely_split_load(coarse, root):
+    model = telecom.WAREHOUSE_MODEL.only(telecom.LINK_USER_DEVICE.table)
+    vault = Vault(coarse, root, model)
+    vault.load(ods_inputs({"traffic": usage(coarse, 4000)}), YEARS)
+    assert sum(rows_per_file(root)) == 4000 and max(rows_per_file(root)) < 700
+    assert bag(check_vault(vault, model_suites(model, {})), "success") == {True: 4}

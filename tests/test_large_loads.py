@@ -22,7 +22,7 @@ from vaultloom.plans import telecom
 from vaultloom.quality import inventory
 from vaultloom.quality.vault_audits import satellite_integrity
 from vaultloom.quality.vault_suites import check_vault, model_suites
-from vaultloom.session import shared_folder
+from vaultloom.session import shared_folder, small_tasks
 from vaultloom.storage import append_table, folders, rewriting
 from vaultloom.storage.append_table import AppendTable, Index
 from vaultloom.storage.year_table import YearTable
@@ -246,3 +246,32 @@ def test_the_suites_pass_on_a_finely_split_load(coarse, root):
     vault.load(ods_inputs({"traffic": usage(coarse, 4000)}), YEARS)
     assert sum(rows_per_file(root)) == 4000 and max(rows_per_file(root)) < 700
     assert bag(check_vault(vault, model_suites(model, {})), "success") == {True: 4}
+
+
+def users_vault(spark, root, *tables):
+    """A vault whose `tables` each hold the keys of 10,000 users in one file."""
+    vault = Vault(spark, root, telecom.WAREHOUSE_MODEL.only(*(table.table for table in tables)))
+    keys = spark.range(10_000, numPartitions=1).selectExpr("md5(string(id)) AS user_pk")
+    for table in vault.tables.values():
+        table.append(keys.unionByName(table.read(), allowMissingColumns=True), "first")
+    return vault
+
+
+def test_the_satellite_audit_groups_its_keys_in_as_many_tasks_as_they_need(coarse, root):
+    def audit():
+        assert bag(satellite_integrity(vault), "described_keys", "success") == {(10_000, True): 1}
+
+    vault = users_vault(coarse, root, telecom.HUB_USER, telecom.SAT_USER)
+    assert most_tasks(coarse, root, audit) >= 20
+
+
+@pytest.mark.parametrize("key", ["id", "id div 1000000"], ids=["even", "hot"])
+def test_small_tasks_give_no_task_of_a_join_more_than_a_few_megabytes(spark, root, key):
+    session = strained_session(spark)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    ids = session.range(800_000, numPartitions=16)
+    rows = ids.selectExpr(f"{key} AS key", "md5(string(id)) AS hash")
+    with small_tasks(session, 800_000):
+        joined = rows.join(lookup(session.range(10).toDF("key")), "key", "left")
+        folders.write_folder(joined, root)
+    assert sum(rows_per_file(root)) == 800_000 and max(rows_per_file(root)) <= 200_000

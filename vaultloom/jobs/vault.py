@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from itertools import chain, groupby
@@ -77,6 +77,10 @@ class Vault:
         """The stored rows of a table. A table not yet written is empty."""
         return self.tables[table].read()
 
+    def most_rows(self, tables: Iterable[str]) -> int:
+        """The rows of the largest of `tables`, as their loads counted them."""
+        return max((self.tables[name].rows_added() for name in tables), default=0)
+
     def load_year(self, sources: Sources, year: int, load_time: datetime | None = None) -> None:
         """The yearly run. The same year with a later `load_time` is a new load, not a restart."""
         self.load(sources, range(year, year + 1), load_time)
@@ -164,8 +168,7 @@ class Vault:
             table.publish()
             return table.release_superseded()
 
-        largest = max((table.rows_added() for table in self.tables.values()), default=0)
-        with small_tasks(self.spark, largest):
+        with small_tasks(self.spark, self.most_rows(self.tables)):
             return list(chain(*map_concurrently(self.spark, compacted, self.tables.values())))
 
     def finished_loads(self) -> dict[str, list[Load]]:

@@ -18,6 +18,7 @@ from vaultloom.operators.frames import literal_rows, one_row_each, stack, stack_
 from vaultloom.plans import telecom
 from vaultloom.plans.model import Link, Satellite, Stage, VaultModel
 from vaultloom.quality.inventory import load_year
+from vaultloom.session import checkpoint, small_tasks
 from vaultloom.sources.feeds import Inputs
 
 
@@ -123,7 +124,10 @@ def link_integrity(vault: Vault) -> DataFrame:
 
 
 def satellite_integrity(vault: Vault) -> DataFrame:
-    """For each satellite: its rows without a stored parent, and the parents that it describes."""
+    """For each satellite: its rows without a stored parent, and the parents that it describes.
+
+    The audit runs at once, in enough tasks for every stored row to have a key of its own.
+    """
     owners = {table.key: table.table for table in (*vault.model.links, *vault.model.hubs)}
 
     def audit(satellite: Satellite) -> DataFrame:
@@ -147,8 +151,11 @@ def satellite_integrity(vault: Vault) -> DataFrame:
             (orphans == 0).alias("success"),
         )
 
-    audits = {sat.table: audit(sat) for sat in vault.model.satellites if sat.parent in owners}
-    return stack_labelled("satellite_name", audits)
+    satellites = [sat for sat in vault.model.satellites if sat.parent in owners]
+    audits = {sat.table: audit(sat) for sat in satellites}
+    row_count = vault.most_rows({*audits, *(owners[sat.parent] for sat in satellites)})
+    with small_tasks(vault.spark, row_count):
+        return checkpoint(stack_labelled("satellite_name", audits))
 
 
 def link_key_collisions(ods: Inputs, model: VaultModel) -> DataFrame:

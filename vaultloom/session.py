@@ -60,11 +60,13 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Ceilings under `small_tasks`. A narrow row is some ten times larger in memory than compressed.
+# Ceilings under `small_tasks`. A task that joins and then groups holds its rows in a sort and in
+# two hash tables, which together are some thirty times larger than the compressed rows.
 SMALL_TASK_BYTES = {
-    "spark.sql.files.maxPartitionBytes": 16 << 20,
-    "spark.sql.files.openCostInBytes": 1 << 20,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.files.openCostInBytes": 512 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 16 << 20,
 }
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -123,6 +125,7 @@ def small_tasks(spark: SparkSession, row_count: int) -> Iterator[None]:
 
     A task holds its rows in memory to sort or group them. So scans are cut finely, and shuffles get
     partitions in proportion to the rows, which adaptive execution merges where they stay small.
+    A join partition that a hot key has swollen is split early.
     A session's own settings are kept if they are finer, and are all back in place afterwards.
     """
     conf = spark.conf

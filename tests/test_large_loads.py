@@ -275,3 +275,21 @@ def test_small_tasks_give_no_task_of_a_join_more_than_a_few_megabytes(spark, roo
         joined = rows.join(lookup(session.range(10).toDF("key")), "key", "left")
         folders.write_folder(joined, root)
     assert sum(rows_per_file(root)) == 800_000 and max(rows_per_file(root)) <= 200_000
+
+
+@pytest.mark.parametrize("as_batch", [False, True], ids=["refill", "batch"])
+def test_a_small_load_groups_the_stored_keys_in_as_many_tasks_as_they_need(
+    spark, coarse, root, as_batch
+):
+    def load():
+        if as_batch:
+            warehouse.vault.load_batch(ods_inputs(late), "late", datetime(2021, 7, 1), 10)
+        else:
+            warehouse.refill(late, YEARS, datetime(2021, 7, 1))
+
+    model = telecom.WAREHOUSE_MODEL.only(telecom.LINK_USER_DEVICE.table)
+    Vault(spark, root, model).load(ods_inputs({"traffic": usage(spark, 10_000)}), YEARS)
+    late = {"traffic": usage(coarse, 10_005).where("user_id >= 9995")}
+    warehouse = Warehouse(coarse, root, model)
+    assert most_tasks(coarse, root, load) >= 20
+    assert warehouse.vault.read(telecom.LINK_USER_DEVICE.table).count() == 10_005

@@ -6,6 +6,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from datetime import datetime
 from itertools import chain, groupby
 
@@ -115,7 +116,7 @@ class Vault:
                 return self._delta(table, staged, part, finished[table.table])
 
             labels = {name: (rest.label, rest.note) for name, rest in pending.items()}
-            with small_tasks(self.spark, max(rows.total() for rows in counts.values())):
+            with self._load_tasks(pending, max(rows.total() for rows in counts.values())):
                 self._append_by_layer(labels, delta)
         for name in self.tables.keys() - pending.keys():
             self.tables[name].publish()
@@ -138,7 +139,7 @@ class Vault:
             return table_delta(self.model, table, staged, stored)
 
         pending = [name for name, table in self.tables.items() if not table.has(label)]
-        with small_tasks(self.spark, row_count):
+        with self._load_tasks(pending, row_count):
             self._append_by_layer(dict.fromkeys(pending, (label, None)), delta)
 
     def preview(
@@ -187,6 +188,10 @@ class Vault:
             counts[row.stage][row.year] = row["count"]
         return counts
 
+    def _load_tasks(self, tables: Iterable[str], new_rows: int) -> AbstractContextManager[None]:
+        """`small_tasks` for a load, which groups the stored keys however few rows it brings."""
+        return small_tasks(self.spark, max(new_rows, self.most_rows(tables)))
+
     def _scheduled_runs(self) -> list[list[int]]:
         """The first and last year of every range that was run without a load time."""
         return read_note(self.spark, self._runs_path) or []

@@ -293,3 +293,13 @@ def test_a_small_load_groups_the_stored_keys_in_as_many_tasks_as_they_need(
     warehouse = Warehouse(coarse, root, model)
     assert most_tasks(coarse, root, load) >= 20
     assert warehouse.vault.read(telecom.LINK_USER_DEVICE.table).count() == 10_005
+
+
+def test_the_suites_count_distinct_keys_in_as_many_tasks_as_they_need(coarse, root):
+    def check():
+        report = check_vault(vault, model_suites(vault.model, {}))
+        distinct = report.where("check_name = 'distinct_count'")
+        assert bag(distinct, "observed", "success") == {(10_000, True): 1}
+
+    vault = users_vault(coarse, root, telecom.HUB_USER)
+    assert most_tasks(coarse, root, check) >= 20

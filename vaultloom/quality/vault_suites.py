@@ -15,7 +15,7 @@ from vaultloom.plans import telecom
 from vaultloom.plans.model import Hub, VaultModel
 from vaultloom.quality import checks, expectations
 from vaultloom.quality.checks import Check, run_checks
-from vaultloom.session import map_concurrently
+from vaultloom.session import checkpoint, map_concurrently, small_tasks
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,10 @@ def model_suites(model: VaultModel, extras: Mapping[str, Suite]) -> dict[str, Su
 
 
 def check_vault(vault: Vault, suites: Mapping[str, Suite]) -> DataFrame:
-    """One report of all `suites`. Each table must also have the rows that its loads added."""
+    """One report of all `suites`. Each table must also have the rows that its loads added.
+
+    The checks run at once, in enough tasks for every stored row to have a value of its own.
+    """
 
     def report(name: str) -> DataFrame:
         table, suite = vault.tables[name], suites[name]
@@ -51,8 +54,9 @@ def check_vault(vault: Vault, suites: Mapping[str, Suite]) -> DataFrame:
         rows = rows.withColumns({column: read[column] for column in read.keys() & rows.columns})
         return run_checks(rows, [checks.row_count(table.rows_added()), *suite.checks])
 
-    reports = zip(suites, map_concurrently(vault.spark, report, suites))
-    return stack_labelled("table_name", dict(reports))
+    with small_tasks(vault.spark, vault.most_rows(suites)):
+        reports = zip(suites, map_concurrently(vault.spark, report, suites))
+        return checkpoint(stack_labelled("table_name", dict(reports)))
 
 
 def _code_hub(hub: Hub, codes: Sequence[str]) -> Suite:
